@@ -33,9 +33,7 @@ def load_type1(
     """Overwrite known keys and insert new ones, keeping no history."""
 
     def plan(stored: Snapshot) -> Changes:
-        rows = stored.read(table)
-        delivered = _as_table(batch, rows, dimension, rules)
-        return {table: Replace(type1.merge(rows, delivered, dimension, rules).table)}
+        return type1_changes(stored, table, batch, dimension, rules)
 
     return store.update(plan, batch_id).read(table)
 
@@ -74,7 +72,7 @@ def load_type2_from_csv(
 
     Lines that can't be used are added to the ``quarantine`` table in the same commit.
     """
-    in_file_order = replace(rules, sequence=("file_name", "line_no"))
+    in_file_order = replace(rules, sequence=csv.LINE_ORDER)
 
     def plan(stored: Snapshot) -> Changes:
         lines = csv.parse(csv.read_folder(store.spark, folder), layout).materialized()
@@ -123,6 +121,14 @@ def load_type4(
     return store.update(plan, batch_id)
 
 
+def type1_changes(
+    stored: Snapshot, table: str, batch: Delivery, dimension: Dimension, rules: LoadRules
+) -> Changes:
+    rows = stored.read(table)
+    delivered = _as_table(batch, rows, dimension, rules)
+    return {table: Replace(type1.merge(rows, delivered, dimension, rules).table)}
+
+
 def type2_changes(
     stored: Snapshot,
     table: str,

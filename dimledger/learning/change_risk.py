@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_set
 from dimledger.functions.periods import covers
-from dimledger.learning.linear import fit, log_steps
+from dimledger.learning.linear import fit_probability, log_steps
 from dimledger.model import Dimension
 
 HORIZON_MONTHS = 12
@@ -30,7 +30,7 @@ def change_risk(
         log_steps(F.col("n_values"), 4),
         log_steps(F.col("days_known") / 365, 4),
     ]
-    risk = fit(examples, features, F.col("changed"), "binomial")
+    risk = fit_probability(examples, features, F.col("changed"))
     scored = _histories(versions, dimension, attribute, today)
     return scored.select(*dimension.keys, "changed", risk.alias("risk"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.text import city_of, cleaned, is_informative
-from dimledger.learning.linear import fit, log_steps
+from dimledger.learning.linear import fit_probability, log_steps
 from dimledger.operators.joins import lookup
 from dimledger.operators.sequence import first_per_key, group_size, previous, scan
 from dimledger.operators.similarity import MAX_EDITS, close_pairs
@@ -34,7 +34,7 @@ def score_pairs(people: DataFrame, survivors: DataFrame) -> DataFrame:
     """
     pairs = materialize(_with_labels(_evidence(_links(_records(people))), survivors))
     evidence = [F.col(name) for name in pairs.drop("id", "target_id", "is_merged").columns]
-    chance = fit(pairs, evidence, F.col("is_merged"), "binomial")
+    chance = fit_probability(pairs, evidence, F.col("is_merged"))
     # A decimal sum doesn't depend on the order in which tasks finish.
     rate = pairs.where("is_merged").agg(F.avg(chance.cast("decimal(18,12)"))).first()[0]
     score = F.least(chance / float(rate), F.lit(1.0)) if rate else F.lit(0.0)

@@ -7,9 +7,10 @@ instead of once per iteration, and gives the same model however the input is par
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Literal
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,37 +18,46 @@ from pyspark.sql import functions as F
 
 from dimledger.scratch import materialize
 
+PENALTY = 1e-3
+TOLERANCE = 1e-4
 
-def fit(
+
+def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
+    """Logistic regression, as an expression on the columns that the features use."""
+    model = LogisticRegression(weightCol="count", regParam=PENALTY, tol=TOLERANCE)
+    return _fit(model, lambda linear: 1 / (1 + F.exp(-linear)), examples, features, label)
+
+
+def fit_rate(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
+    """Poisson regression, as an expression on the columns that the features use."""
+    model = GeneralizedLinearRegression(
+        family="poisson", weightCol="count", regParam=PENALTY, tol=TOLERANCE
+    )
+    return _fit(model, F.exp, examples, features, label)
+
+
+def _fit(
+    model: Estimator,
+    inverse_link: Callable[[Column], Column],
     examples: DataFrame,
     features: Sequence[Column],
     label: Column,
-    family: Literal["binomial", "poisson"],
-    penalty: float = 1e-3,
 ) -> Column:
-    """An expression, on the columns that the features use, for the expected label."""
-    names = [f"feature_{nth}" for nth in range(len(features))]
-    cells = examples.groupBy(
-        label.cast("double").alias("label"),
-        *(feature.cast("double").alias(name) for feature, name in zip(features, names)),
-    ).count()
-    cells = materialize(cells.repartition(1).sortWithinPartitions("label", *names))
-    spread = cells.agg(
-        F.max("label").alias("only_label"),
-        *((F.min(name) < F.max(name)).alias(name) for name in ["label", *names]),
+    """Where the label or all features are constant, the mean label is all there is to learn."""
+    named = {f"feature_{nth}": feature.cast("double") for nth, feature in enumerate(features)}
+    columns = {"label": label.cast("double"), **named}
+    cells = examples.groupBy(*(column.alias(name) for name, column in columns.items())).count()
+    cells = materialize(cells.repartition(1).sortWithinPartitions(*columns))
+    varies = cells.agg(
+        F.zeroifnull(F.sum(F.col("label") * F.col("count")) / F.sum("count")).alias("mean"),
+        *((F.min(name) < F.max(name)).alias(name) for name in columns),
     ).first()
-    if not spread["label"]:
-        return F.lit(spread["only_label"] or 0.0)
-    varying = {name: feature for name, feature in zip(names, features) if spread[name]}
-    vectors = VectorAssembler(inputCols=list(varying), outputCol="features").transform(cells)
-    model = GeneralizedLinearRegression(family=family, weightCol="count", regParam=penalty, tol=1e-4)
-    fitted = model.fit(vectors)
-    terms = (
-        feature.cast("double") * float(weight)
-        for feature, weight in zip(varying.values(), fitted.coefficients)
-    )
-    linear = sum(terms, F.lit(fitted.intercept))
-    return F.exp(linear) if family == "poisson" else 1 / (1 + F.exp(-linear))
+    used = {name: feature for name, feature in named.items() if varies[name]}
+    if not (used and varies["label"]):
+        return F.lit(varies["mean"])
+    fitted = model.fit(VectorAssembler(inputCols=list(used), outputCol="features").transform(cells))
+    terms = (feature * float(weight) for feature, weight in zip(used.values(), fitted.coefficients))
+    return inverse_link(sum(terms, F.lit(fitted.intercept)))
 
 
 def log_steps(amount: Column, per_doubling: int = 2) -> Column:

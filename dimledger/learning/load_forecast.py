@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.learning.linear import fit
+from dimledger.learning.linear import fit_rate
 from dimledger.model import Dimension
 from dimledger.scratch import materialize
 
@@ -34,7 +34,7 @@ def forecast_volumes(
     expected = F.lit(0.0)
     if began is not None:
         ordinary = past.where((day >= began) & (volume <= BULK_LOAD_FACTOR * busy))
-        expected = fit(ordinary, _calendar_features(day, began, first), volume, "poisson")
+        expected = fit_rate(ordinary, _calendar_features(day, began, first), volume)
     return volumes.where(day >= first).withColumn("expected", expected)
 
 

@@ -18,6 +18,8 @@ from dimledger.functions.csv_fields import raw_fields, unquoted
 from dimledger.operators.joins import lookup
 from dimledger.scratch import materialize
 
+LINE_ORDER = ("file_name", "line_no")
+
 # The spellings from which column types are inferred, narrowest type first.
 TYPE_PATTERNS = {
     "bigint": r"\A-?[0-9]{1,18}\z",
