@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dimledger.functions.periods import between_days
 from dimledger.model import Dimension, Feed, LoadRules
 from dimledger.operators.batch import last_per_day
+from dimledger.scratch import reusable
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ def all_days_at_once(changes: DataFrame, dimension: Dimension, feed: Feed = Feed
     """
     daily = last_per_day(changes, dimension, F.to_date(feed.received_at), feed.arrival_order)
     rules = LoadRules("chain", ("day",), null_keys="skip", skip_unchanged=True)
-    return PendingLoad(daily, rules, F.col("day"))
+    return PendingLoad(reusable(daily), rules, F.col("day"))
 
 
 def month_by_month(changes: DataFrame, name: str, feed: Feed = Feed()) -> Iterator[PendingLoad]:

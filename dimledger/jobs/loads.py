@@ -10,13 +10,22 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dimledger.model import Dimension, LoadRules
 from dimledger.operators import type1, type2, type3, type4
-from dimledger.operators.batch import LoadDate, from_records
+from dimledger.operators.batch import LoadDate, from_records, named_keys
 from dimledger.sources import csv
-from dimledger.sources.store import Append, Changes, Replace, ReplaceCurrent, Snapshot, Store
+from dimledger.sources.store import (
+    Append,
+    Changes,
+    Excerpt,
+    Replace,
+    ReplaceCurrent,
+    Snapshot,
+    Store,
+)
 
 Delivery = DataFrame | Iterable[Mapping[str, object]]
 
@@ -124,9 +133,10 @@ def load_type4(
 def type1_changes(
     stored: Snapshot, table: str, batch: Delivery, dimension: Dimension, rules: LoadRules
 ) -> Changes:
-    rows = stored.read(table)
-    delivered = _as_table(batch, rows, dimension, rules)
-    return {table: Replace(type1.merge(rows, delivered, dimension, rules).table)}
+    """The writes of a type 1 load."""
+    delivered = _as_table(batch, stored.shape(table), dimension, rules)
+    part = _within_reach(stored, table, delivered, dimension, rules)
+    return {table: Replace(type1.merge(part.rows, delivered, dimension, rules).table, part.files)}
 
 
 def type2_changes(
@@ -138,19 +148,23 @@ def type2_changes(
     load_date: LoadDate,
 ) -> Changes:
     """The writes of a type 2 load. Closed history is left alone unless the rules alter it."""
-    rows = stored.read(table)
-    load = type2.merge(rows, _as_table(batch, rows, dimension, rules), dimension, rules, load_date)
-    if rules.untouched == "drop" or dimension.overwritten:
-        return {table: Replace(load.table)}
-    return {table: ReplaceCurrent(load.successors, dimension.current)}
+    delivered = _as_table(batch, stored.shape(table), dimension, rules)
+    alters_history = rules.untouched == "drop" or dimension.overwritten
+    needed = None if alters_history else F.col(dimension.current)
+    part = _within_reach(stored, table, delivered, dimension, rules, needed)
+    load = type2.merge(part.rows, delivered, dimension, rules, load_date)
+    if alters_history:
+        return {table: Replace(load.table, part.files)}
+    return {table: ReplaceCurrent(load.successors, dimension.current, part.files)}
 
 
 def type3_changes(
     stored: Snapshot, table: str, batch: Delivery, dimension: Dimension, rules: LoadRules
 ) -> Changes:
-    rows = stored.read(table)
-    delivered = _as_table(batch, type3.as_records(rows, dimension), dimension, rules)
-    return {table: Replace(type3.merge(rows, delivered, dimension, rules).table)}
+    """The writes of a type 3 load."""
+    delivered = _as_table(batch, type3.as_records(stored.shape(table), dimension), dimension, rules)
+    part = _within_reach(stored, table, delivered, dimension, rules)
+    return {table: Replace(type3.merge(part.rows, delivered, dimension, rules).table, part.files)}
 
 
 def type4_changes(
@@ -163,10 +177,25 @@ def type4_changes(
     load_date: LoadDate,
 ) -> Changes:
     """The writes of a type 4 load. The history table's rows are neither read nor rewritten."""
-    rows = stored.read(current)
-    delivered = _as_table(batch, rows, dimension, rules)
-    load = type4.merge(rows, stored.shape(history), delivered, dimension, rules, load_date)
-    return {current: Replace(load.current), history: Append(load.archived)}
+    delivered = _as_table(batch, stored.shape(current), dimension, rules)
+    part = _within_reach(stored, current, delivered, dimension, rules)
+    load = type4.merge(part.rows, stored.shape(history), delivered, dimension, rules, load_date)
+    return {current: Replace(load.current, part.files), history: Append(load.archived)}
+
+
+def _within_reach(
+    stored: Snapshot,
+    table: str,
+    delivered: DataFrame,
+    dimension: Dimension,
+    rules: LoadRules,
+    condition: Column | None = None,
+) -> Excerpt:
+    """The share of a table that a load can alter, which for a small batch is a few files."""
+    if rules.untouched != "keep":
+        return Excerpt(stored.read(table))
+    named = named_keys(delivered, stored.shape(table), dimension)
+    return stored.excerpt(table, named, dimension.keys, condition)
 
 
 def _as_table(

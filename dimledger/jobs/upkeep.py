@@ -123,7 +123,7 @@ def erase_keys(
         raise ValueError("erase into an empty folder store, so that no version keeps erased rows")
     stored = source.snapshot()
 
-    def remaining(rows: DataFrame) -> DataFrame:
-        return unmatched(rows, erased, keys).select(*rows.columns)
+    def plan(_: Snapshot) -> Changes:
+        return {name: Replace(unmatched(stored.read(name), erased, keys)) for name in tables}
 
-    return target.update(lambda _: {name: Replace(remaining(stored.read(name))) for name in tables})
+    return target.update(plan)

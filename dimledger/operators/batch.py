@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -18,7 +19,7 @@ from dimledger.operators.hot_keys import HotKeys
 from dimledger.operators.joins import lookup
 from dimledger.operators.schema import column_types, require_columns
 from dimledger.operators.sequence import last_per_key, previous, scan
-from dimledger.scratch import materialize
+from dimledger.scratch import materialize, reusable
 
 LoadDate = date | Column | None
 
@@ -60,7 +61,7 @@ class Batch:
         if rules.on_duplicate == "last":
             keyless = rows.where(~has_key)
             rows = last_per_key(rows.where(has_key), dimension.keys, ["_seq"])
-            rows = rows.unionByName(keyless) if rules.null_keys == "insert" else rows
+            rows = reusable(rows.unionByName(keyless) if rules.null_keys == "insert" else rows)
         return cls(rows, dimension, rules)
 
     @cached_property
@@ -81,9 +82,8 @@ class Batch:
         keyed = self.rows.where(all_set(keys))
         if self.rules.on_duplicate in ("error", "last"):
             return keyed.select(*keys, record.alias("_first"), record.alias("_last"))
-        return keyed.groupBy(*keys).agg(
-            F.min_by(record, "_seq").alias("_first"), F.max_by(record, "_seq").alias("_last")
-        )
+        first, last = F.min_by(record, "_seq"), F.max_by(record, "_seq")
+        return reusable(keyed.groupBy(*keys).agg(first.alias("_first"), last.alias("_last")))
 
     def same(self, attribute: str, left: Column, right: Column) -> Column:
         """Whether two values of an attribute count as equal under the rules."""
@@ -122,13 +122,25 @@ def as_stored(dimension: Dimension, stored: DataFrame | None = None) -> list[Col
     return [column.alias(name) for name, column in columns.items()]
 
 
+def named_keys(delivered: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The key of every delivered row, under the names and types of the ``stored`` table."""
+    require_columns(delivered, dimension.delivered_keys, "batch")
+    require_columns(stored, dimension.keys, "stored table")
+    types = column_types(stored)
+    keys = {key: F.col(dimension.delivered(key)) for key in dimension.keys}
+    return delivered.select(*(c.cast(types[key.lower()]).alias(key) for key, c in keys.items()))
+
+
 def from_records(
     records: Iterable[Mapping[str, object]],
     stored: DataFrame,
     dimension: Dimension,
     sequence: Sequence[str],
 ) -> DataFrame:
-    """A delivery from a list of dicts, typed like the ``stored`` records and in list order."""
+    """A delivery from a list of dicts, typed like the ``stored`` records and in list order.
+
+    It is handed over as an Arrow table, whose size Spark knows and can choose its joins by.
+    """
     require_columns(stored, dimension.record_columns, "stored table")
     types = column_types(stored)
     fields = [
@@ -142,7 +154,8 @@ def from_records(
             raise MissingColumns(f"record {place} of the batch lacks the fields {missing}")
         rows.append([values[field.name.lower()] for field in fields] + [place] * len(sequence))
     schema = StructType(fields + [StructField(name, LongType()) for name in sequence])
-    return stored.sparkSession.createDataFrame(rows, schema)
+    columns = {name: [row[nth] for row in rows] for nth, name in enumerate(schema.names)}
+    return stored.sparkSession.createDataFrame(pa.table(columns), schema)
 
 
 def last_per_day(

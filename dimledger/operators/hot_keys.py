@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimledger.functions.compare import as_tuple
+from dimledger.sizes import reads_little, shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.dimledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -25,12 +26,12 @@ _SAMPLES_PER_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heavy keys of some rows, as expressions on the key columns. ``HotKeys()`` has none.
+    """The heavy keys of some rows, as expressions on the key columns.
 
     They decide only how work is spread, never what the result is, so they may be estimated from
     a sample and reused for rows derived from those they were found in.
 
-    :param is_hot: never null. As a filter it is pushed down to the scan.
+    :param is_hot: never null. As a filter it moves below aggregates and windows on the key.
     :param slices: over how many tasks a row's key should be spread; 1 for an ordinary key.
     """
 
@@ -43,7 +44,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count a sample of the key columns, unless the input is small enough to broadcast."""
-        if _input_bytes(rows) <= _broadcast_limit(rows.sparkSession):
+        if reads_little(rows):
             return cls()
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / _hot_rows(rows.sparkSession))
         sample = rows.select(*keys).sample(fraction, seed=0)
@@ -58,6 +59,7 @@ class HotKeys:
         heaviest = heavy.orderBy(F.desc(count)).take(MAX_HOT_KEYS)
         if not heaviest:
             return cls()
+        # Slices come in powers of four, so that a few lists of keys describe them all.
         most, by_slices = shuffle_partitions(counts.sparkSession), defaultdict(list)
         for *key, rows in heaviest:
             by_slices[min(most, 4 ** math.ceil(1 + math.log(rows / limit, 4)))].append(key)
@@ -66,6 +68,10 @@ class HotKeys:
         return cls(_is_among(schema, [key for *key, _ in heaviest]), F.coalesce(*slices, F.lit(1)))
 
 
+# For rows that are known to be few per key, such as those aggregated by key or by key and day.
+NO_HOT_KEYS = HotKeys()
+
+
 def _hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
@@ -87,26 +93,3 @@ def scatter(rows: DataFrame) -> Column:
     """
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     return F.xxhash64(F.spark_partition_id(), *hashable)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate lets it broadcast these rows in a join."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return _plan_bytes(plan) <= _broadcast_limit(rows.sparkSession)
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_plan_bytes(leaves.apply(place)) for place in range(leaves.size()))
-
-
-def _plan_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

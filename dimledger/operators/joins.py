@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_set
-from dimledger.operators.hot_keys import HotKeys, fits_broadcast, scatter
+from dimledger.operators.hot_keys import HotKeys, scatter
+from dimledger.sizes import fits_broadcast
 
 
 def lookup(
@@ -37,18 +38,23 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def matched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matched(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+    present = other.select(*keys).distinct()
+    return lookup(rows, present, keys, "left_semi", hot).select(*rows.columns)
 
 
-def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unmatched(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """The rows whose key doesn't occur in ``other``."""
     present = other.select(*keys)
     if not fits_broadcast(present) and fits_broadcast(rows.select(*keys)):
         # An anti join can't broadcast its left side, so shrink the large side before its shuffle.
         present = present.join(rows.select(*keys), list(keys), "left_semi")
-    return lookup(rows, present.distinct(), keys, "left_anti")
+    return lookup(rows, present.distinct(), keys, "left_anti", hot).select(*rows.columns)
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,6 +79,6 @@ def once_per_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
 def _salt(
     rows: DataFrame, partners: DataFrame, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    one_slice = F.pmod(scatter(rows), hot.slices).cast("int")
+    one_slice = F.when(hot.is_hot, F.pmod(scatter(rows), hot.slices).cast("int")).otherwise(0)
     every_slice = F.explode(F.sequence(F.lit(0), hot.slices - 1))
     return rows.withColumn(salt, one_slice), partners.withColumn(salt, every_slice)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimledger.functions.compare import all_set
 from dimledger.functions.periods import to_day
 from dimledger.model import Dimension
-from dimledger.operators.hot_keys import HotKeys
+from dimledger.operators.hot_keys import NO_HOT_KEYS
 from dimledger.operators.joins import lookup
 from dimledger.operators.point_in_time import effective_periods, present_versions, with_version
 
@@ -40,7 +40,7 @@ def daily_totals(
     daily = facts.groupBy(*dimension.keys, F.to_date(at).alias("day")).agg(
         F.count("*").alias("n_facts"), F.zeroifnull(F.sum(amount)).alias("total")
     )
-    found = with_version(daily, periods, dimension, "day", HotKeys())
+    found = with_version(daily, periods, dimension, "day", NO_HOT_KEYS)
     then = F.coalesce("version", _without_version(dimension, category))
     return found.select(*daily.columns, then.alias("category"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -36,6 +36,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return conform(spark.range(0).select(), schema).limit(0)
+
+
 def widen(stored: DataFrame, delivered: DataFrame, dimension: Dimension) -> DataFrame:
     """The table with a null column, after its other attributes, for each one that it lacks."""
     new = [name for name in dimension.attributes if name.lower() not in column_types(stored)]

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import as_tuple
-from dimledger.operators.hot_keys import HotKeys, scatter, shuffle_partitions
+from dimledger.operators.hot_keys import HotKeys, scatter
 from dimledger.scratch import materialize
+from dimledger.sizes import shuffle_partitions
 
 Term = Column | str
 
@@ -154,14 +155,17 @@ def _scan_whole_groups(
 def _scan_in_chunks(
     rows: DataFrame, group: Sequence[str], order: Sequence[Term], measures: Mapping[str, Measure]
 ) -> DataFrame:
+    n_chunks = shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample, so the chunks are written down before they are read twice.
     chunked = materialize(
         rows.withColumns({"_group": as_tuple(*group), "_order": as_tuple(*order, scatter(rows))})
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), "_group", "_order")
+        .repartitionByRange(n_chunks, "_group", "_order")
         .withColumn("_chunk", F.spark_partition_id())
     )
     window = Window.partitionBy("_chunk", "_group").orderBy("_order")
-    within = chunked.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
+    within = chunked.repartitionById(n_chunks, "_chunk").withColumns(
+        {name: m.over(m.value, window) for name, m in measures.items()}
+    )
     joined = within.join(F.broadcast(_carries(chunked, measures)), ["_chunk", "_group"], "left")
     results = (
         m.combine(F.col(name), F.col("_carry").getField(name)).alias(name)

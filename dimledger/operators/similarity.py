@@ -20,9 +20,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.operators.hot_keys import HotKeys, shuffle_partitions
+from dimledger.operators.hot_keys import HotKeys
 from dimledger.operators.joins import lookup
 from dimledger.scratch import materialize
+from dimledger.sizes import shuffle_partitions
 
 MAX_EDITS = 2
 

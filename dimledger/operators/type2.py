@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from dimledger.functions.compare import all_set, is_true
 from dimledger.model import Dimension, LoadRules
 from dimledger.operators.batch import Batch, LoadDate, resolve_day
+from dimledger.operators.hot_keys import HotKeys
 from dimledger.operators.joins import lookup, matched, once_per_match, unmatched
 from dimledger.operators.schema import conform, require_columns, widen
 from dimledger.operators.sequence import following, scan
+from dimledger.scratch import reusable
 
 
 @dataclass(frozen=True)
@@ -43,14 +45,12 @@ class Type2Load:
     @property
     def new_versions(self) -> DataFrame:
         """The added versions of keys that had a current row."""
-        rows = matched(self.opened, self.was_current, self.dimension.keys)
-        return rows.select(*self.opened.columns)
+        return matched(self.opened, self.was_current, self.dimension.keys)
 
     @property
     def inserts(self) -> DataFrame:
         """The added versions of new keys and of keys with closed history only."""
-        rows = unmatched(self.opened, self.was_current, self.dimension.keys)
-        return rows.select(*self.opened.columns)
+        return unmatched(self.opened, self.was_current, self.dimension.keys)
 
     @property
     def successors(self) -> DataFrame:
@@ -108,24 +108,32 @@ def merge(
 
 def _version_starts(batch: Batch, current: DataFrame) -> DataFrame:
     """The records that start a version, with the day that ends it again as ``_until``."""
-    keys, versioned = batch.dimension.keys, batch.dimension.versioned
-    hot = None
     if batch.rules.on_duplicate == "chain":
-        hot = batch.hot
-        changes = batch.steps.where(~batch.repeats("_previous", versioned))
-        until = following(F.when(all_set(keys), F.col("_day")))
-        starts = scan(changes, keys, ["_seq"], {"_until": until}, hot)
-        starts = starts.withColumn("_is_first", F.isnull("_previous"))
-    else:
-        starts = batch.rows.withColumns(
-            {"_until": F.lit(None).cast("date"), "_is_first": F.lit(True)}
-        )
+        return reusable(_unless_stored(_chained(batch), batch, current, batch.hot))
+    each = batch.rows.withColumns({"_until": F.lit(None).cast("date"), "_is_first": F.lit(True)})
+    return reusable(_unless_stored(each, batch, current)) if batch.rules.skip_unchanged else each
+
+
+def _chained(batch: Batch) -> DataFrame:
+    """Each record that counts after its key's record before, ended by the next such one."""
+    keys = batch.dimension.keys
+    changes = batch.steps.where(~batch.repeats("_previous", batch.dimension.versioned))
+    changes = changes.withColumn("_is_first", F.isnull("_previous")).drop("_previous")
+    until = following(F.when(all_set(keys), F.col("_day")))
+    return scan(changes, keys, ["_seq"], {"_until": until}, batch.hot)
+
+
+def _unless_stored(
+    starts: DataFrame, batch: Batch, current: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Leave out a key's first record if the rules skip it because all current rows hold it."""
     if not batch.rules.skip_unchanged:
         return starts
+    keys = batch.dimension.keys
     already_stored = (
         lookup(current, batch.ends.drop("_last"), keys, "inner")
         .groupBy(*keys)
-        .agg(F.bool_and(batch.repeats("_first", versioned)).alias("_is_first"))
+        .agg(F.bool_and(batch.repeats("_first", batch.dimension.versioned)).alias("_is_first"))
         .where("_is_first")
     )
     return lookup(starts, already_stored, [*keys, "_is_first"], "left_anti", hot)

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimledger.sizes import reads_little
 from dimledger.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -69,3 +70,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that several steps will read: materialized, unless computing them again is cheaper."""
+    return rows if reads_little(rows) else materialize(rows)

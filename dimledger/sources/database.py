@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from dimledger.errors import CommitFailed
+from dimledger.operators.schema import no_rows
 from dimledger.scratch import materialize
 from dimledger.sources.store import (
     BatchId,
@@ -118,7 +119,7 @@ class Database:
 
         :param keys: columns that will be compared and indexed, which unbounded text may not be.
         """
-        writer = self.spark.createDataFrame([], schema.toNullable()).limit(0).write
+        writer = no_rows(self.spark, schema.toNullable()).write
         texts = [key for key in keys if isinstance(schema[key].dataType, StringType)]
         if texts:
             types = ", ".join(f"`{key}` VARCHAR({MAX_KEY_LENGTH})" for key in texts)
@@ -236,7 +237,7 @@ class DatabaseState(Snapshot):
         return self._copies[table]
 
     def shape(self, table: str) -> DataFrame:
-        return self.store.spark.createDataFrame([], self.store.database.schema(table))
+        return no_rows(self.store.spark, self.store.database.schema(table))
 
     def has_applied(self, batch: BatchId) -> bool:
         ledger = self.store.ledger

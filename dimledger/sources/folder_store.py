@@ -9,23 +9,27 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimledger.errors import CommitFailed
 from dimledger.functions.compare import is_true
+from dimledger.operators.schema import no_rows
+from dimledger.sizes import estimated_bytes, fits_broadcast, input_bytes
 from dimledger.sources import files
 from dimledger.sources.store import (
     Append,
     BatchId,
     Change,
     Changes,
+    Excerpt,
     Replace,
     ReplaceCurrent,
     Snapshot,
@@ -37,17 +41,36 @@ PARALLEL_WRITES = 8
 # What a part of a table is known to hold.
 ANY_ROWS, CURRENT_ROWS, SETTLED_ROWS = "any", "current", "settled"
 
+# Unless a table is this many times larger than the keys of a batch, they are in all of its files.
+MIN_EXCERPT_RATIO = 10_000
+
+# A table is written anew before more of its files, or of its bytes, than this are retired.
+MAX_RETIRED_FILES = 10_000
+MAX_RETIRED_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's schema, and its Parquet locations with what each of them holds."""
+    """Where a table's rows are.
+
+    :param parts: its Parquet locations, with what each of them holds.
+    :param retired: the size of each file in them whose rows have been replaced, by name. Settled
+        parts have no such file.
+    """
 
     schema: dict
     parts: dict[str, str]
+    retired: dict[str, int] = field(default_factory=dict)
 
     def holding(self, kind: str) -> TableFiles:
         parts = {part: holds for part, holds in self.parts.items() if holds == kind}
-        return TableFiles(self.schema, parts)
+        return TableFiles(self.schema, parts, {} if kind == SETTLED_ROWS else self.retired)
+
+    def without(self, replaced: Mapping[str, int]) -> TableFiles:
+        return TableFiles(self.schema, self.parts, {**self.retired, **replaced})
+
+    def unsorted(self) -> TableFiles:
+        return TableFiles(self.schema, dict.fromkeys(self.parts, ANY_ROWS), self.retired)
 
 
 @dataclass(frozen=True)
@@ -63,13 +86,37 @@ class Version(Snapshot):
         return table in self.tables
 
     def read(self, table: str) -> DataFrame:
-        if not self.has(table):
-            raise KeyError(f"no table {table!r} in {self.store.root}")
-        return self.store.scan(self.tables[table])
+        return self.store.scan(self._files(table))
+
+    def shape(self, table: str) -> DataFrame:
+        return no_rows(self.store.spark, StructType.fromJson(self._files(table).schema))
 
     def has_applied(self, batch: BatchId) -> bool:
         return batch.name in self.batches and self.batches[batch.name] >= batch.number
 
+    def excerpt(
+        self, table: str, named: DataFrame, keys: Sequence[str], condition: Column | None = None
+    ) -> Excerpt:
+        """The files that hold the needed rows, if a scan of the key columns finds only a few."""
+        stored, whole = self._files(table), Excerpt(self.read(table))
+        table_bytes = input_bytes(whole.rows)
+        if estimated_bytes(named) * MIN_EXCERPT_RATIO >= table_bytes or not fits_broadcast(named):
+            return whole
+        file = _file_name().alias("_file"), F.col("_metadata.file_size").alias("_bytes")
+        needed = self.store.scan(stored, extra=file).join(named.distinct(), list(keys))
+        needed = needed if condition is None else needed.where(condition)
+        found = dict(needed.groupBy("_file").agg(F.max("_bytes")).take(MAX_RETIRED_FILES + 1))
+        retired = stored.without(found).retired
+        too_large = sum(retired.values()) > MAX_RETIRED_SHARE * table_bytes
+        if too_large or len(retired) > MAX_RETIRED_FILES:
+            return whole
+        return Excerpt(self.store.scan(stored, found), found)
+
+    def _files(self, table: str) -> TableFiles:
+        if not self.has(table):
+            raise KeyError(f"no table {table!r} in {self.store.root}")
+        return self.tables[table]
+
 
 class FolderStore(Store):
     """Versioned Parquet tables under ``root``. Nothing there is ever changed or deleted."""
@@ -116,11 +163,26 @@ class FolderStore(Store):
         present = (f"data/{name}" for name in files.list_names(self.spark, f"{self.root}/data"))
         return [self._location(folder) for folder in present if folder not in used]
 
-    def scan(self, table: TableFiles) -> DataFrame:
+    def scan(
+        self, table: TableFiles, only: Iterable[str] | None = None, extra: Sequence[Column] = ()
+    ) -> DataFrame:
+        """The rows of a table, or of ``only`` some files. Spark doesn't open the others.
+
+        :param extra: further columns, which may read the ``_metadata`` of each row's file.
+        """
         schema = StructType.fromJson(table.schema)
-        if not table.parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._location, table.parts))
+
+        def read(locations: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*locations)
+            rows = rows.where(~_file_name().isin(*table.retired)) if table.retired else rows
+            rows = rows if only is None else rows.where(_file_name().isin(*only))
+            return rows.select(*schema.names, *extra)
+
+        # An adopted table may have partition folders, which Spark finds under a single root only.
+        reads = [read([part]) for part in table.parts if not _is_own(part)]
+        if own := [self._location(part) for part in table.parts if _is_own(part)]:
+            reads.append(read(own))
+        return reduce(DataFrame.union, reads) if reads else no_rows(self.spark, schema)
 
     def _commit(self, base: Version, changes: Changes, batch: BatchId | None) -> Version:
         return self._publish(base, self._write_all(base, changes), batch)
@@ -135,27 +197,23 @@ class FolderStore(Store):
         return {name: write.result() for name, write in writes.items()}
 
     def _write(self, name: str, change: Change, stored: TableFiles | None) -> TableFiles:
-        folder = f"data/{name}-{uuid.uuid4().hex}"
-        schema = change.rows.schema.jsonValue()
-        if stored is None or isinstance(change, Replace):
-            stored = TableFiles(schema, {})
-        _require_stored_types(name, StructType.fromJson(stored.schema), change.rows.schema)
-        match change:
-            case Replace() | Append():
-                change.rows.write.parquet(self._location(folder))
-                return TableFiles(schema, {**stored.parts, folder: ANY_ROWS})
-            case ReplaceCurrent():
-                written = self._write_apart(folder, change, stored.holding(ANY_ROWS))
-                return TableFiles(schema, {**stored.holding(SETTLED_ROWS).parts, **written})
+        schema, folder = change.rows.schema, f"data/{name}-{uuid.uuid4().hex}"
+        stored = stored or TableFiles(schema.jsonValue(), {})
+        kept = _kept_files(stored, change)
+        _require_stored_types(name, StructType.fromJson(kept.schema), schema)
+        if isinstance(change, ReplaceCurrent):
+            written = self._write_apart(folder, change, stored.holding(ANY_ROWS))
+        else:
+            change.rows.write.parquet(self._location(folder))
+            written = {folder: ANY_ROWS}
+        return TableFiles(schema.jsonValue(), {**kept.parts, **written}, kept.retired)
 
     def _write_apart(
         self, folder: str, change: ReplaceCurrent, unsorted: TableFiles
     ) -> dict[str, str]:
         """Write current and settled rows apart, so that later loads leave the latter alone."""
-        rows = change.rows
-        if unsorted.parts:
-            settled = self.scan(unsorted).where(~is_true(change.flag))
-            rows = rows.unionByName(settled, allowMissingColumns=True)
+        settled = self.scan(unsorted, change.files).where(~is_true(change.flag))
+        rows = change.rows.unionByName(settled, allowMissingColumns=True)
         holds = F.when(F.col(change.flag), CURRENT_ROWS).otherwise(SETTLED_ROWS)
         location = self._location(folder)
         rows.withColumn("_holds", holds).write.partitionBy("_holds").parquet(location)
@@ -180,8 +238,32 @@ class FolderStore(Store):
         return f"{self.root}/versions/{number:012d}.json"
 
     def _location(self, part: str) -> str:
-        """The store's own parts are relative to its root; adopted ones are absolute."""
-        return f"{self.root}/{part}" if part.startswith("data/") else part
+        return f"{self.root}/{part}" if _is_own(part) else part
+
+
+def _is_own(part: str) -> bool:
+    """The store's own parts are relative to its root; adopted ones are absolute."""
+    return part.startswith("data/")
+
+
+def _file_name() -> Column:
+    """Names a row's file with its folder, since a task uses one name in all that it writes to."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
+def _kept_files(stored: TableFiles, change: Change) -> TableFiles:
+    """What a change leaves of a table."""
+    match change:
+        case Append():
+            return stored
+        case Replace(files=None):
+            return TableFiles(change.rows.schema.jsonValue(), {})
+        case Replace():
+            return stored.unsorted().without(change.files)
+        case ReplaceCurrent(files=None):
+            return stored.holding(SETTLED_ROWS)
+        case ReplaceCurrent():
+            return stored.without(change.files)
 
 
 def _require_stored_types(table: str, stored: StructType, written: StructType) -> None:

@@ -3,19 +3,31 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from dimledger.scratch import scratch_scope
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """A share of a table's rows that can be replaced without rewriting the others.
+
+    :param files: the size of each file that it consists of, by name. None for the whole table.
+    """
+
+    rows: DataFrame
+    files: Mapping[str, int] | None = None
+
+
 @dataclass(frozen=True)
 class Replace:
-    """``rows`` become the table's whole content."""
+    """``rows`` become the table's whole content, or that of the ``files`` of an excerpt."""
 
     rows: DataFrame
+    files: Mapping[str, int] | None = None
 
 
 @dataclass(frozen=True)
@@ -27,10 +39,14 @@ class Append:
 
 @dataclass(frozen=True)
 class ReplaceCurrent:
-    """``rows`` take the place of the rows whose ``flag`` is true; the others are not rewritten."""
+    """``rows`` take the place of the rows whose ``flag`` is true; the others are not rewritten.
+
+    :param files: those of an excerpt whose condition was that flag.
+    """
 
     rows: DataFrame
     flag: str
+    files: Mapping[str, int] | None = None
 
 
 Change = Replace | Append | ReplaceCurrent
@@ -60,13 +76,18 @@ class Snapshot(ABC):
     @abstractmethod
     def has_applied(self, batch: BatchId) -> bool: ...
 
+    @abstractmethod
     def shape(self, table: str) -> DataFrame:
         """The table's columns without its rows."""
-        return self.read(table).limit(0)
 
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """The table, or no rows in the shape of ``like`` before its first write."""
-        return self.read(table) if self.has(table) else like.limit(0)
+    def excerpt(
+        self, table: str, named: DataFrame, keys: Sequence[str], condition: Column | None = None
+    ) -> Excerpt:
+        """At least those rows of a table whose key is in ``named``, and possibly all of them.
+
+        :param condition: narrows the rows that are needed. It may use the columns of both sides.
+        """
+        return Excerpt(self.read(table))
 
 
 class Store(ABC):

@@ -17,11 +17,12 @@ from dimledger.jobs.loads import type2_changes
 from dimledger.model import Dimension, Feed, LoadRules
 from dimledger.operators import type3, type4
 from dimledger.operators.feed import timed_versions
+from dimledger.operators.hot_keys import NO_HOT_KEYS
 from dimledger.operators.joins import lookup, matched, unmatched
 from dimledger.operators.sequence import first_per_key, last_per_key
-from dimledger.scratch import materialize
+from dimledger.scratch import materialize, reusable
 from dimledger.sources import csv
-from dimledger.sources.store import Append, Changes, Replace, Snapshot, Store
+from dimledger.sources.store import Append, Changes, Excerpt, Replace, Snapshot, Store
 from dimledger.streaming.change_log import on_days_of, unseen, usable
 from dimledger.streaming.runner import StreamSettings, commit_each_batch
 
@@ -40,16 +41,17 @@ def maintain_type2(
     """
     keys, log = dimension.keys, f"{table}_changes"
     columns = [feed.change_id, *dimension.record_columns, feed.changed_at]
+    since, valid_to = F.col("_since"), F.col("valid_to")
+    is_rebuilt = since.isNotNull() & (valid_to.isNull() | (valid_to >= since))
 
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
         fresh = unseen(batch, stored, log, feed)
         if not stored.has(log):
             return {table: Append(timed_versions(fresh, dimension, feed)), log: Append(fresh)}
-        since = F.col("_since")
-        earliest = fresh.groupBy(*keys).agg(F.min(feed.changed_at).alias("_since"))
-        versions = lookup(stored.read(table), earliest, keys)
-        is_settled = since.isNull() | (F.col("valid_to") < since).eqNullSafe(True)
-        running = versions.where(~is_settled & (F.col("valid_from") < since))
+        earliest = reusable(fresh.groupBy(*keys).agg(F.min(feed.changed_at).alias("_since")))
+        part = stored.excerpt(table, earliest, keys, is_rebuilt)
+        versions = lookup(part.rows, earliest, keys)
+        running = versions.where(is_rebuilt & (F.col("valid_from") < since))
         later = lookup(stored.read(log), earliest, keys, "inner")
         replayed = (
             running.withColumnRenamed("valid_from", feed.changed_at)
@@ -57,9 +59,9 @@ def maintain_type2(
             .union(later.where(F.col(feed.changed_at) >= since).select(*columns))
             .union(fresh.select(*columns))
         )
-        settled = versions.where(is_settled).drop("_since")
-        rebuilt = timed_versions(replayed, dimension, feed).unionByName(settled)
-        return {table: Replace(rebuilt), log: Append(fresh)}
+        rebuilt = timed_versions(reusable(replayed), dimension, feed)
+        settled = versions.where(~is_rebuilt).drop("_since")
+        return {table: Replace(rebuilt.unionByName(settled), part.files), log: Append(fresh)}
 
     stream = usable(changes, dimension, feed, feed.effect_order)
     return commit_each_batch(stream, store, settings, plan)
@@ -83,16 +85,22 @@ def maintain_type3(
     rules = LoadRules("chain", feed.effect_order, null_keys="skip")
 
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
-        rows, known = stored.read(table), stored.read_or_empty(landmarks, batch)
-        seen = batch.unionByName(matched(known, batch, keys))
+        named = reusable(batch.select(*keys).distinct())
+        part = stored.excerpt(table, named, keys)
+        known = Excerpt(batch.limit(0))
+        start = first_met = matched(part.rows, named, keys)
+        if stored.has(landmarks):
+            known = stored.excerpt(landmarks, named, keys)
+            first_met = unmatched(first_met, known.rows, keys)
+            start = first_met.unionByName(matched(stored.read(originals), named, keys))
+        seen = batch.unionByName(matched(known.rows, named, keys, NO_HOT_KEYS))
         decisive = materialize(_first_and_last_two(seen, keys, feed.effect_order))
-        first_met = unmatched(matched(rows, decisive, keys), known, keys)
-        start = first_met.unionByName(matched(stored.read_or_empty(originals, rows), decisive, keys))
-        rebuilt = type3.merge(start, decisive, renamed, rules).table
-        table_rows = unmatched(rows, decisive, keys).unionByName(rebuilt).select(*rows.columns)
+        rebuilt = type3.merge(reusable(start), decisive, renamed, rules).table
+        other_rows = unmatched(part.rows, named, keys)
+        other_landmarks = unmatched(known.rows, named, keys, NO_HOT_KEYS)
         return {
-            table: Replace(table_rows),
-            landmarks: Replace(decisive.unionByName(unmatched(known, decisive, keys))),
+            table: Replace(rebuilt.unionByName(other_rows), part.files),
+            landmarks: Replace(decisive.unionByName(other_landmarks), known.files),
             originals: Append(first_met),
         }
 
@@ -128,33 +136,37 @@ def maintain_type4(
     renamed = replace(dimension, batch_names={})
     rules = LoadRules("chain", feed.arrival_order, null_keys="skip")
 
-    def plan(stored: Snapshot, batch: DataFrame) -> Changes:
-        def apply(rows: DataFrame, records: DataFrame) -> type4.Type4Load:
-            day = F.to_date(feed.received_at)
-            return type4.merge(rows, stored.shape(history), records, renamed, rules, day)
+    def apply(stored: Snapshot, rows: DataFrame, records: DataFrame) -> type4.Type4Load:
+        day = F.to_date(feed.received_at)
+        return type4.merge(rows, stored.shape(history), records, renamed, rules, day)
+
+    def redo(stored: Snapshot, part: Excerpt, fresh: DataFrame, overtaken: DataFrame) -> Changes:
+        start = reusable(matched(stored.read(originals), overtaken, keys))
+        replayed = reusable(matched(stored.read(log), overtaken, keys))
+        rewound = unmatched(part.rows, overtaken, keys).unionByName(start)
+        load = apply(stored, rewound, fresh.unionByName(replayed))
+        archive = stored.excerpt(history, overtaken, keys)
+        taken_back = apply(stored, start, replayed).archived
+        earlier = matched(archive.rows, overtaken, keys).exceptAll(taken_back)
+        kept = earlier.unionByName(unmatched(archive.rows, overtaken, keys))
+        return {
+            current: Replace(load.current, part.files),
+            history: Replace(kept.unionByName(load.archived), archive.files),
+        }
 
+    def plan(stored: Snapshot, batch: DataFrame) -> Changes:
         fresh = unseen(batch, stored, log, feed)
-        rows, logged = stored.read(current), stored.read_or_empty(log, fresh)
-        first_met = unmatched(matched(rows, fresh, keys), logged, keys)
+        part = stored.excerpt(current, fresh.select(*keys), keys)
+        first_met, overtaken = matched(part.rows, fresh, keys), None
+        if stored.has(log):
+            first_met = unmatched(first_met, stored.read(log), keys)
+            overtaken = _overtaken_keys(fresh, stored.read(log), keys, feed)
         remembered = {log: Append(fresh), originals: Append(first_met)}
-        overtaken = _overtaken_keys(fresh, logged, keys, feed) if stored.has(log) else None
-        if overtaken is None or overtaken.isEmpty():
-            load = apply(rows, fresh)
-            return {current: Replace(load.current), history: Append(load.archived), **remembered}
-
-        start = matched(stored.read(originals), overtaken, keys)
-        replayed = matched(logged, overtaken, keys)
-        rewound = unmatched(rows, overtaken, keys).unionByName(start).select(*rows.columns)
-        load = apply(rewound, fresh.unionByName(replayed))
-        archive = stored.read(history)
-        taken_back = apply(start, replayed).archived
-        earlier = matched(archive, overtaken, keys).select(*archive.columns).exceptAll(taken_back)
-        kept = earlier.unionByName(unmatched(archive, overtaken, keys))
-        return {
-            current: Replace(load.current),
-            history: Replace(kept.unionByName(load.archived)),
-            **remembered,
-        }
+        if overtaken is not None and not overtaken.isEmpty():
+            return {**redo(stored, part, fresh, overtaken), **remembered}
+        load = apply(stored, part.rows, fresh)
+        applied = {current: Replace(load.current, part.files), history: Append(load.archived)}
+        return {**applied, **remembered}
 
     stream = usable(changes, dimension, feed, feed.arrival_order)
     return commit_each_batch(stream, store, settings, plan)

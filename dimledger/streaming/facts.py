@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from dimledger.functions.compare import all_set
 from dimledger.model import Dimension, Feed
 from dimledger.operators import rollups
+from dimledger.operators.hot_keys import NO_HOT_KEYS
 from dimledger.operators.joins import lookup, matched, unmatched
 from dimledger.operators.sequence import last_per_key
 from dimledger.operators.temporal_joins import as_of_join
-from dimledger.scratch import materialize
+from dimledger.scratch import materialize, reusable
 from dimledger.sources.store import Append, Changes, Replace, Snapshot, Store
 from dimledger.streaming.change_log import on_days_of, usable
 from dimledger.streaming.runner import StreamSettings, commit_each_batch
@@ -40,15 +41,12 @@ def keep_daily_totals(
     periods = materialize(rollups.category_periods(versions, dimension, category))
 
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
-        needed = matched(periods, batch, dimension.keys)
+        needed = matched(periods, batch, dimension.keys, NO_HOT_KEYS)
         daily = rollups.daily_totals(batch, needed, dimension, category, at=at, amount=amount)
-        added = daily.drop(*dimension.keys)
-        totals = (
-            added.unionByName(stored.read_or_empty(table, added))
-            .groupBy("day", "category")
-            .agg(F.sum("n_facts").alias("n_facts"), F.sum("total").alias("total"))
-        )
-        return {table: Replace(totals)}
+        rows = daily.drop(*dimension.keys)
+        rows = rows.unionByName(stored.read(table)) if stored.has(table) else rows
+        sums = (F.sum(name).alias(name) for name in ("n_facts", "total"))
+        return {table: Replace(rows.groupBy("day", "category").agg(*sums))}
 
     return commit_each_batch(facts.select(*dimension.keys, at, amount), store, settings, plan)
 
@@ -69,13 +67,10 @@ def match_recent_changes(
     """Keep each fact that happened ``within`` a while after a change, with the last such change.
 
     A stream-stream join would pair every fact of a busy key with every recent change. Here both
-    streams are logged, and each micro-batch sweeps only the facts that are new or near a new change.
+    streams are logged, and a micro-batch sweeps only the facts that are new or near a new change.
     """
     keys, fact_log, change_log = dimension.keys, f"{table}_facts", f"{table}_changes"
     days = math.ceil(within / timedelta(days=1))
-    facts = facts.where(all_set(keys)).select(F.struct(fact_id, *keys, at).alias("fact"))
-    changes = usable(changes, dimension, feed, feed.effect_order).drop(feed.received_at)
-    both = facts.unionByName(changes.select(F.struct("*").alias("change")), allowMissingColumns=True)
 
     def near(logged: DataFrame, new_changes: DataFrame) -> DataFrame:
         spans = new_changes.groupBy(*keys).agg(
@@ -85,32 +80,28 @@ def match_recent_changes(
         in_span = F.col(at).between(F.col("_from"), F.col("_to"))
         return lookup(recent, spans, keys, "inner").where(in_span).select(*logged.columns)
 
+    def match(due: DataFrame, known: DataFrame) -> DataFrame:
+        latest = reusable(last_per_key(known, [*keys, feed.changed_at], [feed.change_id]))
+        times = {"fact_time": F.col(at), "event_time": F.col(feed.changed_at)}
+        joined = as_of_join(due, latest, keys, **times, name="change")
+        is_recent = F.col("change")[feed.changed_at] + within >= F.col(at)
+        return joined.where(is_recent).select(fact_id, *keys, "change.*")
+
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
         new_facts = batch.where(F.isnotnull("fact")).select("fact.*")
         new_changes = batch.where(F.isnotnull("change")).select("change.*")
-        due, known = new_facts, new_changes
-        if stored.has(table):
-            due = materialize(due.unionByName(near(stored.read(fact_log), new_changes)))
-            logged = on_days_of(stored.read(change_log), feed.changed_at, due, at, before=days)
-            known = known.unionByName(matched(logged, due, keys))
-        changed_at = F.col("change")[feed.changed_at]
-        found = (
-            as_of_join(
-                due,
-                last_per_key(known, [*keys, feed.changed_at], [feed.change_id]),
-                keys,
-                fact_time=F.col(at),
-                event_time=F.col(feed.changed_at),
-                name="change",
-            )
-            .where(changed_at + within >= F.col(at))
-            .select(fact_id, *keys, "change.*")
-        )
-        others = unmatched(stored.read_or_empty(table, found), due, [fact_id])
-        return {
-            table: Replace(found.unionByName(others)),
-            fact_log: Append(new_facts),
-            change_log: Append(new_changes),
-        }
+        logs = {fact_log: Append(new_facts), change_log: Append(new_changes)}
+        if not stored.has(table):
+            return {table: Append(match(new_facts, new_changes)), **logs}
+        due = materialize(new_facts.unionByName(near(stored.read(fact_log), new_changes)))
+        logged = on_days_of(stored.read(change_log), feed.changed_at, due, at, before=days)
+        found = match(due, new_changes.unionByName(matched(logged, due, keys)))
+        part = stored.excerpt(table, due.select(fact_id), [fact_id])
+        others = unmatched(part.rows, due, [fact_id], NO_HOT_KEYS)
+        return {table: Replace(found.unionByName(others), part.files), **logs}
 
+    facts = facts.where(all_set(keys)).select(F.struct(fact_id, *keys, at).alias("fact"))
+    changes = usable(changes, dimension, feed, feed.effect_order).drop(feed.received_at)
+    changes = changes.select(F.struct("*").alias("change"))
+    both = facts.unionByName(changes, allowMissingColumns=True)
     return commit_each_batch(both, store, settings, plan)

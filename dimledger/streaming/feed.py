@@ -12,8 +12,9 @@ from dimledger.functions.compare import all_set
 from dimledger.functions.periods import microseconds_between
 from dimledger.model import Dimension, Feed
 from dimledger.operators import bursts
+from dimledger.operators.hot_keys import NO_HOT_KEYS
 from dimledger.operators.joins import lookup, unmatched
-from dimledger.scratch import materialize
+from dimledger.scratch import materialize, reusable
 from dimledger.sources.store import Append, Changes, Replace, Snapshot, Store
 from dimledger.streaming.change_log import unseen, usable
 from dimledger.streaming.runner import StreamSettings, commit_each_batch
@@ -88,7 +89,7 @@ def monitor(
         if not stored.has(table):
             return {table: Replace(updated)}
         updated = materialize(updated)
-        others = unmatched(stored.read(table), updated, ["hour_start", sender])
+        others = unmatched(stored.read(table), updated, ["hour_start", sender], NO_HOT_KEYS)
         return {table: Replace(updated.unionByName(others))}
 
     return commit_each_batch(figures, store, settings, plan)
@@ -109,19 +110,20 @@ def collapse_bursts(
     A late change may extend a stored burst or join two of them.
     """
     keys, log = dimension.keys, f"{table}_seen"
+    in_reach = (F.col("last_at") >= F.col("_reach")).eqNullSafe(True)
 
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
         fresh = unseen(batch, stored, log, feed)
+        seen = Append(fresh.select(feed.change_id, feed.received_at))
         edits = bursts.single_edits(fresh, dimension, feed)
-        reach = edits.groupBy(*keys).agg((F.min("first_at") - gap).alias("_reach"))
-        earlier = lookup(stored.read_or_empty(table, edits), reach, keys)
-        in_reach = (F.col("last_at") >= F.col("_reach")).eqNullSafe(True)
+        if not stored.has(log):
+            return {table: Append(bursts.merge(edits, dimension, gap)), log: seen}
+        reach = reusable(edits.groupBy(*keys).agg((F.min("first_at") - gap).alias("_reach")))
+        part = stored.excerpt(table, reach, keys, in_reach)
+        earlier = lookup(part.rows, reach, keys)
         reopened, settled = (earlier.where(c).drop("_reach") for c in (in_reach, ~in_reach))
         merged = bursts.merge(edits.unionByName(reopened), dimension, gap)
-        return {
-            table: Replace(merged.unionByName(settled)),
-            log: Append(fresh.select(feed.change_id, feed.received_at)),
-        }
+        return {table: Replace(merged.unionByName(settled), part.files), log: seen}
 
     stream = usable(changes, dimension, feed, feed.effect_order)
     return commit_each_batch(stream, store, settings, plan)

@@ -23,6 +23,7 @@ from dimledger.plans.warehouse import (
     both_type4_tables,
     city,
 )
+from dimledger.sources import folder_store
 from dimledger.streaming import dimensions, facts, feed
 from dimledger.streaming.runner import STATE_DEFAULTS, StreamSettings
 from tests.support import VERSIONS, bag, sql_rows, table
@@ -73,6 +74,13 @@ def shuffled(warehouse, tmp_path):
     return stream
 
 
+@pytest.fixture(params=["whole tables", "single files"])
+def either_rewrite(request, monkeypatch):
+    if request.param == "single files":
+        monkeypatch.setattr(folder_store, "MIN_EXCERPT_RATIO", 0)
+        monkeypatch.setattr(folder_store, "MAX_RETIRED_SHARE", 1)
+
+
 @pytest.fixture
 def survive(stream_settings):
     def run(job):
@@ -88,20 +96,20 @@ def assert_equals_sql(rows, warehouse, statement):
     assert bag(rows) == bag(sql_rows(warehouse.folder, statement))
 
 
-def test_type2(warehouse, shuffled, survive):
+def test_type2(warehouse, shuffled, survive, either_rewrite):
     store = CrashingStore(warehouse.store())
     survive(partial(dimensions.maintain_type2, shuffled(FEED), store, TYPE2, CUSTOMER))
     assert_equals_sql(store.read(TYPE2), warehouse, streams_sql.STREAM_SCD2)
 
 
-def test_type3(warehouse, shuffled, survive):
+def test_type3(warehouse, shuffled, survive, either_rewrite):
     store = CrashingStore(warehouse.store(TYPE3))
     survive(partial(dimensions.maintain_type3, shuffled(FEED), store, TYPE3, CUSTOMER))
     assert_equals_sql(store.read(TYPE3), warehouse, streams_sql.STREAM_SCD3)
     assert max(bag(store.read(f"{TYPE3}_landmarks").select("customer_id")).values()) == 3
 
 
-def test_type4(warehouse, shuffled, survive):
+def test_type4(warehouse, shuffled, survive, either_rewrite):
     store = CrashingStore(warehouse.store(CURRENT, HISTORY))
     survive(partial(dimensions.maintain_type4, shuffled(FEED), store, CURRENT, HISTORY, CUSTOMER))
     assert_equals_sql(both_type4_tables(store.snapshot()), warehouse, streams_sql.STREAM_SCD4)
@@ -114,7 +122,7 @@ def test_monitor(spark, warehouse, shuffled, survive):
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
-def test_bursts(warehouse, shuffled, survive):
+def test_bursts(warehouse, shuffled, survive, either_rewrite):
     store = CrashingStore(warehouse.store())
     survive(partial(feed.collapse_bursts, shuffled(FEED), store, "t", CUSTOMER))
     bursts = store.read("t").drop("last_change")
@@ -128,7 +136,7 @@ def test_daily_totals(warehouse, shuffled, survive):
     assert_equals_sql(store.read("t"), warehouse, streams_sql.STREAM_SHIPMENTS_AS_OF)
 
 
-def test_recent_changes(warehouse, shuffled, survive):
+def test_recent_changes(warehouse, shuffled, survive, either_rewrite):
     store = CrashingStore(warehouse.store())
     job = partial(facts.match_recent_changes, shuffled(SHIPMENTS), shuffled(FEED), store, "t")
     survive(partial(job, CUSTOMER, fact_id="shipment_id", at="shipped_at"))
