@@ -5,7 +5,8 @@ from dimledger.jobs.daily import DailyTables, daily_load
 from dimledger.jobs.loads import load_type1, load_type2, load_type2_from_csv, load_type3, load_type4
 from dimledger.model import Dimension, Feed, LoadRules
 from dimledger.sources.csv import CsvLayout
-from dimledger.sources.database import Database, DatabaseStore
+from dimledger.sources.database import Database
+from dimledger.sources.database_store import DatabaseStore
 from dimledger.sources.folder_store import FolderStore
 
 __all__ = [

@@ -15,7 +15,8 @@ from dimledger.errors import BatchRefused
 from dimledger.jobs import loads
 from dimledger.model import Dimension, LoadRules
 from dimledger.sources import csv
-from dimledger.sources.database import Database, DatabaseStore
+from dimledger.sources.database import Database
+from dimledger.sources.database_store import DatabaseStore
 from dimledger.sources.folder_store import FolderStore
 from dimledger.sources.store import Append, Changes, Snapshot, Store
 

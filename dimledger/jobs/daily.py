@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimledger.functions.compare import all_set, is_true
+from dimledger.functions.compare import all_set
 from dimledger.jobs.loads import type2_changes, type3_changes, type4_changes
 from dimledger.model import Dimension, LoadRules
-from dimledger.operators.batch import rejected_rows, require_batch_columns, resolve_day
-from dimledger.operators.joins import lookup
-from dimledger.sources.store import Append, Change, Changes, Snapshot, Store
+from dimledger.operators.batch import (
+    named_keys,
+    rejected_rows,
+    require_batch_columns,
+    resolve_day,
+    with_stored_key_types,
+)
+from dimledger.operators.joins import matched
+from dimledger.operators.sequence import last_per_key
+from dimledger.scratch import materialize
+from dimledger.sources.store import Append, BatchId, Changes, Snapshot, Store
 
 
 @dataclass(frozen=True)
@@ -29,6 +38,20 @@ class DailyTables:
     type4: tuple[str, str] | None = None
     quarantine: str = "quarantine"
 
+    def __post_init__(self) -> None:
+        if not self.keyed:
+            raise ValueError("name a table for at least one policy")
+
+    @property
+    def keyed(self) -> list[str]:
+        """The tables in which a load updates rows; the others only gain some."""
+        current = self.type4[0] if self.type4 else None
+        return [name for name in (self.type2, self.type3, current) if name]
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.keyed, *(self.type4 or ())[1:], self.quarantine]
+
 
 def daily_load(
     store: Store,
@@ -47,75 +70,58 @@ def daily_load(
     """
     require_batch_columns(batch, dimension, sequence)
     day = resolve_day(store.spark, load_date)
-    rules = LoadRules("last", sequence, null_keys="skip")
-    rejected = rejected_rows(batch, dimension, sequence).withColumn("load_date", F.lit(day))
-    updatable = _updatable_rows(tables, dimension)
-    stored = store.snapshot()
-    before = {name: stored.read(name) for name in updatable if stored.has(name)}
-    changes: dict[str, Change] = {}
-
-    def plan(_: Snapshot) -> Changes:
-        changes[tables.quarantine] = Append(rejected)
-        if tables.type2:
-            changes.update(type2_changes(stored, tables.type2, batch, dimension, rules, day))
-        if tables.type3:
-            changes.update(type3_changes(stored, tables.type3, batch, dimension, rules))
-        if tables.type4:
-            changes.update(type4_changes(stored, *tables.type4, batch, dimension, rules, day))
-        return changes
+    before = store.snapshot()
+    batch = with_stored_key_types(batch, before.shape(tables.keyed[0]), dimension)
+    is_repeat = batch_id is not None and before.has_applied(BatchId(batch_id))
+    counted = {(name, "before"): before.read(name) for name in tables.names if before.has(name)}
+    for name in () if is_repeat else tables.keyed:
+        rows = counted[name, "before"]
+        rows = rows.where(F.col(dimension.current)) if name == tables.type2 else rows
+        named = named_keys(batch, rows, dimension)
+        counted[name, "updated"] = matched(rows.select(*dimension.keys), named, dimension.keys)
+
+    def plan(stored: Snapshot) -> Changes:
+        return _changes(stored, tables, batch, dimension, sequence, day)
 
     after = store.update(plan, batch_id)
-    loaded = _keys_of(batch if changes else batch.limit(0), dimension)
-    counts = [_count_after(name, after.read(name)) for name in updatable]
-    counts += [
-        _count_before(name, rows, updatable[name], loaded, dimension)
-        for name, rows in before.items()
-    ]
-    return _report(counts)
-
-
-def _updatable_rows(tables: DailyTables, dimension: Dimension) -> dict[str, Column | None]:
-    """For each table, which of a loaded key's rows get updated; None if it only gains rows."""
-    current, history = tables.type4 or (None, None)
-    conditions = [
-        (tables.type2, is_true(dimension.current)),
-        (tables.type3, F.lit(True)),
-        (current, F.lit(True)),
-        (history, None),
-        (tables.quarantine, None),
-    ]
-    return {name: condition for name, condition in conditions if name}
-
-
-def _keys_of(batch: DataFrame, dimension: Dimension) -> DataFrame:
-    keys = (F.col(dimension.delivered(key)).alias(key) for key in dimension.keys)
-    named = batch.select(*keys).where(all_set(dimension.keys)).distinct()
-    return named.withColumn("_loaded", F.lit(True))
-
-
-def _count_before(
-    name: str, rows: DataFrame, updatable: Column | None, loaded: DataFrame, dimension: Dimension
-) -> DataFrame:
-    updated = F.lit(False)
-    if updatable is not None:
-        rows, updated = lookup(rows, loaded, dimension.keys), updatable & F.col("_loaded")
-    return rows.agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("rows_before"),
-        F.count_if(updated).alias("rows_updated"),
-    )
-
+    counted |= {(name, "after"): after.read(name) for name in tables.names}
+    return _report(store.spark, tables, counted)
 
-def _count_after(name: str, rows: DataFrame) -> DataFrame:
-    return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_after"))
 
-
-def _report(counts: list[DataFrame]) -> DataFrame:
+def _changes(
+    stored: Snapshot,
+    tables: DailyTables,
+    batch: DataFrame,
+    dimension: Dimension,
+    sequence: tuple[str, ...],
+    day: date,
+) -> Changes:
+    """The batch is reduced to each key's last record once, for all policies."""
+    keys, rules = dimension.delivered_keys, LoadRules("unchecked")
+    records = batch.select(*map(dimension.delivered, dimension.record_columns), *sequence)
+    accepted = materialize(last_per_key(records.where(all_set(keys)), keys, sequence))
+    rejected = rejected_rows(batch, dimension, sequence).withColumn("load_date", F.lit(day))
+    changes = {tables.quarantine: Append(rejected)}
+    if tables.type2:
+        changes |= type2_changes(stored, tables.type2, accepted, dimension, rules, day)
+    if tables.type3:
+        changes |= type3_changes(stored, tables.type3, accepted, dimension, rules)
+    if tables.type4:
+        changes |= type4_changes(stored, *tables.type4, accepted, dimension, rules, day)
+    return changes
+
+
+def _report(
+    spark: SparkSession, tables: DailyTables, counted: Mapping[tuple[str, str], DataFrame]
+) -> DataFrame:
+    """Count the rows that are given per table and figure, all in one pass."""
+    every_table = spark.range(1, numPartitions=1).select(F.explode(F.lit(tables.names)), F.lit(""))
+    tagged = (rows.select(F.lit(name), F.lit(figure)) for (name, figure), rows in counted.items())
     before, updated, after = (
-        F.zeroifnull(F.sum(name)) for name in ("rows_before", "rows_updated", "rows_after")
+        F.count_if(F.col("figure") == figure) for figure in ("before", "updated", "after")
     )
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+        reduce(DataFrame.union, tagged, every_table.toDF("table_name", "figure"))
         .groupBy("table_name")
         .agg(
             before.alias("rows_before"),

@@ -136,7 +136,7 @@ def type1_changes(
     """The writes of a type 1 load."""
     delivered = _as_table(batch, stored.shape(table), dimension, rules)
     part = _within_reach(stored, table, delivered, dimension, rules)
-    return {table: Replace(type1.merge(part.rows, delivered, dimension, rules).table, part.files)}
+    return {table: Replace(type1.merge(part.rows, delivered, dimension, rules).table, part.extent)}
 
 
 def type2_changes(
@@ -154,8 +154,8 @@ def type2_changes(
     part = _within_reach(stored, table, delivered, dimension, rules, needed)
     load = type2.merge(part.rows, delivered, dimension, rules, load_date)
     if alters_history:
-        return {table: Replace(load.table, part.files)}
-    return {table: ReplaceCurrent(load.successors, dimension.current, part.files)}
+        return {table: Replace(load.table, part.extent)}
+    return {table: ReplaceCurrent(load.successors, dimension.current, part.extent)}
 
 
 def type3_changes(
@@ -164,7 +164,7 @@ def type3_changes(
     """The writes of a type 3 load."""
     delivered = _as_table(batch, type3.as_records(stored.shape(table), dimension), dimension, rules)
     part = _within_reach(stored, table, delivered, dimension, rules)
-    return {table: Replace(type3.merge(part.rows, delivered, dimension, rules).table, part.files)}
+    return {table: Replace(type3.merge(part.rows, delivered, dimension, rules).table, part.extent)}
 
 
 def type4_changes(
@@ -180,7 +180,7 @@ def type4_changes(
     delivered = _as_table(batch, stored.shape(current), dimension, rules)
     part = _within_reach(stored, current, delivered, dimension, rules)
     load = type4.merge(part.rows, stored.shape(history), delivered, dimension, rules, load_date)
-    return {current: Replace(load.current, part.files), history: Append(load.archived)}
+    return {current: Replace(load.current, part.extent), history: Append(load.archived)}
 
 
 def _within_reach(

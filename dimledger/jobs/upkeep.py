@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimledger.functions.compare import as_tuple
 from dimledger.jobs.loads import load_type2
 from dimledger.model import Dimension, Feed, LoadRules
 from dimledger.operators import extracts, upkeep
@@ -15,7 +16,7 @@ from dimledger.operators.feed import backdated, splice
 from dimledger.operators.joins import unmatched
 from dimledger.operators.schema import conform
 from dimledger.scratch import materialize
-from dimledger.sources.folder_store import FolderStore
+from dimledger.sources.folder_store import FolderStore, Version
 from dimledger.sources.store import Append, Changes, Replace, ReplaceCurrent, Snapshot, Store
 
 
@@ -26,9 +27,9 @@ def sync_with_extract(
     newest = full_extracts.agg(F.max(dated_by)).first()[0]
     if newest is None:
         return store.read(table)
-    source = full_extracts.where(F.col(dated_by) == newest)
-    records = extracts.one_record_per_key(source, dimension, dated_by)
-    rules = LoadRules("last", (dated_by,), "close", null_keys="skip", skip_unchanged=True)
+    rank = as_tuple(*extracts.record_order(dimension))
+    records = full_extracts.where(F.col(dated_by) == newest).withColumn("_rank", rank)
+    rules = LoadRules("last", ("_rank",), "close", null_keys="skip", skip_unchanged=True)
     return load_type2(store, table, records, dimension, rules, load_date=newest)
 
 
@@ -38,9 +39,10 @@ def close_keys(
     """Soft-delete the requested keys of a type 2 table and keep their history."""
 
     def plan(stored: Snapshot) -> Changes:
-        current = stored.read(table).where(F.col(dimension.current))
-        closed = upkeep.close_keys(current, requests, dimension, dated_by)
-        return {table: ReplaceCurrent(closed, dimension.current)}
+        keys, is_current = dimension.keys, F.col(dimension.current)
+        part = stored.excerpt(table, requests.select(*keys), keys, is_current)
+        closed = upkeep.close_keys(part.rows.where(is_current), requests, dimension, dated_by)
+        return {table: ReplaceCurrent(closed, dimension.current, part.extent)}
 
     return store.update(plan).read(table)
 
@@ -63,8 +65,9 @@ def splice_corrections(
 
     def plan(stored: Snapshot) -> Changes:
         corrections = backdated(changes, dimension, before, feed)
-        result = splice(stored.read(table), corrections, dimension)
-        return {table: Replace(result.table), quarantine: Append(result.uncovered)}
+        part = stored.excerpt(table, corrections.select(*dimension.keys), dimension.keys)
+        result = splice(part.rows, corrections, dimension)
+        return {table: Replace(result.table, part.extent), quarantine: Append(result.uncovered)}
 
     return store.update(plan, batch_id).read(table)
 
@@ -89,6 +92,25 @@ def roll_back(store: Store, table: str, dimension: Dimension, first_bad_day: dat
     return store.rewrite(table, lambda rows: upkeep.roll_back(rows, dimension, first_bad_day))
 
 
+def roll_back_type4(
+    store: Store, current: str, history: str, dimension: Dimension, first_bad_day: date
+) -> Snapshot:
+    """Undo the replacements in a pair of type 4 tables from a day on.
+
+    The tables don't say when a key was first loaded, so keys that were added since then stay.
+    """
+
+    def plan(stored: Snapshot) -> Changes:
+        is_undone = F.col(dimension.replaced_on) >= first_bad_day
+        undone = stored.read(history).where(is_undone)
+        return {
+            current: Replace(upkeep.restore(stored.read(current), undone, dimension)),
+            history: Replace(stored.read(history).where(~is_undone.eqNullSafe(True))),
+        }
+
+    return store.update(plan)
+
+
 def archive_history(
     store: Store, history: str, archive: str, dimension: Dimension, cutoff: date
 ) -> Snapshot:
@@ -118,10 +140,14 @@ def erase_keys(
 
     A database can be its own target. A folder store keeps its earlier versions, erased rows
     included, so it must be rewritten into a new one; retiring the old folder is up to its owner.
+    The new store knows the batches of the old, so none of them can bring erased rows back.
     """
-    if isinstance(target, FolderStore) and target.versions():
-        raise ValueError("erase into an empty folder store, so that no version keeps erased rows")
     stored = source.snapshot()
+    if isinstance(target, FolderStore):
+        if target.snapshot().tables:
+            raise ValueError("erase into an empty store, so that no version keeps erased rows")
+        if isinstance(stored, Version):
+            target.inherit_batches(stored)
 
     def plan(_: Snapshot) -> Changes:
         return {name: Replace(unmatched(stored.read(name), erased, keys)) for name in tables}

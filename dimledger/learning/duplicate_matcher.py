@@ -32,7 +32,7 @@ def score_pairs(people: DataFrame, survivors: DataFrame) -> DataFrame:
     Classifiers from Only Positive and Unlabeled Data" (2008), the model predicts being merged, and
     the score divides that by the rate at which true duplicates are.
     """
-    pairs = materialize(_with_labels(_evidence(_links(_records(people))), survivors))
+    pairs = materialize(_evidence(_links(_records(people, survivors))))
     evidence = [F.col(name) for name in pairs.drop("id", "target_id", "is_merged").columns]
     chance = fit_probability(pairs, evidence, F.col("is_merged"))
     # A decimal sum doesn't depend on the order in which tasks finish.
@@ -41,9 +41,12 @@ def score_pairs(people: DataFrame, survivors: DataFrame) -> DataFrame:
     return pairs.select("id", "target_id", score.alias("score"), "is_merged")
 
 
-def _records(people: DataFrame) -> DataFrame:
+def _records(people: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The distinct cleaned records, each with the ``person`` that its id is known to be."""
     texts = (F.when(is_informative(cleaned(part)), cleaned(part)).alias(part) for part in PARTS)
-    return materialize(people.where(F.isnotnull("id")).select("id", *texts).distinct())
+    known = lookup(people.where(F.isnotnull("id")), survivors.select("id", "survivor_id"), ["id"])
+    person = F.coalesce("survivor_id", "id").alias("person")
+    return materialize(known.select("id", *texts, person).distinct())
 
 
 def _links(records: DataFrame) -> DataFrame:
@@ -67,9 +70,10 @@ def _sharing_a_part(records: DataFrame) -> DataFrame:
         for shared, other in (PARTS, PARTS[::-1])
         for direction, rest in (("forwards", F.col(other)), ("backwards", F.reverse(other)))
     ]
-    members = records.select(F.struct("id", *PARTS).alias("a"), F.inline(F.array(*chains)))
+    members = records.select(F.struct("*").alias("a"), F.inline(F.array(*chains)))
     measures = {"b": previous("a"), "sharers": group_size()}
-    linked = scan(members.where(F.isnotnull("shared")), ["chain", "shared"], ["rest", "a"], measures)
+    sharing = members.where(F.isnotnull("shared"))
+    linked = scan(sharing, ["chain", "shared"], ["rest", "a"], measures)
     return linked.select("a", "b", "sharers")
 
 
@@ -105,13 +109,5 @@ def _evidence(links: DataFrame) -> DataFrame:
     return links.groupBy(*ids).agg(
         *(F.bool_or(agrees.eqNullSafe(True)).alias(name) for name, agrees in agreements.items()),
         log_steps(F.min(F.coalesce("sharers", F.lit(2))), 1).alias("commonness"),
+        F.bool_or(a["person"] == b["person"]).alias("is_merged"),
     )
-
-
-def _with_labels(pairs: DataFrame, survivors: DataFrame) -> DataFrame:
-    labelled = pairs
-    for side in ("id", "target_id"):
-        known = survivors.select(F.col("id").alias(side), F.col("survivor_id").alias(f"_{side}"))
-        labelled = lookup(labelled, known, [side])
-    is_merged = F.coalesce("_id", "id") == F.coalesce("_target_id", "target_id")
-    return labelled.select(*pairs.columns, is_merged.alias("is_merged"))

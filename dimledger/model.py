@@ -8,7 +8,7 @@ from typing import Literal, get_args
 
 from pyspark.sql import Column
 
-OnDuplicate = Literal["error", "last", "chain", "fanout", "rowwise"]
+OnDuplicate = Literal["error", "unchecked", "last", "chain", "fanout", "rowwise"]
 Untouched = Literal["keep", "drop", "close"]
 NullKeys = Literal["insert", "skip", "error"]
 
@@ -77,6 +77,7 @@ class LoadRules:
     :param on_duplicate: what a key that comes several times, or is stored several times, does.
 
         * ``error``: the batch is refused.
+        * ``unchecked``: the caller vouches that no key comes twice, which saves a shuffle.
         * ``last``: only the key's last record counts.
         * ``chain``: the records apply one after another, each on the result of the one before.
         * ``fanout``: every record meets every stored row of its key, as in a plain join.
@@ -112,7 +113,7 @@ class LoadRules:
                 raise ValueError(f"{name} must be one of {get_args(kind)}")
         if self.skip_unchanged and self.multiplies:
             raise ValueError(f"on_duplicate={self.on_duplicate!r} never compares values")
-        if self.compare_as and (not self.skip_unchanged or self.on_duplicate == "chain"):
+        if self.compare_as and not (self.skip_unchanged and self.one_record_per_key):
             raise ValueError("compare_as needs skip_unchanged and one record per key")
         if self.is_ordered and not self.sequence:
             raise ValueError(f"on_duplicate={self.on_duplicate!r} needs sequence columns")
@@ -121,6 +122,10 @@ class LoadRules:
     def is_ordered(self) -> bool:
         return self.on_duplicate in ("last", "chain", "rowwise")
 
+    @property
+    def one_record_per_key(self) -> bool:
+        return self.on_duplicate in ("error", "unchecked", "last")
+
     @property
     def multiplies(self) -> bool:
         return self.on_duplicate in ("fanout", "rowwise")

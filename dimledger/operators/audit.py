@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -58,11 +58,42 @@ def broken_invariants(versions: DataFrame, dimension: Dimension) -> DataFrame:
             F.sum(F.when(reach < F.col("_since"), covering)).alias("gap"),
         )
     )
-    problems = [*row_checks, "overlap", "gap"]
+    return _as_problems(per_key, versions, keys)
+
+
+def broken_type4_invariants(
+    current: DataFrame, history: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """One row per key and ``problem`` of a type 4 pair, with the number of offending rows.
+
+    The problems are ``null_key`` and ``several_current`` in the current table, and
+    ``repeated_history`` (exact copies) and ``orphaned_history`` (no current row) in the other.
+    """
+    keys, copies = dimension.keys, F.col("_copies")
+    archived = history.groupBy(*dimension.record_columns, dimension.replaced_on).agg(
+        F.count("*").alias("_copies")
+    )
+    n_current = F.count_if(copies.isNull())
+    per_key = (
+        archived.unionByName(current.select(*keys), allowMissingColumns=True)
+        .where(all_set(keys))
+        .groupBy(*keys)
+        .agg(
+            n_current.alias("several_current"),
+            F.sum(F.when(copies > 1, copies)).alias("repeated_history"),
+            F.when(n_current == 0, F.sum(copies)).alias("orphaned_history"),
+        )
+    )
+    return _as_problems(per_key, current, keys)
+
+
+def _as_problems(per_key: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn each key's counts into rows, and add one for the rows of a table without a key."""
+    problems = per_key.drop(*keys).columns
     counts = F.create_map(*(part for name in problems for part in (F.lit(name), F.col(name))))
     allowed = F.when(F.col("problem") == "several_current", 1).otherwise(0)
     keyed = per_key.select(*keys, F.explode(counts).alias("problem", "n_rows"))
-    keyless = versions.where(~all_set(keys)).agg(
+    keyless = table.where(~all_set(keys)).agg(
         F.lit("null_key").alias("problem"), F.count("*").alias("n_rows")
     )
     return (

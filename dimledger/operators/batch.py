@@ -18,7 +18,7 @@ from dimledger.model import Dimension, LoadRules
 from dimledger.operators.hot_keys import HotKeys
 from dimledger.operators.joins import lookup
 from dimledger.operators.schema import column_types, require_columns
-from dimledger.operators.sequence import last_per_key, previous, scan
+from dimledger.operators.sequence import Ordered, last_per_key, previous
 from dimledger.scratch import materialize, reusable
 
 LoadDate = date | Column | None
@@ -28,13 +28,17 @@ LoadDate = date | Column | None
 class Batch:
     """The records that count under a load's rules.
 
-    ``rows`` has the keys and attributes under their stored names and types, the day on which
-    each record takes effect as ``_day``, and its place in the delivery as ``_seq``.
+    :param rows: the keys and attributes under their stored names and types, the day on which each
+        record takes effect as ``_day``, and its place in the delivery as ``_seq``.
+    :param hot: the keys with very many records.
+    :param hot_stored: the keys with very many current rows in the table.
     """
 
     rows: DataFrame
     dimension: Dimension
     rules: LoadRules
+    hot: HotKeys
+    hot_stored: HotKeys
 
     @classmethod
     def prepare(
@@ -62,25 +66,27 @@ class Batch:
             keyless = rows.where(~has_key)
             rows = last_per_key(rows.where(has_key), dimension.keys, ["_seq"])
             rows = reusable(rows.unionByName(keyless) if rules.null_keys == "insert" else rows)
-        return cls(rows, dimension, rules)
+        hot, hot_stored = HotKeys(rows, dimension.keys), HotKeys(current, dimension.keys)
+        return cls(rows, dimension, rules, hot, hot_stored)
 
-    @cached_property
-    def hot(self) -> HotKeys:
-        return HotKeys.find(self.rows, self.dimension.keys)
+    @property
+    def record(self) -> Column:
+        """A row without its key, as a struct."""
+        return F.struct(*self.dimension.attributes, "_day", "_seq")
 
     @cached_property
-    def steps(self) -> DataFrame:
+    def steps(self) -> Ordered:
         """The rows with the attributes of their key's record before as ``_previous``."""
         keys, values = self.dimension.keys, F.struct(*self.dimension.attributes)
-        measures = {"_previous": previous(F.when(all_set(keys), values))}
-        return scan(self.rows, keys, ["_seq"], measures, self.hot)
+        ordered = Ordered.of(self.rows, keys, ["_seq"], self.hot)
+        return ordered.measure({"_previous": previous(F.when(all_set(keys), values))})
 
     @cached_property
     def ends(self) -> DataFrame:
         """One row per key, with its first and its last record as ``_first`` and ``_last``."""
-        keys, record = self.dimension.keys, F.struct(*self.dimension.attributes, "_day", "_seq")
+        keys, record = self.dimension.keys, self.record
         keyed = self.rows.where(all_set(keys))
-        if self.rules.on_duplicate in ("error", "last"):
+        if self.rules.one_record_per_key:
             return keyed.select(*keys, record.alias("_first"), record.alias("_last"))
         first, last = F.min_by(record, "_seq"), F.max_by(record, "_seq")
         return reusable(keyed.groupBy(*keys).agg(first.alias("_first"), last.alias("_last")))
@@ -122,13 +128,20 @@ def as_stored(dimension: Dimension, stored: DataFrame | None = None) -> list[Col
     return [column.alias(name) for name, column in columns.items()]
 
 
-def named_keys(delivered: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The key of every delivered row, under the names and types of the ``stored`` table."""
+def with_stored_key_types(
+    delivered: DataFrame, stored: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """The delivery with keys that are equal exactly if they will be in the ``stored`` table."""
     require_columns(delivered, dimension.delivered_keys, "batch")
     require_columns(stored, dimension.keys, "stored table")
-    types = column_types(stored)
-    keys = {key: F.col(dimension.delivered(key)) for key in dimension.keys}
-    return delivered.select(*(c.cast(types[key.lower()]).alias(key) for key, c in keys.items()))
+    types = {dimension.delivered(key): column_types(stored)[key.lower()] for key in dimension.keys}
+    return delivered.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+
+
+def named_keys(delivered: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The key of every delivered row, under the names and types of the ``stored`` table."""
+    typed = with_stored_key_types(delivered, stored, dimension)
+    return typed.select(*dimension.delivered_keys).toDF(*dimension.keys)
 
 
 def from_records(

@@ -12,8 +12,9 @@ side. A key with n changes thus costs n log n, and most keys need a single node.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_set
@@ -47,16 +48,16 @@ def build(changes: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> Data
         F.col(feed.changed_at).alias("valid_from"),
         F.col(feed.received_at).alias("_received"),
     )
-    hot = HotKeys.find(usable, keys)
+    hot = HotKeys(usable, keys)
     numbers = {"_place": position(), "_size": group_size()}
     numbered = scan(usable.distinct(), keys, ["valid_from", feed.change_id], numbers, hot)
     numbered = materialize(numbered)
-    beliefs = materialize(_beliefs(_neighbours_on_arrival(numbered, keys, hot), keys))
+    beliefs = materialize(_beliefs(_neighbours_on_arrival(numbered, keys), keys))
 
     change = [*keys, "_place"]
     known_from = F.col("_arrival._received")
     ends = {"known_to": following(known_from)}
-    often_revised = HotKeys.find(beliefs, change)
+    often_revised = HotKeys(beliefs, change)
     stretches = scan(beliefs, change, ["_arrival"], ends, often_revised)
     stretches = stretches.where(~known_from.eqNullSafe(F.col("known_to")))
     return lookup(stretches, numbered, change, "inner", often_revised).select(
@@ -69,7 +70,21 @@ def build(changes: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> Data
     )
 
 
-def _neighbours_on_arrival(numbered: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+def as_believed(history: DataFrame, *, valid_at: datetime, known_at: datetime) -> DataFrame:
+    """Each key's record at the moment ``valid_at``, going by what had arrived at ``known_at``.
+
+    :param history: from :func:`build`.
+    """
+
+    def spans(axis: str, moment: datetime) -> Column:
+        since, until = F.col(f"{axis}_from"), F.col(f"{axis}_to")
+        instant = F.lit(moment.isoformat()).cast(history.schema[f"{axis}_from"].dataType)
+        return (since <= instant) & (until.isNull() | (until > instant))
+
+    return history.where(spans("valid", valid_at) & spans("known", known_at))
+
+
+def _neighbours_on_arrival(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each change, the place of the known one before it and the time of the one after it."""
     top_level = F.floor((F.length(F.bin(F.col("_size") - 1)) - 1) / BRANCH_BITS).cast("int")
     path = F.call_function("shiftright", F.col("_place"), F.col("_level") * BRANCH_BITS)
@@ -84,7 +99,7 @@ def _neighbours_on_arrival(numbered: DataFrame, keys: Sequence[str], hot: HotKey
     after = {b: min_before(F.when(branch > b, F.col("valid_from"))) for b in range(BRANCHES - 1)}
     measures = {f"_before_{b}": measure for b, measure in before.items()}
     measures |= {f"_after_{b}": measure for b, measure in after.items()}
-    swept = scan(in_nodes, [*keys, "_level", "_node"], ["_received", "_place"], measures, hot)
+    swept = scan(in_nodes, [*keys, "_level", "_node"], ["_received", "_place"], measures)
     own_before = F.coalesce(*(F.when(branch == b, F.col(f"_before_{b}")) for b in before))
     own_after = F.coalesce(*(F.when(branch == b, F.col(f"_after_{b}")) for b in after))
     return swept.groupBy(*change).agg(

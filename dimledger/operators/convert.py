@@ -87,7 +87,7 @@ def type4_to_type2(current: DataFrame, history: DataFrame, dimension: Dimension)
         keys,
         nulls_last(end, *dimension.attributes),
         {dimension.start: previous(end)},
-        HotKeys.find(replaced, keys),
+        HotKeys(replaced, keys),
     )
     return versions.withColumn(dimension.current, F.isnull(end)).select(*dimension.version_columns)
 
@@ -106,7 +106,7 @@ def type2_to_type6(versions: DataFrame, dimension: Dimension) -> DataFrame:
     for name, (now, before) in dimension.shifted.items():
         names = f"original_{name}", before, now
         columns += [F.col(measure)[name].alias(alias) for measure, alias in zip(measures, names)]
-    rows = scan(dated.distinct(), keys, order, measures, HotKeys.find(dated, keys))
+    rows = scan(dated.distinct(), keys, order, measures, HotKeys(dated, keys))
     return rows.select(*dimension.version_columns, *columns)
 
 
@@ -119,11 +119,13 @@ def with_surrogate_keys(versions: DataFrame, dimension: Dimension) -> DataFrame:
     keys = dimension.keys
     keyed = versions.where(all_set(keys)).select(*dimension.version_columns)
     numbers = {"_before": position()}
-    hot = HotKeys.find(keyed, keys)
-    rank = F.row_number().over(Window.partitionBy("_hash").orderBy(dimension.start, *keys, "_before"))
+    hot = HotKeys(keyed, keys)
+    hashed = F.shiftrightunsigned(F.xxhash64(*keys, "_before"), _COLLISION_BITS + 1)
+    colliding = Window.partitionBy("_hash").orderBy(dimension.start, *keys, "_before")
+    rank = F.row_number().over(colliding)
     return (
         scan(keyed.distinct(), keys, _full_order(dimension), numbers, hot)
-        .withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*keys, "_before"), _COLLISION_BITS + 1))
+        .withColumn("_hash", hashed)
         .select(
             (F.shiftleft("_hash", _COLLISION_BITS) + rank - 1).alias("version_key"),
             (F.col("_before") + 1).alias("version_no"),

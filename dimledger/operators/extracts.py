@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_set, differs, nulls_last
@@ -12,16 +12,13 @@ from dimledger.operators.point_in_time import change_images
 from dimledger.operators.sequence import last_per_key
 
 
-def one_record_per_key(extracts: DataFrame, dimension: Dimension, dated_by: str) -> DataFrame:
+def record_order(dimension: Dimension) -> list[Column]:
     """An extract has no order, so of a key's records the one with the last values counts."""
-    keys = dimension.delivered_keys
-    values = [dimension.delivered(name) for name in dimension.attributes]
-    records = extracts.where(all_set(keys)).select(*keys, dated_by, *values)
-    return last_per_key(records, [*keys, dated_by], nulls_last(*values))
+    return nulls_last(*map(dimension.delivered, dimension.attributes))
 
 
 def diff(extracts: DataFrame, dimension: Dimension, dated_by: str) -> DataFrame:
-    """What each extract but the first adds, removes or changes, with the values before and after."""
+    """What each extract but the first adds, removes or changes, with the old and new values."""
     keys = (F.col(key).alias(dimension.delivered(key)) for key in dimension.keys)
     changes = _changes(extracts, dimension, dated_by).where(~F.col("is_initial"))
     return changes.select(F.col("day").alias(dated_by), *keys, *change_images(dimension))
@@ -46,9 +43,10 @@ def build_type2(extracts: DataFrame, dimension: Dimension, dated_by: str) -> Dat
 
 def _changes(extracts: DataFrame, dimension: Dimension, dated_by: str) -> DataFrame:
     """Each ``day`` on which a key goes from ``old`` to ``new`` values; null means absent."""
-    records = one_record_per_key(extracts, dimension, dated_by).select(
-        *as_stored(dimension), dated_by
-    )
+    columns = *map(dimension.delivered, dimension.record_columns), dated_by
+    keyed = extracts.where(all_set(dimension.delivered_keys)).select(*columns)
+    counting = last_per_key(keyed, [*dimension.delivered_keys, dated_by], record_order(dimension))
+    records = counting.select(*as_stored(dimension), dated_by)
     timeline = Window.partitionBy(*dimension.keys).orderBy(dated_by)
     values = F.struct(*dimension.attributes)
     was_present = F.lag(dated_by).over(timeline) == F.col("_before")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimledger.functions.compare import all_set, differs
+from dimledger.functions.compare import differs
 from dimledger.functions.periods import (
     EVER_SINCE,
     FOR_EVER,
@@ -24,8 +24,8 @@ from dimledger.operators.hot_keys import HotKeys
 from dimledger.operators.joins import lookup, matched, unmatched
 from dimledger.operators.point_in_time import effective_periods, with_version
 from dimledger.operators.schema import conform
-from dimledger.operators.sequence import following, previous, scan
-from dimledger.operators.temporal_joins import as_of_join, overlap_join
+from dimledger.operators.sequence import Ordered, following, previous
+from dimledger.operators.temporal_joins import as_of_lookup, overlap_join
 from dimledger.scratch import materialize
 
 
@@ -55,14 +55,17 @@ def build_type2(changes: DataFrame, dimension: Dimension, feed: Feed = Feed()) -
 
 def timed_versions(records: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> DataFrame:
     """Versions at full time resolution, from distinct changes under the stored column names."""
-    keys, order = dimension.keys, feed.effect_order
-    hot = HotKeys.find(records, keys)
     valued = records.withColumn("_values", F.struct(*dimension.attributes))
-    steps = scan(valued, keys, order, {"_previous": previous("_values")}, hot)
-    starts = steps.where(differs("_values", "_previous")).select(*records.columns)
-    return scan(starts, keys, order, {"valid_to": following(feed.changed_at)}, hot).select(
+    versions = (
+        Ordered.of(valued, dimension.keys, feed.effect_order)
+        .measure({"_previous": previous("_values")})
+        .where(differs("_values", "_previous"))
+        .measure({"valid_to": following(feed.changed_at)})
+    )
+    return versions.rows.select(
         feed.change_id,
-        *dimension.record_columns,
+        *dimension.keys,
+        "_values.*",
         F.col(feed.changed_at).alias("valid_from"),
         "valid_to",
         F.isnull("valid_to").alias(dimension.current),
@@ -143,9 +146,9 @@ def corrected_facts(
 ) -> DataFrame:
     """The facts whose ``version`` is overtaken by a ``correction`` on the day of column ``at``."""
     keys = dimension.keys
-    hot = HotKeys.find(facts, keys)
+    hot = HotKeys(facts, keys)
     periods = effective_periods(matched(versions, corrections, keys), dimension)
-    after_correction = as_of_join(
+    after_correction = as_of_lookup(
         matched(facts, corrections, keys),
         corrections,
         keys,

@@ -6,10 +6,10 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dimledger.functions.compare import as_tuple
 from dimledger.sizes import reads_little, shuffle_partitions
@@ -17,79 +17,82 @@ from dimledger.sizes import reads_little, shuffle_partitions
 HOT_ROWS_SETTING = "spark.dimledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# Bounds the list that goes into query plans. A key that misses it holds less than a 10,000th of
-# the rows and is handled, just as exactly, like any ordinary key.
+# These bound the list that goes into query plans. A key that misses it fills less than a quarter
+# of a partition, or a 10,000th of the rows, and is handled just as exactly as any ordinary key.
+HOT_KEYS_PER_PARTITION = 4
 MAX_HOT_KEYS = 10_000
 
 _SAMPLES_PER_HOT_KEY = 100
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The heavy keys of some rows, as expressions on the key columns.
+    """The heavy keys of some rows. It is true if there are any.
 
-    They decide only how work is spread, never what the result is, so they may be estimated from
-    a sample and reused for rows derived from those they were found in.
+    They are counted when first needed, once, in a sample of the key columns. They decide only how
+    work is spread, never what the result is. So look for them in rows that are cheap to read, and
+    pass them on for whatever is derived from those.
 
-    :param is_hot: never null. As a filter it moves below aggregates and windows on the key.
-    :param slices: over how many tasks a row's key should be spread; 1 for an ordinary key.
+    :param counted_in: where ``rows`` has one row per key, the column with its number of rows.
     """
 
-    is_hot: Column | None = None
-    slices: Column | None = None
+    rows: DataFrame | None
+    keys: Sequence[str]
+    counted_in: str | None = None
 
     def __bool__(self) -> bool:
-        return self.is_hot is not None
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count a sample of the key columns, unless the input is small enough to broadcast."""
-        if reads_little(rows):
-            return cls()
-        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / _hot_rows(rows.sparkSession))
-        sample = rows.select(*keys).sample(fraction, seed=0)
-        counts = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
-        return cls.from_counts(counts, keys, "_rows")
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
-        """The hot keys according to a table with each key's number of rows."""
-        limit = _hot_rows(counts.sparkSession)
-        heavy = counts.select(*keys, count).where(F.col(count) > limit)
-        heaviest = heavy.orderBy(F.desc(count)).take(MAX_HOT_KEYS)
-        if not heaviest:
-            return cls()
-        # Slices come in powers of four, so that a few lists of keys describe them all.
-        most, by_slices = shuffle_partitions(counts.sparkSession), defaultdict(list)
-        for *key, rows in heaviest:
-            by_slices[min(most, 4 ** math.ceil(1 + math.log(rows / limit, 4)))].append(key)
-        schema = counts.select(*keys).schema
-        slices = (F.when(_is_among(schema, listed), n) for n, listed in by_slices.items())
-        return cls(_is_among(schema, [key for *key, _ in heaviest]), F.coalesce(*slices, F.lit(1)))
+        return bool(self._heaviest)
+
+    @property
+    def n_rows(self) -> float:
+        """About how many rows they have together."""
+        return sum(n_rows for _, n_rows in self._heaviest)
+
+    @cached_property
+    def is_hot(self) -> Column:
+        """Never null. As a filter it moves below aggregates and windows on the key."""
+        return self._is_among([key for key, _ in self._heaviest])
+
+    @cached_property
+    def slices(self) -> Column:
+        """Over how many tasks a row's key should be spread; 1 for an ordinary key.
+
+        Slices come in powers of four, so that a few lists of keys describe them all.
+        """
+        most, by_slices = shuffle_partitions(self.rows.sparkSession), defaultdict(list)
+        for key, n_rows in self._heaviest:
+            by_slices[min(most, 4 ** math.ceil(1 + math.log(n_rows / self._limit, 4)))].append(key)
+        listed = (F.when(self._is_among(keys), slices) for slices, keys in by_slices.items())
+        return F.coalesce(*listed, F.lit(1))
+
+    @cached_property
+    def _limit(self) -> int:
+        return int(self.rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+    @cached_property
+    def _heaviest(self) -> list[tuple[list, float]]:
+        """Each hot key with its number of rows. An input that can be broadcast has none."""
+        if self.counted_in:
+            counts = self.rows.select(*self.keys, F.col(self.counted_in).alias("_rows"))
+        elif self.rows is None or reads_little(self.rows):
+            return []
+        else:
+            fraction = min(1.0, _SAMPLES_PER_HOT_KEY / self._limit)
+            sample = self.rows.select(*self.keys).sample(fraction, seed=0)
+            counts = sample.groupBy(*self.keys).agg((F.count("*") / fraction).alias("_rows"))
+        most = min(HOT_KEYS_PER_PARTITION * shuffle_partitions(counts.sparkSession), MAX_HOT_KEYS)
+        heaviest = counts.where(F.col("_rows") > self._limit).orderBy(F.desc("_rows")).take(most)
+        return [(key, n_rows) for *key, n_rows in heaviest]
+
+    def _is_among(self, keys: Sequence[Sequence]) -> Column:
+        """Keys are compared as structs, so that a null key can be listed like any other."""
+        schema = self.rows.select(*self.keys).schema
+        listed = (
+            as_tuple(*(F.lit(part).cast(field.dataType) for part, field in zip(key, schema)))
+            for key in keys
+        )
+        return as_tuple(*self.keys).isin(*listed)
 
 
 # For rows that are known to be few per key, such as those aggregated by key or by key and day.
-NO_HOT_KEYS = HotKeys()
-
-
-def _hot_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
-def _is_among(schema: StructType, keys: Sequence[Sequence]) -> Column:
-    """Keys are compared as structs, so that a null key can be listed like any other."""
-    listed = (
-        as_tuple(*(F.lit(part).cast(field.dataType) for part, field in zip(key, schema)))
-        for key in keys
-    )
-    return as_tuple(*schema.names).isin(*listed)
-
-
-def scatter(rows: DataFrame) -> Column:
-    """A number that spreads rows evenly, even exact copies.
-
-    Unlike ``rand()`` it doesn't depend on the order of rows within a partition, so a task that
-    is run again after the loss of its executor sends every row to the same place.
-    """
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(F.spark_partition_id(), *hashable)
+NO_HOT_KEYS = HotKeys(None, ())

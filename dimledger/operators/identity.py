@@ -31,6 +31,25 @@ def resolve_merges(
     return follow_pointers(pointers).withColumnsRenamed({"node": key, "root": "survivor_id"})
 
 
+def totals_by_survivor(facts: DataFrame, survivors: DataFrame, key: str, amount: str) -> DataFrame:
+    """Per ``survivor_id``, the ``n_keys`` that its facts were booked on, ``n_facts`` and ``total``.
+
+    A key that was never merged survives itself. Facts without a key are left out.
+
+    :param survivors: from :func:`resolve_merges`.
+    """
+    per_key = (
+        facts.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.count("*").alias("n_facts"), F.zeroifnull(F.sum(amount)).alias("total"))
+    )
+    return (
+        per_key.join(survivors, key, "left")
+        .groupBy(F.coalesce("survivor_id", key).alias("survivor_id"))
+        .agg(F.count("*").alias("n_keys"), *(F.sum(n).alias(n) for n in ("n_facts", "total")))
+    )
+
+
 def duplicate_groups(rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
     """Group the keys that share all cleaned ``texts`` in some row, directly or through others.
 
@@ -56,7 +75,7 @@ def similar_records(rows: DataFrame, key: str, texts: Sequence[str]) -> DataFram
         .groupBy(F.concat_ws(" ", *texts).alias("record"))
         .agg(F.min(key).alias("id"))
     )
-    fields = (F.col(side)[name].alias(f"{name}_{side}") for name in records.columns for side in "ab")
+    fields = (F.col(side)[n].alias(f"{n}_{side}") for n in records.columns for side in "ab")
     return close_pairs(records, "record").select(*fields, "distance")
 
 

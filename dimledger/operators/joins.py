@@ -3,17 +3,20 @@
 A side that Spark can broadcast needs no help, since the other side is then not shuffled at all.
 Otherwise the rows of each hot key are salted over several tasks and their partners are copied
 to each of those tasks. Null keys match nothing.
+
+Hot keys that a join is not given are sampled from its input, which computes that input once more.
+Pass them wherever the input is more than a scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_set
-from dimledger.operators.hot_keys import HotKeys, scatter
+from dimledger.operators.hot_keys import HotKeys
 from dimledger.sizes import fits_broadcast
 
 
@@ -27,15 +30,13 @@ def lookup(
     """Join ``rows``, which may be skewed, with a table that has few rows for any one key.
 
     :param how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-    :param hot: the hot keys of ``rows`` if they are known already.
+    :param hot: the hot keys of ``rows``.
     """
-    if fits_broadcast(per_key):
-        return rows.join(per_key, list(keys), how)
-    hot = HotKeys.find(rows, keys) if hot is None else hot
-    if not hot:
+    hot = HotKeys(rows, keys) if hot is None else hot
+    if fits_broadcast(per_key) or not hot:
         return rows.join(per_key, list(keys), how)
-    salted, copied = _salt(rows, per_key, hot, "_salt")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    rows, per_key = salted(rows, per_key, hot, "_salt")
+    return rows.join(per_key, [*keys, "_salt"], how).drop("_salt")
 
 
 def matched(
@@ -57,28 +58,47 @@ def unmatched(
     return lookup(rows, present.distinct(), keys, "left_anti", hot).select(*rows.columns)
 
 
-def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which either side may repeat a key very often."""
-    left, right = left.where(all_set(keys)), right.where(all_set(keys))
-    hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
-    salts = []
+def pair_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: tuple[HotKeys, HotKeys] | None = None,
+) -> DataFrame:
+    """A join in which either side may repeat a key very often.
+
+    :param how: ``inner`` or ``left``.
+    :param hot: the hot keys of the left side and of the right side.
+    """
+    right = right.where(all_set(keys))
+    hot_left, hot_right = hot or (HotKeys(left, keys), HotKeys(right, keys))
+    if not hot_right:
+        return lookup(left, right, keys, how, hot_left)
+    right_slices, left_slices = salted(right, left.where(all_set(keys)), hot_right, "_right_salt")
+    salts = ["_right_salt"]
     if hot_left:
-        left, right = _salt(left, right, hot_left, "_left_salt")
+        left_slices, right_slices = salted(left_slices, right_slices, hot_left, "_left_salt")
         salts.append("_left_salt")
-    if hot_right:
-        right, left = _salt(right, left, hot_right, "_right_salt")
-        salts.append("_right_salt")
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    pairs = left_slices.join(right_slices, [*keys, *salts]).drop(*salts)
+    if how == "inner":
+        return pairs
+    return pairs.unionByName(unmatched(left, right, keys, hot_left), allowMissingColumns=True)
 
 
-def once_per_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row as many times as ``other`` has rows with its key."""
-    return pair_join(rows, other.select(*keys), keys)
-
-
-def _salt(
+def salted(
     rows: DataFrame, partners: DataFrame, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    one_slice = F.when(hot.is_hot, F.pmod(scatter(rows), hot.slices).cast("int")).otherwise(0)
+    """Put each of the ``rows`` into one slice of its key, and each partner into all of them."""
+    one_slice = F.when(hot.is_hot, F.pmod(_scatter(rows), hot.slices).cast("int")).otherwise(0)
     every_slice = F.explode(F.sequence(F.lit(0), hot.slices - 1))
     return rows.withColumn(salt, one_slice), partners.withColumn(salt, every_slice)
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A number that spreads rows evenly, even exact copies.
+
+    Unlike ``rand()`` it doesn't depend on the order of rows within a partition, so a task that
+    is run again after the loss of its executor sends every row to the same place.
+    """
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *hashable)

@@ -24,7 +24,7 @@ from dimledger.functions.periods import (
 from dimledger.model import Dimension
 from dimledger.operators.hot_keys import HotKeys
 from dimledger.operators.sequence import first_per_key, last_per_key
-from dimledger.operators.temporal_joins import as_of_join, overlap_join
+from dimledger.operators.temporal_joins import as_of_lookup, overlap_join
 
 
 def type2_as_of(versions: DataFrame, dimension: Dimension, day: date) -> DataFrame:
@@ -127,19 +127,35 @@ def with_version(
     :param periods: from :func:`effective_periods`.
     """
     day = day_number(at)
-    joined = as_of_join(
+    joined = as_of_lookup(
         facts,
         periods,
         dimension.keys,
         fact_time=day,
         event_time=F.col("since"),
         name="_period",
-        hot=HotKeys.find(facts, dimension.keys) if hot is None else hot,
+        hot=hot,
     )
     version = F.when(day < F.col("_period.until"), F.col("_period.version"))
     return joined.select(*facts.columns, version.alias("version"))
 
 
+def with_version_key(
+    facts: DataFrame, keyed: DataFrame, dimension: Dimension, at: str
+) -> DataFrame:
+    """Give each fact the ``version_key`` valid on the day of its column ``at``, or null.
+
+    Facts that store it find their version by a plain join from then on.
+
+    :param keyed: from :func:`~dimledger.operators.convert.with_surrogate_keys`.
+    """
+    # The numbers follow the order of the versions, so they can decide overlaps without the values.
+    numbers = "version_no", "version_key"
+    numbered = Dimension(dimension.keys, numbers, start=dimension.start, end=dimension.end)
+    periods = effective_periods(keyed, numbered).withColumn("version", F.col("version.version_key"))
+    return with_version(facts, periods, dimension, at).withColumnRenamed("version", "version_key")
+
+
 def with_type4_record(
     facts: DataFrame, current: DataFrame, history: DataFrame, dimension: Dimension, at: str
 ) -> DataFrame:
@@ -151,14 +167,13 @@ def with_type4_record(
     keys, replaced_on = dimension.keys, dimension.replaced_on
     records = _type4_records(current, history, dimension)
     last_valid_day = F.coalesce(day_number(replaced_on) - 1, F.lit(FOR_EVER))
-    joined = as_of_join(
+    joined = as_of_lookup(
         facts,
         first_per_key(records, [*keys, replaced_on], _replacement_order(dimension)),
         keys,
         fact_time=-day_number(at),
         event_time=-last_valid_day,
         name="_record",
-        hot=HotKeys.find(facts, keys),
     )
     record = F.col("_record")
     found_in = F.when(record.isNull(), "none").when(record[replaced_on].isNull(), "current")

@@ -14,6 +14,7 @@ from dimledger.model import Dimension
 from dimledger.operators.hot_keys import NO_HOT_KEYS
 from dimledger.operators.joins import lookup
 from dimledger.operators.point_in_time import effective_periods, present_versions, with_version
+from dimledger.scratch import reusable
 
 # Maps a struct of attributes to a category. Where there is no version, all of them are null.
 Category = Callable[[Column], Column]
@@ -110,7 +111,7 @@ def month_end_counts(
 
 def transitions(rows: DataFrame, dimension: Dimension, origin: Column, target: Column) -> DataFrame:
     """How many keys went from each ``origin`` to each other ``target``, and their ``share``."""
-    moves = (
+    moves = reusable(
         rows.select(*dimension.keys, origin.alias("origin"), target.alias("target"))
         .where(all_set(dimension.keys) & (F.col("origin") != F.col("target")))
         .distinct()

@@ -1,21 +1,20 @@
 """Calculations along each key's ordered rows that never put a hot key into one task.
 
-Ordinary keys take a plain window. The rows of hot keys are range-partitioned into chunks; each
-chunk takes its own window and is then corrected by a summary of the chunks around it.
+An ordinary key is one window partition. A hot key is cut into chunks; each chunk is a partition of
+its own, and its results are then corrected by a summary of the chunks around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import as_tuple
-from dimledger.operators.hot_keys import HotKeys, scatter
-from dimledger.scratch import materialize
-from dimledger.sizes import shuffle_partitions
+from dimledger.operators.chunks import with_chunks
+from dimledger.operators.hot_keys import NO_HOT_KEYS, HotKeys
 
 Term = Column | str
 
@@ -122,73 +121,67 @@ def _unwrap(within: Column, across: Column) -> Column:
     return F.coalesce(within, across).getField("_0")
 
 
-def scan(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Term],
-    measures: Mapping[str, Measure],
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Add one column per measure, calculated along ``order`` (ascending) within each group.
-
-    Rows that tie in ``order`` come in any order.
+@dataclass(frozen=True)
+class Ordered:
+    """Rows in ascending order within each key.
 
-    :param hot: hot keys that are known already. They may be over a part of the group columns.
+    However many measures and filters follow each other, the rows are shuffled once. Rows that tie
+    in the order must agree in the values that are measured.
     """
-    hot = HotKeys.find(rows, group) if hot is None else hot
-    if not hot:
-        return _scan_whole_groups(rows, group, order, measures)
-    ordinary = _scan_whole_groups(rows.where(~hot.is_hot), group, order, measures)
-    return ordinary.unionByName(_scan_in_chunks(rows.where(hot.is_hot), group, order, measures))
-
 
-def _scan_whole_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Term], measures: Mapping[str, Measure]
-) -> DataFrame:
-    window = Window.partitionBy(*group).orderBy(*order)
-    within = rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
-    return within.withColumns(
-        {name: m.combine(F.col(name), F.lit(None)) for name, m in measures.items()}
-    )
+    chunked: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Term]
+    hot: HotKeys = NO_HOT_KEYS
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Term], hot: HotKeys | None = None
+    ) -> Ordered:
+        """Order ``rows``. Given ``hot`` keys must come from rows that have the order's columns."""
+        hot = HotKeys(rows, keys) if hot is None else hot
+        chunked = with_chunks(rows, as_tuple(*keys, *order), hot) if hot else rows
+        return cls(chunked, keys, order, hot)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.chunked.drop("_chunk")
+
+    def where(self, condition: Column) -> Ordered:
+        return replace(self, chunked=self.chunked.where(condition))
+
+    def measure(self, measures: Mapping[str, Measure]) -> Ordered:
+        """Add one column per measure."""
+        partition = [*self.keys, "_chunk"] if self.hot else self.keys
+        window = Window.partitionBy(*partition).orderBy(*self.order)
+        within = {name: m.over(m.value, window) for name, m in measures.items()}
+        rows, across = self.chunked.withColumns(within), dict.fromkeys(measures, F.lit(None))
+        if self.hot:
+            rows = rows.withColumn("_key", as_tuple(*self.keys))
+            rows = rows.join(F.broadcast(self._carries(measures)), ["_chunk", "_key"], "left")
+            across = {name: F.col("_carry")[name] for name in measures}
+        results = (m.combine(F.col(name), across[name]).alias(name) for name, m in measures.items())
+        return replace(self, chunked=rows.select(*self.chunked.columns, *results))
+
+    def _carries(self, measures: Mapping[str, Measure]) -> DataFrame:
+        """What each chunk must know of the others: at most a row per chunk plus one per hot key."""
+        order, across = as_tuple(*self.order), Window.partitionBy("_key").orderBy("_chunk")
+        carry = F.struct(*(m.over(F.col(name), across).alias(name) for name, m in measures.items()))
+        return (
+            self.chunked.where(self.hot.is_hot)
+            .groupBy(*self.keys, "_chunk")
+            .agg(*(m.summary(m.value, order).alias(name) for name, m in measures.items()))
+            .withColumn("_key", as_tuple(*self.keys))
+            .select("_chunk", "_key", carry.alias("_carry"))
+        )
 
 
-def _scan_in_chunks(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Term], measures: Mapping[str, Measure]
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Term],
+    measures: Mapping[str, Measure],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    n_chunks = shuffle_partitions(rows.sparkSession)
-    # Range bounds come from a sample, so the chunks are written down before they are read twice.
-    chunked = materialize(
-        rows.withColumns({"_group": as_tuple(*group), "_order": as_tuple(*order, scatter(rows))})
-        .repartitionByRange(n_chunks, "_group", "_order")
-        .withColumn("_chunk", F.spark_partition_id())
-    )
-    window = Window.partitionBy("_chunk", "_group").orderBy("_order")
-    within = chunked.repartitionById(n_chunks, "_chunk").withColumns(
-        {name: m.over(m.value, window) for name, m in measures.items()}
-    )
-    joined = within.join(F.broadcast(_carries(chunked, measures)), ["_chunk", "_group"], "left")
-    results = (
-        m.combine(F.col(name), F.col("_carry").getField(name)).alias(name)
-        for name, m in measures.items()
-    )
-    return joined.select(*rows.columns, *results)
-
-
-def _carries(chunked: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """What each chunk needs to know of the others.
-
-    Only a chunk's first and last group can continue elsewhere, so the result has at most two
-    rows per shuffle partition.
-    """
-    summaries = chunked.groupBy("_chunk", "_group").agg(
-        *(m.summary(m.value, F.col("_order")).alias(name) for name, m in measures.items())
-    )
-    summary = F.struct("_group", *measures)
-    first, last = F.min_by(summary, "_group"), F.max_by(summary, "_group")
-    outer_groups = F.array(first, F.when(F.max("_group") > F.min("_group"), last))
-    edges = summaries.groupBy("_chunk").agg(F.array_compact(outer_groups).alias("_edges"))
-    across = Window.partitionBy("_group").orderBy("_chunk")
-    carry = F.struct(*(m.over(F.col(name), across).alias(name) for name, m in measures.items()))
-    return edges.select("_chunk", F.inline("_edges")).select(
-        "_chunk", "_group", carry.alias("_carry")
-    )
+    """Add one column per measure, calculated along ``order`` within each key."""
+    return Ordered.of(rows, keys, order, hot).measure(measures).rows

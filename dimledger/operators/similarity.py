@@ -38,10 +38,11 @@ def close_pairs(rows: DataFrame, text: str) -> DataFrame:
     """
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), text)
     numbered = materialize(spread.withColumn("_id", F.monotonically_increasing_id()))
-    pairs = materialize(_candidates(numbered.select("_id", F.col(text).alias("text"))))
+    pairs = candidates = materialize(_candidates(numbered.select("_id", F.col(text).alias("text"))))
     for side in "ab":
-        row = numbered.select(F.col("_id").alias(f"id_{side}"), F.struct(*rows.columns).alias(side))
-        pairs = lookup(pairs, row, [f"id_{side}"], "inner")
+        key = f"id_{side}"
+        row = numbered.select(F.col("_id").alias(key), F.struct(*rows.columns).alias(side))
+        pairs = lookup(pairs, row, [key], "inner", HotKeys(candidates, [key]))
     a, b = F.col("a"), F.col("b")
     in_order = a[text] < b[text]
     return pairs.select(
@@ -129,7 +130,7 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     sizes = materialize(sizes.where("anchors > 0 AND entries > 1"))
     is_divisible = F.col("width_1") + F.col("width_2") > MAX_EDITS
     is_crowded = (F.col("anchors") > ANCHORS_PER_BUCKET) & is_divisible
-    hot = HotKeys.from_counts(sizes, ["bucket"], "entries")
+    hot = HotKeys(sizes, ["bucket"], counted_in="entries")
     shared = lookup(entries, sizes.drop("entries"), ["bucket"], "inner", hot)
     return materialize(shared.select(*entries.columns, is_crowded.alias("is_crowded")))
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_set
-from dimledger.operators.hot_keys import HotKeys
-from dimledger.operators.joins import lookup, pair_join
+from dimledger.operators.hot_keys import NO_HOT_KEYS, HotKeys
+from dimledger.operators.joins import lookup, pair_join, salted
 from dimledger.operators.sequence import latest_before, scan
+from dimledger.scratch import reusable
 
 # A key is cut into stretches of time once both sides have more periods than this.
 PERIODS_PER_STRETCH = 16
@@ -24,17 +25,50 @@ def as_of_join(
     fact_time: Column,
     event_time: Column,
     name: str,
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each fact its key's latest event at or before it, as a struct column ``name``.
 
     Facts and events are sorted into one timeline and swept once, so a fact costs the same
     whether its key has one event or millions. A key's events must differ in time.
     """
-    fact_rows = facts.withColumn("_time", fact_time)
+    return _sweep(facts, events, keys, (fact_time, event_time), name)
+
+
+def as_of_lookup(
+    facts: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    *,
+    fact_time: Column,
+    event_time: Column,
+    name: str,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """An :func:`as_of_join` where no key has very many events, as with at most one a day.
+
+    The events of the facts' ``hot`` keys can then be copied to several tasks, so the facts are
+    read only once.
+    """
+    hot, times = HotKeys(facts, keys) if hot is None else hot, (fact_time, event_time)
+    if not hot:
+        return _sweep(facts, events, keys, times, name, NO_HOT_KEYS)
+    facts, events = salted(facts, events, hot, "_salt")
+    return _sweep(facts, events, [*keys, "_salt"], times, name, NO_HOT_KEYS).drop("_salt")
+
+
+def _sweep(
+    facts: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    times: tuple[Column, Column],
+    name: str,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    fact_time, event_time = times
     event_rows = events.where(all_set(keys)).select(
         *keys, event_time.alias("_time"), F.struct(*events.drop(*keys).columns).alias("_event")
     )
+    fact_rows = facts.withColumn("_time", fact_time)
     timeline = fact_rows.unionByName(event_rows, allowMissingColumns=True)
     is_fact = F.isnull("_event")
     swept = scan(timeline, keys, ["_time", is_fact], {name: latest_before(F.col("_event"))}, hot)
@@ -58,7 +92,7 @@ def overlap_join(
     stretches it reaches, and a pair is reported in the stretch where its common period begins.
     """
     sides = _periods(left, keys, left_period, "left"), _periods(right, keys, right_period, "right")
-    grids = _stretch_grids(*sides, keys)
+    grids = reusable(_stretch_grids(*sides, keys))
     placed_left = _in_stretches(sides[0], grids, keys, "left")
     placed_right = _in_stretches(sides[1], grids, keys, "right")
     since = F.greatest("_left_since", "_right_since")
@@ -74,12 +108,13 @@ def _periods(
     rows: DataFrame, keys: Sequence[str], period: tuple[Column, Column], side: str
 ) -> DataFrame:
     since, until = period
-    return rows.where(all_set(keys) & (since < until)).select(
+    periods = rows.where(all_set(keys) & (since < until)).select(
         *keys,
         since.alias(f"_{side}_since"),
         until.alias(f"_{side}_until"),
         F.struct(*rows.drop(*keys).columns).alias(side),
     )
+    return reusable(periods)
 
 
 def _stretch_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -81,16 +81,17 @@ def merge(
         raise ValueError("only type 2 rows can be closed")
     stored = widen(stored, delivered, dimension) if rules.add_columns else stored
     batch, keys = Batch.prepare(delivered, stored, dimension, rules, load_date), dimension.keys
-    latest = batch.ends.select(*keys, F.col("_last").alias("_new"))
+    keeps = rules.untouched == "keep"
 
     if rules.on_duplicate == "fanout":
-        kept = unmatched(stored, batch.rows, keys) if rules.untouched == "keep" else stored.limit(0)
-        nothing = F.lit(None).cast(latest.schema["_new"].dataType)
+        kept = unmatched(stored, batch.rows, keys, batch.hot_stored) if keeps else stored.limit(0)
+        nothing = F.lit(None).cast(batch.rows.select(batch.record).schema[0].dataType)
         return Type1Load(stored, batch, kept.withColumn("_new", nothing), batch.rows)
 
-    revised = lookup(stored, latest, keys, "left" if rules.untouched == "keep" else "inner")
+    latest = batch.ends.select(*keys, F.col("_last").alias("_new"))
+    revised = lookup(stored, latest, keys, "left" if keeps else "inner", batch.hot_stored)
     changes = F.when(~batch.repeats("_new", dimension.attributes), F.col("_new"))
-    added = unmatched(_insertable(batch), stored, keys)
+    added = unmatched(_insertable(batch), stored, keys, batch.hot)
     return Type1Load(stored, batch, revised.withColumn("_new", changes), added)
 
 

@@ -12,10 +12,10 @@ from dimledger.functions.compare import all_set, is_true
 from dimledger.model import Dimension, LoadRules
 from dimledger.operators.batch import Batch, LoadDate, resolve_day
 from dimledger.operators.hot_keys import HotKeys
-from dimledger.operators.joins import lookup, matched, once_per_match, unmatched
+from dimledger.operators.joins import lookup, matched, pair_join, unmatched
 from dimledger.operators.schema import conform, require_columns, widen
-from dimledger.operators.sequence import following, scan
-from dimledger.scratch import reusable
+from dimledger.operators.sequence import following
+from dimledger.scratch import materialize, reusable
 
 
 @dataclass(frozen=True)
@@ -100,50 +100,50 @@ def merge(
     opened = _open(starts, was_current, batch)
     revised = _close(was_current, starts, batch, day)
     settled = ~is_current if rules.untouched == "drop" else ~is_true(dimension.current)
-    parts = stored.where(settled), revised, opened
-    return Type2Load(
-        dimension, was_current, *(conform(_overwrite(part, batch), schema) for part in parts)
-    )
+    hot = HotKeys(stored, dimension.keys)
+    parts = (stored.where(settled), hot), (revised, hot), (opened, batch.hot)
+    final_parts = (conform(_overwrite(rows, hot, batch), schema) for rows, hot in parts)
+    return Type2Load(dimension, was_current, *final_parts)
 
 
 def _version_starts(batch: Batch, current: DataFrame) -> DataFrame:
     """The records that start a version, with the day that ends it again as ``_until``."""
-    if batch.rules.on_duplicate == "chain":
-        return reusable(_unless_stored(_chained(batch), batch, current, batch.hot))
-    each = batch.rows.withColumns({"_until": F.lit(None).cast("date"), "_is_first": F.lit(True)})
-    return reusable(_unless_stored(each, batch, current)) if batch.rules.skip_unchanged else each
+    if batch.rules.on_duplicate != "chain":
+        each = batch.rows.withColumn("_until", F.lit(None).cast("date"))
+        return _unless_stored(each, batch, current)
+    chained = materialize(_chained(batch))
+    firsts, later = chained.where("_is_first"), chained.where("NOT _is_first")
+    return _unless_stored(firsts, batch, current).unionByName(later)
 
 
 def _chained(batch: Batch) -> DataFrame:
     """Each record that counts after its key's record before, ended by the next such one."""
-    keys = batch.dimension.keys
     changes = batch.steps.where(~batch.repeats("_previous", batch.dimension.versioned))
-    changes = changes.withColumn("_is_first", F.isnull("_previous")).drop("_previous")
-    until = following(F.when(all_set(keys), F.col("_day")))
-    return scan(changes, keys, ["_seq"], {"_until": until}, batch.hot)
+    until = following(F.when(all_set(batch.dimension.keys), F.col("_day")))
+    ended = changes.measure({"_until": until}).rows
+    return ended.withColumn("_is_first", F.isnull("_previous")).drop("_previous")
 
 
-def _unless_stored(
-    starts: DataFrame, batch: Batch, current: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def _unless_stored(firsts: DataFrame, batch: Batch, current: DataFrame) -> DataFrame:
     """Leave out a key's first record if the rules skip it because all current rows hold it."""
     if not batch.rules.skip_unchanged:
-        return starts
-    keys = batch.dimension.keys
+        return firsts
+    keys, versioned = batch.dimension.keys, batch.dimension.versioned
+    offered = firsts.select(*keys, F.struct(*versioned).alias("_first"))
     already_stored = (
-        lookup(current, batch.ends.drop("_last"), keys, "inner")
+        lookup(current, offered, keys, "inner", batch.hot_stored)
         .groupBy(*keys)
-        .agg(F.bool_and(batch.repeats("_first", batch.dimension.versioned)).alias("_is_first"))
-        .where("_is_first")
+        .agg(F.bool_and(batch.repeats("_first", versioned)).alias("_holds"))
+        .where("_holds")
     )
-    return lookup(starts, already_stored, [*keys, "_is_first"], "left_anti", hot)
+    return reusable(lookup(firsts, already_stored, keys, "left_anti", batch.hot))
 
 
 def _open(starts: DataFrame, current: DataFrame, batch: Batch) -> DataFrame:
-    dimension = batch.dimension
+    dimension, keys = batch.dimension, batch.dimension.keys
     if batch.rules.multiplies:
-        renewed = once_per_match(starts, current, dimension.keys)
-        starts = renewed.unionByName(unmatched(starts, current, dimension.keys))
+        hot = batch.hot, batch.hot_stored
+        starts = pair_join(starts, current.select(*keys), keys, "left", hot)
     return starts.withColumns(
         {
             dimension.start: F.col("_day"),
@@ -155,17 +155,17 @@ def _open(starts: DataFrame, current: DataFrame, batch: Batch) -> DataFrame:
 
 def _close(current: DataFrame, starts: DataFrame, batch: Batch, day: date | Column) -> DataFrame:
     dimension, rules, keys = batch.dimension, batch.rules, batch.dimension.keys
-    named = starts.select(*keys, "_day")
+    how, is_named = "inner" if rules.untouched == "drop" else "left", F.lit(True).alias("_named")
+    closings = starts.select(*keys, "_day")
     if rules.skip_unchanged and rules.untouched != "keep":
-        named = named.unionByName(batch.rows.select(*keys), allowMissingColumns=True)
-    closings = named.groupBy(*keys).agg(
-        F.min("_day").alias("_closed_on"), F.lit(True).alias("_named")
-    )
-    rows = lookup(current, closings, keys, "inner" if rules.untouched == "drop" else "left")
+        closings = closings.unionByName(batch.rows.select(*keys), allowMissingColumns=True)
     if rules.on_duplicate == "fanout":
-        repeated = once_per_match(rows.where("_named"), batch.rows, keys)
-        rows = repeated.unionByName(rows.where(F.isnull("_named")))
-    closed_on = F.col("_closed_on")
+        hot = batch.hot_stored, batch.hot
+        rows = pair_join(current, closings.select("*", is_named), keys, how, hot)
+    else:
+        earliest = closings.groupBy(*keys).agg(F.min("_day").alias("_day"), is_named)
+        rows = lookup(current, earliest, keys, how, batch.hot_stored)
+    closed_on = F.col("_day")
     if rules.untouched == "close":
         closed_on = F.when(F.isnull("_named") & all_set(keys), day).otherwise(closed_on)
     return rows.withColumns(
@@ -173,14 +173,14 @@ def _close(current: DataFrame, starts: DataFrame, batch: Batch, day: date | Colu
     )
 
 
-def _overwrite(rows: DataFrame, batch: Batch) -> DataFrame:
+def _overwrite(rows: DataFrame, hot: HotKeys, batch: Batch) -> DataFrame:
     """Give every row of a batch key the latest values of the overwritten attributes."""
     keys, overwritten = batch.dimension.keys, batch.dimension.overwritten
     if not overwritten:
         return rows
     values = F.struct(*(F.col("_last")[name].alias(name) for name in overwritten))
     latest = batch.ends.select(*keys, values.alias("_latest"))
-    return lookup(rows, latest, keys).withColumns(
+    return lookup(rows, latest, keys, hot=hot).withColumns(
         {
             name: F.when(F.isnull("_latest"), F.col(name)).otherwise(F.col("_latest")[name])
             for name in overwritten

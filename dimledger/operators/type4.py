@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dimledger.model import Dimension, LoadRules
 from dimledger.operators import type1
 from dimledger.operators.batch import LoadDate, resolve_day
-from dimledger.operators.joins import lookup, once_per_match
+from dimledger.operators.joins import lookup, pair_join
 from dimledger.operators.schema import conform, require_columns, widen
 
 
@@ -94,24 +94,27 @@ def change_set(
 
 
 def _replaced_stored_rows(upsert: type1.Type1Load) -> DataFrame:
-    batch, dimension = upsert.batch, upsert.batch.dimension
-    rows = (
-        lookup(upsert.stored, batch.ends.drop("_last"), dimension.keys, "inner")
-        .where(~batch.repeats("_first", dimension.attributes))
-        .select(*upsert.stored.columns, "_first._day")
-    )
+    stored, batch, keys = upsert.stored, upsert.batch, upsert.batch.dimension.keys
     if batch.rules.on_duplicate == "fanout":
-        return once_per_match(rows, batch.rows, dimension.keys)
-    return rows
+        days = batch.rows.select(*keys, "_day")
+        return pair_join(stored, days, keys, hot=(batch.hot_stored, batch.hot))
+    return (
+        lookup(stored, batch.ends.drop("_last"), keys, "inner", batch.hot_stored)
+        .where(~batch.repeats("_first", batch.dimension.attributes))
+        .select(*stored.columns, "_first._day")
+    )
 
 
 def _replaced_in_chain(upsert: type1.Type1Load) -> DataFrame:
-    """Every record that a later one replaces, once for each current row that held it."""
-    batch, dimension = upsert.batch, upsert.batch.dimension
-    replaces = F.isnotnull("_previous") & ~batch.repeats("_previous", dimension.attributes)
-    replaced = batch.steps.where(replaces).select(*dimension.keys, "_previous.*", "_day")
-    holders = upsert.stored.select(*dimension.keys).union(upsert.added.select(*dimension.keys))
-    return once_per_match(replaced, holders, dimension.keys)
+    """Every record that a later one replaces, once for each current row that held it.
+
+    A key that was not stored has the one row that its first record inserts.
+    """
+    batch, keys = upsert.batch, upsert.batch.dimension.keys
+    replaces = F.isnotnull("_previous") & ~batch.repeats("_previous", batch.dimension.attributes)
+    replaced = batch.steps.rows.where(replaces).select(*keys, "_previous.*", "_day")
+    holders = upsert.stored.select(*keys)
+    return pair_join(replaced, holders, keys, "left", (batch.hot, batch.hot_stored))
 
 
 def _replaced_row_by_row(upsert: type1.Type1Load) -> DataFrame:
@@ -128,4 +131,5 @@ def _replaced_row_by_row(upsert: type1.Type1Load) -> DataFrame:
         .withColumn("_nth", F.explode(F.array_repeat(F.lit(0), replaced_times.cast("int"))))
         .select(*batch.dimension.record_columns, "_day")
     )
-    return once_per_match(applications, upsert.stored, keys)
+    holders = upsert.stored.select(*keys)
+    return pair_join(applications, holders, keys, hot=(batch.hot, batch.hot_stored))

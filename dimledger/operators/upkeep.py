@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimledger.functions.compare import all_set, as_tuple, is_true
+from dimledger.functions.compare import all_set, is_true, nulls_last
 from dimledger.functions.periods import (
     covers_any_day,
     day_number,
@@ -16,48 +16,47 @@ from dimledger.functions.periods import (
     to_day,
     version_order,
 )
-from dimledger.model import Dimension
+from dimledger.model import Dimension, LoadRules
+from dimledger.operators import type1
 from dimledger.operators.joins import lookup
 from dimledger.operators.schema import conform
+from dimledger.operators.sequence import first_per_key, following, max_before, scan
+from dimledger.scratch import materialize, reusable
 
 
 @dataclass(frozen=True)
-class Sorted:
+class Sifted:
     """The rows that a job keeps, and those that it sets aside."""
 
     kept: DataFrame
     set_aside: DataFrame
 
 
-def repair(versions: DataFrame, dimension: Dimension) -> Sorted:
+def repair(versions: DataFrame, dimension: Dimension) -> Sifted:
     """Give every key one unbroken timeline with at most one current row.
 
     Of the rows that start on one day the last is kept, and it ends where the next one starts. A
     key's latest version stays open if anything said so. Rows without a key or a start, and those
     not kept, are set aside as they were. Repairing the result changes nothing.
     """
-    group = [*dimension.keys, dimension.start]
-    start, end = F.col(dimension.start), F.col(dimension.end)
-    order = as_tuple(*version_order(dimension), dimension.current)
-    survivors = (
-        versions.where(all_set(group))
-        .groupBy(*group)
-        .agg(
-            F.max_by(F.struct(*versions.drop(*group).columns), order).alias("_row"),
-            F.bool_or(is_true(dimension.current)).alias("_flagged"),
-        )
-        .select(*group, "_row.*", "_flagged")
-    )
-    successor = F.lead(start).over(Window.partitionBy(*dimension.keys).orderBy(start))
-    is_open = successor.isNull() & (end.isNull() | F.col("_flagged"))
-    repaired = survivors.withColumns(
+    start, end, flag = map(F.col, (dimension.start, dimension.end, dimension.current))
+    is_dated = all_set([*dimension.keys, dimension.start])
+    order = [*version_order(dimension), flag]
+    measures = {"_successor": following(start), "_flagged_on": max_before(F.when(flag, start))}
+    steps = materialize(scan(versions.where(is_dated), dimension.keys, order, measures))
+
+    successor = F.col("_successor")
+    is_outranked = successor.eqNullSafe(start)
+    is_flagged = is_true(dimension.current) | start.eqNullSafe(F.col("_flagged_on"))
+    is_open = successor.isNull() & (end.isNull() | is_flagged)
+    repaired = steps.where(~is_outranked).withColumns(
         {
             dimension.end: F.when(~is_open, F.coalesce(successor, F.greatest(start, end))),
             dimension.current: is_open,
         }
     )
-    schema = versions.schema
-    return Sorted(conform(repaired, schema), versions.exceptAll(conform(survivors, schema)))
+    outranked = steps.where(is_outranked).select(*versions.columns)
+    return Sifted(conform(repaired, versions.schema), versions.where(~is_dated).union(outranked))
 
 
 def compact(versions: DataFrame, dimension: Dimension) -> DataFrame:
@@ -100,6 +99,14 @@ def roll_back(versions: DataFrame, dimension: Dimension, first_bad_day: date) ->
     return conform(rows, versions.schema)
 
 
+def restore(current: DataFrame, archived: DataFrame, dimension: Dimension) -> DataFrame:
+    """A type 4 current table in which every key of ``archived`` has its first record there."""
+    order = nulls_last(dimension.replaced_on, *dimension.attributes)
+    records = reusable(first_per_key(archived, dimension.keys, order))
+    as_archived = replace(dimension, batch_names={})
+    return type1.merge(current, records, as_archived, LoadRules("unchecked")).table
+
+
 def close_keys(
     versions: DataFrame, requests: DataFrame, dimension: Dimension, dated_by: str
 ) -> DataFrame:
@@ -119,15 +126,15 @@ def close_keys(
     return conform(rows, versions.schema)
 
 
-def expire_history(history: DataFrame, dimension: Dimension, cutoff: date) -> Sorted:
+def expire_history(history: DataFrame, dimension: Dimension, cutoff: date) -> Sifted:
     """Set aside the type 4 history before a day, except for each key's last day of history."""
     day = F.col(dimension.replaced_on)
     latest = history.groupBy(*dimension.keys).agg(F.max(day).alias("_latest"))
-    dormant = latest.where(F.col("_latest") < cutoff)
+    dormant = reusable(latest.where(F.col("_latest") < cutoff))
     old = lookup(history.where(day < cutoff), dormant, dimension.keys)
     is_latest = day.eqNullSafe(F.col("_latest"))
     recent = history.where(day.isNull() | (day >= cutoff))
-    return Sorted(
+    return Sifted(
         kept=recent.unionByName(old.where(is_latest).drop("_latest")),
         set_aside=old.where(~is_latest).select(*history.columns),
     )

@@ -8,7 +8,8 @@ WITH lines AS (
         CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
         FOR field IN regexp_extract_all(line_text || ',', '({_FIELD}),', 1)] END AS fields
     FROM customer_csv_lines WHERE line_text <> ''),
-headers AS (SELECT file_name, fields AS names FROM lines WHERE line_no = 1 AND fields IS NOT NULL)"""
+headers AS (
+    SELECT file_name, fields AS names FROM lines WHERE line_no = 1 AND fields IS NOT NULL)"""
 
 _JUDGED = f"""({_LINES},
 picked AS (

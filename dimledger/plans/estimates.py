@@ -38,7 +38,7 @@ def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_known_key_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store a filter of the current keys, and tell by it alone which batch rows are sure inserts."""
+    """Store a filter of the current keys, and tell by it alone which rows are sure inserts."""
     warehouse = Warehouse(spark, tables_dir)
     current = warehouse.read(TYPE2).where(CUSTOMER.current)
     known = warehouse.store().save("known_keys", sketches.key_filter(current, CUSTOMER.keys))

@@ -30,7 +30,8 @@ FROM stretches JOIN changes USING (change_id)"""
 
 _EXTRACT_DATES = """(
     SELECT extract_date, lead(extract_date) OVER w AS next_date, row_number() OVER w AS nth
-    FROM (SELECT DISTINCT extract_date FROM customer_extracts) WINDOW w AS (ORDER BY extract_date))"""
+    FROM (SELECT DISTINCT extract_date FROM customer_extracts)
+    WINDOW w AS (ORDER BY extract_date))"""
 
 EXTRACT_DIFF = f"""
 WITH records AS (FROM {EXTRACT_RECORDS} JOIN {_EXTRACT_DATES} USING (extract_date))
@@ -88,7 +89,8 @@ SELECT customer_id, name, address,
     modify_on AS end_date, false AS is_current
 FROM (SELECT DISTINCT * FROM customer_scd4_history)
 UNION ALL
-SELECT c.*, (SELECT max(modify_on) FROM customer_scd4_history h WHERE h.customer_id = c.customer_id),
+SELECT c.*,
+    (SELECT max(modify_on) FROM customer_scd4_history h WHERE h.customer_id = c.customer_id),
     NULL, true
 FROM customer_scd4_current c WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY name, address) = 1"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimledger.learning.duplicate_matcher import propose_merges
 from dimledger.operators import identity
-from dimledger.plans.warehouse import CURRENT, CUSTOMER, TYPE2, Warehouse
+from dimledger.plans.warehouse import CURRENT, CUSTOMER, SHIPMENTS, TYPE2, Warehouse
 
 
 def merge_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,6 +15,14 @@ def merge_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.store().save("customer_survivors", _survivors(warehouse))
 
 
+def shipments_by_survivor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's shipments and their value, with those of merged keys rolled up."""
+    warehouse = Warehouse(spark, tables_dir)
+    shipments, survivors = warehouse.read(SHIPMENTS), _survivors(warehouse)
+    totals = identity.totals_by_survivor(shipments, survivors, "customer_id", "amount_cents")
+    return totals.withColumnsRenamed({"n_facts": "n_shipments", "total": "total_cents"})
+
+
 def duplicate_customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the keys that share a name and an address anywhere in their history."""
     versions = Warehouse(spark, tables_dir).read(TYPE2)

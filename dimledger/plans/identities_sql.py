@@ -12,7 +12,8 @@ walks(customer_id, path, ahead) AS (
     SELECT customer_id, [customer_id], target_id FROM pointers
     UNION ALL
     SELECT w.customer_id, list_append(w.path, w.ahead), p.target_id
-    FROM walks w JOIN pointers p ON p.customer_id = w.ahead WHERE NOT list_contains(w.path, w.ahead)),
+    FROM walks w JOIN pointers p ON p.customer_id = w.ahead
+    WHERE NOT list_contains(w.path, w.ahead)),
 ends AS (
     SELECT *, list_contains(path, ahead) AS via_ring,
         CASE WHEN via_ring THEN list_min(path[list_position(path, ahead):]) ELSE ahead END
@@ -22,6 +23,12 @@ SELECT customer_id, survivor_id,
     (list_position(list_append(path, ahead), survivor_id) - 1)::BIGINT AS hops, via_ring
 FROM ends"""
 
+SHIPMENTS_BY_SURVIVOR = f"""
+SELECT coalesce(m.survivor_id, customer_id) AS survivor_id, count(DISTINCT customer_id) AS n_keys,
+    count(*) AS n_shipments, coalesce(sum(amount_cents), 0)::BIGINT AS total_cents
+FROM shipments LEFT JOIN ({MERGE_SURVIVORS}) m USING (customer_id)
+WHERE customer_id IS NOT NULL GROUP BY 1"""
+
 DUPLICATE_CUSTOMER_GROUPS = f"""
 WITH RECURSIVE records AS (
     SELECT DISTINCT customer_id, {cleaned("name")} AS person, {cleaned("address")} AS place

@@ -22,6 +22,7 @@ from dimledger.plans.warehouse import (
     TYPE2,
     TYPE3,
     Warehouse,
+    both_type4_tables,
 )
 
 FIRST_BAD_LOAD = date(2024, 3, 1)
@@ -33,6 +34,12 @@ def scd2_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.broken_invariants(Warehouse(spark, tables_dir).read(TYPE2), CUSTOMER)
 
 
+def scd4_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer who is current twice, was archived twice or has nothing but history."""
+    current, history = map(Warehouse(spark, tables_dir).read, (CURRENT, HISTORY))
+    return audit.broken_type4_invariants(current, history, CUSTOMER)
+
+
 def dimensions_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customers on whom the type 2, 3 and 4 tables disagree."""
     warehouse = Warehouse(spark, tables_dir)
@@ -61,6 +68,13 @@ def scd2_roll_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upkeep.roll_back(store, TYPE2, CUSTOMER, FIRST_BAD_LOAD)
 
 
+def scd4_roll_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undo all type 4 replacements from the first bad load on, out of what they archived."""
+    store = Warehouse(spark, tables_dir).store(CURRENT, HISTORY)
+    stored = upkeep.roll_back_type4(store, CURRENT, HISTORY, CUSTOMER, FIRST_BAD_LOAD)
+    return both_type4_tables(stored)
+
+
 def scd2_splice_late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert the feed's backdated corrections into stored history by splitting versions."""
     warehouse = Warehouse(spark, tables_dir)

@@ -38,7 +38,22 @@ SELECT problem, customer_id, count(*) AS n_rows
 FROM (UNPIVOT checked ON * EXCLUDE (customer_id) INTO NAME problem VALUE is_found)
 WHERE is_found GROUP BY ALL
 UNION ALL
-SELECT 'null_key', NULL, count(*) FROM customer_scd2 WHERE customer_id IS NULL HAVING count(*) > 0"""
+SELECT 'null_key', NULL, count(*)
+FROM customer_scd2 WHERE customer_id IS NULL HAVING count(*) > 0"""
+
+SCD4_AUDIT = """
+SELECT CASE WHEN customer_id IS NULL THEN 'null_key' ELSE 'several_current' END AS problem,
+    customer_id, count(*) AS n_rows
+FROM customer_scd4_current GROUP BY customer_id HAVING customer_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'repeated_history', customer_id, count(*)
+FROM (FROM customer_scd4_history
+    QUALIFY count(*) OVER (PARTITION BY customer_id, name, address, modify_on) > 1)
+GROUP BY customer_id
+UNION ALL
+SELECT 'orphaned_history', customer_id, count(*)
+FROM customer_scd4_history ANTI JOIN customer_scd4_current USING (customer_id)
+GROUP BY customer_id"""
 
 DIMENSIONS_RECONCILE = """
 WITH records AS (
@@ -91,6 +106,17 @@ WITH judged AS (
 SELECT * EXCLUDE (reopens) FROM judged WHERE NOT reopens
 UNION ALL SELECT customer_id, name, address, start_date, NULL, true FROM judged WHERE reopens"""
 
+SCD4_ROLL_BACK = """
+WITH restored AS (
+    FROM customer_scd4_history WHERE modify_on >= DATE '2024-03-01'
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY modify_on, name, address) = 1)
+SELECT 'history' AS table_name, * FROM customer_scd4_history WHERE modify_on < DATE '2024-03-01'
+UNION ALL
+SELECT 'current', *, NULL FROM customer_scd4_current ANTI JOIN restored USING (customer_id)
+UNION ALL
+SELECT 'current', customer_id, r.name, r.address, NULL
+FROM restored r LEFT JOIN customer_scd4_current USING (customer_id)"""
+
 SCD2_SPLICE_LATE_CHANGES = f"""
 WITH numbered AS {_NUMBERED},
 pieces AS (
@@ -118,7 +144,8 @@ judged AS (
 SELECT customer_id, name, address, start_date, coalesce(closed_on, end_date) AS end_date,
     CASE WHEN closed_on IS NULL THEN is_current ELSE false END AS is_current
 FROM judged
-UNION ALL SELECT customerid, name, address, extract_date, NULL, true FROM source WHERE NOT is_skipped"""
+UNION ALL
+SELECT customerid, name, address, extract_date, NULL, true FROM source WHERE NOT is_skipped"""
 
 SCD2_CLOSE_CUSTOMERS = """
 WITH closings AS (
@@ -141,7 +168,8 @@ GROUP BY customer_id, first_day, has_current"""
 
 SCD4_HISTORY_RETENTION = """
 SELECT *, CASE
-    WHEN modify_on < DATE '2022-06-01' AND modify_on < max(modify_on) OVER (PARTITION BY customer_id)
+    WHEN modify_on < DATE '2022-06-01'
+        AND modify_on < max(modify_on) OVER (PARTITION BY customer_id)
     THEN 'archive' ELSE 'history' END AS stored_in
 FROM customer_scd4_history"""
 

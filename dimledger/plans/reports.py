@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.compare import differs
 from dimledger.functions.text import city_of
-from dimledger.operators import audit, feed, point_in_time, rollups
+from dimledger.operators import audit, convert, feed, point_in_time, rollups
 from dimledger.plans.warehouse import (
     ACCOUNT,
     ACCOUNTS,
@@ -62,6 +62,15 @@ def shipments_as_of_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("shipment_id", "customer_id", "version.*")
 
 
+def shipments_version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the shipments with the surrogate key of the customer version they belong to."""
+    warehouse = Warehouse(spark, tables_dir)
+    store, shipments = warehouse.store(), warehouse.read(SHIPMENTS)
+    keyed = store.save(TYPE2, convert.with_surrogate_keys(warehouse.read(TYPE2), CUSTOMER))
+    pointing = point_in_time.with_version_key(shipments, keyed, CUSTOMER, "shipped_at")
+    return store.save(SHIPMENTS, pointing)
+
+
 def shipments_as_of_scd4(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shipment with the type 4 record that was valid on its shipping day."""
     tables = map(Warehouse(spark, tables_dir).read, (SHIPMENTS, CURRENT, HISTORY))

@@ -72,7 +72,8 @@ WITH present AS (
 amounts AS (
     SELECT shipped_at, address, amount_cents AS as_was, 0 AS as_is FROM {SHIPMENTS_WITH_VERSIONS}
     UNION ALL
-    SELECT shipped_at, address, 0, amount_cents FROM shipments LEFT JOIN present USING (customer_id))
+    SELECT shipped_at, address, 0, amount_cents
+    FROM shipments LEFT JOIN present USING (customer_id))
 SELECT date_trunc('month', shipped_at)::DATE AS ship_month, {city("address")} AS city,
     coalesce(sum(as_was), 0)::BIGINT AS as_was_cents, coalesce(sum(as_is), 0)::BIGINT AS as_is_cents
 FROM amounts GROUP BY 1, 2"""

@@ -99,7 +99,8 @@ def stream_shipments_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, tables_dir)
     store, shipments, table = warehouse.store(), _replay_shipments(warehouse), "daily_shipments"
     job = partial(facts.keep_daily_totals, shipments.stream(), warehouse.read(TYPE2), store, table)
-    run_with_restart(partial(job, CUSTOMER, city, at="shipped_at", amount="amount_cents"), shipments)
+    job = partial(job, CUSTOMER, city, at="shipped_at", amount="amount_cents")
+    run_with_restart(job, shipments)
     return store.read(table).toDF("ship_date", "city", "n_shipments", "total_cents")
 
 

@@ -48,7 +48,8 @@ FROM (SELECT DISTINCT * FROM customer_feed) GROUP BY 1, 2"""
 
 STREAM_EDIT_BURSTS = f"""
 WITH gaps AS (
-    SELECT *, changed_at <= lag(changed_at) OVER {_IN_EFFECT_ORDER} + INTERVAL 30 MINUTE AS continues
+    SELECT *,
+        changed_at <= lag(changed_at) OVER {_IN_EFFECT_ORDER} + INTERVAL 30 MINUTE AS continues
     FROM {CHANGES}),
 runs AS (
     SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER {_IN_EFFECT_ORDER} AS run FROM gaps)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from dimledger.functions.compare import all_of
 from dimledger.functions.csv_fields import raw_fields, unquoted
 from dimledger.operators.joins import lookup
-from dimledger.scratch import materialize
+from dimledger.scratch import materialize, reusable
 
 LINE_ORDER = ("file_name", "line_no")
 
@@ -93,9 +93,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     """Give the lines of :func:`scan_folder` their ``line_no`` and ``header``, without a sort.
 
     A split is always read from start to end, so its rows get consecutive ids. One summary row
-    per split then tells how many lines of the file come before it.
+    per split then tells how many lines of the file come before it. The files are scanned only
+    once, since Spark cuts them differently after the cluster has gained or lost an executor.
     """
-    lines = scanned.withColumn("_id", F.monotonically_increasing_id())
+    lines = materialize(scanned.withColumn("_id", F.monotonically_increasing_id()))
     splits = lines.groupBy("file_name", "_split").agg(
         F.count("*").alias("_lines"),
         F.min("_id").alias("_first_id"),
@@ -112,7 +113,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
     return (
         lines.drop("file_name")
-        .join(placed, "_split")
+        .join(reusable(placed), "_split")
         .select("file_name", line_no, "line_text", "header")
     )
 
@@ -122,7 +123,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
     headers = lines.where("line_no = 1").select(
         "file_name", _column_names(F.col("line_text")).alias("header")
     )
-    return lookup(lines.select("file_name", "line_no", "line_text"), headers, ["file_name"])
+    return lookup(lines.select(*LINE_ORDER, "line_text"), reusable(headers), ["file_name"])
 
 
 def write_folder(lines: DataFrame, folder: str) -> None:

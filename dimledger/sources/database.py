@@ -1,8 +1,7 @@
-"""Tables in a relational database, over JDBC.
+"""A relational database over JDBC.
 
-Rows travel between the executors and the database in parallel. Such a write is not atomic as a
-whole, so it always goes to a staging table; one transaction of set-based statements then moves
-the staged rows into place. Connection settings come from the caller and are never logged.
+Rows travel between the executors and the database in parallel. Connection settings come from the
+caller and are never logged.
 """
 
 from __future__ import annotations
@@ -10,30 +9,21 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from dimledger.errors import CommitFailed
 from dimledger.operators.schema import no_rows
-from dimledger.scratch import materialize
-from dimledger.sources.store import (
-    BatchId,
-    Changes,
-    Replace,
-    ReplaceCurrent,
-    Snapshot,
-    Store,
-)
+from dimledger.sources.statements import SqlTable, checked_name, name_parts, quoted, stored_name
 
 SETTINGS_PREFIX = "spark.dimledger.jdbc."
 COPY_ATTEMPTS = 3
 MAX_KEY_LENGTH = 1000
 
-_NAME_PART = r'(?:[A-Za-z_]\w*|"[^"]+")'
-_TABLE_NAME = re.compile(rf"{_NAME_PART}(?:\.{_NAME_PART})?")
+# The JDBC types of unbounded values, which a database need not be able to compare.
+LARGE_OBJECT_TYPES = ("BLOB", "CLOB", "LONGNVARCHAR", "LONGVARBINARY", "LONGVARCHAR", "NCLOB")
 
 
 class Database:
@@ -106,7 +96,7 @@ class Database:
     def exists(self, table: str) -> bool:
         with self._connection() as connection:
             about = connection.getMetaData()
-            *owner, name = (_as_catalogued(part, about) for part in _name_parts(table))
+            *owner, name = (_as_catalogued(part, about) for part in name_parts(table))
             owner = owner[0] if owner else connection.getSchema()
             found = about.getTables(connection.getCatalog(), owner, name, None)
             while found.next():
@@ -114,6 +104,15 @@ class Database:
                     return True
             return False
 
+    def can_compare(self, table: str, columns: Sequence[str]) -> bool:
+        """Whether statements may match rows on these columns."""
+        listed = ", ".join(map(SqlTable(table, self.schema(table)).column, columns))
+        large = {getattr(self.spark._jvm.java.sql.Types, name) for name in LARGE_OBJECT_TYPES}
+        with self._connection() as connection:
+            select = f"SELECT {listed} FROM {table} WHERE 1 = 0"
+            about = connection.createStatement().executeQuery(select).getMetaData()
+            return all(about.getColumnType(nth + 1) not in large for nth in range(len(columns)))
+
     def create(self, table: str, schema: StructType, keys: Sequence[str] = ()) -> None:
         """Create an empty table with the database's usual types for a Spark schema.
 
@@ -128,7 +127,8 @@ class Database:
 
     def index(self, table: str, columns: Sequence[str], *, unique: bool = False) -> None:
         kind, name = "UNIQUE INDEX" if unique else "INDEX", f"dimledger_{uuid.uuid4().hex}"
-        self.execute([f"CREATE {kind} {name} ON {checked_name(table)} ({column_list(columns)})"])
+        listed = ", ".join(map(quoted, columns))
+        self.execute([f"CREATE {kind} {name} ON {checked_name(table)} ({listed})"])
 
     def execute(self, statements: Iterable[str]) -> None:
         """Run statements as one transaction."""
@@ -220,126 +220,6 @@ class Database:
             connection.close()
 
 
-@dataclass
-class DatabaseState(Snapshot):
-    """The tables as they are now. Each is copied out once, however often a plan reads it."""
-
-    store: DatabaseStore
-    _copies: dict[str, DataFrame] = field(default_factory=dict)
-
-    def has(self, table: str) -> bool:
-        return self.store.database.exists(table)
-
-    def read(self, table: str) -> DataFrame:
-        if table not in self._copies:
-            rows = self.store.database.scan(table, self.store.splitter(table))
-            self._copies[table] = materialize(rows)
-        return self._copies[table]
-
-    def shape(self, table: str) -> DataFrame:
-        return no_rows(self.store.spark, self.store.database.schema(table))
-
-    def has_applied(self, batch: BatchId) -> bool:
-        ledger = self.store.ledger
-        if not self.has(ledger):
-            return False
-        applied = f'"batch_name" = {literal(batch.name)} AND "batch_number" >= {batch.number:d}'
-        return self.store.database.count(ledger, applied) > 0
-
-
-class DatabaseStore(Store):
-    """Tables whose rows are replaced or appended while their definitions stay as they are.
-
-    :param split_by: per table, the column by which readers share a scan.
-    :param ledger: the table in which applied batches are recorded.
-    """
-
-    def __init__(
-        self,
-        database: Database,
-        split_by: Mapping[str, str] | None = None,
-        ledger: str = "dimledger_batches",
-    ):
-        super().__init__(database.spark)
-        self.database = database
-        self.split_by = dict(split_by or {})
-        self.ledger = checked_name(ledger)
-
-    def snapshot(self) -> DatabaseState:
-        return DatabaseState(self)
-
-    def splitter(self, table: str) -> str | None:
-        """The column that readers share a table by: as named, or its first integer or date."""
-        if table in self.split_by:
-            return self.split_by[table]
-        kinds = (IntegralType, DateType)
-        fit = (f.name for f in self.database.schema(table) if isinstance(f.dataType, kinds))
-        return next(fit, None)
-
-    def recording(self, batch: BatchId | None) -> list[str]:
-        """The statements that enter a batch in the ledger, for the transaction that applies it."""
-        if batch is None:
-            return []
-        if not self.database.exists(self.ledger):
-            columns = '"batch_name" VARCHAR(1000) PRIMARY KEY, "batch_number" BIGINT NOT NULL'
-            self.database.execute([f"CREATE TABLE {self.ledger} ({columns})"])
-        name = literal(batch.name)
-        earlier = f'"batch_name" = {name} AND "batch_number" < {batch.number:d}'
-        return [
-            f"DELETE FROM {self.ledger} WHERE {earlier}",
-            f"INSERT INTO {self.ledger} VALUES ({name}, {batch.number:d})",
-        ]
-
-    def _commit(self, base: Snapshot, changes: Changes, batch: BatchId | None) -> DatabaseState:
-        statements = self.recording(batch)
-        with ExitStack() as staging:
-            for table, change in changes.items():
-                if not base.has(table):
-                    self.database.create(table, change.rows.schema)
-                source = staging.enter_context(self.database.staged(materialize(change.rows)))
-                schema = self.database.schema(table)
-                if isinstance(change, Replace):
-                    statements.append(f"DELETE FROM {table}")
-                elif isinstance(change, ReplaceCurrent):
-                    flag = quoted(stored_name(schema, change.flag))
-                    statements.append(f"DELETE FROM {table} WHERE {flag} = TRUE")
-                statements.append(_insert_from(table, schema, source, change.rows.columns))
-            self.database.execute(statements)
-        return self.snapshot()
-
-
-def _insert_from(table: str, schema: StructType, source: str, columns: Sequence[str]) -> str:
-    targets = column_list(stored_name(schema, column) for column in columns)
-    return f"INSERT INTO {table} ({targets}) SELECT {column_list(columns)} FROM {source}"
-
-
-def stored_name(schema: StructType, column: str) -> str:
-    """A column's name in the spelling that the database knows it by."""
-    return {name.lower(): name for name in schema.names}.get(column.lower(), column)
-
-
-def quoted(column: str) -> str:
-    return '"' + column.replace('"', '""') + '"'
-
-
-def column_list(columns: Iterable[str]) -> str:
-    return ", ".join(map(quoted, columns))
-
-
-def literal(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
-
-
-def checked_name(table: str) -> str:
-    if not _TABLE_NAME.fullmatch(table):
-        raise ValueError(f"not a table name: {table!r}")
-    return table
-
-
-def _name_parts(table: str) -> list[str]:
-    return re.findall(_NAME_PART, checked_name(table))
-
-
 def _as_catalogued(part: str, about) -> str:
     if part.startswith('"'):
         return part.strip('"')

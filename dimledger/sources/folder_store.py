@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -25,7 +26,6 @@ from dimledger.operators.schema import no_rows
 from dimledger.sizes import estimated_bytes, fits_broadcast, input_bytes
 from dimledger.sources import files
 from dimledger.sources.store import (
-    Append,
     BatchId,
     Change,
     Changes,
@@ -38,9 +38,12 @@ from dimledger.sources.store import (
 
 PARALLEL_WRITES = 8
 
-# What a part of a table is known to hold.
+# Which rows a part gives to its table. Settled rows are those that are not flagged as current.
 ANY_ROWS, CURRENT_ROWS, SETTLED_ROWS = "any", "current", "settled"
 
+# The folders into which a type 2 load sorts the rows that it writes.
+CURRENT_FOLDER, SETTLED_FOLDER = "_current=true", "_current=false"
+
 # Unless a table is this many times larger than the keys of a batch, they are in all of its files.
 MIN_EXCERPT_RATIO = 10_000
 
@@ -53,24 +56,35 @@ MAX_RETIRED_SHARE = 0.25
 class TableFiles:
     """Where a table's rows are.
 
-    :param parts: its Parquet locations, with what each of them holds.
-    :param retired: the size of each file in them whose rows have been replaced, by name. Settled
-        parts have no such file.
+    :param parts: its Parquet locations, with the rows that each of them gives.
+    :param retired: the size of each file in them whose rows have been replaced, by name.
+    :param flag: the column that tells current rows from settled ones.
     """
 
     schema: dict
     parts: dict[str, str]
     retired: dict[str, int] = field(default_factory=dict)
+    flag: str | None = None
 
-    def holding(self, kind: str) -> TableFiles:
-        parts = {part: holds for part, holds in self.parts.items() if holds == kind}
-        return TableFiles(self.schema, parts, {} if kind == SETTLED_ROWS else self.retired)
+    def with_parts(self, added: Mapping[str, str]) -> TableFiles:
+        return replace(self, parts={**self.parts, **added})
 
     def without(self, replaced: Mapping[str, int]) -> TableFiles:
-        return TableFiles(self.schema, self.parts, {**self.retired, **replaced})
+        return replace(self, retired={**self.retired, **replaced})
+
+    def without_current(self) -> tuple[TableFiles, TableFiles]:
+        """The parts that go on to give their settled rows, and those from which they must move.
 
-    def unsorted(self) -> TableFiles:
-        return TableFiles(self.schema, dict.fromkeys(self.parts, ANY_ROWS), self.retired)
+        An adopted table can't be expired anyway, so its history isn't copied. Retired files are
+        forgotten, which means that all history moves if some of it is among them.
+        """
+        past = {part: gives for part, gives in self.parts.items() if gives != CURRENT_ROWS}
+        staying = [part for part in past if past[part] == SETTLED_ROWS or not _is_own(part)]
+        if any(not name.startswith(CURRENT_FOLDER) for name in self.retired):
+            staying = []
+        moving = {part: gives for part, gives in past.items() if part not in staying}
+        kept = replace(self, parts=dict.fromkeys(staying, SETTLED_ROWS), retired={})
+        return kept, replace(self, parts=moving)
 
 
 @dataclass(frozen=True)
@@ -149,6 +163,11 @@ class FolderStore(Store):
         }
         return self._publish(self.snapshot(), tables, None)
 
+    def inherit_batches(self, source: Version) -> Version:
+        """Count the batches of another store as applied, when its tables move into this one."""
+        base = self.snapshot()
+        return self._publish(replace(base, batches={**base.batches, **source.batches}), {}, None)
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that the newest versions don't need, for the owner to expire.
 
@@ -172,16 +191,18 @@ class FolderStore(Store):
         """
         schema = StructType.fromJson(table.schema)
 
-        def read(locations: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*locations)
+        def read(parts: list[str], only_settled: bool) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*map(self._location, parts))
             rows = rows.where(~_file_name().isin(*table.retired)) if table.retired else rows
             rows = rows if only is None else rows.where(_file_name().isin(*only))
-            return rows.select(*schema.names, *extra)
+            rows = rows.select(*schema.names, *extra)
+            return _settled(rows, table.flag) if only_settled else rows
 
         # An adopted table may have partition folders, which Spark finds under a single root only.
-        reads = [read([part]) for part in table.parts if not _is_own(part)]
-        if own := [self._location(part) for part in table.parts if _is_own(part)]:
-            reads.append(read(own))
+        together = defaultdict(list)
+        for part, gives in table.parts.items():
+            together[self.root if _is_own(part) else part, gives == SETTLED_ROWS].append(part)
+        reads = [read(parts, only_settled) for (_, only_settled), parts in together.items()]
         return reduce(DataFrame.union, reads) if reads else no_rows(self.spark, schema)
 
     def _commit(self, base: Version, changes: Changes, batch: BatchId | None) -> Version:
@@ -198,30 +219,33 @@ class FolderStore(Store):
 
     def _write(self, name: str, change: Change, stored: TableFiles | None) -> TableFiles:
         schema, folder = change.rows.schema, f"data/{name}-{uuid.uuid4().hex}"
-        stored = stored or TableFiles(schema.jsonValue(), {})
-        kept = _kept_files(stored, change)
-        _require_stored_types(name, StructType.fromJson(kept.schema), schema)
+        if stored is None or (isinstance(change, Replace) and change.extent is None):
+            stored = TableFiles(schema.jsonValue(), {})
+        _require_stored_types(name, StructType.fromJson(stored.schema), schema)
+        stored = replace(stored, schema=schema.jsonValue())
         if isinstance(change, ReplaceCurrent):
-            written = self._write_apart(folder, change, stored.holding(ANY_ROWS))
-        else:
-            change.rows.write.parquet(self._location(folder))
-            written = {folder: ANY_ROWS}
-        return TableFiles(schema.jsonValue(), {**kept.parts, **written}, kept.retired)
-
-    def _write_apart(
-        self, folder: str, change: ReplaceCurrent, unsorted: TableFiles
-    ) -> dict[str, str]:
+            return self._replace_current(folder, change, stored)
+        change.rows.write.parquet(self._location(folder))
+        replaced = change.extent if isinstance(change, Replace) else None
+        return stored.without(replaced or {}).with_parts({folder: ANY_ROWS})
+
+    def _replace_current(
+        self, folder: str, change: ReplaceCurrent, stored: TableFiles
+    ) -> TableFiles:
         """Write current and settled rows apart, so that later loads leave the latter alone."""
-        settled = self.scan(unsorted, change.files).where(~is_true(change.flag))
-        rows = change.rows.unionByName(settled, allowMissingColumns=True)
-        holds = F.when(F.col(change.flag), CURRENT_ROWS).otherwise(SETTLED_ROWS)
-        location = self._location(folder)
-        rows.withColumn("_holds", holds).write.partitionBy("_holds").parquet(location)
-        return {
-            f"{folder}/{name}": name.removeprefix("_holds=")
-            for name in files.list_names(self.spark, location)
-            if name.startswith("_holds=")
-        }
+        flag, location = change.flag, self._location(folder)
+        if (stored.flag or flag).lower() != flag.lower():
+            raise CommitFailed(f"the table's current rows are flagged by {stored.flag}, not {flag}")
+        stored = replace(stored, flag=flag)
+        if change.extent is None:
+            kept, moving = stored.without_current()
+        else:
+            kept, moving = stored.without(change.extent), stored
+        rows = change.rows.union(_settled(self.scan(moving, change.extent), flag))
+        rows.withColumn("_current", is_true(flag)).write.partitionBy("_current").parquet(location)
+        kinds = {CURRENT_FOLDER: CURRENT_ROWS, SETTLED_FOLDER: SETTLED_ROWS}
+        written = (name for name in files.list_names(self.spark, location) if name in kinds)
+        return kept.with_parts({f"{folder}/{name}": kinds[name] for name in written})
 
     def _publish(
         self, base: Version, written: Mapping[str, TableFiles], batch: BatchId | None
@@ -251,19 +275,14 @@ def _file_name() -> Column:
     return F.substring_index("_metadata.file_path", "/", -2)
 
 
-def _kept_files(stored: TableFiles, change: Change) -> TableFiles:
-    """What a change leaves of a table."""
-    match change:
-        case Append():
-            return stored
-        case Replace(files=None):
-            return TableFiles(change.rows.schema.jsonValue(), {})
-        case Replace():
-            return stored.unsorted().without(change.files)
-        case ReplaceCurrent(files=None):
-            return stored.holding(SETTLED_ROWS)
-        case ReplaceCurrent():
-            return stored.without(change.files)
+def _settled(rows: DataFrame, flag: str) -> DataFrame:
+    """The rows that are not current.
+
+    Their flag is restated so that Spark can tell that it is never true. A query for current rows
+    then doesn't open their files at all.
+    """
+    name = next(name for name in rows.columns if name.lower() == flag.lower())
+    return rows.where(~is_true(name)).withColumn(name, F.when(F.isnotnull(name), False))
 
 
 def _require_stored_types(table: str, stored: StructType, written: StructType) -> None:

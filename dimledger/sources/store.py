@@ -10,24 +10,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from dimledger.scratch import scratch_scope
 
+# How a store finds a share of a table again: as files with their sizes, or as a table of keys.
+# None stands for the whole table.
+Extent = Mapping[str, int] | DataFrame | None
+
 
 @dataclass(frozen=True)
 class Excerpt:
-    """A share of a table's rows that can be replaced without rewriting the others.
-
-    :param files: the size of each file that it consists of, by name. None for the whole table.
-    """
+    """A share of a table's rows that can be replaced without rewriting the others."""
 
     rows: DataFrame
-    files: Mapping[str, int] | None = None
+    extent: Extent = None
 
 
 @dataclass(frozen=True)
 class Replace:
-    """``rows`` become the table's whole content, or that of the ``files`` of an excerpt."""
+    """``rows`` take the place of the whole table, or of the excerpt with this ``extent``."""
 
     rows: DataFrame
-    files: Mapping[str, int] | None = None
+    extent: Extent = None
 
 
 @dataclass(frozen=True)
@@ -41,12 +42,12 @@ class Append:
 class ReplaceCurrent:
     """``rows`` take the place of the rows whose ``flag`` is true; the others are not rewritten.
 
-    :param files: those of an excerpt whose condition was that flag.
+    :param extent: that of an excerpt whose condition was that flag.
     """
 
     rows: DataFrame
     flag: str
-    files: Mapping[str, int] | None = None
+    extent: Extent = None
 
 
 Change = Replace | Append | ReplaceCurrent
@@ -80,6 +81,7 @@ class Snapshot(ABC):
     def shape(self, table: str) -> DataFrame:
         """The table's columns without its rows."""
 
+    @abstractmethod
     def excerpt(
         self, table: str, named: DataFrame, keys: Sequence[str], condition: Column | None = None
     ) -> Excerpt:
@@ -87,7 +89,6 @@ class Snapshot(ABC):
 
         :param condition: narrows the rows that are needed. It may use the columns of both sides.
         """
-        return Excerpt(self.read(table))
 
 
 class Store(ABC):

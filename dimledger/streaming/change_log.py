@@ -6,8 +6,10 @@ table they can be pruned and split like any other rows, which one state entry pe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,21 @@ def usable(
     )
 
 
+def once_each(changes: DataFrame, feed: Feed) -> DataFrame:
+    """One copy of each change of a stream that needs no log; Spark's state remembers their ids.
+
+    Spark sends all copies of a change to one task, so a flood of them is thinned out before.
+    """
+    change_id = feed.change_id
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(change_id)
+            yield batch.take(pc.index_in(pc.unique(ids), value_set=ids))
+
+    return changes.mapInArrow(first_copies, changes.schema).dropDuplicates([change_id])
+
+
 def unseen(batch: DataFrame, stored: Snapshot, log: str, feed: Feed) -> DataFrame:
     """One copy of each change in a micro-batch that the ``log`` table lacks.
 

@@ -61,7 +61,7 @@ def maintain_type2(
         )
         rebuilt = timed_versions(reusable(replayed), dimension, feed)
         settled = versions.where(~is_rebuilt).drop("_since")
-        return {table: Replace(rebuilt.unionByName(settled), part.files), log: Append(fresh)}
+        return {table: Replace(rebuilt.unionByName(settled), part.extent), log: Append(fresh)}
 
     stream = usable(changes, dimension, feed, feed.effect_order)
     return commit_each_batch(stream, store, settings, plan)
@@ -99,8 +99,8 @@ def maintain_type3(
         other_rows = unmatched(part.rows, named, keys)
         other_landmarks = unmatched(known.rows, named, keys, NO_HOT_KEYS)
         return {
-            table: Replace(rebuilt.unionByName(other_rows), part.files),
-            landmarks: Replace(decisive.unionByName(other_landmarks), known.files),
+            table: Replace(rebuilt.unionByName(other_rows), part.extent),
+            landmarks: Replace(decisive.unionByName(other_landmarks), known.extent),
             originals: Append(first_met),
         }
 
@@ -150,8 +150,8 @@ def maintain_type4(
         earlier = matched(archive.rows, overtaken, keys).exceptAll(taken_back)
         kept = earlier.unionByName(unmatched(archive.rows, overtaken, keys))
         return {
-            current: Replace(load.current, part.files),
-            history: Replace(kept.unionByName(load.archived), archive.files),
+            current: Replace(load.current, part.extent),
+            history: Replace(kept.unionByName(load.archived), archive.extent),
         }
 
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
@@ -165,7 +165,7 @@ def maintain_type4(
         if overtaken is not None and not overtaken.isEmpty():
             return {**redo(stored, part, fresh, overtaken), **remembered}
         load = apply(stored, part.rows, fresh)
-        applied = {current: Replace(load.current, part.files), history: Append(load.archived)}
+        applied = {current: Replace(load.current, part.extent), history: Append(load.archived)}
         return {**applied, **remembered}
 
     stream = usable(changes, dimension, feed, feed.arrival_order)

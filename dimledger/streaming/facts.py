@@ -98,7 +98,7 @@ def match_recent_changes(
         found = match(due, new_changes.unionByName(matched(logged, due, keys)))
         part = stored.excerpt(table, due.select(fact_id), [fact_id])
         others = unmatched(part.rows, due, [fact_id], NO_HOT_KEYS)
-        return {table: Replace(found.unionByName(others), part.files), **logs}
+        return {table: Replace(found.unionByName(others), part.extent), **logs}
 
     facts = facts.where(all_set(keys)).select(F.struct(fact_id, *keys, at).alias("fact"))
     changes = usable(changes, dimension, feed, feed.effect_order).drop(feed.received_at)

@@ -16,7 +16,7 @@ from dimledger.operators.hot_keys import NO_HOT_KEYS
 from dimledger.operators.joins import lookup, unmatched
 from dimledger.scratch import materialize, reusable
 from dimledger.sources.store import Append, Changes, Replace, Snapshot, Store
-from dimledger.streaming.change_log import unseen, usable
+from dimledger.streaming.change_log import once_each, unseen, usable
 from dimledger.streaming.runner import StreamSettings, commit_each_batch
 
 
@@ -31,10 +31,9 @@ def landing_rows(changes: DataFrame, dimension: Dimension, feed: Feed = Feed())
         F.isnull(feed.changed_at), "null_time"
     )
     timing = F.when(F.to_date(feed.changed_at) < batch_date, "late").otherwise("on_time")
-    return changes.dropDuplicates([feed.change_id]).select(
-        feed.change_id,
-        *map(dimension.delivered, dimension.record_columns),
-        feed.changed_at,
+    kept = feed.change_id, *map(dimension.delivered, dimension.record_columns), feed.changed_at
+    return once_each(changes.select(*kept, feed.received_at), feed).select(
+        *kept,
         F.coalesce(flaw, timing).alias("status"),
         F.when(flaw.isNull(), "batches").otherwise("quarantine").alias("zone"),
         batch_date.alias("batch_date"),
@@ -71,8 +70,9 @@ def monitor(
 ) -> StreamingQuery:
     """Keep the volume, missing keys and delay of the feed per hour of arrival and ``sender``."""
     delay = microseconds_between(F.col(feed.changed_at), F.col(feed.received_at))
+    needed = *feed.effect_order, feed.received_at, *dimension.delivered_keys, sender
     figures = (
-        changes.dropDuplicates([feed.change_id])
+        once_each(changes.select(*needed), feed)
         .groupBy(
             F.window(feed.received_at, "1 hour")["start"].alias("hour_start"),
             F.coalesce(sender, F.lit("")).alias(sender),
@@ -123,7 +123,7 @@ def collapse_bursts(
         earlier = lookup(part.rows, reach, keys)
         reopened, settled = (earlier.where(c).drop("_reach") for c in (in_reach, ~in_reach))
         merged = bursts.merge(edits.unionByName(reopened), dimension, gap)
-        return {table: Replace(merged.unionByName(settled), part.files), log: seen}
+        return {table: Replace(merged.unionByName(settled), part.extent), log: seen}
 
     stream = usable(changes, dimension, feed, feed.effect_order)
     return commit_each_batch(stream, store, settings, plan)

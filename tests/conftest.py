@@ -9,6 +9,10 @@ from dimledger.scratch import SHARED_FOLDER_SETTING
 from tests import messy_warehouse
 from tests.support import SPLIT_EVERYTHING, settings
 
+# The suite runs thousands of tiny jobs, so optimizing costs it more than running. Without the
+# optimizing compiler, the JVM's default code cache is too small for Spark.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +20,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # The suite runs thousands of tiny jobs, so compiling costs it more than running.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -97,12 +97,11 @@ def tables(seed, size=150):
         "paperless": pick(pa.bool_(), None, *[True] * 8),
         "renewal_on": pick(DAY, DAYS[0], *[None] * 8),
     }
+    both_addresses = {"current_address": address, "previous_address": address}
     unique = {"copies": False}
     return {
         "customer_scd2": build(size, customer_id=key(), **person, **validity),
-        "customer_scd3": build(
-            size // 4, customer_id=key(), name=name, current_address=address, previous_address=address
-        ),
+        "customer_scd3": build(size // 4, customer_id=key(), name=name, **both_addresses),
         "customer_scd4_current": build(size // 4, customer_id=key(), **person),
         "customer_scd4_history": build(
             size, customer_id=key(missing=()), **person, modify_on=pick(DAY, *DAYS)
@@ -115,7 +114,9 @@ def tables(seed, size=150):
             "change_id",
             customerid=key(),
             **person,
-            changed_at=pick(MOMENT, None, *(moment(DAYS[8:] + ARRIVAL_DAYS)[1]() for _ in range(40))),
+            changed_at=pick(
+                MOMENT, None, *(moment(DAYS[8:] + ARRIVAL_DAYS)[1]() for _ in range(40))
+            ),
             received_at=moment(ARRIVAL_DAYS),
             channel=pick(TEXT, None, "", "web", "Web"),
         ),

@@ -6,7 +6,7 @@ from datetime import date
 from dimledger import CsvLayout, LoadRules, load_type2_from_csv
 from dimledger.plans.warehouse import CUSTOMER, CUSTOMER_CSV
 from dimledger.sources import csv
-from tests.support import VERSIONS, bag, settings, table
+from tests.support import SPLIT_EVERYTHING, VERSIONS, bag, settings, table
 
 
 def parsed(spark, folder, layout=CUSTOMER_CSV):
@@ -28,6 +28,15 @@ def test_a_file_cut_into_many_splits_reads_back_with_its_line_numbers(spark, tmp
         )
 
 
+def test_lines_keep_their_numbers_when_spark_would_cut_the_files_anew(spark, tmp_path):
+    lines = ["CustomerID,Name,Address", *(f"{line_no},n,a" for line_no in range(2, 900))]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with settings(spark, {**SPLIT_EVERYTHING, "spark.sql.files.maxPartitionBytes": "1000"}):
+        records = parsed(spark, tmp_path).records
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert bag(records.select("line_no", "CustomerID")) == bag((n, n) for n in range(2, 900))
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Address,Fax,CustomerID,Name\nOslo,,1,Ida")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'Name,"CustomerID",Address\nPer,"2",""\n'))

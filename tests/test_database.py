@@ -6,13 +6,15 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from dimledger import CommitFailed, Database, DatabaseStore, load_type4
+from dimledger import CommitFailed, Database, DatabaseStore, LoadRules, load_type1, load_type4
 from dimledger.jobs import in_place
 from dimledger.plans.warehouse import ACCOUNT, CUSTOMER
 from dimledger.sources.store import Replace
+from tests import row_by_row
 from tests.support import ARCHIVE, BATCH, RECORDS, bag, settings, table
 
 DAY, EARLIER = date(2024, 6, 1), date(2023, 1, 1)
+KEYED_RECORDS = "customer_id INT PRIMARY KEY, name VARCHAR(9), address CLOB"
 VALIDITY = "start_date DATE, end_date DATE, is_current BOOLEAN"
 
 
@@ -33,7 +35,7 @@ def test_any_sharing_of_a_scan_returns_every_row_once(spark, database, split_by)
 
 
 def test_replacing_rows_keeps_the_definition_and_is_all_or_nothing(spark, database):
-    database.execute(["CREATE TABLE t (customer_id INT PRIMARY KEY, name VARCHAR(9), address CLOB)"])
+    database.execute([f"CREATE TABLE t ({KEYED_RECORDS})"])
     store, before = DatabaseStore(database), database.schema("t")
     store.write({"t": Replace(table(spark, RECORDS, [(1, None, "a")]))})
     with pytest.raises(Py4JJavaError, match="duplicate key"):
@@ -55,10 +57,50 @@ def test_a_failed_history_write_takes_back_the_current_one(spark, database):
     assert bag(store.read("now")) == bag([(1, "too long", "a")])
 
 
+def test_a_load_touches_only_the_rows_of_its_keys(spark, database):
+    database.execute(
+        [
+            f"CREATE TABLE t ({KEYED_RECORDS})",
+            "CREATE TABLE orders (customer_id INT REFERENCES t)",
+            "INSERT INTO t VALUES (1, 'n', 'a'), (2, 'n', 'cannot be deleted')",
+            "INSERT INTO orders VALUES (2)",
+        ]
+    )
+    store, batch = DatabaseStore(database), table(spark, BATCH, [(1, 1, "m", "b"), (2, 3, "", "")])
+    named = batch.withColumnRenamed("customerid", "customer_id")
+    assert bag(store.snapshot().excerpt("t", named, CUSTOMER.keys).rows) == bag([(1, "n", "a")])
+    assert bag(load_type1(store, "t", batch, CUSTOMER)) == bag(
+        [(1, "m", "b"), (2, "n", "cannot be deleted"), (3, "", "")]
+    )
+
+
+def test_repeated_and_null_keys_load_as_keyed_updates_would(spark, database):
+    stored = [(1, "a", "a"), (1, "b", "b"), (2, "c", "c"), (4, "d", "d"), (None, "e", "e")]
+    batch = [(nth, key, "m", str(nth)) for nth, key in enumerate([1, 2, 2, 3, 3, None])]
+    database.copy_in("now", table(spark, RECORDS, stored))
+    database.copy_in("past", table(spark, ARCHIVE, []))
+    store, rules = DatabaseStore(database), LoadRules("rowwise")
+    delivered = table(spark, BATCH, batch)
+    loaded = load_type4(store, "now", "past", delivered, CUSTOMER, rules, load_date=DAY)
+    current, archived = row_by_row.type4(stored, batch, rules, DAY)
+    assert bag(loaded.read("now")) == bag(current)
+    assert bag(loaded.read("past")) == bag(archived)
+
+
+def test_a_table_whose_key_cannot_be_compared_is_loaded_whole(spark, database):
+    records = "customer_id string, name string, address string"
+    database.copy_in("t", table(spark, records, [("1", "n", "a"), ("01", "n", "a")]))
+    assert not database.can_compare("t", CUSTOMER.keys)
+    batch = [{"customerid": "01", "name": "m", "address": "b"}]
+    loaded = load_type1(DatabaseStore(database), "t", batch, CUSTOMER)
+    assert bag(loaded) == bag([("1", "n", "a"), ("01", "m", "b")])
+
+
 def test_a_failed_insert_leaves_no_closed_row_and_can_be_retried(spark, database):
+    record = "customer_id INT, name VARCHAR(9) NOT NULL, address CLOB"
     database.execute(
         [
-            f'CREATE TABLE "Mixed" (customer_id INT, name VARCHAR(9) NOT NULL, address CLOB, {VALIDITY})',
+            f'CREATE TABLE "Mixed" ({record}, {VALIDITY})',
             """INSERT INTO "Mixed" VALUES (1, 'n', 'a', '2023-01-01', NULL, TRUE)""",
         ]
     )

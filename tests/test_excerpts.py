@@ -89,7 +89,8 @@ def test_small_and_large_type2_loads_can_follow_each_other(spark, store, version
         ([3], CUSTOMER, 1),
         (everyone, CUSTOMER, 0),
         ([999, None], CUSTOMER, 1),
-        ([7], renaming, 3),
+        # Key 7 has its oldest rows, its closed version and its current one in a file each.
+        ([7], renaming, 1 + 3),
         (everyone, CUSTOMER, 0),
     ]
     expected = store.save("t", versions)

@@ -74,6 +74,28 @@ def test_closed_history_is_not_rewritten_by_later_loads(spark, store):
     assert bag(second.select("address")) == bag([("0",), ("1",), ("2",)])
 
 
+def test_the_first_load_leaves_adopted_history_where_it_is(spark, store, tmp_path):
+    closed, unflagged = (1, "n", "closed", DAY, DAY, False), (1, "n", "unflagged", DAY, None, None)
+    exported = table(spark, VERSIONS, [closed, unflagged, (1, "n", "0", DAY, None, True)])
+    exported.coalesce(1).write.parquet(str(tmp_path / "exported"))
+    store.adopt({"t": str(tmp_path / "exported")})
+    loaded = load_type2(store, "t", moved_to("1"), CUSTOMER, load_date=DAY)
+    written = [(1, "n", "0", DAY, DAY, False), (1, "n", "1", DAY, None, True)]
+    assert bag(loaded) == bag([closed, unflagged, *written])
+    assert bag(spark.read.parquet(*map(str, Path(store.root).rglob("*.parquet")))) == bag(written)
+    assert bag(spark.read.parquet(*loaded.where("is_current").inputFiles())) == bag(written[1:])
+
+
+def test_current_rows_that_were_appended_are_closed_by_the_next_load(spark, store):
+    store.save("t", table(spark, VERSIONS, []))
+    load_type2(store, "t", moved_to("1"), CUSTOMER, load_date=DAY)
+    store.write({"t": Append(table(spark, VERSIONS, [(2, None, None, DAY, None, True)]))})
+    loaded = load_type2(store, "t", [{**moved_to("2")[0], "customerid": 2}], CUSTOMER)
+    assert bag(loaded.select("customer_id", "address", "is_current")) == bag(
+        [(1, "1", True), (2, None, False), (2, "2", True)]
+    )
+
+
 def test_the_slower_of_two_writers_fails(spark, pair):
     def overtaken(stored):
         pair.save("now", table(spark, RECORDS, [(9, "won", None)]))
@@ -106,6 +128,14 @@ def test_erasure_leaves_no_trace_in_any_file_of_the_new_store(spark, pair, tmp_p
     assert spark.read.parquet(*map(str, Path(clean.root).rglob("*.parquet"))).isEmpty()
 
 
+def test_an_old_batch_cannot_bring_erased_rows_back(spark, pair, tmp_path):
+    load_type4(pair, "now", "past", moved_to("1"), CUSTOMER, batch_id="june")
+    clean = FolderStore(spark, str(tmp_path / "clean"))
+    erase_keys(pair, clean, ["now", "past"], pair.read("now"), CUSTOMER.keys)
+    stored = load_type4(clean, "now", "past", moved_to("1"), CUSTOMER, batch_id="june")
+    assert stored.read("now").isEmpty()
+
+
 def test_a_scope_frees_only_the_folders_made_inside_it(spark):
     outer = scratch_folder(spark, "test")
     with scratch_scope(spark):

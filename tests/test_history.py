@@ -9,7 +9,7 @@ from dimledger import LoadRules, load_type2
 from dimledger.jobs import upkeep
 from dimledger.jobs.backlog import all_days_at_once
 from dimledger.operators import audit, bitemporal, convert, point_in_time
-from dimledger.plans import history, history_sql
+from dimledger.plans import history, history_sql, reports, reports_sql
 from dimledger.plans.warehouse import (
     CUSTOMER,
     FEED,
@@ -19,7 +19,7 @@ from dimledger.plans.warehouse import (
     TYPE2,
     Warehouse,
 )
-from dimledger.plans.warehouse_sql import DAILY_STATES, covers
+from dimledger.plans.warehouse_sql import CHANGES, DAILY_STATES, covers
 from tests.support import bag, sql_rows, table
 
 
@@ -52,7 +52,8 @@ def test_a_repaired_table_passes_the_audit_and_loses_no_row_unrecorded(warehouse
 
 def test_compacting_twice_changes_nothing(warehouse):
     store = warehouse.store(TYPE2)
-    assert bag(upkeep.compact(store, TYPE2, CUSTOMER)) == bag(upkeep.compact(store, TYPE2, CUSTOMER))
+    first, second = (upkeep.compact(store, TYPE2, CUSTOMER) for _ in range(2))
+    assert bag(first) == bag(second)
 
 
 def test_a_second_retention_run_moves_nothing(warehouse):
@@ -93,7 +94,7 @@ def test_an_outlasting_version_resumes_when_a_later_one_ends(spark):
     def day(number):
         return None if number is None else date(1970, 1, 1) + timedelta(number)
 
-    spans = {"long": (0, None), "hidden": (1, 3), "middle": (2, 8), "short": (4, 5), "late": (9, 10)}
+    spans = dict(long=(0, None), hidden=(1, 3), middle=(2, 8), short=(4, 5), late=(9, 10))
     rows = [(1, name, None, day(start), day(end)) for name, (start, end) in spans.items()]
     schema = "customer_id int, name string, address string, start_date date, end_date date"
     periods = point_in_time.effective_periods(table(spark, schema, rows), CUSTOMER)
@@ -144,3 +145,23 @@ def test_surrogate_keys_stay_unique_when_hashes_collide(warehouse, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.shiftleft(hash_of(*columns), 62))
     keyed = convert.with_surrogate_keys(warehouse.read(TYPE2), CUSTOMER)
     assert max(bag(keyed.select("version_key")).values()) == 1
+
+
+def test_version_keys_lead_facts_to_the_versions_of_their_days(spark, messy_dir, either_path):
+    facts = reports.shipments_version_keys(spark, messy_dir)
+    versions = history.scd2_surrogate_keys(spark, messy_dir).drop("customer_id")
+    joined = facts.join(versions, "version_key", "left")
+    found = joined.select("shipment_id", "customer_id", "name", "address", "start_date")
+    assert bag(found) == bag(sql_rows(messy_dir, reports_sql.SHIPMENTS_AS_OF_SCD2))
+
+
+def test_a_belief_is_the_last_change_that_had_arrived(warehouse):
+    beliefs, valid_at = bitemporal.build(warehouse.read(FEED), CUSTOMER), datetime(2024, 3, 1)
+    for known_at in (datetime(2024, 6, 1, 1), datetime(2024, 8, 2)):
+        believed = bitemporal.as_believed(beliefs, valid_at=valid_at, known_at=known_at)
+        expected = f"""
+            SELECT customerid, last(change_id ORDER BY changed_at, change_id) FROM {CHANGES}
+            WHERE changed_at <= '{valid_at}' AND received_at <= '{known_at}' GROUP BY ALL"""
+        assert bag(believed.select("customer_id", "change_id")) == bag(
+            sql_rows(warehouse.folder, expected)
+        )

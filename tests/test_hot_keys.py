@@ -2,16 +2,21 @@
 
 import itertools
 import random
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dimledger.functions.compare import nulls_last
 from dimledger.operators import sequence
 from dimledger.operators.hot_keys import HOT_ROWS_SETTING, HotKeys
 from dimledger.operators.joins import lookup, pair_join
-from dimledger.operators.temporal_joins import as_of_join, overlap_join
-from tests.support import SPLIT_EVERYTHING, bag, settings, table
+from dimledger.operators.temporal_joins import as_of_join, as_of_lookup, overlap_join
+from dimledger.scratch import shared_folder
+from dimledger.sources.files import list_names
+from tests.support import SPLIT_EVERYTHING, bag, final_plan, settings, table
 
 
 def skewed(count, seed):
@@ -60,6 +65,39 @@ def test_scan_equals_a_plain_window(spark, either_path):
     assert bag(scanned) == bag(rows.withColumns({name: pair[1] for name, pair in cases.items()}))
 
 
+def test_chunks_follow_an_order_of_any_type(spark, split_everything):
+    rng = random.Random(10)
+    pools = [
+        [None, date(1, 1, 1), date(2024, 2, 29), date(9999, 12, 31)],
+        [None, *(datetime(2024, 3, 10, 2, 30, 0, micros) for micros in (0, 1, 999_999))],
+        [None, "", " ", 'a"', "a\\", "a\n", "\uff21", "\U0001f33f"],
+        [None, Decimal("-0.01"), Decimal("10.50")],
+    ]
+    rows = [(None, *map(rng.choice, pools), n) for n in range(800)]
+    rows = table(spark, "k string, a date, b timestamp_ntz, c string, d decimal(4,2), n int", rows)
+    order = nulls_last("a", "b", "c", "d", "n")
+    scanned = sequence.scan(rows, ["k"], order, {"nth": sequence.position()})
+    nth = F.row_number().over(Window.partitionBy("k").orderBy(*order)) - 1
+    assert bag(scanned.select("n", "nth")) == bag(rows.select("n", nth))
+
+
+def test_measures_and_filters_in_a_row_shuffle_once_and_write_nothing(spark, split_everything):
+    rows = table(spark, "k int, n int, v int", skewed(600, 1))
+    window, changes = Window.partitionBy("k").orderBy("n"), ~F.equal_null("v", "before")
+    written = list_names(spark, shared_folder(spark))
+    runs = (
+        sequence.Ordered.of(rows, ["k"], ["n"])
+        .measure({"before": sequence.previous("v")})
+        .where(changes)
+        .measure({"until": sequence.following("n")})
+        .rows
+    )
+    starts = rows.withColumn("before", F.lag("v").over(window)).where(changes)
+    assert bag(runs) == bag(starts.withColumn("until", F.lead("n").over(window)))
+    assert final_plan(runs).split("BroadcastQueryStage")[0].count("Exchange hash") == 1
+    assert list_names(spark, shared_folder(spark)) == written
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, split_everything, how):
     rows = table(spark, "k int, n int, v int", skewed(300, 2))
@@ -67,16 +105,17 @@ def test_salted_lookup_equals_a_plain_join(spark, split_everything, how):
     assert bag(lookup(rows, per_key, ["k"], how)) == bag(rows.join(per_key, "k", how))
 
 
-def test_pair_join_equals_a_plain_join_when_both_sides_are_hot(spark, split_everything):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_pair_join_equals_a_plain_join_when_both_sides_are_hot(spark, split_everything, how):
     left = table(spark, "k int, n int, v int", skewed(120, 3))
     right = table(spark, "k int, m int, w int", skewed(90, 4))
-    assert bag(pair_join(left, right, ["k"])) == bag(left.join(right, "k"))
+    assert bag(pair_join(left, right, ["k"], how)) == bag(left.join(right, "k", how))
 
 
 def test_only_heavy_keys_are_found(a_third_in_one_key):
-    hot = HotKeys.find(a_third_in_one_key, ["k"])
+    hot = HotKeys(a_third_in_one_key, ["k"])
     assert bag(a_third_in_one_key.where(hot.is_hot).select("k").distinct()) == bag([(0,)])
-    assert not HotKeys.find(a_third_in_one_key.where("k > 0"), ["k"])
+    assert not HotKeys(a_third_in_one_key.where("k > 0"), ["k"])
 
 
 def test_a_lookup_spreads_even_exact_copies(spark, a_third_in_one_key):
@@ -91,10 +130,26 @@ def test_a_scan_spreads_even_exact_copies(a_third_in_one_key):
     assert scanned.where("k = 0").agg(F.count_distinct("n"), F.max("n")).first() == (30_000, 29_999)
 
 
-def test_as_of_join_takes_the_latest_event_up_to_each_fact(spark, either_path):
+def test_a_scan_spreads_the_distinct_rows_of_a_key(spark, a_third_in_one_key):
+    rows = spark.range(90_000).withColumn("k", F.when(F.col("id") >= 30_000, F.col("id")))
+    scanned = sequence.scan(rows, ["k"], ["id"], {"n": sequence.position()})
+    assert largest_share(scanned.where("n >= 0")) < 0.12
+    assert scanned.where("k IS NULL AND n = id").count() == 30_000
+
+
+def test_an_as_of_lookup_spreads_the_facts_of_a_key(spark, a_third_in_one_key):
+    events = table(spark, "k bigint, since bigint", [(0, -1), (0, 1)])
+    times = {"fact_time": F.col("v"), "event_time": F.col("since")}
+    found = as_of_lookup(a_third_in_one_key, events, ["k"], **times, name="event")
+    assert largest_share(found.where("event IS NULL OR event.since < 0")) < 0.12
+    assert found.where("event.since = -1").count() == 30_000
+
+
+@pytest.mark.parametrize("join", [as_of_join, as_of_lookup])
+def test_as_of_join_takes_the_latest_event_up_to_each_fact(spark, either_path, join):
     facts = [(key, n // 4) for key, n, _ in skewed(400, 5)]
     events = [(key, n) for key, n, _ in skewed(100, 6)]
-    joined = as_of_join(
+    joined = join(
         table(spark, "k int, at int", facts),
         table(spark, "k int, since int", events),
         ["k"],

@@ -30,7 +30,8 @@ def test_move_risk_ranks_better_than_counting_versions_and_is_calibrated(spark,
         SELECT customer_id, count(*) FROM customer_scd2
         WHERE start_date <= DATE '{estimates.RISK_CUTOFF}' GROUP BY 1"""
     versions = dict(sql_rows(warehouse.folder, counted))
-    keys, moved, risks = map(list, zip(*estimates.learn_move_risk(spark, warehouse.folder).collect()))
+    scored = estimates.learn_move_risk(spark, warehouse.folder).collect()
+    keys, moved, risks = map(list, zip(*scored))
     baseline = area_under_curve([versions[key] for key in keys], moved)
     assert area_under_curve(risks, moved) > baseline
     assert fmean(risks) == pytest.approx(fmean(moved), abs=0.05)
@@ -62,7 +63,8 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_future(spark, war
 @pytest.mark.parametrize("rows", [[], [(1, "n", "a", date(2021, 1, 1), None, True)]])
 def test_models_cope_with_hardly_any_history(spark, rows):
     versions, day = table(spark, VERSIONS, rows), date(2023, 6, 1)
-    assert bag(change_risk(versions, CUSTOMER, "address", day)) == bag([(1, False, 0.0)] * len(rows))
+    risks = change_risk(versions, CUSTOMER, "address", day)
+    assert bag(risks) == bag([(1, False, 0.0)] * len(rows))
     assert 0 <= forecast_volumes(versions, CUSTOMER, day, day).first().expected < 1
 
 

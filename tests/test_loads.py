@@ -89,7 +89,8 @@ def test_type4_archives_the_old_record_and_not_the_new(spark, any_store):
 def test_stored_names_types_and_further_columns_are_kept(spark, any_store):
     schema = "NAME string, Customer_id int, Address string, note string, "
     schema += "Start_date date, End_date date, Is_current boolean"
-    before = any_store.save("t", table(spark, schema, [("Ida", 1, "Bergen", "x", FIRST, None, True)]))
+    stored = table(spark, schema, [("Ida", 1, "Bergen", "x", FIRST, None, True)])
+    before = any_store.save("t", stored)
     batch = table(spark, BATCH, [(1, 1, "Ida", "Molde")])
     loaded = load_type2(any_store, "t", batch, CUSTOMER, load_date=DAY)
     assert loaded.dtypes == before.dtypes
@@ -121,7 +122,8 @@ def test_a_list_applies_in_its_own_order(spark, store):
 def test_each_shifted_attribute_keeps_its_own_previous_value(spark, store):
     shifted = {"a": ("a_now", "a_was"), "b": ("b_now", "b_was")}
     dimension = Dimension(("k",), ("a", "b"), shifted=shifted)
-    store.save("t", table(spark, "k int, a_now int, a_was int, b_now int, b_was int", [(1, 5, 4, 8, 7)]))
+    schema = "k int, a_now int, a_was int, b_now int, b_was int"
+    store.save("t", table(spark, schema, [(1, 5, 4, 8, 7)]))
     rules = LoadRules(skip_unchanged=True)
     loaded = load_type3(store, "t", [{"k": 1, "a": 6, "b": 8}], dimension, rules)
     assert bag(loaded) == bag([(1, 6, 5, 8, 7)])
@@ -179,6 +181,21 @@ def test_daily_load_quarantines_with_reasons_and_applies_a_batch_once(spark, sto
     assert bag(reasons) == bag([(1, "superseded"), (2, "null_key")])
 
 
+def test_daily_load_compares_keys_as_they_will_be_stored(spark, store):
+    store.save("t", table(spark, VERSIONS, []))
+    as_text = BATCH.replace("customerid bigint", "customerid string")
+    batch = table(spark, as_text, [(1, "7", "a", "a"), (2, "007", "b", "b")])
+    report = daily_load(store, DailyTables("t"), batch, CUSTOMER, load_date=DAY)
+    assert bag(report) == bag([("t", 0, 0, 1, 1), ("quarantine", 0, 0, 1, 1)])
+    assert bag(store.read("t")) == bag([(7, "b", "b", DAY, None, True)])
+
+
+def test_daily_load_reports_tables_that_stay_empty(spark, store):
+    store.save("t", table(spark, VERSIONS, []))
+    report = daily_load(store, DailyTables("t"), table(spark, BATCH, []), CUSTOMER)
+    assert bag(report) == bag([("t", 0, 0, 0, 0), ("quarantine", 0, 0, 0, 0)])
+
+
 def test_daily_load_refuses_a_batch_that_lacks_a_column(spark, store):
     store.save("t", table(spark, VERSIONS, STORED_VERSIONS))
     with pytest.raises(MissingColumns, match="address"):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dimledger import FolderStore
+from dimledger import Feed, FolderStore
 from dimledger.plans import streams_sql
 from dimledger.plans.warehouse import (
     CURRENT,
@@ -25,6 +25,7 @@ from dimledger.plans.warehouse import (
 )
 from dimledger.sources import folder_store
 from dimledger.streaming import dimensions, facts, feed
+from dimledger.streaming.change_log import once_each
 from dimledger.streaming.runner import STATE_DEFAULTS, StreamSettings
 from tests.support import VERSIONS, bag, sql_rows, table
 
@@ -131,8 +132,8 @@ def test_bursts(warehouse, shuffled, survive, either_rewrite):
 
 def test_daily_totals(warehouse, shuffled, survive):
     store, versions = CrashingStore(warehouse.store()), warehouse.read(TYPE2)
-    job = partial(facts.keep_daily_totals, shuffled(SHIPMENTS), versions, store, "t", CUSTOMER, city)
-    survive(partial(job, at="shipped_at", amount="amount_cents"))
+    job = partial(facts.keep_daily_totals, shuffled(SHIPMENTS), versions, store, "t")
+    survive(partial(job, CUSTOMER, city, at="shipped_at", amount="amount_cents"))
     assert_equals_sql(store.read("t"), warehouse, streams_sql.STREAM_SHIPMENTS_AS_OF)
 
 
@@ -140,7 +141,8 @@ def test_recent_changes(warehouse, shuffled, survive, either_rewrite):
     store = CrashingStore(warehouse.store())
     job = partial(facts.match_recent_changes, shuffled(SHIPMENTS), shuffled(FEED), store, "t")
     survive(partial(job, CUSTOMER, fact_id="shipment_id", at="shipped_at"))
-    found = store.read("t").select("shipment_id", "customer_id", "change_id", "changed_at", "address")
+    columns = "shipment_id", "customer_id", "change_id", "changed_at", "address"
+    found = store.read("t").select(*columns)
     assert_equals_sql(found, warehouse, streams_sql.STREAM_SHIPMENTS_LATEST_CHANGE)
 
 
@@ -150,7 +152,8 @@ def test_landing_repeats_an_unfinished_batch_without_doubling_it(
     landed = tmp_path / "landed"
     job = partial(feed.land, shuffled(FEED), str(landed), CUSTOMER, stream_settings)
     job().awaitTermination()
-    for record_of_last_batch in (tmp_path / "checkpoint" / "commits").glob(f"*{MICRO_BATCHES - 1}*"):
+    commits = tmp_path / "checkpoint" / "commits"
+    for record_of_last_batch in commits.glob(f"*{MICRO_BATCHES - 1}*"):
         record_of_last_batch.unlink()
     job().awaitTermination()
     rows = spark.read.parquet(str(landed))
@@ -161,6 +164,19 @@ def test_landing_repeats_an_unfinished_batch_without_doubling_it(
     assert (landed / "zone=batches" / "batch_date=2024-06-01").is_dir()
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_one_task(
+    spark, stream_settings, tmp_path
+):
+    flood = spark.range(30_000, numPartitions=3).selectExpr("least(id, 99) AS change_id")
+    flood.write.parquet(str(tmp_path / "flood"))
+    stream = spark.readStream.schema(flood.schema).parquet(str(tmp_path / "flood"))
+    query = stream_settings.start(spark, once_each(stream, Feed()).writeStream.format("noop"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 100
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_stream_applies_each_new_file_once(spark, store, tmp_path):
     day, inbox = date(2024, 6, 1), tmp_path / "inbox"
     inbox.mkdir()
