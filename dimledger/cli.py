@@ -1,109 +1,74 @@
-"""The command line: run a load that a TOML file describes."""
+"""The command line: load, check and tidy the dimension that a job file describes."""
 
 from __future__ import annotations
 
 import argparse
-import tomllib
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimledger.errors import BatchRefused
-from dimledger.jobs import loads
-from dimledger.model import Dimension, LoadRules
-from dimledger.sources import csv
-from dimledger.sources.database import Database
-from dimledger.sources.database_store import DatabaseStore
+from dimledger.job_file import JobFile
 from dimledger.sources.folder_store import FolderStore
-from dimledger.sources.store import Append, Changes, Snapshot, Store
 
 
-@dataclass(frozen=True)
-class LoadJob:
-    """The content of a job file. Without a ``store`` folder, the session names a database."""
-
-    type: int
-    table: str
-    dimension: Dimension
-    rules: LoadRules
-    layout: csv.CsvLayout | None
-    store: str | None = None
-    history: str | None = None
-    quarantine: str = "quarantine"
-
-    @classmethod
-    def read(cls, path: str) -> LoadJob:
-        job = _with_tuples(tomllib.loads(Path(path).read_text(encoding="utf-8")))
-        dimension, rules = Dimension(**job.pop("dimension")), LoadRules(**job.pop("rules", {}))
-        layout = csv.CsvLayout(**job.pop("csv")) if "csv" in job else None
-        rules = replace(rules, sequence=csv.LINE_ORDER) if layout else rules
-        return cls(dimension=dimension, rules=rules, layout=layout, **job)
-
-    def run(self, spark: SparkSession, batch: str, day: date | None, batch_id: str | None) -> None:
-        def plan(stored: Snapshot) -> Changes:
-            if self.layout is None:
-                return self._changes(stored, spark.read.parquet(batch), day)
-            lines = csv.parse(csv.read_folder(spark, batch), self.layout).materialized()
-            changes = self._changes(stored, lines.records, day)
-            return {**changes, self.quarantine: Append(lines.rejects)}
-
-        self._open_store(spark).update(plan, batch_id)
-
-    def _open_store(self, spark: SparkSession) -> Store:
-        if self.store is None:
-            return DatabaseStore(Database.from_session(spark))
-        return FolderStore(spark, self.store)
-
-    def _changes(self, stored: Snapshot, batch: DataFrame, day: date | None) -> Changes:
-        load = batch, self.dimension, self.rules
-        match self.type:
-            case 1:
-                return loads.type1_changes(stored, self.table, *load)
-            case 2:
-                return loads.type2_changes(stored, self.table, *load, day)
-            case 3:
-                return loads.type3_changes(stored, self.table, *load)
-            case 4 if self.history:
-                return loads.type4_changes(stored, self.table, self.history, *load, day)
-        raise ValueError("type must be 1, 2, 3, or 4 together with a history table")
+def main(argv: Sequence[str] | None = None) -> int:
+    """Returns the exit status: 1 if a batch was refused or an audit found problems."""
+    arguments = _parser().parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    if arguments.command == "adopt":
+        FolderStore(spark, arguments.store).adopt({arguments.table: arguments.location})
+        return 0
+    job = JobFile.read(spark, arguments.job)
+    match arguments.command:
+        case "load":
+            try:
+                job.load(arguments.batch, arguments.load_date, arguments.batch_id)
+            except BatchRefused as refusal:
+                print("The batch was refused and nothing was written.")
+                return _summarize(refusal.findings, job.dimension.delivered_keys)
+        case "audit":
+            return _summarize(job.audit(), job.dimension.keys)
+        case "repair":
+            job.repair()
+        case "compact":
+            job.compact()
+        case "roll-back":
+            job.roll_back(arguments.first_bad_day)
+    return 0
 
 
-def _with_tuples(value):
-    if isinstance(value, dict):
-        return {name: _with_tuples(item) for name, item in value.items()}
-    return tuple(value) if isinstance(value, list) else value
+def _summarize(findings: DataFrame, keys: Sequence[str]) -> int:
+    """Print a line for each kind of problem, and return the exit status."""
+    example = F.to_json(F.min(F.struct(*keys)))
+    kinds = sorted(findings.groupBy("problem").agg(F.sum("n_rows"), example).collect())
+    for problem, n_rows, key in kinds:
+        print(f"{problem}: {n_rows} rows, as with the key {key}")
+    return 1 if kinds else 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("dimledger", description="Load slowly changing dimensions.")
+    parser = argparse.ArgumentParser("dimledger", description="Keep slowly changing dimensions.")
     commands = parser.add_subparsers(dest="command", required=True)
+
+    def job_command(name: str, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose)
+        command.add_argument("job", help="a TOML file that describes the dimension")
+        return command
+
     adopt = commands.add_parser("adopt", help="take a Parquet table into a store without a copy")
     adopt.add_argument("store")
     adopt.add_argument("table")
     adopt.add_argument("location")
-    load = commands.add_parser("load", help="load one batch")
-    load.add_argument("job", help="a TOML file that describes the load")
+    load = job_command("load", "load one batch")
     load.add_argument("batch", help="a Parquet table, or a folder of CSV files if the job says so")
     load.add_argument("--load-date", type=date.fromisoformat, help="today by default")
     load.add_argument("--batch-id", help="makes it harmless to submit the batch again")
+    job_command("audit", "check the invariants of a type 2 or type 4 dimension")
+    job_command("repair", "give every key of a type 2 table one unbroken timeline")
+    job_command("compact", "merge the type 2 versions that changed nothing")
+    roll_back = job_command("roll-back", "undo the type 2 or type 4 loads from a day on")
+    roll_back.add_argument("first_bad_day", type=date.fromisoformat)
     return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 1 if the batch was refused."""
-    arguments = _parser().parse_args(argv)
-    spark = SparkSession.builder.getOrCreate()
-    if arguments.command == "adopt":
-        FolderStore(spark, arguments.store).adopt({arguments.table: arguments.location})
-        return 0
-    job = LoadJob.read(arguments.job)
-    try:
-        job.run(spark, arguments.batch, arguments.load_date, arguments.batch_id)
-    except BatchRefused as refusal:
-        print("The batch was refused and nothing was written. Its first problems:")
-        refusal.findings.show(truncate=False)
-        return 1
-    return 0

@@ -4,6 +4,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dimledger.functions.compare import all_of
+
 # Cleaned texts that say nothing about a person.
 PLACEHOLDERS = ("", "unknown")
 
@@ -15,7 +17,11 @@ def city_of(address: Column | str) -> Column:
 
 def cleaned(text: Column | str) -> Column:
     """The text in lower case, trimmed, with each run of white space turned into one space."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
+    text = F.col(text) if isinstance(text, str) else text
+    # Few texts need the pattern, which costs many times as much as these searches.
+    is_plain = all_of(~text.contains(blank) for blank in ("  ", "\t", "\r", "\n"))
+    spaced = F.when(is_plain, text).otherwise(F.regexp_replace(text, r"[ \t\r\n]+", " "))
+    return F.trim(F.lower(spaced))
 
 
 def is_informative(cleaned_text: Column) -> Column:

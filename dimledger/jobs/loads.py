@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dimledger.model import Dimension, LoadRules
 from dimledger.operators import type1, type2, type3, type4
 from dimledger.operators.batch import LoadDate, from_records, named_keys
+from dimledger.scratch import materialize
 from dimledger.sources import csv
 from dimledger.sources.store import (
     Append,
@@ -47,6 +48,17 @@ def load_type1(
     return store.update(plan, batch_id).read(table)
 
 
+def load_type1_with_actions(
+    store: Store, table: str, batch: Delivery, dimension: Dimension, rules: LoadRules = LoadRules()
+) -> DataFrame:
+    """A type 1 load whose result says in ``action`` which rows were kept, updated or inserted."""
+    stored = store.read(table)
+    load = type1.merge(stored, _as_table(batch, stored, dimension, rules), dimension, rules)
+    marked = materialize(load.table_with_actions)
+    store.write({table: Replace(marked.drop("action"))})
+    return marked
+
+
 def load_type2(
     store: Store,
     table: str,

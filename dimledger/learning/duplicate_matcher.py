@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimledger.functions.costly import computed_once
 from dimledger.functions.text import city_of, cleaned, is_informative
 from dimledger.learning.linear import fit_probability, log_steps
 from dimledger.operators.joins import lookup
@@ -43,10 +44,14 @@ def score_pairs(people: DataFrame, survivors: DataFrame) -> DataFrame:
 
 def _records(people: DataFrame, survivors: DataFrame) -> DataFrame:
     """The distinct cleaned records, each with the ``person`` that its id is known to be."""
-    texts = (F.when(is_informative(cleaned(part)), cleaned(part)).alias(part) for part in PARTS)
-    known = lookup(people.where(F.isnotnull("id")), survivors.select("id", "survivor_id"), ["id"])
-    person = F.coalesce("survivor_id", "id").alias("person")
-    return materialize(known.select("id", *texts, person).distinct())
+    texts = computed_once(*(cleaned(part).alias(part) for part in PARTS))
+    informative = (F.when(is_informative(F.col(part)), F.col(part)).alias(part) for part in PARTS)
+    return materialize(
+        lookup(people.where(F.isnotnull("id")), survivors.select("id", "survivor_id"), ["id"])
+        .select("id", texts, F.coalesce("survivor_id", "id").alias("person"))
+        .select("id", *informative, "person")
+        .distinct()
+    )
 
 
 def _links(records: DataFrame) -> DataFrame:

@@ -171,18 +171,14 @@ def from_records(
     return stored.sparkSession.createDataFrame(pa.table(columns), schema)
 
 
-def last_per_day(
+def dated_records(
     feed: DataFrame, dimension: Dimension, day: Column, sequence: Sequence[str]
 ) -> DataFrame:
-    """Each key's last record of each day, the day being added as ``day``.
-
-    However busy a key is, it then has no more rows than the calendar has days.
-    """
-    group = [*dimension.delivered_keys, "day"]
+    """The records that have a key and a day, with their ``sequence`` and the day as ``day``."""
     records = feed.select(
         *map(dimension.delivered, dimension.record_columns), *sequence, day.alias("day")
     )
-    return last_per_key(records.where(all_set(group)), group, sequence)
+    return records.where(all_set([*dimension.delivered_keys, "day"]))
 
 
 def find_problems(

@@ -9,7 +9,7 @@ from dimledger.functions.compare import all_set, differs, nulls_last
 from dimledger.model import Dimension
 from dimledger.operators.batch import as_stored
 from dimledger.operators.point_in_time import change_images
-from dimledger.operators.sequence import last_per_key
+from dimledger.operators.sequence import last_per_day
 
 
 def record_order(dimension: Dimension) -> list[Column]:
@@ -43,9 +43,9 @@ def build_type2(extracts: DataFrame, dimension: Dimension, dated_by: str) -> Dat
 
 def _changes(extracts: DataFrame, dimension: Dimension, dated_by: str) -> DataFrame:
     """Each ``day`` on which a key goes from ``old`` to ``new`` values; null means absent."""
-    columns = *map(dimension.delivered, dimension.record_columns), dated_by
-    keyed = extracts.where(all_set(dimension.delivered_keys)).select(*columns)
-    counting = last_per_key(keyed, [*dimension.delivered_keys, dated_by], record_order(dimension))
+    delivered = extracts.select(*map(dimension.delivered, dimension.record_columns), dated_by)
+    keys = dimension.delivered_keys
+    counting = last_per_day(delivered.where(all_set(keys)), keys, dated_by, record_order(dimension))
     records = counting.select(*as_stored(dimension), dated_by)
     timeline = Window.partitionBy(*dimension.keys).orderBy(dated_by)
     values = F.struct(*dimension.attributes)

@@ -19,28 +19,22 @@ from dimledger.functions.periods import (
     to_day,
 )
 from dimledger.model import Dimension, Feed
-from dimledger.operators.batch import as_stored, last_per_day
-from dimledger.operators.hot_keys import HotKeys
+from dimledger.operators.batch import as_stored, dated_records
+from dimledger.operators.hot_keys import NO_HOT_KEYS, HotKeys
 from dimledger.operators.joins import lookup, matched, unmatched
 from dimledger.operators.point_in_time import effective_periods, with_version
 from dimledger.operators.schema import conform
-from dimledger.operators.sequence import Ordered, following, previous
+from dimledger.operators.sequence import Ordered, following, last_per_day, last_per_key, previous
 from dimledger.operators.temporal_joins import as_of_lookup, overlap_join
 from dimledger.scratch import materialize
 
 
-def daily_states(changes: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> DataFrame:
-    """Each key's record at the end of every ``day`` on which it changed."""
-    last = last_per_day(changes, dimension, F.to_date(feed.changed_at), feed.effect_order)
-    return last.select(*as_stored(dimension), "day", feed.change_id)
-
-
 def build_type2(changes: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> DataFrame:
     """A type 2 table from nothing: a version for each day that ends with new values."""
     timeline = Window.partitionBy(*dimension.keys).orderBy("day")
     end = F.lead("day").over(timeline)
     return (
-        daily_states(changes, dimension, feed)
+        last_per_day(_by_day(changes, dimension, feed), dimension.keys, "day", feed.effect_order)
         .withColumn("_values", F.struct(*dimension.attributes))
         .withColumn("_previous", F.lag("_values").over(timeline))
         .where(differs("_values", "_previous"))
@@ -53,6 +47,12 @@ def build_type2(changes: DataFrame, dimension: Dimension, feed: Feed = Feed()) -
     )
 
 
+def _by_day(changes: DataFrame, dimension: Dimension, feed: Feed) -> DataFrame:
+    """The changes under the stored column names, with the ``day`` on which they took effect."""
+    records = dated_records(changes, dimension, F.to_date(feed.changed_at), feed.effect_order)
+    return records.select(*as_stored(dimension), "day", *feed.effect_order)
+
+
 def timed_versions(records: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> DataFrame:
     """Versions at full time resolution, from distinct changes under the stored column names."""
     valued = records.withColumn("_values", F.struct(*dimension.attributes))
@@ -75,9 +75,10 @@ def timed_versions(records: DataFrame, dimension: Dimension, feed: Feed = Feed()
 def backdated(
     changes: DataFrame, dimension: Dimension, before: date, feed: Feed = Feed()
 ) -> DataFrame:
-    """The corrections in a feed: daily states that took effect before a load date."""
+    """The corrections in a feed: each key's last record of every ``day`` before a load date."""
     early = between_days(changes, feed.changed_at, None, before)
-    return materialize(daily_states(early, dimension, feed))
+    records, group = _by_day(early, dimension, feed), [*dimension.keys, "day"]
+    return materialize(last_per_key(records, group, feed.effect_order).drop(feed.changed_at))
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ def splice(versions: DataFrame, corrections: DataFrame, dimension: Dimension) ->
         conform(rows, versions.schema) for rows in (marked.where(~is_cut), heads, inserted)
     )
     used = inserted.select(*keys, F.col(dimension.start).alias("day"))
-    uncovered = unmatched(corrections, used, [*keys, "day"])
+    uncovered = unmatched(corrections, used, [*keys, "day"], NO_HOT_KEYS)
     return Splice(whole.unionByName(heads).unionByName(inserted), uncovered)
 
 
@@ -146,10 +147,11 @@ def corrected_facts(
 ) -> DataFrame:
     """The facts whose ``version`` is overtaken by a ``correction`` on the day of column ``at``."""
     keys = dimension.keys
-    hot = HotKeys(facts, keys)
-    periods = effective_periods(matched(versions, corrections, keys), dimension)
+    hot, hot_versions = HotKeys(facts, keys), HotKeys(versions, keys)
+    corrected_versions = matched(versions, corrections, keys, hot_versions)
+    periods = effective_periods(corrected_versions, dimension, hot_versions)
     after_correction = as_of_lookup(
-        matched(facts, corrections, keys),
+        matched(facts, corrections, keys, hot),
         corrections,
         keys,
         fact_time=F.to_date(at),

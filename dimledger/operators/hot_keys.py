@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import as_tuple
-from dimledger.sizes import reads_little, shuffle_partitions
+from dimledger.sizes import input_bytes, shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.dimledger.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_ROWS = 20_000
 
 # These bound the list that goes into query plans. A key that misses it fills less than a quarter
 # of a partition, or a 10,000th of the rows, and is handled just as exactly as any ordinary key.
@@ -23,6 +23,7 @@ HOT_KEYS_PER_PARTITION = 4
 MAX_HOT_KEYS = 10_000
 
 _SAMPLES_PER_HOT_KEY = 100
+_TYPICAL_ROW_BYTES = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -71,10 +72,10 @@ class HotKeys:
 
     @cached_property
     def _heaviest(self) -> list[tuple[list, float]]:
-        """Each hot key with its number of rows. An input that can be broadcast has none."""
+        """Each hot key with its number of rows. An input the size of one such key has none."""
         if self.counted_in:
             counts = self.rows.select(*self.keys, F.col(self.counted_in).alias("_rows"))
-        elif self.rows is None or reads_little(self.rows):
+        elif self.rows is None or input_bytes(self.rows) < self._limit * _TYPICAL_ROW_BYTES:
             return []
         else:
             fraction = min(1.0, _SAMPLES_PER_HOT_KEY / self._limit)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_of
+from dimledger.functions.costly import computed_once
 from dimledger.functions.text import cleaned, is_informative
 from dimledger.operators.graph import connected_components, follow_pointers
 from dimledger.operators.joins import lookup
@@ -80,5 +81,5 @@ def similar_records(rows: DataFrame, key: str, texts: Sequence[str]) -> DataFram
 
 
 def _cleaned_records(rows: DataFrame, key: str, texts: Sequence[str]) -> DataFrame:
-    records = rows.select(key, *(cleaned(name).alias(name) for name in texts))
+    records = rows.select(key, computed_once(*(cleaned(name).alias(name) for name in texts)))
     return records.where(F.isnotnull(key) & all_of(is_informative(F.col(n)) for n in texts))

@@ -23,20 +23,20 @@ from dimledger.functions.periods import (
 )
 from dimledger.model import Dimension
 from dimledger.operators.hot_keys import HotKeys
-from dimledger.operators.sequence import first_per_key, last_per_key
+from dimledger.operators.sequence import first_per_key, last_per_day, last_per_key
 from dimledger.operators.temporal_joins import as_of_lookup, overlap_join
 
 
 def type2_as_of(versions: DataFrame, dimension: Dimension, day: date) -> DataFrame:
     """Each key's version on a day, with its validity dates."""
     valid = versions.where(all_set(dimension.keys) & covers(dimension, day))
-    return _winners(valid, dimension, dimension.keys)
+    return _winners(valid, dimension)
 
 
 def present_versions(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """Each key's one version that is flagged as current."""
     flagged = versions.where(all_set(dimension.keys) & F.col(dimension.current))
-    return _winners(flagged, dimension, dimension.keys)
+    return _winners(flagged, dimension)
 
 
 def type4_as_of(
@@ -78,7 +78,9 @@ def change_images(dimension: Dimension) -> list[Column]:
     return [kind.alias("change_kind"), *images]
 
 
-def effective_periods(versions: DataFrame, dimension: Dimension) -> DataFrame:
+def effective_periods(
+    versions: DataFrame, dimension: Dimension, hot: HotKeys | None = None
+) -> DataFrame:
     """Resolve overlaps: which ``version`` of a key wins from day number ``since`` to ``until``.
 
     Of the versions that start on one day only the longest can ever win, which leaves a key at most
@@ -86,12 +88,15 @@ def effective_periods(versions: DataFrame, dimension: Dimension) -> DataFrame:
     first, earlier versions that are still valid take over, the most recent one first.
     """
     keys = dimension.keys
-    dated = versions.where(all_set(keys) & covers_any_day(dimension))
-    spans = _winners(dated, dimension, (*keys, dimension.start)).select(
-        *keys,
+    dated = versions.where(all_set(keys) & covers_any_day(dimension)).select(
+        *dimension.record_columns,
+        dimension.start,
         day_number(dimension.start).alias("since"),
         end_number(dimension).alias("until"),
-        F.struct(*dimension.attributes, dimension.start).alias("version"),
+    )
+    order = ["until", *nulls_last(*dimension.attributes)]
+    spans = last_per_day(dated, keys, "since", order, hot).select(
+        *keys, "since", "until", F.struct(*dimension.attributes, dimension.start).alias("version")
     )
     timeline = Window.partitionBy(*keys).orderBy("since")
     next_start = F.col("_next_start")
@@ -216,9 +221,9 @@ def combine_timelines(
     ).distinct()
 
 
-def _winners(versions: DataFrame, dimension: Dimension, group: tuple[str, ...]) -> DataFrame:
+def _winners(versions: DataFrame, dimension: Dimension) -> DataFrame:
     rows = versions.select(*dimension.record_columns, dimension.start, dimension.end)
-    return last_per_key(rows, group, version_order(dimension))
+    return last_per_key(rows, dimension.keys, version_order(dimension))
 
 
 def _type4_records(current: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:

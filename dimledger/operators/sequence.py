@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dimledger.functions.compare import as_tuple
+from dimledger.functions.compare import as_tuple, differs
 from dimledger.operators.chunks import with_chunks
 from dimledger.operators.hot_keys import NO_HOT_KEYS, HotKeys
 
@@ -28,6 +28,26 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Term]) -
     return _one_per_key(rows, keys, order, F.min_by)
 
 
+def last_per_day(
+    rows: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    order: Sequence[Term],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Each key's last row of each ``day``, which must not be null, ready for windows by day.
+
+    No key is left with more rows than the calendar has days, and such windows need neither another
+    shuffle nor another sort. For that, only hot keys are reduced ahead of the shuffle by key.
+    """
+    hot = HotKeys(rows, keys) if hot is None else hot
+    if hot:
+        reduced = last_per_key(rows.where(hot.is_hot), [*keys, day], order)
+        rows = rows.where(~hot.is_hot).unionByName(reduced)
+    next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day, *order))
+    return rows.withColumn("_next_day", next_day).where(differs(day, "_next_day")).drop("_next_day")
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Term], pick: Callable[..., Column]
 ) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from dimledger.functions.text import without_cosmetics
 from dimledger.jobs.backlog import all_days_at_once
 from dimledger.jobs.daily import DailyTables, daily_load
-from dimledger.jobs.loads import load_type1, load_type2, load_type2_from_csv, load_type3, load_type4
+from dimledger.jobs.loads import (
+    load_type1_with_actions,
+    load_type2,
+    load_type2_from_csv,
+    load_type3,
+    load_type4,
+)
 from dimledger.model import Dimension, Feed, LoadRules
 from dimledger.operators import type1
 from dimledger.plans.warehouse import (
@@ -49,9 +55,7 @@ def scd1_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the batch into the current table, and say for each row what happened to it."""
     warehouse = Warehouse(spark, tables_dir)
     store, batch = warehouse.store(CURRENT), warehouse.read(BATCH)
-    before = store.read(CURRENT)
-    load_type1(store, CURRENT, batch, CUSTOMER, LAST_WINS)
-    return type1.merge(before, batch, CUSTOMER, LAST_WINS).table_with_actions
+    return load_type1_with_actions(store, CURRENT, batch, CUSTOMER, LAST_WINS)
 
 
 def scd1_partial_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

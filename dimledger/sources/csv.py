@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dimledger.functions.compare import all_of
+from dimledger.functions.costly import computed_once
 from dimledger.functions.csv_fields import raw_fields, unquoted
 from dimledger.operators.joins import lookup
 from dimledger.scratch import materialize, reusable
@@ -74,18 +75,12 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of a folder with the file split that they come from, as a table or a stream."""
     raw = reader.options(lineSep="\n", recursiveFileLookup="true").text(folder)
-    path = F.col("_metadata.file_path")
-    folder_name = _unescaped(F.regexp_extract(path, _PARTS_FOLDER, 1))
-    name = F.coalesce(F.nullif(folder_name, F.lit("")), F.substring_index(path, "/", -1))
-    split = F.struct(
-        F.length(path).alias("path_length"),
-        path.alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-    )
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return raw.select(
-        _unescaped(name).alias("file_name"),
-        split.alias("_split"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_offset"),
+        without_return.alias("line_text"),
     )
 
 
@@ -97,25 +92,25 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     once, since Spark cuts them differently after the cluster has gained or lost an executor.
     """
     lines = materialize(scanned.withColumn("_id", F.monotonically_increasing_id()))
-    splits = lines.groupBy("file_name", "_split").agg(
+    split = ["_path", "_offset"]
+    splits = lines.groupBy(*split).agg(
+        _file_name(F.col("_path")).alias("file_name"),
         F.count("*").alias("_lines"),
         F.min("_id").alias("_first_id"),
         F.min_by("line_text", "_id").alias("_first_line"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("_split")
+    in_file = Window.partitionBy("file_name").orderBy(F.length("_path"), *split)
     lines_before = F.sum("_lines").over(in_file) - F.col("_lines")
     placed = splits.select(
-        "_split",
+        *split,
         "file_name",
         (lines_before - F.col("_first_id") + 1).alias("_shift"),
         _column_names(F.first("_first_line").over(in_file)).alias("header"),
     )
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
-    return (
-        lines.drop("file_name")
-        .join(reusable(placed), "_split")
-        .select("file_name", line_no, "line_text", "header")
-    )
+    # In an inner join Spark might broadcast the lines, and then parse them all in one task.
+    numbered = lines.join(reusable(placed), split, "left")
+    return numbered.select("file_name", line_no, "line_text", "header")
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
@@ -230,18 +225,19 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def _record_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines after the header, with their ``_fields``.
-
-    Filters are not pushed through a generator, so exploding a single value keeps the optimizer
-    from splitting the line again for every condition on its fields.
-    """
-    fields = F.explode_outer(F.array(raw_fields(F.col("line_text"))))
-    return lines.where("line_no > 1 AND line_text != ''").withColumn("_fields", fields)
+    """The non-empty lines after the header, with their ``_fields``."""
+    fields = computed_once(raw_fields(F.col("line_text")).alias("_fields"))
+    return lines.where("line_no > 1 AND line_text != ''").select("*", fields)
 
 
 def _column_names(first_line: Column) -> Column:
     return F.when(first_line != "", F.transform(raw_fields(first_line), unquoted))
 
 
+def _file_name(path: Column) -> Column:
+    folder_name = F.nullif(_unescaped(F.regexp_extract(path, _PARTS_FOLDER, 1)), F.lit(""))
+    return _unescaped(F.coalesce(folder_name, F.substring_index(path, "/", -1)))
+
+
 def _unescaped(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

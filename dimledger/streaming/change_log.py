@@ -17,6 +17,8 @@ from dimledger.functions.compare import all_set
 from dimledger.functions.periods import between_days
 from dimledger.model import Dimension, Feed
 from dimledger.operators.batch import as_stored
+from dimledger.operators.hot_keys import NO_HOT_KEYS
+from dimledger.operators.joins import unmatched
 from dimledger.scratch import materialize
 from dimledger.sources.store import Snapshot
 
@@ -53,7 +55,7 @@ def unseen(batch: DataFrame, stored: Snapshot, log: str, feed: Feed) -> DataFram
     fresh = batch.distinct()
     if stored.has(log):
         logged = on_days_of(stored.read(log), feed.received_at, batch, feed.received_at)
-        fresh = fresh.join(logged, feed.change_id, "left_anti")
+        fresh = unmatched(fresh, logged, [feed.change_id], NO_HOT_KEYS)
     return materialize(fresh)
 
 

@@ -25,10 +25,10 @@ class Replay:
 
     @classmethod
     def of_table(cls, rows: DataFrame, arrival: Column) -> Replay:
-        """Parquet deliveries, cut at the median of a number that grows with time of arrival."""
-        median = rows.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0]
+        """Parquet deliveries, cut at the mean of a number that grows with time of arrival."""
+        middle = rows.agg(F.avg(arrival)).first()[0]
         folder = scratch_folder(rows.sparkSession, "landing")
-        return cls(rows, (arrival < F.lit(median)).eqNullSafe(True), folder, _append_parquet)
+        return cls(rows, (arrival < F.lit(middle)).eqNullSafe(True), folder, _append_parquet)
 
     @classmethod
     def of_csv_lines(cls, lines: DataFrame) -> Replay:

@@ -44,3 +44,27 @@ def test_a_refused_batch_shows_its_problems(spark, store, job_file, tmp_path, ca
     table(spark, BATCH, [(1, 1, "n", "a"), (2, 1, "n", "b")]).write.parquet(str(tmp_path / "b"))
     assert main(["load", job_file(f'type = 2\ntable = "t"\n{DIMENSION}'), str(tmp_path / "b")]) == 1
     assert "conflicting_key" in capsys.readouterr().out
+
+
+def test_audit_repair_compact_and_roll_back_a_type2_table(spark, store, job_file, capsys):
+    may, june, july = date(2024, 5, 1), date(2024, 6, 1), date(2024, 7, 1)
+    starts = [("a", may), ("a", june), ("b", july)]
+    store.save("t", table(spark, VERSIONS, [(1, "n", *start, None, True) for start in starts]))
+    job = job_file(f'type = 2\ntable = "t"\n{DIMENSION}')
+    assert main(["audit", job]) == 1
+    assert "several_current: 3 rows" in capsys.readouterr().out
+    assert [main([command, job]) for command in ("repair", "compact", "audit")] == [0, 0, 0]
+    assert bag(store.read("t").select("address", "start_date")) == bag([("a", may), ("b", july)])
+    assert main(["roll-back", job, "2024-07-01"]) == 0
+    assert bag(store.read("t")) == bag([(1, "n", "a", may, None, True)])
+
+
+def test_a_job_file_can_ignore_cosmetic_changes(spark, store, job_file, tmp_path):
+    store.save("t", table(spark, RECORDS, [(1, "n", "a b")]))
+    table(spark, BATCH, [(1, 1, "N", "a  b ")]).write.parquet(str(tmp_path / "b"))
+    rules = '[rules]\nskip_unchanged = true\ncompare_as = "without_cosmetics"'
+    job = job_file(f'type = 1\ntable = "t"\n{DIMENSION}{rules}')
+    assert main(["load", job, str(tmp_path / "b")]) == 0
+    assert bag(store.read("t")) == bag([(1, "n", "a b")])
+    with pytest.raises(ValueError, match="type 1"):
+        main(["compact", job])

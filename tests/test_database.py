@@ -6,7 +6,15 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from dimledger import CommitFailed, Database, DatabaseStore, LoadRules, load_type1, load_type4
+from dimledger import (
+    CommitFailed,
+    Database,
+    DatabaseStore,
+    LoadRules,
+    MissingColumns,
+    load_type1,
+    load_type4,
+)
 from dimledger.jobs import in_place
 from dimledger.plans.warehouse import ACCOUNT, CUSTOMER
 from dimledger.sources.store import Replace
@@ -96,6 +104,14 @@ def test_a_table_whose_key_cannot_be_compared_is_loaded_whole(spark, database):
     assert bag(loaded) == bag([("1", "n", "a"), ("01", "m", "b")])
 
 
+def test_a_new_column_must_be_added_to_the_table_by_its_owner(spark, database):
+    database.copy_in("t", table(spark, "customer_id bigint, name string", [(1, "n")]))
+    store, batch = DatabaseStore(database), table(spark, BATCH, [(1, 1, "m", "b")])
+    with pytest.raises(MissingColumns, match="address"):
+        load_type1(store, "t", batch, CUSTOMER, LoadRules("unchecked", add_columns=True))
+    assert bag(store.read("t")) == bag([(1, "n")])
+
+
 def test_a_failed_insert_leaves_no_closed_row_and_can_be_retried(spark, database):
     record = "customer_id INT, name VARCHAR(9) NOT NULL, address CLOB"
     database.execute(

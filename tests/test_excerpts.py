@@ -84,14 +84,13 @@ def test_type4_archives_from_the_files_it_rewrites(spark, store, records):
 
 def test_small_and_large_type2_loads_can_follow_each_other(spark, store, versions):
     renaming = replace(CUSTOMER, overwritten=("name",))
-    everyone = range(0, NEW_KEY, 7)
     loads = [
         ([3], CUSTOMER, 1),
-        (everyone, CUSTOMER, 0),
+        (range(0, NEW_KEY, 7), CUSTOMER, 0),
         ([999, None], CUSTOMER, 1),
         # Key 7 has its oldest rows, its closed version and its current one in a file each.
         ([7], renaming, 1 + 3),
-        (everyone, CUSTOMER, 0),
+        (range(NEW_KEY), CUSTOMER, 0),
     ]
     expected = store.save("t", versions)
     for keys, dimension, retired_afterwards in loads:
