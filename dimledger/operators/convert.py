@@ -15,13 +15,14 @@ from dimledger.operators.joins import lookup
 from dimledger.operators.point_in_time import present_versions
 from dimledger.operators.sequence import (
     first_per_key,
+    following,
     group_max,
     group_min,
-    last_per_key,
     position,
     previous,
     scan,
 )
+from dimledger.scratch import materialize
 
 # The low bits of a surrogate key tell apart the versions whose hashes agree in the other bits.
 _COLLISION_BITS = 8
@@ -59,9 +60,11 @@ def type2_to_type4(versions: DataFrame, dimension: Dimension) -> Type4Tables:
     has_key, flag = all_set(dimension.keys), F.col(dimension.current)
     is_open = has_key & flag.eqNullSafe(True)
     is_closed = has_key & flag.eqNullSafe(False) & F.isnotnull(dimension.end)
-    flagged = versions.where(is_open)
-    present = last_per_key(flagged, dimension.keys, version_order(dimension))
-    outranked = flagged.exceptAll(present.select(*versions.columns))
+    measures = {"_outranked": following(F.lit(True))}
+    flagged = scan(versions.where(is_open), dimension.keys, version_order(dimension), measures)
+    flagged = materialize(flagged)
+    present = flagged.where(F.isnull("_outranked"))
+    outranked = flagged.where("_outranked").select(*versions.columns)
     return Type4Tables(
         current=present.select(*dimension.record_columns),
         history=versions.where(is_closed).select(
