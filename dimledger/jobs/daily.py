@@ -75,7 +75,7 @@ def daily_load(
     is_repeat = batch_id is not None and before.has_applied(BatchId(batch_id))
     counted = {(name, "before"): before.read(name) for name in tables.names if before.has(name)}
     for name in () if is_repeat else tables.keyed:
-        rows = counted[name, "before"]
+        rows = before.read(name)
         rows = rows.where(F.col(dimension.current)) if name == tables.type2 else rows
         named = named_keys(batch, rows, dimension)
         counted[name, "updated"] = matched(rows.select(*dimension.keys), named, dimension.keys)

@@ -94,24 +94,27 @@ def _evidence(links: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
 
     def near(part: str) -> Column:
-        return F.levenshtein(a[part], b[part], MAX_EDITS) >= 0
+        is_near = (a[part] == b[part]) | (F.levenshtein(a[part], b[part], MAX_EDITS) >= 0)
+        return is_near.alias(f"_near_{part}")
 
     def same_word(place: int) -> Column:
         return F.substring_index(a["name"], " ", place) == F.substring_index(b["name"], " ", place)
 
+    near_name, near_address = F.col("_near_name"), F.col("_near_address")
     same_city = (city_of(a["address"]) == city_of(b["address"])) & a["address"].isNotNull()
     agreements = {
         "same_name": a["name"] == b["name"],
-        "near_name": near("name"),
+        "near_name": near_name,
         "same_first_word": same_word(1),
         "same_last_word": same_word(-1),
-        "near_address": near("address"),
-        "near_street_address": near("address") & a["address"].contains(","),
+        "near_address": near_address,
+        "near_street_address": near_address & a["address"].contains(","),
         "same_city": same_city,
-        "near_name_and_address": near("name") & near("address"),
+        "near_name_and_address": near_name & near_address,
     }
     ids = F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("target_id")
-    return links.groupBy(*ids).agg(
+    compared = links.select("*", *map(near, PARTS))
+    return compared.groupBy(*ids).agg(
         *(F.bool_or(agrees.eqNullSafe(True)).alias(name) for name, agrees in agreements.items()),
         log_steps(F.min(F.coalesce("sharers", F.lit(2))), 1).alias("commonness"),
         F.bool_or(a["person"] == b["person"]).alias("is_merged"),

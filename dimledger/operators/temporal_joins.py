@@ -25,13 +25,19 @@ def as_of_join(
     fact_time: Column,
     event_time: Column,
     name: str,
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Give each fact its key's latest event at or before it, as a struct column ``name``.
 
     Facts and events are sorted into one timeline and swept once, so a fact costs the same
-    whether its key has one event or millions. A key's events must differ in time.
+    whether its key has one event or millions.
+
+    :param tie_break: columns that order a key's events of the same time. Events that tie even in
+        these must be copies.
     """
-    return _sweep(facts, events, keys, (fact_time, event_time), name)
+    timeline = _timeline(facts, events, keys, fact_time, event_time)
+    order = [F.col("_event")[column] for column in tie_break]
+    return _sweep(timeline, keys, name, order).select(*facts.columns, name)
 
 
 def as_of_lookup(
@@ -47,32 +53,36 @@ def as_of_lookup(
     """An :func:`as_of_join` where no key has very many events, as with at most one a day.
 
     The events of the facts' ``hot`` keys can then be copied to several tasks, so the facts are
-    read only once.
+    read only once. A key's events must differ in time.
     """
-    hot, times = HotKeys(facts, keys) if hot is None else hot, (fact_time, event_time)
-    if not hot:
-        return _sweep(facts, events, keys, times, name, NO_HOT_KEYS)
-    facts, events = salted(facts, events, hot, "_salt")
-    return _sweep(facts, events, [*keys, "_salt"], times, name, NO_HOT_KEYS).drop("_salt")
+    hot, columns = HotKeys(facts, keys) if hot is None else hot, [*facts.columns, name]
+    if hot:
+        facts, events = salted(facts, events, hot, "_salt")
+        keys = [*keys, "_salt"]
+    timeline = _timeline(facts, events, keys, fact_time, event_time)
+    return _sweep(timeline, keys, name, hot=NO_HOT_KEYS).select(*columns)
+
+
+def _timeline(
+    facts: DataFrame, events: DataFrame, keys: Sequence[str], fact_time: Column, event_time: Column
+) -> DataFrame:
+    """Facts and events with their ``_time``; an event's columns are in the struct ``_event``."""
+    event_rows = events.where(all_set(keys)).select(
+        *keys, event_time.alias("_time"), F.struct(*events.drop(*keys).columns).alias("_event")
+    )
+    return facts.withColumn("_time", fact_time).unionByName(event_rows, allowMissingColumns=True)
 
 
 def _sweep(
-    facts: DataFrame,
-    events: DataFrame,
+    timeline: DataFrame,
     keys: Sequence[str],
-    times: tuple[Column, Column],
     name: str,
+    tie_break: Sequence[Column] = (),
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    fact_time, event_time = times
-    event_rows = events.where(all_set(keys)).select(
-        *keys, event_time.alias("_time"), F.struct(*events.drop(*keys).columns).alias("_event")
-    )
-    fact_rows = facts.withColumn("_time", fact_time)
-    timeline = fact_rows.unionByName(event_rows, allowMissingColumns=True)
-    is_fact = F.isnull("_event")
-    swept = scan(timeline, keys, ["_time", is_fact], {name: latest_before(F.col("_event"))}, hot)
-    return swept.where(is_fact).select(*facts.columns, name)
+    """The facts of a timeline, each with the event before it."""
+    is_fact, measures = F.isnull("_event"), {name: latest_before(F.col("_event"))}
+    return scan(timeline, keys, ["_time", is_fact, *tie_break], measures, hot).where(is_fact)
 
 
 def overlap_join(

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Up to this size, computing rows twice is quicker than writing them down.
+LITTLE_BYTES = 2_000_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     return _plan_bytes(rows._jdf.queryExecution().optimizedPlan())
@@ -25,8 +28,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def reads_little(rows: DataFrame) -> bool:
-    """Whether all of their input would fit into one broadcast."""
-    return input_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    """Whether all of their input is little, and small enough for Spark to broadcast."""
+    broadcast_bytes = _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= min(LITTLE_BYTES, broadcast_bytes)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -14,7 +14,6 @@ from dimledger.model import Dimension, Feed
 from dimledger.operators import rollups
 from dimledger.operators.hot_keys import NO_HOT_KEYS
 from dimledger.operators.joins import lookup, matched, unmatched
-from dimledger.operators.sequence import last_per_key
 from dimledger.operators.temporal_joins import as_of_join
 from dimledger.scratch import materialize, reusable
 from dimledger.sources.store import Append, Changes, Replace, Snapshot, Store
@@ -81,9 +80,8 @@ def match_recent_changes(
         return lookup(recent, spans, keys, "inner").where(in_span).select(*logged.columns)
 
     def match(due: DataFrame, known: DataFrame) -> DataFrame:
-        latest = reusable(last_per_key(known, [*keys, feed.changed_at], [feed.change_id]))
         times = {"fact_time": F.col(at), "event_time": F.col(feed.changed_at)}
-        joined = as_of_join(due, latest, keys, **times, name="change")
+        joined = as_of_join(due, known, keys, **times, name="change", tie_break=[feed.change_id])
         is_recent = F.col("change")[feed.changed_at] + within >= F.col(at)
         return joined.where(is_recent).select(fact_id, *keys, "change.*")
 
@@ -95,7 +93,7 @@ def match_recent_changes(
             return {table: Append(match(new_facts, new_changes)), **logs}
         due = materialize(new_facts.unionByName(near(stored.read(fact_log), new_changes)))
         logged = on_days_of(stored.read(change_log), feed.changed_at, due, at, before=days)
-        found = match(due, new_changes.unionByName(matched(logged, due, keys)))
+        found = match(due, new_changes.unionByName(reusable(matched(logged, due, keys))))
         part = stored.excerpt(table, due.select(fact_id), [fact_id])
         others = unmatched(part.rows, due, [fact_id], NO_HOT_KEYS)
         return {table: Replace(found.unionByName(others), part.extent), **logs}

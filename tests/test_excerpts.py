@@ -1,12 +1,13 @@
 """A small batch rewrites only the files that hold its keys, with the same result."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from dimledger import FolderStore, LoadRules, load_type1, load_type2, load_type3, load_type4
+from dimledger.jobs import upkeep
 from dimledger.operators import type2
 from dimledger.plans.warehouse import CUSTOMER
 from dimledger.sources import folder_store
@@ -102,6 +103,25 @@ def test_small_and_large_type2_loads_can_follow_each_other(spark, store, version
         assert retired(store) == retired_afterwards
 
 
+def test_closing_a_key_rewrites_one_file(spark, store, versions):
+    store.save("t", versions)
+    requests = table(spark, "customer_id bigint, day date", [(3, DAY), (None, DAY)])
+    rows = upkeep.close_keys(store, "t", requests, CUSTOMER, "day")
+    was_open, closed = (3, "n", "old", FIRST, None, True), (3, "n", "old", FIRST, DAY, False)
+    assert bag(rows) == bag(versions) - bag([was_open]) + bag([closed])
+    assert retired(store) == 1
+
+
+def test_a_correction_rewrites_one_file(spark, store, versions):
+    stored = store.save("t", versions.where("is_current"))
+    feed = f"{BATCH.replace('row_no', 'change_id')}, changed_at timestamp_ntz"
+    changes, cut = table(spark, feed, [(1, 3, "m", "new", datetime(2024, 1, 1))]), date(2024, 1, 1)
+    rows = upkeep.splice_corrections(store, "t", changes, CUSTOMER, before=DAY, quarantine="lost")
+    pieces = [(3, "n", "old", FIRST, cut, False), (3, "m", "new", cut, None, True)]
+    assert bag(rows) == bag(stored.where("customer_id != 3")) + bag(pieces)
+    assert retired(store) == 1
+
+
 @pytest.mark.parametrize("limit", [("MAX_RETIRED_FILES", 2), ("MAX_RETIRED_SHARE", 0.125)])
 def test_a_table_is_written_anew_once_much_is_retired(spark, store, records, monkeypatch, limit):
     monkeypatch.setattr(folder_store, *limit)

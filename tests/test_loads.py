@@ -168,7 +168,8 @@ def test_a_new_column_needs_consent_and_is_null_in_old_history(spark, store):
     )
 
 
-def test_daily_load_quarantines_with_reasons_and_applies_a_batch_once(spark, store):
+def test_daily_load_quarantines_with_reasons_and_applies_a_batch_once(spark, any_store):
+    store = any_store
     store.save("t", table(spark, VERSIONS, STORED_VERSIONS))
     batch = table(spark, BATCH, [(1, 1, "a", "a"), (2, None, "b", "b"), (3, 1, "c", "c")])
 
