@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dimledger.functions.periods import between_days
 from dimledger.model import Dimension, Feed, LoadRules
 from dimledger.operators.batch import dated_records
-from dimledger.operators.sequence import last_per_key
+from dimledger.operators.feed import daily_changes
 from dimledger.scratch import reusable
 
 
@@ -32,7 +32,8 @@ def all_days_at_once(changes: DataFrame, dimension: Dimension, feed: Feed = Feed
     The stored tables are read and written once, however many days are pending.
     """
     records = dated_records(changes, dimension, F.to_date(feed.received_at), feed.arrival_order)
-    daily = last_per_key(records, [*dimension.delivered_keys, "day"], feed.arrival_order)
+    values = [dimension.delivered(name) for name in dimension.attributes]
+    daily = daily_changes(records, dimension.delivered_keys, values, feed.arrival_order)
     rules = LoadRules("chain", ("day",), null_keys="skip", skip_unchanged=True)
     return PendingLoad(reusable(daily), rules, F.col("day"))
 

@@ -50,7 +50,8 @@ class DailyTables:
 
     @property
     def names(self) -> list[str]:
-        return [*self.keyed, *(self.type4 or ())[1:], self.quarantine]
+        history = [self.type4[1]] if self.type4 else []
+        return [*self.keyed, *history, self.quarantine]
 
 
 def daily_load(
@@ -72,13 +73,12 @@ def daily_load(
     day = resolve_day(store.spark, load_date)
     before = store.snapshot()
     batch = with_stored_key_types(batch, before.shape(tables.keyed[0]), dimension)
-    is_repeat = batch_id is not None and before.has_applied(BatchId(batch_id))
     counted = {(name, "before"): before.read(name) for name in tables.names if before.has(name)}
-    for name in () if is_repeat else tables.keyed:
-        rows = before.read(name)
-        rows = rows.where(F.col(dimension.current)) if name == tables.type2 else rows
-        named = named_keys(batch, rows, dimension)
-        counted[name, "updated"] = matched(rows.select(*dimension.keys), named, dimension.keys)
+    if batch_id is None or not before.has_applied(BatchId(batch_id)):
+        counted |= {
+            (name, "updated"): _updated(before.read(name), name == tables.type2, batch, dimension)
+            for name in tables.keyed
+        }
 
     def plan(stored: Snapshot) -> Changes:
         return _changes(stored, tables, batch, dimension, sequence, day)
@@ -111,6 +111,13 @@ def _changes(
     return changes
 
 
+def _updated(rows: DataFrame, is_type2: bool, batch: DataFrame, dimension: Dimension) -> DataFrame:
+    """The key of every stored row that the batch updates."""
+    current = rows.where(F.col(dimension.current)) if is_type2 else rows
+    named = named_keys(batch, rows, dimension)
+    return matched(current.select(*dimension.keys), named, dimension.keys)
+
+
 def _report(
     spark: SparkSession, tables: DailyTables, counted: Mapping[tuple[str, str], DataFrame]
 ) -> DataFrame:

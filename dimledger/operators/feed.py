@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -31,19 +32,26 @@ from dimledger.scratch import materialize
 
 def build_type2(changes: DataFrame, dimension: Dimension, feed: Feed = Feed()) -> DataFrame:
     """A type 2 table from nothing: a version for each day that ends with new values."""
-    timeline = Window.partitionBy(*dimension.keys).orderBy("day")
-    end = F.lead("day").over(timeline)
+    records = _by_day(changes, dimension, feed)
+    end = F.lead("day").over(Window.partitionBy(*dimension.keys).orderBy("day"))
+    return daily_changes(records, dimension.keys, dimension.attributes, feed.effect_order).select(
+        *dimension.record_columns,
+        F.col("day").alias(dimension.start),
+        end.alias(dimension.end),
+        end.isNull().alias(dimension.current),
+    )
+
+
+def daily_changes(
+    records: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Each key's last record of every ``day`` that leaves it with other ``values`` than before."""
+    before = F.lag(F.struct(*values)).over(Window.partitionBy(*keys).orderBy("day"))
     return (
-        last_per_day(_by_day(changes, dimension, feed), dimension.keys, "day", feed.effect_order)
-        .withColumn("_values", F.struct(*dimension.attributes))
-        .withColumn("_previous", F.lag("_values").over(timeline))
-        .where(differs("_values", "_previous"))
-        .select(
-            *dimension.record_columns,
-            F.col("day").alias(dimension.start),
-            end.alias(dimension.end),
-            end.isNull().alias(dimension.current),
-        )
+        last_per_day(records, keys, "day", order)
+        .withColumn("_repeats", before.eqNullSafe(F.struct(*values)))
+        .where("NOT _repeats")
+        .drop("_repeats")
     )
 
 

@@ -173,14 +173,16 @@ class FolderStore(Store):
 
         These are replaced rows, the remains of stopped loads, and any load that is under way.
         """
-        used = {
-            "/".join(part.split("/")[:2])
-            for number in self.versions()[-keep_versions:]
-            for table in self.snapshot(number).tables.values()
-            for part in table.parts
-        }
-        present = (f"data/{name}" for name in files.list_names(self.spark, f"{self.root}/data"))
-        return [self._location(folder) for folder in present if folder not in used]
+        kept = map(self.snapshot, self.versions()[-keep_versions:])
+        used = {part for version in kept for t in version.tables.values() for part in t.parts}
+        unused = []
+        for name in files.list_names(self.spark, f"{self.root}/data"):
+            folder = f"data/{name}"
+            if any(f"{folder}/{half}" in used for half in (CURRENT_FOLDER, SETTLED_FOLDER)):
+                unused += [part for part in self._sorted_parts(folder) if part not in used]
+            elif folder not in used:
+                unused.append(folder)
+        return [self._location(folder) for folder in unused]
 
     def scan(
         self, table: TableFiles, only: Iterable[str] | None = None, extra: Sequence[Column] = ()
@@ -243,9 +245,13 @@ class FolderStore(Store):
             kept, moving = stored.without(change.extent), stored
         rows = change.rows.union(_settled(self.scan(moving, change.extent), flag))
         rows.withColumn("_current", is_true(flag)).write.partitionBy("_current").parquet(location)
+        return kept.with_parts(self._sorted_parts(folder))
+
+    def _sorted_parts(self, folder: str) -> dict[str, str]:
+        """The parts into which a type 2 load has sorted its rows, with those that each gives."""
         kinds = {CURRENT_FOLDER: CURRENT_ROWS, SETTLED_FOLDER: SETTLED_ROWS}
-        written = (name for name in files.list_names(self.spark, location) if name in kinds)
-        return kept.with_parts({f"{folder}/{name}": kinds[name] for name in written})
+        names = files.list_names(self.spark, self._location(folder))
+        return {f"{folder}/{name}": kinds[name] for name in names if name in kinds}
 
     def _publish(
         self, base: Version, written: Mapping[str, TableFiles], batch: BatchId | None

@@ -2,6 +2,7 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -74,6 +75,16 @@ def test_closed_history_is_not_rewritten_by_later_loads(spark, store):
     assert bag(second.select("address")) == bag([("0",), ("1",), ("2",)])
 
 
+def test_every_file_is_either_read_or_offered_for_expiry(spark, store):
+    store.save("t", table(spark, VERSIONS, [(1, "n", "0", DAY, None, True)]))
+    for nth in "12":
+        loaded = load_type2(store, "t", moved_to(nth), CUSTOMER, load_date=DAY)
+    read = {Path(urlparse(uri).path) for uri in loaded.inputFiles()}
+    unused = {file for folder in store.unused_folders() for file in Path(folder).rglob("*.parquet")}
+    assert unused == set(Path(store.root).rglob("*.parquet")) - read
+    assert store.unused_folders(keep_versions=3) == []
+
+
 def test_the_first_load_leaves_adopted_history_where_it_is(spark, store, tmp_path):
     closed, unflagged = (1, "n", "closed", DAY, DAY, False), (1, "n", "unflagged", DAY, None, None)
     exported = table(spark, VERSIONS, [closed, unflagged, (1, "n", "0", DAY, None, True)])
