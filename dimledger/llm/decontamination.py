@@ -136,7 +136,7 @@ def _scan(docs: DataFrame, windows: DataFrame, lead_words: int, counts_rows: boo
     start, length = F.col("start"), F.col("length")
     here = F.slice("words", start + 1, length)
     is_tally = F.lit(counts_rows) & (start == F.size("words"))
-    is_hit = F.col("window").isNotNull() & (F.col("window") == here)
+    is_hit = (F.array_size("window") == length) & (F.col("window") == here)
     lead = F.when(start < F.size("words"), F.xxhash64(F.slice("words", start + 1, lead_words)))
     return (
         docs.select(document_key().alias("key"), _words().alias("words"))
