@@ -35,7 +35,7 @@ class Training:
 
     :param hash_bits: each template has ``2 ** hash_bits`` weights, which bounds the model's size.
     :param l1: the penalty for each pass over a shard; it adds up as the loss does.
-    :param max_examples: beyond about so many labelled rows, a sample by hash of the text is used.
+    :param max_examples: beyond about so many labelled texts, a sample by their hash is used.
     :param shard_bytes: the text that one task learns from.
     """
 
@@ -89,10 +89,9 @@ def fit_toxicity(
     """
     is_toxic = (F.col(label).cast("int") != 0).cast("double")
     labelled = examples.select(whole_text().alias("text"), is_toxic.alias("label")).dropna()
-    n_rows, n_bytes = labelled.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    if not n_rows:
-        return ToxicityModel(np.array([training.bias_slot]), np.array([-1.0]), training)
-    share = min(1.0, training.max_examples / n_rows)
+    sizes = F.approx_count_distinct("text"), F.zeroifnull(F.sum(F.octet_length("text")))
+    n_texts, n_bytes = labelled.agg(*sizes).first()
+    share = training.max_examples / max(n_texts, training.max_examples)
     n_shards = max(1, math.ceil(share * n_bytes / training.shard_bytes))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(2**32)) / 2**32
     distinct = labelled.where(draw < share).groupBy("text").agg(F.avg("label").alias("label"))
@@ -111,6 +110,8 @@ def fit_toxicity(
         .toArrow()
         .sort_by("slot")
     )
+    if not weights.num_rows:
+        return ToxicityModel(np.array([training.bias_slot]), np.array([-1.0]), training)
     slots, sums, n_examples = (column.to_numpy() for column in weights.columns)
     return ToxicityModel(slots, sums / n_examples[-1], training)
 
