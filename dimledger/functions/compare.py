@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def all_set(columns: Sequence[str]) -> Column:

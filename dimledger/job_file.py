@@ -13,11 +13,12 @@ from dimledger.functions.text import without_cosmetics
 from dimledger.jobs import loads, upkeep
 from dimledger.model import Dimension, LoadRules
 from dimledger.operators import audit
+from dimledger.operators.batch import resolve_day
 from dimledger.sources import csv
 from dimledger.sources.database import Database
 from dimledger.sources.database_store import DatabaseStore
 from dimledger.sources.folder_store import FolderStore
-from dimledger.sources.store import Append, Changes, Snapshot, Store
+from dimledger.sources.store import Append, Changes, LoadedOn, Snapshot, Store
 
 # The names by which a file can set ``LoadRules.compare_as``.
 TEXT_FORMS = {"without_cosmetics": without_cosmetics}
@@ -60,15 +61,16 @@ class JobFile:
     def load(self, batch: str, load_date: date | None = None, batch_id: str | None = None) -> None:
         """Load the Parquet table, or the folder of CSV files, at the location ``batch``."""
         spark = self.store.spark
+        load_date = resolve_day(spark, load_date)
 
         def plan(stored: Snapshot) -> Changes:
             if self.layout is None:
                 return self._changes(stored, spark.read.parquet(batch), load_date)
-            lines = csv.parse(csv.read_folder(spark, batch), self.layout).materialized()
+            lines = csv.read_delivery(csv.scan_folder(spark.read, batch), self.layout)
             changes = self._changes(stored, lines.records, load_date)
             return {**changes, self.quarantine: Append(lines.rejects)}
 
-        self.store.update(plan, batch_id)
+        self.store.update(plan, batch_id, dating=LoadedOn(load_date))
 
     def audit(self) -> DataFrame:
         """One row per key and broken invariant."""
@@ -89,12 +91,13 @@ class JobFile:
         upkeep.compact(self.store, self.table, self.dimension)
 
     def roll_back(self, first_bad_day: date) -> None:
+        """Type 4 records that compete for a key are kept in the table ``<history>_set_aside``."""
         self._require_type(2, 4)
         if self.type == 2:
             upkeep.roll_back(self.store, self.table, self.dimension, first_bad_day)
         else:
-            tables = self.table, self.history
-            upkeep.roll_back_type4(self.store, *tables, self.dimension, first_bad_day)
+            pair = self.store, self.table, self.history, self.dimension
+            upkeep.roll_back_type4(*pair, first_bad_day, quarantine=f"{self.history}_set_aside")
 
     def _require_type(self, *types: int) -> None:
         if self.type not in types:

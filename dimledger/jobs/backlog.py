@@ -6,12 +6,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimledger.functions.periods import between_days
 from dimledger.model import Dimension, Feed, LoadRules
-from dimledger.operators.batch import dated_records
+from dimledger.operators.batch import CHAIN_LINKS, dated_records
 from dimledger.operators.feed import daily_changes
 from dimledger.scratch import reusable
 
@@ -34,6 +34,10 @@ def all_days_at_once(changes: DataFrame, dimension: Dimension, feed: Feed = Feed
     records = dated_records(changes, dimension, F.to_date(feed.received_at), feed.arrival_order)
     values = [dimension.delivered(name) for name in dimension.attributes]
     daily = daily_changes(records, dimension.delivered_keys, values, feed.arrival_order)
+    if not dimension.overwritten:
+        timeline = Window.partitionBy(*dimension.delivered_keys).orderBy("day")
+        links = F.lag("day").over(timeline).isNull(), F.lead("day").over(timeline)
+        daily = daily.withColumns(dict(zip(CHAIN_LINKS, links)))
     rules = LoadRules("chain", ("day",), null_keys="skip", skip_unchanged=True)
     return PendingLoad(reusable(daily), rules, F.col("day"))
 

@@ -23,7 +23,7 @@ from dimledger.operators.batch import (
 from dimledger.operators.joins import matched
 from dimledger.operators.sequence import last_per_key
 from dimledger.scratch import materialize
-from dimledger.sources.store import Append, BatchId, Changes, Snapshot, Store
+from dimledger.sources.store import Append, BatchId, Changes, LoadedOn, Snapshot, Store
 
 
 @dataclass(frozen=True)
@@ -73,19 +73,21 @@ def daily_load(
     day = resolve_day(store.spark, load_date)
     before = store.snapshot()
     batch = with_stored_key_types(batch, before.shape(tables.keyed[0]), dimension)
-    counted = {(name, "before"): before.read(name) for name in tables.names if before.has(name)}
-    if batch_id is None or not before.has_applied(BatchId(batch_id)):
-        counted |= {
-            (name, "updated"): _updated(before.read(name), name == tables.type2, batch, dimension)
-            for name in tables.keyed
-        }
+    old = {name: before.read(name) for name in tables.names if before.has(name)}
+    is_repeat = batch_id is not None and before.has_applied(BatchId(batch_id))
 
     def plan(stored: Snapshot) -> Changes:
         return _changes(stored, tables, batch, dimension, sequence, day)
 
-    after = store.update(plan, batch_id)
-    counted |= {(name, "after"): after.read(name) for name in tables.names}
-    return _report(store.spark, tables, counted)
+    after = store.update(plan, batch_id, dating=LoadedOn(day), base=before)
+    new = {name: after.read(name) for name in tables.names}
+    tallies = _stored_tallies(old, new, tables, dimension)
+    if tables.type3 and not is_repeat:
+        # A shift leaves no row behind that could be counted.
+        stored_keys = old[tables.type3].select(*dimension.keys)
+        shifted = matched(stored_keys, named_keys(batch, stored_keys, dimension), dimension.keys)
+        tallies.append(_tally(shifted, tables.type3, updated=1))
+    return _report(store.spark, tables, tallies)
 
 
 def _changes(
@@ -111,29 +113,41 @@ def _changes(
     return changes
 
 
-def _updated(rows: DataFrame, is_type2: bool, batch: DataFrame, dimension: Dimension) -> DataFrame:
-    """The key of every stored row that the batch updates."""
-    current = rows.where(F.col(dimension.current)) if is_type2 else rows
-    named = named_keys(batch, rows, dimension)
-    return matched(current.select(*dimension.keys), named, dimension.keys)
+def _stored_tallies(
+    old: Mapping[str, DataFrame],
+    new: Mapping[str, DataFrame],
+    tables: DailyTables,
+    dimension: Dimension,
+) -> list[DataFrame]:
+    """Each update adds a closed row under type 2, and a row of history under type 4."""
+    tallies = []
+    for figure, sign, state in (("before", -1, old), ("after", 1, new)):
+        for name, rows in state.items():
+            closed = F.when(~F.col(dimension.current), sign) if name == tables.type2 else 0
+            tallies.append(_tally(rows, name, updated=closed, **{figure: 1}))
+        if tables.type4:
+            current, history = tables.type4
+            tallies.append(_tally(state[history], current, updated=sign))
+    return tallies
+
+
+def _tally(
+    rows: DataFrame, table: Column | str, before: int = 0, updated: Column | int = 0, after: int = 0
+) -> DataFrame:
+    """What each of the rows adds to the figures of a table."""
+    return rows.select(*map(F.lit, (table, before, updated, after)))
 
 
-def _report(
-    spark: SparkSession, tables: DailyTables, counted: Mapping[tuple[str, str], DataFrame]
-) -> DataFrame:
-    """Count the rows that are given per table and figure, all in one pass."""
-    every_table = spark.range(1, numPartitions=1).select(F.explode(F.lit(tables.names)), F.lit(""))
-    tagged = (rows.select(F.lit(name), F.lit(figure)) for (name, figure), rows in counted.items())
-    before, updated, after = (
-        F.count_if(F.col("figure") == figure) for figure in ("before", "updated", "after")
-    )
+def _report(spark: SparkSession, tables: DailyTables, tallies: list[DataFrame]) -> DataFrame:
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(tables.names)).alias("name"))
+    every_table = _tally(names, F.col("name")).toDF("table_name", "before", "updated", "after")
     return (
-        reduce(DataFrame.union, tagged, every_table.toDF("table_name", "figure"))
+        reduce(DataFrame.union, tallies, every_table)
         .groupBy("table_name")
         .agg(
-            before.alias("rows_before"),
-            updated.alias("rows_updated"),
-            (after - before).alias("rows_inserted"),
-            after.alias("rows_after"),
+            F.sum("before").alias("rows_before"),
+            F.sum("updated").alias("rows_updated"),
+            (F.sum("after") - F.sum("before")).alias("rows_inserted"),
+            F.sum("after").alias("rows_after"),
         )
     )

@@ -7,29 +7,38 @@ is given a ``batch_id`` does nothing if that batch has been applied before.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimledger.functions.compare import all_set
+from dimledger.jobs.version_keys import keyed_changes
 from dimledger.model import Dimension, LoadRules
 from dimledger.operators import type1, type2, type3, type4
-from dimledger.operators.batch import LoadDate, from_records, named_keys
-from dimledger.scratch import materialize
+from dimledger.operators.batch import (
+    Delivery,
+    LoadDate,
+    as_delivery,
+    as_stored,
+    named_keys,
+    resolve_day,
+)
+from dimledger.operators.joins import lookup
+from dimledger.operators.schema import conform, has_column
 from dimledger.sources import csv
 from dimledger.sources.store import (
     Append,
     Changes,
     Excerpt,
+    LoadedOn,
     Replace,
     ReplaceCurrent,
     Snapshot,
     Store,
 )
 
-Delivery = DataFrame | Iterable[Mapping[str, object]]
-
 
 def load_type1(
     store: Store,
@@ -51,12 +60,33 @@ def load_type1(
 def load_type1_with_actions(
     store: Store, table: str, batch: Delivery, dimension: Dimension, rules: LoadRules = LoadRules()
 ) -> DataFrame:
-    """A type 1 load whose result says in ``action`` which rows were kept, updated or inserted."""
-    stored = store.read(table)
-    load = type1.merge(stored, _as_table(batch, stored, dimension, rules), dimension, rules)
-    marked = materialize(load.table_with_actions)
-    store.write({table: Replace(marked.drop("action"))})
-    return marked
+    """A type 1 load whose result says in ``action`` which rows were kept, updated or inserted.
+
+    A row counts as updated if its key was stored and the batch names it, changed or not.
+    """
+    before, keys, has_key = store.snapshot(), dimension.keys, all_set(dimension.keys)
+    old = before.read(table)
+    delivered = as_delivery(batch, old, dimension, rules.sequence)
+
+    def plan(stored: Snapshot) -> Changes:
+        return type1_changes(stored, table, delivered, dimension, rules)
+
+    def marked(rows: DataFrame, action: str) -> DataFrame:
+        return rows.withColumn("action", F.lit(action))
+
+    new = store.update(plan, base=before).read(table)
+    seen = marked(named_keys(delivered, old, dimension), "inserted")
+    seen = seen.union(marked(old.select(*keys), "updated")).groupBy(*keys)
+    actions = seen.agg(F.max("action").alias("action"), F.min("action").alias("_least"))
+    keyed = lookup(new.where(has_key), actions.where("_least = 'inserted'"), keys).select(
+        *new.columns, F.coalesce("action", F.lit("kept")).alias("action")
+    )
+    # Rows without a key can't be told apart once they are stored.
+    kept = old.where(~has_key & F.lit(rules.untouched == "keep"))
+    records = conform(delivered.select(*as_stored(dimension, new)), new.schema)
+    inserted = records.where(~has_key & F.lit(rules.null_keys == "insert"))
+    keyless = marked(conform(kept, new.schema), "kept").union(marked(inserted, "inserted"))
+    return keyed.union(keyless)
 
 
 def load_type2(
@@ -70,18 +100,19 @@ def load_type2(
     batch_id: str | None = None,
 ) -> DataFrame:
     """Close the current versions of the batch's keys and open new ones, by default as of today."""
+    day = resolve_day(store.spark, load_date)
 
     def plan(stored: Snapshot) -> Changes:
-        return type2_changes(stored, table, batch, dimension, rules, load_date)
+        return type2_changes(stored, table, batch, dimension, rules, day)
 
-    return store.update(plan, batch_id).read(table)
+    return store.update(plan, batch_id, dating=_loaded_on(day)).read(table)
 
 
 def load_type2_from_csv(
     store: Store,
     table: str,
     folder: str,
-    layout: csv.CsvLayout,
+    layout: csv.CsvLayout | None,
     dimension: Dimension,
     rules: LoadRules = LoadRules(),
     *,
@@ -92,15 +123,19 @@ def load_type2_from_csv(
     """Load all CSV files of a folder as one batch, ordered by file name and line.
 
     Lines that can't be used are added to the ``quarantine`` table in the same commit.
+
+    :param layout: None to read the dimension's columns with the types that they are stored with.
     """
+    day = resolve_day(store.spark, load_date)
     in_file_order = replace(rules, sequence=csv.LINE_ORDER)
 
     def plan(stored: Snapshot) -> Changes:
-        lines = csv.parse(csv.read_folder(store.spark, folder), layout).materialized()
-        changes = type2_changes(stored, table, lines.records, dimension, in_file_order, load_date)
+        columns = layout or csv.CsvLayout.of_table(stored.shape(table), dimension)
+        lines = csv.read_delivery(csv.scan_folder(store.spark.read, folder), columns)
+        changes = type2_changes(stored, table, lines.records, dimension, in_file_order, day)
         return {**changes, quarantine: Append(lines.rejects)}
 
-    return store.update(plan, batch_id).read(table)
+    return store.update(plan, batch_id, dating=_loaded_on(day)).read(table)
 
 
 def load_type3(
@@ -135,18 +170,19 @@ def load_type4(
 
     Returns the new state, from which both tables can be read as of this batch.
     """
+    day = resolve_day(store.spark, load_date)
 
     def plan(stored: Snapshot) -> Changes:
-        return type4_changes(stored, current, history, batch, dimension, rules, load_date)
+        return type4_changes(stored, current, history, batch, dimension, rules, day)
 
-    return store.update(plan, batch_id)
+    return store.update(plan, batch_id, dating=_loaded_on(day))
 
 
 def type1_changes(
     stored: Snapshot, table: str, batch: Delivery, dimension: Dimension, rules: LoadRules
 ) -> Changes:
     """The writes of a type 1 load."""
-    delivered = _as_table(batch, stored.shape(table), dimension, rules)
+    delivered = as_delivery(batch, stored.shape(table), dimension, rules.sequence)
     part = _within_reach(stored, table, delivered, dimension, rules)
     return {table: Replace(type1.merge(part.rows, delivered, dimension, rules).table, part.extent)}
 
@@ -160,21 +196,27 @@ def type2_changes(
     load_date: LoadDate,
 ) -> Changes:
     """The writes of a type 2 load. Closed history is left alone unless the rules alter it."""
-    delivered = _as_table(batch, stored.shape(table), dimension, rules)
+    shape = stored.shape(table)
+    if rules.on_duplicate == "fanout" and has_column(shape, dimension.surrogate):
+        raise ValueError("a fanout load would store some surrogate keys twice")
+    delivered = as_delivery(batch, shape, dimension, rules.sequence)
     alters_history = rules.untouched == "drop" or dimension.overwritten
     needed = None if alters_history else F.col(dimension.current)
     part = _within_reach(stored, table, delivered, dimension, rules, needed)
     load = type2.merge(part.rows, delivered, dimension, rules, load_date)
     if alters_history:
-        return {table: Replace(load.table, part.extent)}
-    return {table: ReplaceCurrent(load.successors, dimension.current, part.extent)}
+        change = Replace(load.table, part.extent, dimension.current)
+    else:
+        change = ReplaceCurrent(load.successors, dimension.current, part.extent)
+    return keyed_changes(stored, table, change, dimension)
 
 
 def type3_changes(
     stored: Snapshot, table: str, batch: Delivery, dimension: Dimension, rules: LoadRules
 ) -> Changes:
     """The writes of a type 3 load."""
-    delivered = _as_table(batch, type3.as_records(stored.shape(table), dimension), dimension, rules)
+    records = type3.as_records(stored.shape(table), dimension)
+    delivered = as_delivery(batch, records, dimension, rules.sequence)
     part = _within_reach(stored, table, delivered, dimension, rules)
     return {table: Replace(type3.merge(part.rows, delivered, dimension, rules).table, part.extent)}
 
@@ -189,7 +231,7 @@ def type4_changes(
     load_date: LoadDate,
 ) -> Changes:
     """The writes of a type 4 load. The history table's rows are neither read nor rewritten."""
-    delivered = _as_table(batch, stored.shape(current), dimension, rules)
+    delivered = as_delivery(batch, stored.shape(current), dimension, rules.sequence)
     part = _within_reach(stored, current, delivered, dimension, rules)
     load = type4.merge(part.rows, stored.shape(history), delivered, dimension, rules, load_date)
     return {current: Replace(load.current, part.extent), history: Append(load.archived)}
@@ -210,9 +252,6 @@ def _within_reach(
     return stored.excerpt(table, named, dimension.keys, condition)
 
 
-def _as_table(
-    batch: Delivery, stored: DataFrame, dimension: Dimension, rules: LoadRules
-) -> DataFrame:
-    if isinstance(batch, DataFrame):
-        return batch
-    return from_records(batch, stored, dimension, rules.sequence)
+def _loaded_on(day: date | Column) -> LoadedOn | None:
+    """A load whose records are dated one by one has no day of its own."""
+    return None if isinstance(day, Column) else LoadedOn(day)

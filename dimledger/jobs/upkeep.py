@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.compare import as_tuple
 from dimledger.jobs.loads import load_type2
+from dimledger.jobs.version_keys import KEY_COUNTER, KEY_MAP, keyed_changes
 from dimledger.model import Dimension, Feed, LoadRules
 from dimledger.operators import extracts, upkeep
 from dimledger.operators.feed import backdated, splice
 from dimledger.operators.joins import unmatched
-from dimledger.operators.schema import conform
+from dimledger.operators.schema import conform, has_column, require_columns
 from dimledger.scratch import materialize
 from dimledger.sources.folder_store import FolderStore, Version
-from dimledger.sources.store import Append, Changes, Replace, ReplaceCurrent, Snapshot, Store
+from dimledger.sources.store import (
+    Append,
+    Changes,
+    Extent,
+    Replace,
+    ReplaceCurrent,
+    Snapshot,
+    Store,
+    UndoneFrom,
+)
 
 
 def sync_with_extract(
@@ -67,7 +77,8 @@ def splice_corrections(
         corrections = backdated(changes, dimension, before, feed)
         part = stored.excerpt(table, corrections.select(*dimension.keys), dimension.keys)
         result = splice(part.rows, corrections, dimension)
-        return {table: Replace(result.table, part.extent), quarantine: Append(result.uncovered)}
+        spliced = _new_versions(stored, table, result.table, dimension, part.extent)
+        return {**spliced, quarantine: Append(result.uncovered)}
 
     return store.update(plan, batch_id).read(table)
 
@@ -77,38 +88,67 @@ def repair(store: Store, table: str, dimension: Dimension, *, quarantine: str) -
 
     def plan(stored: Snapshot) -> Changes:
         rows = upkeep.repair(stored.read(table), dimension)
-        return {table: Replace(rows.kept), quarantine: Append(rows.set_aside)}
+        repaired = _new_versions(stored, table, rows.kept, dimension)
+        return {**repaired, quarantine: Append(rows.set_aside)}
 
     return store.update(plan).read(table)
 
 
 def compact(store: Store, table: str, dimension: Dimension) -> DataFrame:
-    """Merge the versions of a type 2 table that changed nothing."""
-    return store.rewrite(table, lambda rows: upkeep.compact(rows, dimension))
+    """Merge the versions of a type 2 table that changed nothing.
+
+    Surrogate keys that go are added to the table ``<table>_key_map``, for facts to follow.
+    """
+
+    def plan(stored: Snapshot) -> Changes:
+        versions = stored.read(table)
+        compacted, moves = upkeep.compact(versions, dimension), {}
+        if has_column(versions, dimension.surrogate):
+            compacted = materialize(compacted)
+            moves[table + KEY_MAP] = Append(upkeep.merged_keys(versions, compacted, dimension))
+        return {**_new_versions(stored, table, compacted, dimension), **moves}
+
+    return store.update(plan).read(table)
 
 
 def roll_back(store: Store, table: str, dimension: Dimension, first_bad_day: date) -> DataFrame:
-    """Undo a type 2 table's loads from a day on."""
-    return store.rewrite(table, lambda rows: upkeep.roll_back(rows, dimension, first_bad_day))
+    """Undo a type 2 table's loads from a day on. Their batch ids can then be loaded again."""
+
+    def plan(stored: Snapshot) -> Changes:
+        rows = upkeep.roll_back(stored.read(table), dimension, first_bad_day)
+        return _new_versions(stored, table, rows, dimension)
+
+    return store.update(plan, dating=UndoneFrom(first_bad_day, table)).read(table)
 
 
 def roll_back_type4(
-    store: Store, current: str, history: str, dimension: Dimension, first_bad_day: date
+    store: Store,
+    current: str,
+    history: str,
+    dimension: Dimension,
+    first_bad_day: date,
+    *,
+    quarantine: str,
 ) -> Snapshot:
-    """Undo the replacements in a pair of type 4 tables from a day on.
+    """Undo a type 4 pair's loads from a day on. Their batch ids can then be loaded again.
 
-    The tables don't say when a key was first loaded, so keys that were added since then stay.
+    Loads that a folder store has applied are undone exactly, from its version before them. For any
+    others there is only the history table to go by. Keys that they added then stay, and so does a
+    key whose earlier record is ambiguous; its competing records go to the ``quarantine`` table.
     """
+    is_undone = F.col(dimension.replaced_on) >= first_bad_day
 
     def plan(stored: Snapshot) -> Changes:
-        is_undone = F.col(dimension.replaced_on) >= first_bad_day
-        undone = stored.read(history).where(is_undone)
+        before = stored.before_loads(current, first_bad_day)
+        archived = before.read(history).where(is_undone)
+        rows = upkeep.restore(before.read(current), archived, dimension)
         return {
-            current: Replace(upkeep.restore(stored.read(current), undone, dimension)),
+            current: Replace(rows.kept),
             history: Replace(stored.read(history).where(~is_undone.eqNullSafe(True))),
+            quarantine: Append(rows.set_aside),
         }
 
-    return store.update(plan)
+    return store.update(plan, dating=UndoneFrom(first_bad_day, current))
 
 
 def archive_history(
@@ -127,29 +167,56 @@ def add_inferred_members(
     store: Store, table: str, facts: DataFrame, dimension: Dimension, at: str
 ) -> DataFrame:
     """Append placeholder versions, with null attributes, for early facts, and return them."""
-    versions = store.read(table)
+    before = store.snapshot()
+    versions = before.read(table)
     placeholders = materialize(upkeep.infer_members(facts, versions, dimension, at))
-    store.write({table: Append(conform(placeholders, versions.schema))})
+    added = Append(conform(placeholders, versions.schema))
+    store.update(lambda stored: keyed_changes(stored, table, added, dimension), base=before)
     return placeholders
 
 
 def erase_keys(
-    source: Store, target: Store, tables: Sequence[str], erased: DataFrame, keys: Sequence[str]
+    source: Store,
+    target: Store,
+    tables: Sequence[str],
+    erased: DataFrame,
+    keys: Sequence[str],
+    *,
+    other_keys: Mapping[str, Sequence[str]] | None = None,
 ) -> Snapshot:
     """Rewrite tables without any row of the ``erased`` keys.
 
     A database can be its own target. A folder store keeps its earlier versions, erased rows
     included, so it must be rewritten into a new one; retiring the old folder is up to its owner.
+    All of its tables move, quarantines and the logs of streams too, whether or not they are named.
     The new store knows the batches of the old, so none of them can bring erased rows back.
+
+    :param other_keys: the key columns of each table that calls them otherwise, or none for a table
+        that says nothing about anyone. Any other table without the ``keys`` stops the job before
+        it writes.
     """
     stored = source.snapshot()
+    every_table = [*tables, *stored.tables] if isinstance(stored, Version) else tables
+    columns = {name: () if name.endswith((KEY_COUNTER, KEY_MAP)) else keys for name in every_table}
+    columns |= other_keys or {}
+    for name, own_keys in columns.items():
+        require_columns(stored.shape(name), own_keys, f"table {name}")
     if isinstance(target, FolderStore):
         if target.snapshot().tables:
             raise ValueError("erase into an empty store, so that no version keeps erased rows")
         if isinstance(stored, Version):
             target.inherit_batches(stored)
 
-    def plan(_: Snapshot) -> Changes:
-        return {name: Replace(unmatched(stored.read(name), erased, keys)) for name in tables}
+    def remainder(name: str) -> Replace:
+        rows, own_keys = stored.read(name), columns[name]
+        if own_keys:
+            rows = unmatched(rows, erased.select(*keys).toDF(*own_keys), own_keys)
+        return Replace(rows, flag=stored.tables[name].flag if isinstance(stored, Version) else None)
+
+    return target.update(lambda _: {name: remainder(name) for name in columns})
+
 
-    return target.update(plan)
+def _new_versions(
+    stored: Snapshot, table: str, rows: DataFrame, dimension: Dimension, extent: Extent = None
+) -> Changes:
+    return keyed_changes(stored, table, Replace(rows, extent, dimension.current), dimension)

@@ -28,6 +28,8 @@ class Dimension:
     :param end: type 2, first day on which a version no longer holds; null while it is open.
     :param current: type 2, the flag that loads match on.
     :param replaced_on: type 4, the day on which a history row left the current table.
+    :param surrogate: type 2. If the table has this column, every new version gets a key in it.
+    :param number: type 2, a version's place among those of its key, where a table has it.
     """
 
     keys: tuple[str, ...]
@@ -39,6 +41,8 @@ class Dimension:
     end: str = "end_date"
     current: str = "is_current"
     replaced_on: str = "modify_on"
+    surrogate: str = "version_key"
+    number: str = "version_no"
 
     def __post_init__(self) -> None:
         if not self.keys or not self.versioned:

@@ -10,19 +10,25 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dimledger.errors import BatchRefused, MissingColumns
 from dimledger.functions.compare import all_of, all_set, as_tuple
 from dimledger.model import Dimension, LoadRules
-from dimledger.operators.hot_keys import HotKeys
+from dimledger.operators.hot_keys import HotKeys, KeyPairs
 from dimledger.operators.joins import lookup
 from dimledger.operators.schema import column_types, require_columns
 from dimledger.operators.sequence import Ordered, last_per_key, previous
 from dimledger.scratch import materialize, reusable
 
+Delivery = DataFrame | Iterable[Mapping[str, object]]
 LoadDate = date | Column | None
 
+# Whether a record is its key's first, and the day of the next. A delivery in which every record
+# starts a version may bring these along, which spares a chained type 2 load its shuffle.
+CHAIN_LINKS = ("_is_first", "_until")
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -32,6 +38,7 @@ class Batch:
         record takes effect as ``_day``, and its place in the delivery as ``_seq``.
     :param hot: the keys with very many records.
     :param hot_stored: the keys with very many current rows in the table.
+    :param pairs: the keys whose records (left) and current rows (right) make very many pairs.
     """
 
     rows: DataFrame
@@ -39,6 +46,7 @@ class Batch:
     rules: LoadRules
     hot: HotKeys
     hot_stored: HotKeys
+    pairs: KeyPairs
 
     @classmethod
     def prepare(
@@ -58,6 +66,7 @@ class Batch:
             *as_stored(dimension, current),
             F.lit(day).cast("date").alias("_day"),
             as_tuple(*sequence or [F.lit(0)]).alias("_seq"),
+            *(link for link in CHAIN_LINKS if link in delivered.columns),
         )
         has_key = all_set(dimension.keys)
         if rules.null_keys == "skip":
@@ -67,7 +76,7 @@ class Batch:
             rows = last_per_key(rows.where(has_key), dimension.keys, ["_seq"])
             rows = reusable(rows.unionByName(keyless) if rules.null_keys == "insert" else rows)
         hot, hot_stored = HotKeys(rows, dimension.keys), HotKeys(current, dimension.keys)
-        return cls(rows, dimension, rules, hot, hot_stored)
+        return cls(rows, dimension, rules, hot, hot_stored, KeyPairs(rows, current, dimension.keys))
 
     @property
     def record(self) -> Column:
@@ -144,30 +153,33 @@ def named_keys(delivered: DataFrame, stored: DataFrame, dimension: Dimension) ->
     return typed.select(*dimension.delivered_keys).toDF(*dimension.keys)
 
 
-def from_records(
-    records: Iterable[Mapping[str, object]],
-    stored: DataFrame,
-    dimension: Dimension,
-    sequence: Sequence[str],
+def as_delivery(
+    batch: Delivery, stored: DataFrame, dimension: Dimension, sequence: Sequence[str]
 ) -> DataFrame:
-    """A delivery from a list of dicts, typed like the ``stored`` records and in list order.
+    """A batch as a table. A list of dicts is typed like the ``stored`` records.
 
-    It is handed over as an Arrow table, whose size Spark knows and can choose its joins by.
+    Its records keep their own values of a ``sequence`` column, and only if none has that field do
+    their places in the list stand in. It is handed over as an Arrow table, whose size Spark knows
+    and can choose its joins by.
     """
+    if isinstance(batch, DataFrame):
+        return batch
     require_columns(stored, dimension.record_columns, "stored table")
-    types = column_types(stored)
-    fields = [
-        StructField(dimension.delivered(name), types[name.lower()])
-        for name in dimension.record_columns
-    ]
-    rows = []
-    for place, record in enumerate(records):
-        values = {name.lower(): value for name, value in record.items()}
-        if missing := [field.name for field in fields if field.name.lower() not in values]:
-            raise MissingColumns(f"record {place} of the batch lacks the fields {missing}")
-        rows.append([values[field.name.lower()] for field in fields] + [place] * len(sequence))
-    schema = StructType(fields + [StructField(name, LongType()) for name in sequence])
-    columns = {name: [row[nth] for row in rows] for nth, name in enumerate(schema.names)}
+    records = [{name.lower(): value for name, value in record.items()} for record in batch]
+
+    def values(name: str) -> list:
+        if lacking := [place for place, record in enumerate(records) if name.lower() not in record]:
+            raise MissingColumns(f"record {lacking[0]} of the batch lacks the field {name!r}")
+        return [record[name.lower()] for record in records]
+
+    stored_types = column_types(stored)
+    types = {dimension.delivered(n): stored_types[n.lower()] for n in dimension.record_columns}
+    columns = {name: values(name) for name in types}
+    for name in (name for name in sequence if name.lower() not in map(str.lower, columns)):
+        is_given = any(name.lower() in record for record in records)
+        columns[name] = pa.array(values(name)) if is_given else pa.array(range(len(records)), "i8")
+        types[name] = from_arrow_type(columns[name].type, prefer_timestamp_ntz=True)
+    schema = StructType([StructField(name, kind) for name, kind in types.items()])
     return stored.sparkSession.createDataFrame(pa.table(columns), schema)
 
 

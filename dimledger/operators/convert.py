@@ -13,6 +13,7 @@ from dimledger.model import Dimension
 from dimledger.operators.hot_keys import HotKeys
 from dimledger.operators.joins import lookup
 from dimledger.operators.point_in_time import present_versions
+from dimledger.operators.schema import has_column
 from dimledger.operators.sequence import (
     first_per_key,
     following,
@@ -26,6 +27,8 @@ from dimledger.scratch import materialize
 
 # The low bits of a surrogate key tell apart the versions whose hashes agree in the other bits.
 _COLLISION_BITS = 8
+# The highest bits stay clear: one is the sign, and one leaves room for the keys of later loads.
+_SPARE_BITS = 2
 
 
 def type2_to_type3(versions: DataFrame, dimension: Dimension) -> DataFrame:
@@ -116,25 +119,21 @@ def type2_to_type6(versions: DataFrame, dimension: Dimension) -> DataFrame:
 def with_surrogate_keys(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """The distinct versions, numbered per key as ``version_no``, with a unique ``version_key``.
 
-    The surrogate is a hash of the key and the number, so it needs no global counter and survives
-    later loads. The few versions whose hashes collide are told apart by their rank.
+    A table that has keys keeps them and is only numbered anew. Otherwise the key is a hash of the
+    business key and the number, so the same table always gets the same keys. The few versions
+    whose hashes collide are told apart by their rank. Later loads issue keys above all of these.
     """
-    keys = dimension.keys
-    keyed = versions.where(all_set(keys)).select(*dimension.version_columns)
-    numbers = {"_before": position()}
-    hot = HotKeys(keyed, keys)
-    hashed = F.shiftrightunsigned(F.xxhash64(*keys, "_before"), _COLLISION_BITS + 1)
-    colliding = Window.partitionBy("_hash").orderBy(dimension.start, *keys, "_before")
-    rank = F.row_number().over(colliding)
-    return (
-        scan(keyed.distinct(), keys, _full_order(dimension), numbers, hot)
-        .withColumn("_hash", hashed)
-        .select(
-            (F.shiftleft("_hash", _COLLISION_BITS) + rank - 1).alias("version_key"),
-            (F.col("_before") + 1).alias("version_no"),
-            *dimension.version_columns,
-        )
-    )
+    keys, key, number = dimension.keys, dimension.surrogate, dimension.number
+    own_key = [key] if has_column(versions, key) else []
+    keyed = versions.where(all_set(keys)).select(*own_key, *dimension.version_columns)
+    order, hot = [*_full_order(dimension), *own_key], HotKeys(keyed, keys)
+    rows = scan(keyed.distinct(), keys, order, {"_before": position()}, hot)
+    if not own_key:
+        hashed = F.shiftrightunsigned(F.xxhash64(*keys, "_before"), _COLLISION_BITS + _SPARE_BITS)
+        colliding = Window.partitionBy("_hash").orderBy(dimension.start, *keys, "_before")
+        unique = F.shiftleft("_hash", _COLLISION_BITS) + F.row_number().over(colliding) - 1
+        rows = rows.withColumn("_hash", hashed).withColumn(key, unique)
+    return rows.select(key, (F.col("_before") + 1).alias(number), *dimension.version_columns)
 
 
 def _full_order(dimension: Dimension) -> list[Column]:

@@ -101,8 +101,8 @@ def splice(versions: DataFrame, corrections: DataFrame, dimension: Dimension) ->
     """Split every version at the days of the corrections (:func:`backdated`) that it covers.
 
     A key's corrections cut time into periods, and the overlaps of these with a version are its
-    pieces. The stored values keep the first piece, even an empty one; the last piece inherits the
-    version's end and flag.
+    pieces. The stored values and surrogate key keep the first piece, even an empty one; the last
+    piece inherits the version's end and flag.
     """
     keys = dimension.keys
     corrected = corrections.select(*keys).distinct().withColumn("_corrected", F.lit(True))
@@ -127,7 +127,8 @@ def splice(versions: DataFrame, corrections: DataFrame, dimension: Dimension) ->
             dimension.current: F.when(starts_at_cut, False).otherwise(flag),
         }
     )
-    inserted = pieces.where(starts_at_cut).withColumns(
+    unkeyed = pieces.drop(dimension.surrogate, dimension.number)
+    inserted = unkeyed.where(starts_at_cut).withColumns(
         {name: F.col("right.values")[name] for name in dimension.attributes}
         | {dimension.start: to_day(since), dimension.end: to_day(until), dimension.current: flag}
     )

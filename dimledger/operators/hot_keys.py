@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from dimledger.functions.compare import as_tuple
-from dimledger.sizes import input_bytes, shuffle_partitions
+from dimledger.sizes import fits_broadcast, input_bytes, shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.dimledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
@@ -22,6 +23,9 @@ DEFAULT_HOT_ROWS = 20_000
 HOT_KEYS_PER_PARTITION = 4
 MAX_HOT_KEYS = 10_000
 
+# Slices reach their partitions by a hash, which evens out only with several per partition.
+SLICES_PER_PARTITION = 8
+
 _SAMPLES_PER_HOT_KEY = 100
 _TYPICAL_ROW_BYTES = 100
 
@@ -35,11 +39,13 @@ class HotKeys:
     pass them on for whatever is derived from those.
 
     :param counted_in: where ``rows`` has one row per key, the column with its number of rows.
+    :param known: the heavy keys with their numbers of rows, if they have been counted already.
     """
 
     rows: DataFrame | None
     keys: Sequence[str]
     counted_in: str | None = None
+    known: list[tuple[list, float]] | None = None
 
     def __bool__(self) -> bool:
         return bool(self._heaviest)
@@ -60,7 +66,8 @@ class HotKeys:
 
         Slices come in powers of four, so that a few lists of keys describe them all.
         """
-        most, by_slices = shuffle_partitions(self.rows.sparkSession), defaultdict(list)
+        most = SLICES_PER_PARTITION * shuffle_partitions(self.rows.sparkSession)
+        by_slices = defaultdict(list)
         for key, n_rows in self._heaviest:
             by_slices[min(most, 4 ** math.ceil(1 + math.log(n_rows / self._limit, 4)))].append(key)
         listed = (F.when(self._is_among(keys), slices) for slices, keys in by_slices.items())
@@ -68,11 +75,13 @@ class HotKeys:
 
     @cached_property
     def _limit(self) -> int:
-        return int(self.rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        return _hot_rows(self.rows.sparkSession)
 
     @cached_property
     def _heaviest(self) -> list[tuple[list, float]]:
         """Each hot key with its number of rows. An input the size of one such key has none."""
+        if self.known is not None:
+            return self.known
         if self.counted_in:
             counts = self.rows.select(*self.keys, F.col(self.counted_in).alias("_rows"))
         elif self.rows is None or input_bytes(self.rows) < self._limit * _TYPICAL_ROW_BYTES:
@@ -81,18 +90,73 @@ class HotKeys:
             fraction = min(1.0, _SAMPLES_PER_HOT_KEY / self._limit)
             sample = self.rows.select(*self.keys).sample(fraction, seed=0)
             counts = sample.groupBy(*self.keys).agg((F.count("*") / fraction).alias("_rows"))
-        most = min(HOT_KEYS_PER_PARTITION * shuffle_partitions(counts.sparkSession), MAX_HOT_KEYS)
-        heaviest = counts.where(F.col("_rows") > self._limit).orderBy(F.desc("_rows")).take(most)
-        return [(key, n_rows) for *key, n_rows in heaviest]
+        return [(key, n_rows) for *key, n_rows in _heaviest_of(counts)]
 
     def _is_among(self, keys: Sequence[Sequence]) -> Column:
         """Keys are compared as structs, so that a null key can be listed like any other."""
-        schema = self.rows.select(*self.keys).schema
-        listed = (
-            as_tuple(*(F.lit(part).cast(field.dataType) for part, field in zip(key, schema)))
-            for key in keys
-        )
-        return as_tuple(*self.keys).isin(*listed)
+        key = as_tuple(*self.keys)
+        kind = self.rows.select(key).schema[0].dataType
+        return key.isin(*(_literal(value, kind) for value in keys))
+
+
+@dataclass(frozen=True, eq=False)
+class KeyPairs:
+    """The keys for which a join makes too many pairs for one task, however few rows they have.
+
+    They are counted exactly, when first needed. Pass them on to joins of rows that are derived from
+    these without losing any key of the right side.
+
+    :param right_power: 2 if every pair is repeated once more for each row on the right.
+    """
+
+    left: DataFrame
+    right: DataFrame
+    keys: Sequence[str]
+    right_power: int = 1
+
+    def to_slice(self, flipped: bool = False) -> tuple[HotKeys, HotKeys]:
+        """The keys that are best split on the join's left side, and those on its right side.
+
+        That is the side with more rows, or the left for a key with a null, which has no partners.
+
+        :param flipped: whether the join has the two sides the other way round.
+        """
+        sides = [], []
+        for *key, n_left, n_right, n_pairs in self._crowded:
+            is_larger_on_right = n_left > n_right if flipped else n_right > n_left
+            sides[is_larger_on_right and None not in key].append((key, n_pairs))
+        return tuple(HotKeys(self._both, self.keys, known=side) for side in sides)
+
+    @cached_property
+    def _both(self) -> DataFrame:
+        left, right = self.left.select(*self.keys), self.right.select(*self.keys)
+        if not fits_broadcast(right) and fits_broadcast(left):
+            right = right.join(left, list(self.keys), "left_semi")
+        return left.withColumn("_is_left", F.lit(True)).union(right.select("*", F.lit(False)))
+
+    @cached_property
+    def _crowded(self) -> list:
+        n_left, n_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+        n_pairs = F.greatest(n_left, F.lit(1)) * F.greatest(n_right, F.lit(1)) ** self.right_power
+        counts = self._both.groupBy(*self.keys).agg(n_left, n_right, n_pairs.alias("_rows"))
+        return _heaviest_of(counts)
+
+
+def _literal(value, kind: DataType) -> Column:
+    if value is None or not isinstance(kind, StructType):
+        return F.lit(value).cast(kind)
+    parts = zip(value, kind)
+    return F.struct(*(_literal(part, field.dataType).alias(field.name) for part, field in parts))
+
+
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def _heaviest_of(counts: DataFrame) -> list:
+    spark = counts.sparkSession
+    most = min(HOT_KEYS_PER_PARTITION * shuffle_partitions(spark), MAX_HOT_KEYS)
+    return counts.where(F.col("_rows") > _hot_rows(spark)).orderBy(F.desc("_rows")).take(most)
 
 
 # For rows that are known to be few per key, such as those aggregated by key or by key and day.

@@ -11,13 +11,18 @@ Pass them wherever the input is more than a scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_set
-from dimledger.operators.hot_keys import HotKeys
-from dimledger.sizes import fits_broadcast
+from dimledger.operators.hot_keys import HotKeys, KeyPairs
+from dimledger.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
+
+# So many keys at most are written into a plan, and larger tables of keys aren't even looked at.
+MAX_LISTED_KEYS = 1000
+_LISTABLE_BYTES = 100 * MAX_LISTED_KEYS
 
 
 def lookup(
@@ -58,31 +63,56 @@ def unmatched(
     return lookup(rows, present.distinct(), keys, "left_anti", hot).select(*rows.columns)
 
 
+def prefiltered(rows: DataFrame, named: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose key is in ``named``, ahead of a join with it.
+
+    A few keys become a filter, by which a scan skips the pages of its files that lack them.
+    """
+    if estimated_bytes(named) > _LISTABLE_BYTES:
+        return rows
+    listed = [value for (value,) in named.select(keys[0]).distinct().take(MAX_LISTED_KEYS + 1)]
+    return rows if len(listed) > MAX_LISTED_KEYS else rows.where(F.col(keys[0]).isin(listed))
+
+
 def pair_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: tuple[HotKeys, HotKeys] | None = None,
+    crowded: tuple[HotKeys, HotKeys] | None = None,
 ) -> DataFrame:
     """A join in which either side may repeat a key very often.
 
+    A key with very many pairs is joined apart from the others: its larger side is dealt into
+    slices, and its smaller side is copied to each. Their number of tasks is fixed, since Spark
+    would choose it by the few rows that go in and not by the many that come out.
+
     :param how: ``inner`` or ``left``.
-    :param hot: the hot keys of the left side and of the right side.
+    :param crowded: from :meth:`KeyPairs.to_slice`.
     """
     right = right.where(all_set(keys))
-    hot_left, hot_right = hot or (HotKeys(left, keys), HotKeys(right, keys))
-    if not hot_right:
-        return lookup(left, right, keys, how, hot_left)
-    right_slices, left_slices = salted(right, left.where(all_set(keys)), hot_right, "_right_salt")
-    salts = ["_right_salt"]
-    if hot_left:
-        left_slices, right_slices = salted(left_slices, right_slices, hot_left, "_left_salt")
-        salts.append("_left_salt")
-    pairs = left_slices.join(right_slices, [*keys, *salts]).drop(*salts)
-    if how == "inner":
-        return pairs
-    return pairs.unionByName(unmatched(left, right, keys, hot_left), allowMissingColumns=True)
+    on_left, on_right = crowded or KeyPairs(left, right, keys).to_slice()
+    tasks = shuffle_partitions(left.sparkSession), *keys, "_slice"
+    spread = []
+    ways = (on_left, (_dealt, _copied), how), (on_right, (_copied, _dealt), "inner")
+    for hot, cuts, kind in ways:
+        if hot:
+            sides = (cut(rows.where(hot.is_hot), hot) for cut, rows in zip(cuts, (left, right)))
+            own_left, own_right = (side.repartition(*tasks) for side in sides)
+            spread.append(own_left.join(own_right, [*keys, "_slice"], kind).drop("_slice"))
+            left, right = left.where(~hot.is_hot), right.where(~hot.is_hot)
+    return reduce(DataFrame.unionByName, spread, left.join(right, list(keys), how))
+
+
+def _dealt(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Rows take turns, so copies part too. Sorting them first makes a repeated task deal alike."""
+    turn = F.xxhash64(F.spark_partition_id()) % hot.slices + F.monotonically_increasing_id()
+    in_order = rows.sortWithinPartitions(*hot.keys, _content_hash(rows))
+    return in_order.withColumn("_slice", F.pmod(turn, hot.slices).cast("int"))
+
+
+def _copied(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    return rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), hot.slices - 1)))
 
 
 def salted(
@@ -100,5 +130,9 @@ def _scatter(rows: DataFrame) -> Column:
     Unlike ``rand()`` it doesn't depend on the order of rows within a partition, so a task that
     is run again after the loss of its executor sends every row to the same place.
     """
+    return F.xxhash64(F.spark_partition_id(), _content_hash(rows))
+
+
+def _content_hash(rows: DataFrame) -> Column:
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(F.spark_partition_id(), *hashable)
+    return F.xxhash64(*hashable)

@@ -6,6 +6,7 @@ Stored history may be damaged. Where several versions of a key cover a day, the
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,6 +87,9 @@ def effective_periods(
     Of the versions that start on one day only the longest can ever win, which leaves a key at most
     one row per calendar day. Each of those wins until it ends or the next one starts. If it ends
     first, earlier versions that are still valid take over, the most recent one first.
+
+    A version that a later one outlasts can't take over after that one's start. So a row looks back
+    only to the last version that reaches furthest, and only at those that outlast their successor.
     """
     keys = dimension.keys
     dated = versions.where(all_set(keys) & covers_any_day(dimension)).select(
@@ -100,8 +104,15 @@ def effective_periods(
     )
     timeline = Window.partitionBy(*keys).orderBy("since")
     next_start = F.col("_next_start")
-    outlasts = F.when(F.col("until") > next_start, F.struct("until", "version"))
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    outlasts = F.when(F.col("until") > F.col("_next_until"), F.struct("until", "version"))
+    furthest = F.max(F.struct("until", "since"))
+    neighbours = {
+        "_next_start": F.lead("since", default=FOR_EVER).over(timeline),
+        "_next_until": F.lead("until").over(timeline),
+        "_era": furthest.over(timeline.rowsBetween(Window.unboundedPreceding, 0))["since"],
+    }
+    era = Window.partitionBy(*keys, "_era").orderBy("since")
+    earlier = era.rowsBetween(Window.unboundedPreceding, -1)
 
     def piece(since: Column, until: Column, version: Column) -> Column:
         until = F.least(until, next_start)
@@ -114,7 +125,7 @@ def effective_periods(
 
     own = F.array(piece(F.col("since"), F.col("until"), F.col("version")))
     return (
-        spans.withColumn("_next_start", F.lead("since", default=FOR_EVER).over(timeline))
+        spans.withColumns(neighbours)
         .withColumn("_outlasting", F.collect_list(outlasts).over(earlier))
         .select(*keys, F.inline(F.aggregate(F.reverse("_outlasting"), own, resume)))
     )
@@ -152,13 +163,12 @@ def with_version_key(
 
     Facts that store it find their version by a plain join from then on.
 
-    :param keyed: from :func:`~dimledger.operators.convert.with_surrogate_keys`.
+    :param keyed: a type 2 table with surrogate keys.
     """
-    # The numbers follow the order of the versions, so they can decide overlaps without the values.
-    numbers = "version_no", "version_key"
-    numbered = Dimension(dimension.keys, numbers, start=dimension.start, end=dimension.end)
-    periods = effective_periods(keyed, numbered).withColumn("version", F.col("version.version_key"))
-    return with_version(facts, periods, dimension, at).withColumnRenamed("version", "version_key")
+    key = dimension.surrogate
+    ranked = replace(dimension, attributes=(*dimension.attributes, dimension.current, key))
+    periods = effective_periods(keyed, ranked).withColumn("version", F.col("version")[key])
+    return with_version(facts, periods, dimension, at).withColumnRenamed("version", key)
 
 
 def with_type4_record(

@@ -17,6 +17,10 @@ def column_types(rows: DataFrame) -> dict[str, DataType]:
     return {field.name.lower(): field.dataType for field in rows.schema}
 
 
+def has_column(rows: DataFrame, name: str) -> bool:
+    return name.lower() in column_types(rows)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
     present = column_types(rows)
     if missing := [name for name in names if name.lower() not in present]:

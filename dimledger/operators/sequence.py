@@ -100,9 +100,13 @@ def min_before(value: Column) -> Measure:
     return _aggregate(value, F.min, _before, F.least)
 
 
+def sum_before(value: Column) -> Measure:
+    return _aggregate(value, F.sum, _before, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
 def position() -> Measure:
     """The number of rows before."""
-    return _aggregate(F.lit(1), F.sum, _before, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return sum_before(F.lit(1))
 
 
 def group_max(value: Column) -> Measure:

@@ -100,7 +100,8 @@ def _insertable(batch: Batch) -> DataFrame:
     if batch.rules.on_duplicate != "chain":
         return batch.rows
     keys = batch.dimension.keys
-    return batch.ends.select(*keys, "_last.*").unionByName(batch.rows.where(~all_set(keys)))
+    last = batch.ends.select(*keys, "_last.*")
+    return last.union(batch.rows.where(~all_set(keys)).select(*last.columns))
 
 
 def merge_partial(

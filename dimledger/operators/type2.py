@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_set, is_true
 from dimledger.model import Dimension, LoadRules
-from dimledger.operators.batch import Batch, LoadDate, resolve_day
+from dimledger.operators.batch import CHAIN_LINKS, Batch, LoadDate, resolve_day
 from dimledger.operators.hot_keys import HotKeys
 from dimledger.operators.joins import lookup, matched, pair_join, unmatched
 from dimledger.operators.schema import conform, require_columns, widen
@@ -111,7 +111,8 @@ def _version_starts(batch: Batch, current: DataFrame) -> DataFrame:
     if batch.rules.on_duplicate != "chain":
         each = batch.rows.withColumn("_until", F.lit(None).cast("date"))
         return _unless_stored(each, batch, current)
-    chained = materialize(_chained(batch))
+    is_linked = set(CHAIN_LINKS) <= set(batch.rows.columns)
+    chained = batch.rows if is_linked else materialize(_chained(batch))
     firsts, later = chained.where("_is_first"), chained.where("NOT _is_first")
     return _unless_stored(firsts, batch, current).unionByName(later)
 
@@ -142,8 +143,7 @@ def _unless_stored(firsts: DataFrame, batch: Batch, current: DataFrame) -> DataF
 def _open(starts: DataFrame, current: DataFrame, batch: Batch) -> DataFrame:
     dimension, keys = batch.dimension, batch.dimension.keys
     if batch.rules.multiplies:
-        hot = batch.hot, batch.hot_stored
-        starts = pair_join(starts, current.select(*keys), keys, "left", hot)
+        starts = pair_join(starts, current.select(*keys), keys, "left", batch.pairs.to_slice())
     return starts.withColumns(
         {
             dimension.start: F.col("_day"),
@@ -160,8 +160,8 @@ def _close(current: DataFrame, starts: DataFrame, batch: Batch, day: date | Colu
     if rules.skip_unchanged and rules.untouched != "keep":
         closings = closings.unionByName(batch.rows.select(*keys), allowMissingColumns=True)
     if rules.on_duplicate == "fanout":
-        hot = batch.hot_stored, batch.hot
-        rows = pair_join(current, closings.select("*", is_named), keys, how, hot)
+        crowded = batch.pairs.to_slice(flipped=True)
+        rows = pair_join(current, closings.select("*", is_named), keys, how, crowded)
     else:
         earliest = closings.groupBy(*keys).agg(F.min("_day").alias("_day"), is_named)
         rows = lookup(current, earliest, keys, how, batch.hot_stored)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +97,7 @@ def _replaced_stored_rows(upsert: type1.Type1Load) -> DataFrame:
     stored, batch, keys = upsert.stored, upsert.batch, upsert.batch.dimension.keys
     if batch.rules.on_duplicate == "fanout":
         days = batch.rows.select(*keys, "_day")
-        return pair_join(stored, days, keys, hot=(batch.hot_stored, batch.hot))
+        return pair_join(stored, days, keys, crowded=batch.pairs.to_slice(flipped=True))
     return (
         lookup(stored, batch.ends.drop("_last"), keys, "inner", batch.hot_stored)
         .where(~batch.repeats("_first", batch.dimension.attributes))
@@ -114,22 +114,23 @@ def _replaced_in_chain(upsert: type1.Type1Load) -> DataFrame:
     replaces = F.isnotnull("_previous") & ~batch.repeats("_previous", batch.dimension.attributes)
     replaced = batch.steps.rows.where(replaces).select(*keys, "_previous.*", "_day")
     holders = upsert.stored.select(*keys)
-    return pair_join(replaced, holders, keys, "left", (batch.hot, batch.hot_stored))
+    return pair_join(replaced, holders, keys, "left", batch.pairs.to_slice())
 
 
 def _replaced_row_by_row(upsert: type1.Type1Load) -> DataFrame:
     """With m stored rows each record is applied m times, and each time it is written to all m.
 
-    Every application but the very last is replaced by another one.
+    Every application but the very last is replaced by another one. The applications are only
+    spelled out after the join has spread the pairs.
     """
     batch, keys = upsert.batch, list(upsert.batch.dimension.keys)
     stored_counts = upsert.stored.groupBy(*keys).agg(F.count("*").alias("_stored"))
     per_key = batch.ends.select(*keys, F.col("_last._seq").alias("_end")).join(stored_counts, keys)
     replaced_times = F.col("_stored") - (F.col("_seq") == F.col("_end")).cast("int")
-    applications = (
-        lookup(batch.rows, per_key, keys, "inner", batch.hot)
-        .withColumn("_nth", F.explode(F.array_repeat(F.lit(0), replaced_times.cast("int"))))
-        .select(*batch.dimension.record_columns, "_day")
+    records = lookup(batch.rows, per_key, keys, "inner", batch.hot).select(
+        *batch.dimension.record_columns, "_day", replaced_times.cast("int").alias("_times")
     )
+    crowded = replace(batch.pairs, right_power=2).to_slice()
     holders = upsert.stored.select(*keys)
-    return pair_join(applications, holders, keys, hot=(batch.hot, batch.hot_stored))
+    pairs = pair_join(records.where("_times > 0"), holders, keys, crowded=crowded)
+    return pairs.withColumn("_nth", F.explode(F.array_repeat(F.lit(0), F.col("_times"))))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimledger.functions.compare import all_set, is_true, nulls_last
+from dimledger.functions.compare import all_set, as_tuple, is_true
 from dimledger.functions.periods import (
     covers_any_day,
     day_number,
@@ -18,9 +18,10 @@ from dimledger.functions.periods import (
 )
 from dimledger.model import Dimension, LoadRules
 from dimledger.operators import type1
-from dimledger.operators.joins import lookup
-from dimledger.operators.schema import conform
+from dimledger.operators.joins import lookup, matched
+from dimledger.operators.schema import conform, has_column
 from dimledger.operators.sequence import first_per_key, following, max_before, scan
+from dimledger.operators.temporal_joins import as_of_lookup
 from dimledger.scratch import materialize, reusable
 
 
@@ -41,7 +42,7 @@ def repair(versions: DataFrame, dimension: Dimension) -> Sifted:
     """
     start, end, flag = map(F.col, (dimension.start, dimension.end, dimension.current))
     is_dated = all_set([*dimension.keys, dimension.start])
-    order = [*version_order(dimension), flag]
+    order = [*version_order(dimension), flag, *_identifiers(versions, dimension)]
     measures = {"_successor": following(start), "_flagged_on": max_before(F.when(flag, start))}
     steps = materialize(scan(versions.where(is_dated), dimension.keys, order, measures))
 
@@ -63,29 +64,63 @@ def compact(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """Merge equal versions that overlap or touch, and drop those that never held for a day.
 
     Gaps are not bridged, so every day keeps its values. Rows without a key or a start pass
-    unchanged. Columns outside the dimension must be equal too.
+    unchanged. Columns outside the dimension must be equal too. A merged version keeps the
+    surrogate key and the number of its first part.
     """
     is_dated = all_set([*dimension.keys, dimension.start])
-    values = versions.drop(dimension.start, dimension.end, dimension.current).columns
-    until = F.max("_until").alias("_until")
-    flag = F.bool_or(is_true(dimension.current)).alias(dimension.current)
-    timeline = Window.partitionBy(*values).orderBy(dimension.start)
+    values, start = _compared_columns(versions, dimension), F.col(dimension.start)
+    summary = (
+        F.min("_first").alias("_first"),
+        F.max("_until").alias("_until"),
+        F.bool_or(is_true(dimension.current)).alias(dimension.current),
+    )
+    timeline = Window.partitionBy(*values).orderBy(start)
     reach = F.max("_until").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("_reach") >= day_number(dimension.start)
+    continues = F.col("_reach") >= day_number(start)
     merged = (
         versions.where(is_dated & covers_any_day(dimension))
         .withColumn("_until", end_number(dimension))
-        .groupBy(*values, dimension.start)
-        .agg(until, flag)
+        .withColumn("_first", F.struct(start, *_identifiers(versions, dimension)))
+        .groupBy(*values, start)
+        .agg(*summary)
         .withColumn("_reach", reach)
         .withColumn("_run", F.sum(F.when(continues, 0).otherwise(1)).over(timeline))
         .groupBy(*values, "_run")
-        .agg(F.min(dimension.start).alias(dimension.start), until, flag)
-        .withColumn(dimension.end, to_day(F.col("_until")))
+        .agg(*summary)
+        .select("*", "_first.*", to_day(F.col("_until")).alias(dimension.end))
     )
     return conform(merged, versions.schema).unionByName(versions.where(~is_dated))
 
 
+def merged_keys(versions: DataFrame, compacted: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each ``old_key`` that compaction has removed, with the ``new_key`` that covers its days.
+
+    That is null for a version that never held and lies in no version with its values.
+    """
+    key, start = dimension.surrogate, day_number(dimension.start).alias("_since")
+    values = as_tuple(*_compared_columns(versions, dimension)).alias("_values")
+    removed = versions.join(compacted.select(key), key, "left_anti")
+    found = as_of_lookup(
+        removed.select(F.col(key).alias("old_key"), values, start),
+        compacted.select(key, values, start, end_number(dimension).alias("_until")),
+        ["_values"],
+        fact_time=F.col("_since"),
+        event_time=F.col("_since"),
+        name="_into",
+    )
+    new_key = F.when(F.col("_since") <= F.col("_into._until"), F.col("_into")[key])
+    return found.select("old_key", new_key.alias("new_key"))
+
+
+def _identifiers(versions: DataFrame, dimension: Dimension) -> list[str]:
+    return [name for name in (dimension.surrogate, dimension.number) if has_column(versions, name)]
+
+
+def _compared_columns(versions: DataFrame, dimension: Dimension) -> list[str]:
+    validity = dimension.start, dimension.end, dimension.current
+    return versions.drop(*validity, *_identifiers(versions, dimension)).columns
+
+
 def roll_back(versions: DataFrame, dimension: Dimension, first_bad_day: date) -> DataFrame:
     """Undo the loads from a day on: remove the rows they opened and reopen those they closed."""
     start, end, flag = map(F.col, (dimension.start, dimension.end, dimension.current))
@@ -99,12 +134,23 @@ def roll_back(versions: DataFrame, dimension: Dimension, first_bad_day: date) ->
     return conform(rows, versions.schema)
 
 
-def restore(current: DataFrame, archived: DataFrame, dimension: Dimension) -> DataFrame:
-    """A type 4 current table in which every key of ``archived`` has its first record there."""
-    order = nulls_last(dimension.replaced_on, *dimension.attributes)
-    records = reusable(first_per_key(archived, dimension.keys, order))
+def restore(current: DataFrame, archived: DataFrame, dimension: Dimension) -> Sifted:
+    """A type 4 current table in which each key of ``archived`` has its first record there.
+
+    History doesn't say in which order the records of one day were replaced. A key with different
+    records on its first day therefore stays as it is, and those records are set aside.
+    """
+    keys, day, values = dimension.keys, dimension.replaced_on, F.struct(*dimension.attributes)
+    days = archived.groupBy(*keys, day).agg(
+        F.min(values).alias("_record"), (F.min(values) == F.max(values)).alias("_is_certain")
+    )
+    firsts = reusable(first_per_key(days, keys, [day]))
+    records = firsts.where("_is_certain").select(*keys, "_record.*")
     as_archived = replace(dimension, batch_names={})
-    return type1.merge(current, records, as_archived, LoadRules("unchecked")).table
+    return Sifted(
+        kept=type1.merge(current, records, as_archived, LoadRules("unchecked")).table,
+        set_aside=matched(archived, firsts.where("NOT _is_certain"), [*keys, day]),
+    )
 
 
 def close_keys(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dimledger.jobs.backlog import PendingLoad, month_by_month
 from dimledger.jobs.loads import load_type2, load_type3, load_type4
 from dimledger.model import LoadRules
+from dimledger.operators import type4
 from dimledger.plans.warehouse import (
     BATCH,
     CURRENT,
@@ -25,6 +26,7 @@ from dimledger.plans.warehouse import (
     Warehouse,
     both_type4_tables,
 )
+from dimledger.scratch import materialize
 from dimledger.sources.folder_store import FolderStore, TableFiles, Version
 from dimledger.sources.store import Changes, Store
 
@@ -93,27 +95,31 @@ def publish_while_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the batch as several type 4 loads while a reader scans both tables.
 
     Returns one row per version with the row counts that the reader saw while the next load ran.
-    ``is_whole`` says that it saw exactly the rows that the version shows once all writes are over.
+    ``is_whole`` says that the two tables which it saw are those after one and the same number of
+    loads, as worked out apart from the store.
     """
-    warehouse = Warehouse(spark, tables_dir)
+    warehouse, rules = Warehouse(spark, tables_dir), LoadRules("last")
     writer = warehouse.store(CURRENT, HISTORY)
     reader = FolderStore(spark, writer.root)
+    parts = _consecutive_parts(warehouse.read(BATCH), "row_no", PUBLISHED_LOADS)
 
     def publish(part: DataFrame) -> None:
-        load_type4(writer, CURRENT, HISTORY, part, CUSTOMER, LoadRules("last"), load_date=LOAD_DATE)
+        load_type4(writer, CURRENT, HISTORY, part, CUSTOMER, rules, load_date=LOAD_DATE)
+
+    def read(version: Version) -> Row:
+        return _fingerprint(version.read(CURRENT), version.read(HISTORY))
 
     seen = {}
     with ThreadPoolExecutor(1) as background:
-        for part in _consecutive_parts(warehouse.read(BATCH), "row_no", PUBLISHED_LOADS):
+        for part in parts:
             version = reader.snapshot()
             load = background.submit(inheritable_thread_target(spark)(publish), part)
-            seen[version.number] = _fingerprint(version)
+            seen[version.number] = read(version)
             load.result()
-    report = []
+    whole_states, report = list(_states_after(warehouse, parts, rules)), []
     for number in reader.versions():
-        settled = _fingerprint(reader.snapshot(number))
-        during = seen.get(number, settled)
-        report.append((number, during.current_rows, during.history_rows, during == settled))
+        state = seen.get(number) or read(reader.snapshot(number))
+        report.append((number, state.current_rows, state.history_rows, state in whole_states))
     columns = "version bigint, current_rows bigint, history_rows bigint, is_whole boolean"
     return spark.createDataFrame(report, columns)
 
@@ -124,9 +130,21 @@ def _consecutive_parts(batch: DataFrame, position: str, parts: int) -> list[Data
     return [batch.where(F.col(position).between(a, b - 1)) for a, b in zip(bounds, bounds[1:])]
 
 
-def _fingerprint(version: Version) -> Row:
+def _states_after(warehouse: Warehouse, parts: list[DataFrame], rules: LoadRules) -> Iterator[Row]:
+    """The fingerprints of the pair before the first load and after each."""
+    current, history = warehouse.read(CURRENT), warehouse.read(HISTORY)
+    yield _fingerprint(current, history)
+    for part in parts:
+        load = type4.merge(current, history, part, CUSTOMER, rules, LOAD_DATE)
+        current, history = materialize(load.current), history.union(materialize(load.archived))
+        yield _fingerprint(current, history)
+
+
+def _fingerprint(current: DataFrame, history: DataFrame) -> Row:
     table = F.col("table_name")
-    rows = both_type4_tables(version)
+    rows = history.withColumn("table_name", F.lit("history")).unionByName(
+        current.withColumn("table_name", F.lit("current")), allowMissingColumns=True
+    )
     return rows.agg(
         F.count_if(table == "current").alias("current_rows"),
         F.count_if(table == "history").alias("history_rows"),

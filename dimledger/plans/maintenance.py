@@ -69,10 +69,14 @@ def scd2_roll_back(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd4_roll_back(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Undo all type 4 replacements from the first bad load on, out of what they archived."""
-    store = Warehouse(spark, tables_dir).store(CURRENT, HISTORY)
-    stored = upkeep.roll_back_type4(store, CURRENT, HISTORY, CUSTOMER, FIRST_BAD_LOAD)
-    return both_type4_tables(stored)
+    """Undo all type 4 replacements from the first bad load on, out of what they archived.
+
+    Where that doesn't tell which record came first, the candidates are listed as ``quarantine``.
+    """
+    pair = Warehouse(spark, tables_dir).store(CURRENT, HISTORY), CURRENT, HISTORY
+    stored = upkeep.roll_back_type4(*pair, CUSTOMER, FIRST_BAD_LOAD, quarantine=QUARANTINE)
+    competing = stored.read(QUARANTINE).withColumn("table_name", F.lit(QUARANTINE))
+    return both_type4_tables(stored).unionByName(competing)
 
 
 def scd2_splice_late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

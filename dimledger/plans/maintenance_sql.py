@@ -107,15 +107,18 @@ SELECT * EXCLUDE (reopens) FROM judged WHERE NOT reopens
 UNION ALL SELECT customer_id, name, address, start_date, NULL, true FROM judged WHERE reopens"""
 
 SCD4_ROLL_BACK = """
-WITH restored AS (
+WITH first_day AS (
     FROM customer_scd4_history WHERE modify_on >= DATE '2024-03-01'
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY modify_on, name, address) = 1)
+    QUALIFY modify_on = min(modify_on) OVER (PARTITION BY customer_id)),
+restored AS (
+    FROM (SELECT DISTINCT * FROM first_day) QUALIFY count(*) OVER (PARTITION BY customer_id) = 1)
 SELECT 'history' AS table_name, * FROM customer_scd4_history WHERE modify_on < DATE '2024-03-01'
 UNION ALL
 SELECT 'current', *, NULL FROM customer_scd4_current ANTI JOIN restored USING (customer_id)
 UNION ALL
 SELECT 'current', customer_id, r.name, r.address, NULL
-FROM restored r LEFT JOIN customer_scd4_current USING (customer_id)"""
+FROM restored r LEFT JOIN customer_scd4_current USING (customer_id)
+UNION ALL SELECT 'quarantine', * FROM first_day ANTI JOIN restored USING (customer_id)"""
 
 SCD2_SPLICE_LATE_CHANGES = f"""
 WITH numbered AS {_NUMBERED},

@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import differs
+from dimledger.functions.periods import between_days
 from dimledger.functions.text import city_of
+from dimledger.jobs.loads import load_type2
+from dimledger.jobs.version_keys import add_version_keys, load_facts
+from dimledger.model import LoadRules
 from dimledger.operators import audit, convert, feed, point_in_time, rollups
+from dimledger.operators.joins import lookup
 from dimledger.plans.warehouse import (
     ACCOUNT,
     ACCOUNTS,
+    BATCH,
     CURRENT,
     CUSTOMER,
     FEED,
@@ -66,9 +72,27 @@ def shipments_version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the shipments with the surrogate key of the customer version they belong to."""
     warehouse = Warehouse(spark, tables_dir)
     store, shipments = warehouse.store(), warehouse.read(SHIPMENTS)
-    keyed = store.save(TYPE2, convert.with_surrogate_keys(warehouse.read(TYPE2), CUSTOMER))
-    pointing = point_in_time.with_version_key(shipments, keyed, CUSTOMER, "shipped_at")
-    return store.save(SHIPMENTS, pointing)
+    store.save(TYPE2, convert.with_surrogate_keys(warehouse.read(TYPE2), CUSTOMER))
+    return load_facts(store, SHIPMENTS, shipments, TYPE2, CUSTOMER, at="shipped_at")
+
+
+def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key the dimension and its facts, load the batch and the new facts, and join them by key."""
+    warehouse, at = Warehouse(spark, tables_dir), "shipped_at"
+    store, shipments = warehouse.store(TYPE2), warehouse.read(SHIPMENTS)
+    earlier = between_days(shipments, at, None, LOAD_DATE)
+    later = between_days(shipments, at, LOAD_DATE, None)
+
+    add_version_keys(store, TYPE2, CUSTOMER)
+    load_facts(store, SHIPMENTS, earlier, TYPE2, CUSTOMER, at=at)
+    batch, rules = warehouse.read(BATCH), LoadRules("last", null_keys="skip")
+    versions = load_type2(store, TYPE2, batch, CUSTOMER, rules, load_date=LOAD_DATE)
+    facts = load_facts(store, SHIPMENTS, later, TYPE2, CUSTOMER, at=at)
+
+    key = CUSTOMER.surrogate
+    described = versions.select(key, *CUSTOMER.attributes, CUSTOMER.start, CUSTOMER.end)
+    joined = lookup(facts.select("shipment_id", key), described, [key])
+    return joined.select("shipment_id", *described.columns)
 
 
 def shipments_as_of_scd4(spark: SparkSession, tables_dir: str) -> DataFrame:

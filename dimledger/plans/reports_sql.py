@@ -50,6 +50,25 @@ FROM steps WHERE old_address IS DISTINCT FROM address"""
 SHIPMENTS_AS_OF_SCD2 = f"""
 SELECT shipment_id, customer_id, name, address, start_date FROM {SHIPMENTS_WITH_VERSIONS}"""
 
+# The result of the star schema's load but for the keys themselves, whose values are arbitrary.
+VERSIONS_OF_KEYED_SHIPMENTS = """
+WITH records AS (
+    SELECT customerid AS customer_id, name, address FROM customer_batch WHERE customerid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY row_no DESC) = 1),
+stored AS (
+    SELECT v.*, if(is_current AND r.customer_id NOTNULL, DATE '2024-06-01', end_date) AS last_end
+    FROM customer_scd2 v LEFT JOIN records r USING (customer_id)),
+states AS (
+    SELECT false AS is_loaded, * FROM stored
+    UNION ALL SELECT true, * REPLACE (last_end AS end_date) FROM stored
+    UNION ALL SELECT true, *, DATE '2024-06-01', NULL, true, NULL FROM records)
+SELECT shipment_id, name, address, start_date, last_end
+FROM shipments s LEFT JOIN states v
+    ON v.customer_id = s.customer_id AND is_loaded = (shipped_at >= DATE '2024-06-01')
+    AND start_date <= shipped_at::DATE AND coalesce(end_date > shipped_at::DATE, true)
+QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY start_date, end_date, name, address)
+    = count(*) OVER (PARTITION BY shipment_id)"""
+
 SHIPMENTS_AS_OF_SCD4 = f"""
 SELECT shipment_id, s.customer_id, name, address,
     CASE WHEN r.customer_id IS NULL THEN 'none' WHEN modify_on IS NULL THEN 'current'

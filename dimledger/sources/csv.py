@@ -1,11 +1,13 @@
-"""Batches delivered as CSV files, each with its own header and one record per line.
+"""Batches delivered as CSV files, each with its own header and by default one record per line.
 
 Everything here works on a table of lines (``file_name``, ``line_no``, ``line_text``), so large
-files are split over many tasks and a bad line never affects its neighbours.
+files are split over many tasks and a bad line never affects its neighbours. A file is named by
+its path below the delivered folder.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,8 +18,12 @@ from pyspark.sql.streaming import DataStreamReader
 from dimledger.functions.compare import all_of
 from dimledger.functions.costly import computed_once
 from dimledger.functions.csv_fields import raw_fields, unquoted
+from dimledger.model import Dimension
 from dimledger.operators.joins import lookup
+from dimledger.operators.schema import column_types, require_columns
+from dimledger.operators.sequence import Ordered, max_before, sum_before
 from dimledger.scratch import materialize, reusable
+from dimledger.sources import files
 
 LINE_ORDER = ("file_name", "line_no")
 
@@ -30,7 +36,9 @@ TYPE_PATTERNS = {
 NUMERIC_KEY_PATTERN = r"\A[0-9]{1,18}\z"
 
 # A file too large for one writer may come as a folder of consecutive parts with this name.
-_PARTS_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
+_PARTS_FOLDER = r"(?<![^/])file_name=([^/]+)/[^/]+\z"
+_FILE_SYSTEM = r"^[^/]*:(?://[^/]*)?"
+_FROM_FIRST_WILDCARD = r"[^/]*[*?{\[].*"
 
 
 @dataclass(frozen=True)
@@ -39,10 +47,25 @@ class CsvLayout:
 
     :param columns: the Spark type of each column, by its exact name in the header.
     :param keys: the key columns. A ``bigint`` key must be plain digits, without sign or padding.
+    :param any_case: match the header's names without regard to case.
+    :param line_breaks: let quoted fields span lines. A quote that is never closed then spoils the
+        lines after it too, up to the next one with an odd number of quotes.
     """
 
     columns: Mapping[str, str]
-    keys: tuple[str, ...]
+    keys: tuple[str, ...] = ()
+    any_case: bool = False
+    line_breaks: bool = False
+
+    @classmethod
+    def of_table(
+        cls, stored: DataFrame, dimension: Dimension, line_breaks: bool = False
+    ) -> CsvLayout:
+        """The dimension's keys and attributes, each with the type of its stored column."""
+        require_columns(stored, dimension.record_columns, "stored table")
+        types = {name: kind.simpleString() for name, kind in column_types(stored).items()}
+        columns = {dimension.delivered(n): types[n.lower()] for n in dimension.record_columns}
+        return cls(columns, any_case=True, line_breaks=line_breaks)
 
 
 @dataclass(frozen=True)
@@ -52,10 +75,6 @@ class ParsedLines:
     rows: DataFrame
     layout: CsvLayout
 
-    def materialized(self) -> ParsedLines:
-        """The same lines, parsed once for all their uses."""
-        return ParsedLines(materialize(self.rows), self.layout)
-
     @property
     def records(self) -> DataFrame:
         accepted = self.rows.where(F.isnull("reason"))
@@ -67,6 +86,14 @@ class ParsedLines:
         return rejected.select("file_name", "line_no", "line_text", "reason")
 
 
+def read_delivery(
+    scanned: DataFrame, layout: CsvLayout, *, require_keys: bool = False
+) -> ParsedLines:
+    """The lines of :func:`scan_folder`, parsed once for all their uses."""
+    lines = parse(number_lines(scanned), layout, require_keys=require_keys)
+    return ParsedLines(materialize(lines.rows), layout)
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in a folder, each with its file's ``header``."""
     return number_lines(scan_folder(spark.read, folder))
@@ -77,10 +104,14 @@ def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     raw = reader.options(lineSep="\n", recursiveFileLookup="true").text(folder)
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    root = re.sub(_FILE_SYSTEM, "", files.qualified(raw.sparkSession, folder))
+    depth = len(re.findall("[^/]+", re.sub(_FROM_FIRST_WILDCARD, "", root)))
     return raw.select(
+        F.lit(depth).alias("_depth"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_offset"),
         without_return.alias("line_text"),
+        line.endswith("\r").alias("has_return"),
     )
 
 
@@ -94,7 +125,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     lines = materialize(scanned.withColumn("_id", F.monotonically_increasing_id()))
     split = ["_path", "_offset"]
     splits = lines.groupBy(*split).agg(
-        _file_name(F.col("_path")).alias("file_name"),
+        _file_name(F.col("_path"), F.max("_depth")).alias("file_name"),
         F.count("*").alias("_lines"),
         F.min("_id").alias("_first_id"),
         F.min_by("line_text", "_id").alias("_first_line"),
@@ -110,7 +141,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
     # In an inner join Spark might broadcast the lines, and then parse them all in one task.
     numbered = lines.join(reusable(placed), split, "left")
-    return numbered.select("file_name", line_no, "line_text", "header")
+    return numbered.select("file_name", line_no, "line_text", "has_return", "header")
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
@@ -150,14 +181,18 @@ def parse(lines: DataFrame, layout: CsvLayout, *, require_keys: bool = False) ->
     :param require_keys: count an empty key as a bad one.
     """
     header, fields = F.col("header"), F.col("_fields")
-    places = {name: F.array_position(header, name).cast("int") for name in layout.columns}
+    lines = _whole_records(lines) if layout.line_breaks else lines
+    names = {name: name.lower() if layout.any_case else name for name in layout.columns}
+    if layout.any_case:
+        lines = lines.withColumn("header", F.transform(header, lambda name: F.lower(name)))
+    places = {name: F.array_position(header, names[name]).cast("int") for name in names}
     texts = {
         name: F.nullif(unquoted(F.get(fields, place - 1)), F.lit(""))
         for name, place in places.items()
     }
     named_once = (
         F.array_size(F.array_remove(header, name)) == F.array_size(header) - 1
-        for name in layout.columns
+        for name in names.values()
     )
 
     def fits(name: str) -> Column:
@@ -224,6 +259,27 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join each line that begins inside quotes to the one before, with the break that it had.
+
+    That is so after an odd number of quotes, which can be counted in many tasks per file.
+    """
+    text, line_no = F.col("line_text"), F.col("line_no")
+    n_quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
+    begins = F.col("_quotes") % 2 == 0
+    marked = (
+        Ordered.of(reusable(lines), ["file_name"], ["line_no"])
+        .measure({"_quotes": sum_before(n_quotes)})
+        .measure({"_begun": max_before(F.when(begins, line_no))})
+        .rows
+    )
+    ending = F.when(F.col("has_return"), "\r\n").otherwise("\n")
+    parts = F.sort_array(F.collect_list(F.struct(line_no, F.concat(text, ending).alias("text"))))
+    return marked.groupBy(
+        "file_name", F.when(begins, line_no).otherwise(F.col("_begun")).alias("line_no"), "header"
+    ).agg(F.regexp_replace(F.array_join(parts["text"], ""), r"\r?\n\z", "").alias("line_text"))
+
+
 def _record_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines after the header, with their ``_fields``."""
     fields = computed_once(raw_fields(F.col("line_text")).alias("_fields"))
@@ -234,9 +290,13 @@ def _column_names(first_line: Column) -> Column:
     return F.when(first_line != "", F.transform(raw_fields(first_line), unquoted))
 
 
-def _file_name(path: Column) -> Column:
-    folder_name = F.nullif(_unescaped(F.regexp_extract(path, _PARTS_FOLDER, 1)), F.lit(""))
-    return _unescaped(F.coalesce(folder_name, F.substring_index(path, "/", -1)))
+def _file_name(uri: Column, depth: Column) -> Column:
+    """The path without its first ``depth`` folders, but with the last name at least."""
+    names = F.array_remove(F.split(F.regexp_replace(uri, _FILE_SYSTEM, ""), "/"), "")
+    below = F.slice(names, F.least(depth + 1, F.size(names)), F.size(names))
+    path = _unescaped(F.array_join(below, "/"))
+    whole_name = _unescaped(F.regexp_extract(path, _PARTS_FOLDER, 1))
+    return F.concat(F.regexp_replace(path, _PARTS_FOLDER, ""), whole_name)
 
 
 def _unescaped(name: Column) -> Column:

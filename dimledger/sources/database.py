@@ -10,8 +10,10 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from dimledger.errors import CommitFailed
@@ -20,7 +22,7 @@ from dimledger.sources.statements import SqlTable, checked_name, name_parts, quo
 
 SETTINGS_PREFIX = "spark.dimledger.jdbc."
 COPY_ATTEMPTS = 3
-MAX_KEY_LENGTH = 1000
+SAMPLED_KEYS_PER_READER = 200
 
 # The JDBC types of unbounded values, which a database need not be able to compare.
 LARGE_OBJECT_TYPES = ("BLOB", "CLOB", "LONGNVARCHAR", "LONGVARBINARY", "LONGVARCHAR", "NCLOB")
@@ -113,15 +115,16 @@ class Database:
             about = connection.createStatement().executeQuery(select).getMetaData()
             return all(about.getColumnType(nth + 1) not in large for nth in range(len(columns)))
 
-    def create(self, table: str, schema: StructType, keys: Sequence[str] = ()) -> None:
+    def create(
+        self, table: str, schema: StructType, widths: Mapping[str, int] | None = None
+    ) -> None:
         """Create an empty table with the database's usual types for a Spark schema.
 
-        :param keys: columns that will be compared and indexed, which unbounded text may not be.
+        :param widths: of text columns that will be compared, which unbounded text may not be.
         """
         writer = no_rows(self.spark, schema.toNullable()).write
-        texts = [key for key in keys if isinstance(schema[key].dataType, StringType)]
-        if texts:
-            types = ", ".join(f"`{key}` VARCHAR({MAX_KEY_LENGTH})" for key in texts)
+        if widths:
+            types = ", ".join(f"`{name}` VARCHAR({width})" for name, width in widths.items())
             writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self._url, checked_name(table), properties=self._properties)
 
@@ -148,17 +151,22 @@ class Database:
         self._fill(table, rows)
 
     @contextmanager
-    def staged(self, rows: DataFrame, unique: Sequence[str] = ()) -> Iterator[str]:
+    def staged(
+        self, rows: DataFrame, keys: Sequence[str] = (), *, unique: bool = True
+    ) -> Iterator[str]:
         """The name of a table that holds exactly ``rows`` until the block ends.
 
-        :param unique: key columns by which statements will look the rows up.
+        :param keys: the columns by which statements will look the rows up. Those of text are made
+            as wide as their longest value.
         """
         table = f"dimledger_stage_{uuid.uuid4().hex}"
-        self.create(table, rows.schema, unique)
+        texts = [key for key in keys if isinstance(rows.schema[key].dataType, StringType)]
+        longest = [F.greatest(F.max(F.octet_length(key)), F.lit(1)).alias(key) for key in texts]
+        self.create(table, rows.schema, rows.agg(*longest).first().asDict() if texts else None)
         try:
             self._fill(table, rows)
-            if unique:
-                self.index(table, unique, unique=True)
+            if keys:
+                self.index(table, keys, unique=unique)
             yield table
         finally:
             self.execute([f"DROP TABLE {table}"])
@@ -191,9 +199,7 @@ class Database:
         name = stored_name(whole.schema, split_by)
         column, readers = quoted(name), self.connections
         if isinstance(whole.schema[name].dataType, IntegralType):
-            # Keys have wide gaps, so remainders share them out more evenly than ranges do.
-            share = f"COALESCE(ABS(MOD({column}, {readers})), 0)"
-            return self._read(source, predicates=[f"{share} = {n}" for n in range(readers)])
+            return self._read(source, predicates=self._key_ranges(source, column))
         bounds = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {source}")
         low, high = bounds.first()
         if low is None:
@@ -204,6 +210,28 @@ class Database:
             .jdbc(self._url, source, properties=self._properties)
         )
 
+    def _key_ranges(self, source: str, column: str) -> list[str]:
+        """One condition per reader, each on a range that an index can serve.
+
+        Keys have wide gaps, so the bounds are quantiles of a sample that the database draws.
+        """
+        extent = f"SELECT COUNT(*) AS n, MIN({column}) AS low, MAX({column}) AS high FROM {source}"
+        n_rows, low, high = self.query(extent).first()
+        if low is None:
+            return ["1 = 1"]
+        readers = self.connections
+        stride = n_rows // (readers * SAMPLED_KEYS_PER_READER) | 1
+        is_drawn = f"MOD({column}, {stride}) = 0"
+        sample = self.query(f"SELECT DISTINCT {column} FROM {source} WHERE {is_drawn}")
+        quantiles = F.percentile_approx(sample[0], [nth / readers for nth in range(1, readers)])
+        evenly = [low + (high - low) * nth // readers for nth in range(1, readers)]
+        bounds = sample.agg(quantiles).first()[0] or evenly
+        return [
+            f"{column} < {bounds[0]} OR {column} IS NULL",
+            *(f"{column} >= {first} AND {column} < {end}" for first, end in pairwise(bounds)),
+            f"{column} >= {bounds[-1]}",
+        ]
+
     @contextmanager
     def _connection(self) -> Iterator:
         """A connection made the way Spark makes its own, so that it finds the same jars."""

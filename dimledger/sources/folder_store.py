@@ -3,6 +3,9 @@
 Spark writes every change to a new subfolder of ``data``. One small JSON file in ``versions``
 then names the subfolders that make up each table. Readers follow that file, so they never see
 half a load, and a load never overwrites what it reads.
+
+A stream's small changes rewrite no file. They add their rows, and a list of the rows that these
+strike out, until so much is struck out that the table is written anew.
 """
 
 from __future__ import annotations
@@ -13,7 +16,9 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,19 +26,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimledger.errors import CommitFailed
-from dimledger.functions.compare import is_true
+from dimledger.functions.compare import all_of, is_true
+from dimledger.operators.joins import prefiltered
 from dimledger.operators.schema import no_rows
+from dimledger.scratch import materialize
 from dimledger.sizes import estimated_bytes, fits_broadcast, input_bytes
 from dimledger.sources import files
 from dimledger.sources.store import (
+    Append,
     BatchId,
     Change,
     Changes,
+    Dating,
     Excerpt,
+    LoadedOn,
     Replace,
     ReplaceCurrent,
     Snapshot,
     Store,
+    UndoneFrom,
+    replaced_tables,
 )
 
 PARALLEL_WRITES = 8
@@ -51,6 +63,25 @@ MIN_EXCERPT_RATIO = 10_000
 MAX_RETIRED_FILES = 10_000
 MAX_RETIRED_SHARE = 0.25
 
+# The same for striking out single rows, whose places take a tenth or so of their bytes.
+MIN_STRIKING_RATIO = 20
+MAX_STRUCK_LISTS = 1000
+MAX_STRUCK_SHARE = 0.03
+
+_PLACE = ["_struck_file", "_struck_row"]
+
+
+class Load(NamedTuple):
+    """A dated load of one table.
+
+    :param base: the version that it started from, until the table is changed in any other way.
+    """
+
+    table: str
+    day: str
+    batch: str | None
+    base: int | None
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -59,12 +90,18 @@ class TableFiles:
     :param parts: its Parquet locations, with the rows that each of them gives.
     :param retired: the size of each file in them whose rows have been replaced, by name.
     :param flag: the column that tells current rows from settled ones.
+    :param struck: the lists of single rows that have been replaced, with the rows that each names.
     """
 
     schema: dict
     parts: dict[str, str]
     retired: dict[str, int] = field(default_factory=dict)
     flag: str | None = None
+    struck: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def locations(self) -> list[str]:
+        return [*self.parts, *self.struck]
 
     def with_parts(self, added: Mapping[str, str]) -> TableFiles:
         return replace(self, parts={**self.parts, **added})
@@ -83,7 +120,8 @@ class TableFiles:
         if any(not name.startswith(CURRENT_FOLDER) for name in self.retired):
             staying = []
         moving = {part: gives for part, gives in past.items() if part not in staying}
-        kept = replace(self, parts=dict.fromkeys(staying, SETTLED_ROWS), retired={})
+        struck = {part: kind for part, kind in self.struck.items() if staying and kind == ANY_ROWS}
+        kept = replace(self, parts=dict.fromkeys(staying, SETTLED_ROWS), retired={}, struck=struck)
         return kept, replace(self, parts=moving)
 
 
@@ -95,6 +133,8 @@ class Version(Snapshot):
     number: int
     tables: Mapping[str, TableFiles]
     batches: Mapping[str, int]
+    loads: Sequence[Load] = ()
+    strikes_rows: bool = False
 
     def has(self, table: str) -> bool:
         return table in self.tables
@@ -112,6 +152,8 @@ class Version(Snapshot):
         self, table: str, named: DataFrame, keys: Sequence[str], condition: Column | None = None
     ) -> Excerpt:
         """The files that hold the needed rows, if a scan of the key columns finds only a few."""
+        if self.strikes_rows:
+            return self._single_rows(table, named, keys, condition)
         stored, whole = self._files(table), Excerpt(self.read(table))
         table_bytes = input_bytes(whole.rows)
         if estimated_bytes(named) * MIN_EXCERPT_RATIO >= table_bytes or not fits_broadcast(named):
@@ -126,6 +168,54 @@ class Version(Snapshot):
             return whole
         return Excerpt(self.store.scan(stored, found), found)
 
+    def for_small_changes(self) -> Version:
+        return replace(self, strikes_rows=True)
+
+    def before_loads(self, table: str, day: date) -> Version:
+        own = [load for load in self.loads if load.table == table]
+        undone = [load for load in own if load.day >= day.isoformat()]
+        if not undone or undone != own[-len(undone) :] or undone[0].base is None:
+            return self
+        earlier = self.store.snapshot(undone[0].base)
+        return earlier if self.store.has_files_of(earlier) else self
+
+    def dated(self, changes: Changes, batch: BatchId | None, dating: Dating) -> Version:
+        """This state with its loads and batches as a commit leaves them, but for the new batch."""
+        match dating:
+            case LoadedOn(day):
+                entry = day.isoformat(), batch and batch.name, self.number
+                added = [Load(table, *entry) for table in replaced_tables(changes)]
+                return replace(self, loads=[*self.loads, *added])
+            case UndoneFrom(day, table):
+                first = day.isoformat()
+                left = [load for load in self.loads if load.table != table or load.day < first]
+                undone = {load.batch for load in self.loads} - {load.batch for load in left}
+                batches = {name: n for name, n in self.batches.items() if name not in undone}
+                return replace(self, loads=left, batches=batches)
+        loads = [one._replace(base=None) if one.table in changes else one for one in self.loads]
+        return replace(self, loads=loads)
+
+    def _single_rows(
+        self, table: str, named: DataFrame, keys: Sequence[str], condition: Column | None
+    ) -> Excerpt:
+        """Just the needed rows, with their places in the files as the extent."""
+        stored, whole = self._files(table), Excerpt(self.read(table))
+        table_bytes, struck_bytes = input_bytes(whole.rows), input_bytes(self.store.struck(stored))
+        if (
+            estimated_bytes(named) * MIN_STRIKING_RATIO >= table_bytes
+            or struck_bytes > MAX_STRUCK_SHARE * table_bytes
+            or len(stored.struck) >= MAX_STRUCK_LISTS
+        ):
+            return whole
+        conditions = [F.col(key) == F.col(f"_named_{key}") for key in keys]
+        needed = prefiltered(self.store.scan(stored, with_places=True), named, keys).join(
+            named.distinct().withColumnsRenamed({key: f"_named_{key}" for key in keys}),
+            all_of(conditions if condition is None else [*conditions, condition]),
+            "left_semi",
+        )
+        needed = materialize(needed.hint("rebalance"))
+        return Excerpt(needed.drop(*_PLACE), needed.select(_PLACE))
+
     def _files(self, table: str) -> TableFiles:
         if not self.has(table):
             raise KeyError(f"no table {table!r} in {self.store.root}")
@@ -150,7 +240,8 @@ class FolderStore(Store):
             return Version(self, 0, {}, {})
         manifest = json.loads(files.read_text(self.spark, self._manifest(number)))
         tables = {name: TableFiles(**table) for name, table in manifest["tables"].items()}
-        return Version(self, number, tables, manifest["batches"])
+        loads = [Load(*load) for load in manifest.get("loads", ())]
+        return Version(self, number, tables, manifest["batches"], loads)
 
     def adopt(self, locations: Mapping[str, str]) -> Version:
         """Take existing Parquet tables into the store without copying or touching them."""
@@ -166,7 +257,14 @@ class FolderStore(Store):
     def inherit_batches(self, source: Version) -> Version:
         """Count the batches of another store as applied, when its tables move into this one."""
         base = self.snapshot()
-        return self._publish(replace(base, batches={**base.batches, **source.batches}), {}, None)
+        batches = {**base.batches, **source.batches}
+        loads = [*base.loads, *(load._replace(base=None) for load in source.loads)]
+        return self._publish(replace(base, batches=batches, loads=loads), {}, None)
+
+    def has_files_of(self, version: Version) -> bool:
+        """Whether none of its folders has been expired."""
+        parts = (part for table in version.tables.values() for part in table.locations)
+        return all(files.list_names(self.spark, self._location(part)) for part in parts)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that the newest versions don't need, for the owner to expire.
@@ -174,7 +272,7 @@ class FolderStore(Store):
         These are replaced rows, the remains of stopped loads, and any load that is under way.
         """
         kept = map(self.snapshot, self.versions()[-keep_versions:])
-        used = {part for version in kept for t in version.tables.values() for part in t.parts}
+        used = {part for version in kept for t in version.tables.values() for part in t.locations}
         unused = []
         for name in files.list_names(self.spark, f"{self.root}/data"):
             folder = f"data/{name}"
@@ -185,13 +283,23 @@ class FolderStore(Store):
         return [self._location(folder) for folder in unused]
 
     def scan(
-        self, table: TableFiles, only: Iterable[str] | None = None, extra: Sequence[Column] = ()
+        self,
+        table: TableFiles,
+        only: Iterable[str] | None = None,
+        extra: Sequence[Column] = (),
+        with_places: bool = False,
     ) -> DataFrame:
         """The rows of a table, or of ``only`` some files. Spark doesn't open the others.
 
         :param extra: further columns, which may read the ``_metadata`` of each row's file.
+        :param with_places: add the columns by which a row can be struck out.
         """
         schema = StructType.fromJson(table.schema)
+        if not table.parts:
+            return no_rows(self.spark, schema)
+        if with_places or table.struck:
+            places = _file_name(), F.col("_metadata.row_index")
+            extra = [*extra, *(place.alias(name) for place, name in zip(places, _PLACE))]
 
         def read(parts: list[str], only_settled: bool) -> DataFrame:
             rows = self.spark.read.schema(schema).parquet(*map(self._location, parts))
@@ -205,10 +313,20 @@ class FolderStore(Store):
         for part, gives in table.parts.items():
             together[self.root if _is_own(part) else part, gives == SETTLED_ROWS].append(part)
         reads = [read(parts, only_settled) for (_, only_settled), parts in together.items()]
-        return reduce(DataFrame.union, reads) if reads else no_rows(self.spark, schema)
+        rows = reduce(DataFrame.union, reads)
+        rows = rows.join(self.struck(table), _PLACE, "left_anti") if table.struck else rows
+        return rows.drop(*_PLACE) if table.struck and not with_places else rows
 
-    def _commit(self, base: Version, changes: Changes, batch: BatchId | None) -> Version:
-        return self._publish(base, self._write_all(base, changes), batch)
+    def struck(self, table: TableFiles) -> DataFrame:
+        """The places of the rows that the table's files still hold but no longer give."""
+        reader = self.spark.read.schema("{} string, {} bigint".format(*_PLACE))
+        return reader.parquet(*map(self._location, table.struck))
+
+    def _commit(
+        self, base: Version, changes: Changes, batch: BatchId | None, dating: Dating
+    ) -> Version:
+        written = self._write_all(base, changes)
+        return self._publish(base.dated(changes, batch, dating), written, batch)
 
     def _write_all(self, base: Version, changes: Changes) -> dict[str, TableFiles]:
         """Write the tables side by side, so that a small one doesn't leave the cluster idle."""
@@ -225,27 +343,33 @@ class FolderStore(Store):
             stored = TableFiles(schema.jsonValue(), {})
         _require_stored_types(name, StructType.fromJson(stored.schema), schema)
         stored = replace(stored, schema=schema.jsonValue())
-        if isinstance(change, ReplaceCurrent):
-            return self._replace_current(folder, change, stored)
-        change.rows.write.parquet(self._location(folder))
-        replaced = change.extent if isinstance(change, Replace) else None
-        return stored.without(replaced or {}).with_parts({folder: ANY_ROWS})
-
-    def _replace_current(
-        self, folder: str, change: ReplaceCurrent, stored: TableFiles
-    ) -> TableFiles:
-        """Write current and settled rows apart, so that later loads leave the latter alone."""
-        flag, location = change.flag, self._location(folder)
-        if (stored.flag or flag).lower() != flag.lower():
+        rows = change.rows
+        flag, extent = (None, None) if isinstance(change, Append) else (change.flag, change.extent)
+        if flag and (stored.flag or flag).lower() != flag.lower():
             raise CommitFailed(f"the table's current rows are flagged by {stored.flag}, not {flag}")
-        stored = replace(stored, flag=flag)
-        if change.extent is None:
-            kept, moving = stored.without_current()
+        stored = replace(stored, flag=flag or stored.flag)
+
+        if isinstance(extent, DataFrame):
+            extent.write.parquet(self._location(f"{folder}-struck"))
+            kind = CURRENT_ROWS if isinstance(change, ReplaceCurrent) else ANY_ROWS
+            kept = replace(stored, struck={**stored.struck, f"{folder}-struck": kind})
+            rows = rows.hint("rebalance")
+        elif isinstance(change, ReplaceCurrent):
+            whole = extent is None
+            kept, moving = stored.without_current() if whole else (stored.without(extent), stored)
+            rows = rows.union(_settled(self.scan(moving, extent), flag))
         else:
-            kept, moving = stored.without(change.extent), stored
-        rows = change.rows.union(_settled(self.scan(moving, change.extent), flag))
+            kept = stored.without(extent or {})
+        return kept.with_parts(self._write_parts(rows, folder, flag))
+
+    def _write_parts(self, rows: DataFrame, folder: str, flag: str | None) -> dict[str, str]:
+        """Flagged rows are written apart from the others, which later loads then leave alone."""
+        location = self._location(folder)
+        if flag is None:
+            rows.write.parquet(location)
+            return {folder: ANY_ROWS}
         rows.withColumn("_current", is_true(flag)).write.partitionBy("_current").parquet(location)
-        return kept.with_parts(self._sorted_parts(folder))
+        return self._sorted_parts(folder)
 
     def _sorted_parts(self, folder: str) -> dict[str, str]:
         """The parts into which a type 2 load has sorted its rows, with those that each gives."""
@@ -259,10 +383,10 @@ class FolderStore(Store):
         tables = {**base.tables, **written}
         batches = {**base.batches, **({batch.name: batch.number} if batch else {})}
         manifest = {"tables": {name: asdict(t) for name, t in tables.items()}, "batches": batches}
-        number = base.number + 1
+        manifest["loads"], number = base.loads, base.number + 1
         if not files.publish_text(self.spark, self._manifest(number), json.dumps(manifest)):
             raise CommitFailed(f"another writer has published version {number} of {self.root}")
-        return Version(self, number, tables, batches)
+        return Version(self, number, tables, batches, base.loads)
 
     def _manifest(self, number: int) -> str:
         return f"{self.root}/versions/{number:012d}.json"

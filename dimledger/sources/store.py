@@ -5,13 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dimledger.scratch import scratch_scope
 
-# How a store finds a share of a table again: as files with their sizes, or as a table of keys.
-# None stands for the whole table.
+# How a store finds a share of a table again: as files with their sizes, or as a table of keys
+# or of places in files. None stands for the whole table.
 Extent = Mapping[str, int] | DataFrame | None
 
 
@@ -25,10 +26,14 @@ class Excerpt:
 
 @dataclass(frozen=True)
 class Replace:
-    """``rows`` take the place of the whole table, or of the excerpt with this ``extent``."""
+    """``rows`` take the place of the whole table, or of the excerpt with this ``extent``.
+
+    :param flag: marks the current rows of a type 2 table, so that they can be stored apart.
+    """
 
     rows: DataFrame
     extent: Extent = None
+    flag: str | None = None
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,31 @@ class BatchId:
     number: int = 0
 
 
+@dataclass(frozen=True)
+class LoadedOn:
+    """Says that a commit is the load of one day, so that a roll-back can tell if it undoes it."""
+
+    day: date
+
+
+@dataclass(frozen=True)
+class UndoneFrom:
+    """Says that a commit undoes a table's loads from a day on.
+
+    A batch counts as not applied once that has happened to every table in which it replaced rows.
+    """
+
+    day: date
+    table: str
+
+
+Dating = LoadedOn | UndoneFrom | None
+
+
+def replaced_tables(changes: Changes) -> list[str]:
+    return [table for table, change in changes.items() if not isinstance(change, Append)]
+
+
 class Snapshot(ABC):
     """The tables of a store at one moment."""
 
@@ -90,6 +120,14 @@ class Snapshot(ABC):
         :param condition: narrows the rows that are needed. It may use the columns of both sides.
         """
 
+    def for_small_changes(self) -> Snapshot:
+        """The same state, for a writer that commits often and would rather make reads dearer."""
+        return self
+
+    def before_loads(self, table: str, day: date) -> Snapshot:
+        """The state before a table's loads from a day on, if it is still there; else this one."""
+        return self
+
 
 class Store(ABC):
     """A set of tables that change together or not at all. It has one writer at a time."""
@@ -102,25 +140,34 @@ class Store(ABC):
         """The last complete state."""
 
     @abstractmethod
-    def _commit(self, base: Snapshot, changes: Changes, batch: BatchId | None) -> Snapshot: ...
+    def _commit(
+        self, base: Snapshot, changes: Changes, batch: BatchId | None, dating: Dating
+    ) -> Snapshot: ...
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
     def update(
-        self, plan: Callable[[Snapshot], Changes], batch: BatchId | str | None = None
+        self,
+        plan: Callable[[Snapshot], Changes],
+        batch: BatchId | str | None = None,
+        *,
+        dating: Dating = None,
+        base: Snapshot | None = None,
     ) -> Snapshot:
         """Compute changes from the stored state, commit them and return the new state.
 
         The changes may read the tables that they replace. If ``batch`` was applied before,
         nothing is computed or written.
+
+        :param base: the state to start from, if the caller has read it already.
         """
         batch = BatchId(batch) if isinstance(batch, str) else batch
-        base = self.snapshot()
+        base = base or self.snapshot()
         if batch and base.has_applied(batch):
             return base
         with scratch_scope(self.spark):
-            return self._commit(base, plan(base), batch)
+            return self._commit(base, plan(base), batch, dating)
 
     def write(self, changes: Changes, batch: BatchId | str | None = None) -> Snapshot:
         """Commit changes that don't depend on the stored state."""

@@ -18,9 +18,9 @@ from dimledger.functions.periods import between_days
 from dimledger.model import Dimension, Feed
 from dimledger.operators.batch import as_stored
 from dimledger.operators.hot_keys import NO_HOT_KEYS
-from dimledger.operators.joins import unmatched
+from dimledger.operators.joins import matched, prefiltered, unmatched
 from dimledger.scratch import materialize
-from dimledger.sources.store import Snapshot
+from dimledger.sources.store import Append, Snapshot
 
 
 def usable(
@@ -59,6 +59,16 @@ def unseen(batch: DataFrame, stored: Snapshot, log: str, feed: Feed) -> DataFram
     return materialize(fresh)
 
 
+def logged_by_key(rows: DataFrame, keys: Sequence[str]) -> Append:
+    """Rows for a log, sorted so that :func:`of_keys` finds a key in few pages of each file."""
+    return Append(rows.sortWithinPartitions(*keys))
+
+
+def of_keys(log: DataFrame, named: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a log whose key is in ``named``."""
+    return matched(prefiltered(log, named.select(*keys), keys), named, keys)
+
+
 def on_days_of(
     rows: DataFrame,
     column: str,

@@ -18,12 +18,12 @@ from dimledger.model import Dimension, Feed, LoadRules
 from dimledger.operators import type3, type4
 from dimledger.operators.feed import timed_versions
 from dimledger.operators.hot_keys import NO_HOT_KEYS
-from dimledger.operators.joins import lookup, matched, unmatched
+from dimledger.operators.joins import lookup, matched, prefiltered, unmatched
 from dimledger.operators.sequence import first_per_key, last_per_key
 from dimledger.scratch import materialize, reusable
 from dimledger.sources import csv
 from dimledger.sources.store import Append, Changes, Excerpt, Replace, Snapshot, Store
-from dimledger.streaming.change_log import on_days_of, unseen, usable
+from dimledger.streaming.change_log import logged_by_key, of_keys, on_days_of, unseen, usable
 from dimledger.streaming.runner import StreamSettings, commit_each_batch
 
 
@@ -46,13 +46,14 @@ def maintain_type2(
 
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
         fresh = unseen(batch, stored, log, feed)
+        logged = logged_by_key(fresh, keys)
         if not stored.has(log):
-            return {table: Append(timed_versions(fresh, dimension, feed)), log: Append(fresh)}
+            return {table: Append(timed_versions(fresh, dimension, feed)), log: logged}
         earliest = reusable(fresh.groupBy(*keys).agg(F.min(feed.changed_at).alias("_since")))
         part = stored.excerpt(table, earliest, keys, is_rebuilt)
         versions = lookup(part.rows, earliest, keys)
         running = versions.where(is_rebuilt & (F.col("valid_from") < since))
-        later = lookup(stored.read(log), earliest, keys, "inner")
+        later = lookup(prefiltered(stored.read(log), earliest, keys), earliest, keys, "inner")
         replayed = (
             running.withColumnRenamed("valid_from", feed.changed_at)
             .select(*columns)
@@ -61,7 +62,7 @@ def maintain_type2(
         )
         rebuilt = timed_versions(reusable(replayed), dimension, feed)
         settled = versions.where(~is_rebuilt).drop("_since")
-        return {table: Replace(rebuilt.unionByName(settled), part.extent), log: Append(fresh)}
+        return {table: Replace(rebuilt.unionByName(settled), part.extent), log: logged}
 
     stream = usable(changes, dimension, feed, feed.effect_order)
     return commit_each_batch(stream, store, settings, plan)
@@ -92,7 +93,7 @@ def maintain_type3(
         if stored.has(landmarks):
             known = stored.excerpt(landmarks, named, keys)
             first_met = unmatched(first_met, known.rows, keys)
-            start = first_met.unionByName(matched(stored.read(originals), named, keys))
+            start = first_met.unionByName(of_keys(stored.read(originals), named, keys))
         seen = batch.unionByName(matched(known.rows, named, keys, NO_HOT_KEYS))
         decisive = materialize(_first_and_last_two(seen, keys, feed.effect_order))
         rebuilt = type3.merge(reusable(start), decisive, renamed, rules).table
@@ -101,7 +102,7 @@ def maintain_type3(
         return {
             table: Replace(rebuilt.unionByName(other_rows), part.extent),
             landmarks: Replace(decisive.unionByName(other_landmarks), known.extent),
-            originals: Append(first_met),
+            originals: logged_by_key(first_met, keys),
         }
 
     stream = usable(changes, dimension, feed, feed.effect_order)
@@ -133,6 +134,7 @@ def maintain_type4(
     the history that the stream has written for that key is taken back and written anew.
     """
     keys, log, originals = dimension.keys, f"{current}_changes", f"{current}_originals"
+    met = f"{current}_keys"
     renamed = replace(dimension, batch_names={})
     rules = LoadRules("chain", feed.arrival_order, null_keys="skip")
 
@@ -141,8 +143,8 @@ def maintain_type4(
         return type4.merge(rows, stored.shape(history), records, renamed, rules, day)
 
     def redo(stored: Snapshot, part: Excerpt, fresh: DataFrame, overtaken: DataFrame) -> Changes:
-        start = reusable(matched(stored.read(originals), overtaken, keys))
-        replayed = reusable(matched(stored.read(log), overtaken, keys))
+        start = reusable(of_keys(stored.read(originals), overtaken, keys))
+        replayed = reusable(of_keys(stored.read(log), overtaken, keys))
         rewound = unmatched(part.rows, overtaken, keys).unionByName(start)
         load = apply(stored, rewound, fresh.unionByName(replayed))
         archive = stored.excerpt(history, overtaken, keys)
@@ -157,11 +159,16 @@ def maintain_type4(
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
         fresh = unseen(batch, stored, log, feed)
         part = stored.excerpt(current, fresh.select(*keys), keys)
-        first_met, overtaken = matched(part.rows, fresh, keys), None
+        new_keys, overtaken = fresh.select(*keys).distinct(), None
         if stored.has(log):
-            first_met = unmatched(first_met, stored.read(log), keys)
+            known = prefiltered(stored.read(met), new_keys, keys)
+            new_keys = unmatched(new_keys, known, keys, NO_HOT_KEYS)
             overtaken = _overtaken_keys(fresh, stored.read(log), keys, feed)
-        remembered = {log: Append(fresh), originals: Append(first_met)}
+        remembered = {
+            log: logged_by_key(fresh, keys),
+            met: logged_by_key(new_keys, keys),
+            originals: logged_by_key(matched(part.rows, new_keys, keys), keys),
+        }
         if overtaken is not None and not overtaken.isEmpty():
             return {**redo(stored, part, fresh, overtaken), **remembered}
         load = apply(stored, part.rows, fresh)
@@ -202,7 +209,7 @@ def load_csv_folder(
     rules = LoadRules("chain", ("file_name",), null_keys="skip")
 
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
-        lines = csv.parse(csv.number_lines(batch), layout, require_keys=True).materialized()
+        lines = csv.read_delivery(batch, layout, require_keys=True)
         last = last_per_key(lines.records, [*dimension.delivered_keys, "file_name"], ["line_no"])
         changes = type2_changes(stored, table, last, dimension, rules, load_date)
         return {**changes, quarantine: Append(lines.rejects)}

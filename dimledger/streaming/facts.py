@@ -13,11 +13,11 @@ from dimledger.functions.compare import all_set
 from dimledger.model import Dimension, Feed
 from dimledger.operators import rollups
 from dimledger.operators.hot_keys import NO_HOT_KEYS
-from dimledger.operators.joins import lookup, matched, unmatched
+from dimledger.operators.joins import lookup, matched, prefiltered, unmatched
 from dimledger.operators.temporal_joins import as_of_join
 from dimledger.scratch import materialize, reusable
 from dimledger.sources.store import Append, Changes, Replace, Snapshot, Store
-from dimledger.streaming.change_log import on_days_of, usable
+from dimledger.streaming.change_log import logged_by_key, of_keys, on_days_of, usable
 from dimledger.streaming.runner import StreamSettings, commit_each_batch
 
 
@@ -76,6 +76,7 @@ def match_recent_changes(
             F.min(feed.changed_at).alias("_from"), (F.max(feed.changed_at) + within).alias("_to")
         )
         recent = on_days_of(logged, at, new_changes, feed.changed_at, after=days)
+        recent = prefiltered(recent, spans, keys)
         in_span = F.col(at).between(F.col("_from"), F.col("_to"))
         return lookup(recent, spans, keys, "inner").where(in_span).select(*logged.columns)
 
@@ -88,13 +89,16 @@ def match_recent_changes(
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
         new_facts = batch.where(F.isnotnull("fact")).select("fact.*")
         new_changes = batch.where(F.isnotnull("change")).select("change.*")
-        logs = {fact_log: Append(new_facts), change_log: Append(new_changes)}
+        logs = {
+            fact_log: logged_by_key(new_facts, keys),
+            change_log: logged_by_key(new_changes, keys),
+        }
         if not stored.has(table):
             return {table: Append(match(new_facts, new_changes)), **logs}
         due = materialize(new_facts.unionByName(near(stored.read(fact_log), new_changes)))
         logged = on_days_of(stored.read(change_log), feed.changed_at, due, at, before=days)
-        found = match(due, new_changes.unionByName(reusable(matched(logged, due, keys))))
-        part = stored.excerpt(table, due.select(fact_id), [fact_id])
+        found = match(due, new_changes.unionByName(reusable(of_keys(logged, due, keys))))
+        part = stored.excerpt(table, due.select(*keys, fact_id), [*keys, fact_id])
         others = unmatched(part.rows, due, [fact_id], NO_HOT_KEYS)
         return {table: Replace(found.unionByName(others), part.extent), **logs}
 

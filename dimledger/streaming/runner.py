@@ -57,7 +57,7 @@ def commit_each_batch(
             # Stateful steps upstream save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            store.update(lambda stored: plan(stored, batch), batch_id)
+            store.update(lambda stored: plan(stored.for_small_changes(), batch), batch_id)
 
     return settings.start(store.spark, stream.writeStream.outputMode("update").foreachBatch(commit))
 

@@ -1,10 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from dimledger import FolderStore
+from dimledger import Database, DatabaseStore, FolderStore
 from dimledger.scratch import SHARED_FOLDER_SETTING
 from tests import messy_warehouse
 from tests.support import SPLIT_EVERYTHING, settings
@@ -40,6 +41,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -55,6 +58,13 @@ def store(spark, tmp_path):
     return FolderStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture(params=["folder", "database"])
+def any_store(request, spark, store):
+    if request.param == "folder":
+        return store
+    return DatabaseStore(Database.embedded(spark, f"test_{uuid.uuid4().hex}"))
+
+
 @pytest.fixture
 def split_everything(spark):
     """Makes small tables take the paths that hot keys take in large ones."""

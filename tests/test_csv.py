@@ -1,11 +1,17 @@
 import csv as standard_csv
 import gzip
 import random
+from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
-from dimledger import CsvLayout, LoadRules, load_type2_from_csv
+import pytest
+
+from dimledger import CsvDelivery, CsvLayout, LoadRules, load_csv_dimensions, load_type2_from_csv
 from dimledger.plans.warehouse import CUSTOMER, CUSTOMER_CSV
 from dimledger.sources import csv
+from dimledger.streaming.dimensions import load_csv_folder
+from dimledger.streaming.runner import StreamSettings
 from tests.support import SPLIT_EVERYTHING, VERSIONS, bag, settings, table
 
 
@@ -74,3 +80,57 @@ def test_a_load_quarantines_bad_lines_and_spares_their_neighbours(spark, store,
             ("b.csv", 2, "5,x,x", "bad_header"),
         ]
     )
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_files_of_one_name_in_two_subfolders_keep_their_headers(spark, store, tmp_path, as_stream):
+    texts = {
+        "a": "CustomerID,Name,Address\n1,Ida,Oslo",
+        "b c": "CustomerID,Address,Name\n2,Rome,Bob\n?",
+    }
+    for name, text in texts.items():
+        (tmp_path / "in" / name).mkdir(parents=True)
+        (tmp_path / "in" / name / "data.csv").write_text(text)
+    store.save("t", table(spark, VERSIONS, []))
+    folder = f"{tmp_path}/in/"
+    if as_stream:
+        stream = StreamSettings("files", str(tmp_path / "checkpoint"))
+        load = folder, CUSTOMER_CSV, store, "t", CUSTOMER, stream
+        query = load_csv_folder(*load, quarantine="bad")
+        query.awaitTermination()
+    else:
+        load_type2_from_csv(store, "t", folder, None, CUSTOMER, quarantine="bad")
+    loaded = store.read("t").select(*CUSTOMER.record_columns)
+    assert bag(loaded) == bag([(1, "Ida", "Oslo"), (2, "Bob", "Rome")])
+    assert bag(store.read("bad")) == bag([("b c/data.csv", 3, "?", "field_count")])
+
+
+def test_fields_that_span_lines_and_splits_read_back_exactly(spark, tmp_path, either_path):
+    rng = random.Random(4)
+
+    def text():
+        return "".join(rng.choices(['"', ",", "\n", "\r", "\r\n", "a"], k=rng.randrange(6))) or None
+
+    records = [(key, text(), text()) for key in range(400)]
+    with open(tmp_path / "a.csv", "w", encoding="utf-8", newline="") as file:
+        standard_csv.writer(file).writerows([CUSTOMER_CSV.columns, *records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        lines = parsed(spark, tmp_path / "a.csv", replace(CUSTOMER_CSV, line_breaks=True))
+        assert bag(lines.records.drop("line_no")) == bag(("a.csv", *one) for one in records)
+
+
+def test_several_dimensions_load_with_the_types_of_their_tables(spark, store, tmp_path):
+    day, validity = date(2024, 6, 1), "start_date date, end_date date, is_current boolean"
+    store.save("people", table(spark, VERSIONS, []))
+    account = "1", Decimal(5), date(2023, 1, 1), None, True
+    store.save("accounts", table(spark, f"code string, credit decimal(6,2), {validity}", [account]))
+    (tmp_path / "people.csv").write_text('ID,Name,Address,Fax\n-7,Ida,"Main St,\nOslo",\n')
+    (tmp_path / "accounts.csv").write_text("credit,code\n7.5,01\nmuch,02\n")
+    deliveries = [
+        CsvDelivery(f"{tmp_path}/people.csv", "people", ("customer_id",), {"customer_id": "id"}),
+        CsvDelivery(f"{tmp_path}/accounts.csv", "accounts", ("code",)),
+    ]
+    stored = load_csv_dimensions(store, deliveries, line_breaks=True, load_date=day)
+    assert bag(stored.read("people")) == bag([(-7, "Ida", "Main St,\nOslo", day, None, True)])
+    assert bag(stored.read("accounts")) == bag([account, ("01", Decimal("7.5"), day, None, True)])
+    assert stored.read("accounts_quarantine").first().reason == "bad_value"

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from dimledger import (
     CommitFailed,
@@ -19,7 +20,7 @@ from dimledger.jobs import in_place
 from dimledger.plans.warehouse import ACCOUNT, CUSTOMER
 from dimledger.sources.store import Replace
 from tests import row_by_row
-from tests.support import ARCHIVE, BATCH, RECORDS, bag, settings, table
+from tests.support import ARCHIVE, BATCH, RECORDS, SHIFTED, VERSIONS, bag, settings, table
 
 DAY, EARLIER = date(2024, 6, 1), date(2023, 1, 1)
 KEYED_RECORDS = "customer_id INT PRIMARY KEY, name VARCHAR(9), address CLOB"
@@ -42,6 +43,42 @@ def test_any_sharing_of_a_scan_returns_every_row_once(spark, database, split_by)
     assert bag(scanned) == bag(rows)
 
 
+def test_readers_share_keys_with_wide_gaps_in_even_ranges(spark, database):
+    keys = [*range(6000), *range(2**40, 2**40 + 2000)]
+    database.copy_in("t", table(spark, "k bigint", [(key,) for key in keys]))
+    shares = database.scan("t", "k").groupBy(F.spark_partition_id())
+    ranges = sorted(row[1:] for row in shares.agg(F.min("k"), F.max("k"), F.count("*")).collect())
+    assert all(900 < count < 1100 for *_, count in ranges)
+    assert all(earlier[1] < later[0] for earlier, later in zip(ranges, ranges[1:]))
+
+
+def test_a_key_may_be_as_long_as_its_column_allows(spark, database):
+    database.execute(["CREATE TABLE t (customer_id VARCHAR(2000), name CLOB, address CLOB)"])
+    for name in ("n", "m"):
+        batch = [{"customerid": "k" * 1001, "name": name, "address": None}]
+        loaded = load_type1(DatabaseStore(database), "t", batch, CUSTOMER)
+    assert bag(loaded) == bag([("k" * 1001, "m", None)])
+
+
+def test_updates_in_place_can_apply_every_record_in_order(spark, database):
+    records = [(1, "a", "a"), (1, "b", "b"), (2, "c", "c"), (4, "d", "d"), (None, "e", "e")]
+    batch = [(n, key, f"m{n}", str(n)) for n, key in enumerate([1, 3, 1, 2, 3, 3, 5, None, 1])]
+    listed = [dict(zip(("row_no", "customerid", "name", "address"), row)) for row in batch[::-1]]
+    versions = [(*row, EARLIER, None, True) for row in records]
+    shifted = [(*row, "older") for row in records]
+    tables = {"t2": (VERSIONS, versions), "t3": (SHIFTED, shifted), "now": (RECORDS, records)}
+    for name, content in {**tables, "past": (ARCHIVE, [])}.items():
+        database.copy_in(name, table(spark, *content))
+    store, rules, dated = DatabaseStore(database), LoadRules("chain"), {"load_date": DAY}
+    in_place.update_type2(store, "t2", listed, CUSTOMER, every_record=True, **dated)
+    in_place.update_type3(store, "t3", listed, CUSTOMER, every_record=True)
+    in_place.update_type4(store, "now", "past", listed, CUSTOMER, every_record=True, **dated)
+    assert bag(store.read("t2")) == bag(row_by_row.type2(versions, batch, rules, DAY))
+    assert bag(store.read("t3")) == bag(row_by_row.type3(shifted, batch, rules))
+    current, archived = row_by_row.type4(records, batch, rules, DAY)
+    assert (bag(store.read("now")), bag(store.read("past"))) == (bag(current), bag(archived))
+
+
 def test_replacing_rows_keeps_the_definition_and_is_all_or_nothing(spark, database):
     database.execute([f"CREATE TABLE t ({KEYED_RECORDS})"])
     store, before = DatabaseStore(database), database.schema("t")

@@ -1,12 +1,15 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from dimledger import CommitFailed, FolderStore, load_type2, load_type4
+from dimledger import CommitFailed, FolderStore, MissingColumns, load_type2, load_type4
+from dimledger.jobs import upkeep
+from dimledger.jobs.loads import load_type1_with_actions
 from dimledger.jobs.upkeep import erase_keys
 from dimledger.plans.drills import Stopped, StoppingStore, publish_while_reading
 from dimledger.plans.warehouse import CUSTOMER
@@ -66,6 +69,19 @@ def test_publishing_rehearsal_reports_whole_versions(spark, data_dir):
     assert all(a.history_rows < b.history_rows for a, b in zip(versions, versions[1:]))
 
 
+def test_publishing_rehearsal_notices_a_torn_version(spark, data_dir, monkeypatch):
+    commit = FolderStore._commit
+
+    def one_table_at_a_time(store, base, changes, *rest):
+        for name, change in changes.items():
+            base = commit(store, base, {name: change}, *rest)
+        return base
+
+    monkeypatch.setattr(FolderStore, "_commit", one_table_at_a_time)
+    versions = sorted(publish_while_reading(spark, str(data_dir / "sf0.001")).collect())
+    assert [row.is_whole for row in versions] == [True, False] * 3 + [True]
+
+
 def test_closed_history_is_not_rewritten_by_later_loads(spark, store):
     store.save("t", table(spark, VERSIONS, [(1, "n", "0", DAY, None, True)]))
     first = load_type2(store, "t", moved_to("1"), CUSTOMER, load_date=DAY)
@@ -75,6 +91,25 @@ def test_closed_history_is_not_rewritten_by_later_loads(spark, store):
     assert bag(second.select("address")) == bag([("0",), ("1",), ("2",)])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        upkeep.compact,
+        partial(upkeep.repair, quarantine="q"),
+        partial(upkeep.roll_back, first_bad_day=DAY),
+    ],
+    ids=["compact", "repair", "roll back"],
+)
+def test_a_load_after_upkeep_leaves_closed_history_alone(spark, store, job):
+    first, second = date(2023, 1, 1), date(2024, 1, 1)
+    rows = [(1, "n", "closed", first, second, False), (1, "n", "0", second, None, True)]
+    store.save("t", table(spark, VERSIONS, rows))
+    tidied = job(store, "t", CUSTOMER)
+    loaded = load_type2(store, "t", moved_to("1"), CUSTOMER, load_date=DAY)
+    shared = set(tidied.inputFiles()) & set(loaded.inputFiles())
+    assert bag(spark.read.parquet(*shared)) == bag(rows[:1])
+
+
 def test_every_file_is_either_read_or_offered_for_expiry(spark, store):
     store.save("t", table(spark, VERSIONS, [(1, "n", "0", DAY, None, True)]))
     for nth in "12":
@@ -117,6 +152,25 @@ def test_the_slower_of_two_writers_fails(spark, pair):
     assert pair.read("now").first().name == "won"
 
 
+@pytest.mark.parametrize("job", ["upsert", "placeholders"])
+def test_a_job_that_reads_ahead_notices_another_writer(spark, store, job, monkeypatch):
+    store.save("t", table(spark, VERSIONS, []))
+
+    def overtaken_snapshot():
+        monkeypatch.undo()
+        stale = store.snapshot()
+        store.write({})
+        return stale
+
+    monkeypatch.setattr(store, "snapshot", overtaken_snapshot)
+    with pytest.raises(CommitFailed):
+        if job == "upsert":
+            load_type1_with_actions(store, "t", moved_to("1"), CUSTOMER)
+        else:
+            facts = table(spark, ARCHIVE, [])
+            upkeep.add_inferred_members(store, "t", facts, CUSTOMER, "modify_on")
+
+
 def test_appended_rows_must_have_the_stored_types(spark, pair):
     narrower = table(spark, "customer_id int, name string, address string", [(2, "n", "a")])
     with pytest.raises(CommitFailed, match="customer_id"):
@@ -139,6 +193,19 @@ def test_erasure_leaves_no_trace_in_any_file_of_the_new_store(spark, pair, tmp_p
     assert spark.read.parquet(*map(str, Path(clean.root).rglob("*.parquet"))).isEmpty()
 
 
+def test_erasure_takes_every_table_along_or_refuses(spark, pair, tmp_path):
+    pair.save("log", table(spark, RECORDS, [(1, "n", "a"), (2, "n", "a")]))
+    pair.save("rejects", table(spark, "customerid bigint", [(1,), (2,)]))
+    pair.save("seen", table(spark, "change_id bigint", [(1,)]))
+    clean = FolderStore(spark, str(tmp_path / "clean"))
+    erase = partial(erase_keys, pair, clean, ["now"], pair.read("now"), CUSTOMER.keys)
+    with pytest.raises(MissingColumns, match="rejects"):
+        erase()
+    stored = erase(other_keys={"rejects": ["customerid"], "seen": []})
+    left = {name: [row[0] for row in stored.read(name).collect()] for name in stored.tables}
+    assert left == {"now": [], "past": [], "log": [2], "rejects": [2], "seen": [1]}
+
+
 def test_an_old_batch_cannot_bring_erased_rows_back(spark, pair, tmp_path):
     load_type4(pair, "now", "past", moved_to("1"), CUSTOMER, batch_id="june")
     clean = FolderStore(spark, str(tmp_path / "clean"))

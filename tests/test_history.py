@@ -1,5 +1,6 @@
 """Invariants of the jobs that build and tidy history, on the messy warehouse."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -110,6 +111,21 @@ def test_an_outlasting_version_resumes_when_a_later_one_ends(spark):
     ]
 
 
+def test_every_day_goes_to_the_latest_version_that_covers_it(spark):
+    rng, epoch = random.Random(1), date(1970, 1, 1)
+    spans = [
+        (key, since, rng.choice([since + 1, since + 2, since + rng.randrange(1, 40), 90, 99]))
+        for key in range(40)
+        for since in rng.sample(range(60), 15)
+    ]
+    rows = [(key, str(a), None, epoch + timedelta(a), epoch + timedelta(b)) for key, a, b in spans]
+    schema = "customer_id int, name string, address string, start_date date, end_date date"
+    periods = point_in_time.effective_periods(table(spark, schema, rows), CUSTOMER).collect()
+    found = [((key, day), own.name) for key, a, b, own in periods for day in range(a, b)]
+    expected = {(key, day): str(a) for key, a, b in sorted(spans) for day in range(a, b)}
+    assert bag(found) == bag(expected.items())
+
+
 def test_each_arrival_in_reverse_order_revises_the_first_change(spark, split_everything):
     def hour(number):
         return datetime(2024, 3, 9) + timedelta(hours=number)

@@ -9,14 +9,25 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dimledger import LoadRules
 from dimledger.functions.compare import nulls_last
-from dimledger.operators import sequence
+from dimledger.operators import sequence, type4
 from dimledger.operators.hot_keys import HOT_ROWS_SETTING, HotKeys
 from dimledger.operators.joins import lookup, pair_join
 from dimledger.operators.temporal_joins import as_of_join, as_of_lookup, overlap_join
+from dimledger.plans.warehouse import CUSTOMER
 from dimledger.scratch import shared_folder
 from dimledger.sources.files import list_names
-from tests.support import SPLIT_EVERYTHING, bag, final_plan, settings, table
+from tests.support import (
+    ARCHIVE,
+    BATCH,
+    RECORDS,
+    SPLIT_EVERYTHING,
+    bag,
+    final_plan,
+    settings,
+    table,
+)
 
 
 def skewed(count, seed):
@@ -112,6 +123,24 @@ def test_pair_join_equals_a_plain_join_when_both_sides_are_hot(spark, split_ever
     assert bag(pair_join(left, right, ["k"], how)) == bag(left.join(right, "k", how))
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark, broadcast_bytes):
+    copies = spark.range(2100, numPartitions=1).select(F.greatest("id", F.lit(1999)).alias("k"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        pairs = pair_join(copies, copies, ["k"], "left")
+        assert pairs.count() == 2000 * 2000 + 100
+        assert largest_share(pairs) < 1 / 3
+
+
+def test_archiving_row_by_row_is_spread_by_the_rows_that_it_makes(spark):
+    current = table(spark, RECORDS, [(1, "n", "old")] * 150).coalesce(1)
+    batch = table(spark, BATCH, [(n, 1, "n", "new") for n in range(20)]).coalesce(1)
+    history, rules = table(spark, ARCHIVE, []), LoadRules("rowwise")
+    archived = type4.merge(current, history, batch, CUSTOMER, rules, date(2024, 6, 1)).archived
+    assert archived.count() == 20 * 150 * 150
+    assert largest_share(archived) < 1 / 3
+
+
 def test_only_heavy_keys_are_found(a_third_in_one_key):
     hot = HotKeys(a_third_in_one_key, ["k"])
     assert bag(a_third_in_one_key.where(hot.is_hot).select("k").distinct()) == bag([(0,)])

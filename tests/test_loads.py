@@ -1,6 +1,5 @@
 """The load entry points on examples worked out by hand, in a folder and in a database."""
 
-import uuid
 from dataclasses import replace
 from datetime import date
 
@@ -9,8 +8,6 @@ import pytest
 from dimledger import (
     BatchRefused,
     DailyTables,
-    Database,
-    DatabaseStore,
     Dimension,
     LoadRules,
     MissingColumns,
@@ -45,13 +42,6 @@ LOADED_VERSIONS = [
 ]
 
 
-@pytest.fixture(params=["folder", "database"])
-def any_store(request, spark, store):
-    if request.param == "folder":
-        return store
-    return DatabaseStore(Database.embedded(spark, f"test_{uuid.uuid4().hex}"))
-
-
 def test_type1_overwrites_and_inserts(spark, any_store):
     any_store.save("t", table(spark, RECORDS, [(1, "Ida", "Bergen"), (2, "Per", "Bodo")]))
     loaded = load_type1(any_store, "t", DELIVERED, CUSTOMER)
@@ -119,6 +109,15 @@ def test_a_list_applies_in_its_own_order(spark, store):
     assert bag(loaded) == bag([(1, "Ida", "a1", "a9")])
 
 
+def test_a_list_that_numbers_its_records_applies_in_that_order(spark, store):
+    store.save("t", table(spark, SHIFTED, [(1, "Ida", "a0", None)]))
+    batch = [{"Row_No": n, "customerid": 1, "name": None, "address": f"a{n}"} for n in (2, 10, 1)]
+    with pytest.raises(MissingColumns, match="record 3 .* 'row_no'"):
+        load_type3(store, "t", [*batch, *DELIVERED], CUSTOMER, LoadRules("chain"))
+    loaded = load_type3(store, "t", batch, CUSTOMER, LoadRules("rowwise"))
+    assert bag(loaded) == bag([(1, "Ida", "a10", "a2")])
+
+
 def test_each_shifted_attribute_keeps_its_own_previous_value(spark, store):
     shifted = {"a": ("a_now", "a_was"), "b": ("b_now", "b_was")}
     dimension = Dimension(("k",), ("a", "b"), shifted=shifted)

@@ -75,11 +75,11 @@ def shuffled(warehouse, tmp_path):
     return stream
 
 
-@pytest.fixture(params=["whole tables", "single files"])
+@pytest.fixture(params=["whole tables", "single rows"])
 def either_rewrite(request, monkeypatch):
-    if request.param == "single files":
-        monkeypatch.setattr(folder_store, "MIN_EXCERPT_RATIO", 0)
-        monkeypatch.setattr(folder_store, "MAX_RETIRED_SHARE", 1)
+    strikes = request.param == "single rows"
+    monkeypatch.setattr(folder_store, "MIN_STRIKING_RATIO", 0 if strikes else 10**9)
+    monkeypatch.setattr(folder_store, "MAX_STRUCK_SHARE", 1)
 
 
 @pytest.fixture
@@ -177,7 +177,7 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_one_task(
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
-def test_a_running_stream_applies_each_new_file_once(spark, store, tmp_path):
+def test_a_running_stream_applies_each_new_file_once(spark, store, tmp_path, either_rewrite):
     day, inbox = date(2024, 6, 1), tmp_path / "inbox"
     inbox.mkdir()
     store.save("t", table(spark, VERSIONS, []))
