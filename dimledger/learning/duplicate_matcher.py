@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimledger.functions.compare import differs
 from dimledger.functions.costly import computed_once
 from dimledger.functions.text import city_of, cleaned, is_informative
 from dimledger.learning.linear import fit_probability, log_steps
-from dimledger.operators.joins import lookup
+from dimledger.operators.hot_keys import HotKeys
+from dimledger.operators.joins import lookup, pair_join
 from dimledger.operators.sequence import first_per_key, group_size, previous, scan
 from dimledger.operators.similarity import MAX_EDITS, close_pairs
 from dimledger.scratch import materialize
 
 PARTS = ("name", "address")
 
+# A block with more records than this is refined by further keys before its pairs are compared.
+SMALL_BLOCK = 12
+
 
 def propose_merges(people: DataFrame, survivors: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Pairs of an ``id`` and a smaller ``target_id`` that look like the merged ones but are not.
@@ -61,25 +68,51 @@ def _links(records: DataFrame) -> DataFrame:
 
 
 def _sharing_a_part(records: DataFrame) -> DataFrame:
-    """Chain the records that share a name or an address, and say how many ``sharers`` there are.
+    """Pair the records that share a name or an address, and say how many ``sharers`` there are.
 
-    Merges are transitive, so a chain connects a group of any size without forming all its pairs.
-    It follows the other part, read forwards and backwards, which puts alike records side by side.
+    All pairs of a block are compared. A large block is first refined by each word of the other
+    part, and one that is still large by each two neighbouring words; those blocks are compared
+    whatever their size. Records that are equal in both parts enter refined blocks only once, and
+    are chained to each other instead.
     """
-    chains = [
+    sides = [
         F.struct(
-            F.lit(f"{shared} {direction}").alias("chain"),
-            F.col(shared).alias("shared"),
-            rest.alias("rest"),
+            F.lit(shared).alias("part"), F.col(shared).alias("shared"), F.col(other).alias("rest")
         )
         for shared, other in (PARTS, PARTS[::-1])
-        for direction, rest in (("forwards", F.col(other)), ("backwards", F.reverse(other)))
     ]
-    members = records.select(F.struct("*").alias("a"), F.inline(F.array(*chains)))
-    measures = {"b": previous("a"), "sharers": group_size()}
-    sharing = members.where(F.isnotnull("shared"))
-    linked = scan(sharing, ["chain", "shared"], ["rest", "a"], measures)
-    return linked.select("a", "b", "sharers")
+    members = records.select(F.struct("*").alias("a"), F.inline(F.array(*sides)))
+    members = members.where(F.isnotnull("shared")).select(
+        F.xxhash64("part", "shared").alias("block"), "rest", "a"
+    )
+    measures = {"b": previous("a"), "rest_before": previous("rest"), "sharers": group_size()}
+    members = materialize(scan(members, ["block"], ["rest", "a"], measures).where("sharers > 1"))
+    small, large = (members.where(f"sharers {test} {SMALL_BLOCK}") for test in ("<=", ">"))
+
+    by_word = _by_word(large.where(differs("rest", "rest_before")))
+    by_two_words = by_word.where(F.col("count") > SMALL_BLOCK).withColumn("block", F.col("finer"))
+    blocks = small, by_word.where(F.col("count") <= SMALL_BLOCK), by_two_words
+    entries = reduce(DataFrame.union, (rows.select("block", "a", "sharers") for rows in blocks))
+    pairs = pair_join(entries, entries.select("block", F.col("a").alias("b")), ["block"])
+    chained = large.select("a", "b", "sharers")
+    return pairs.where("a.id > b.id").select(*chained.columns).union(chained).distinct()
+
+
+def _by_word(members: DataFrame) -> DataFrame:
+    """Each member in a ``block`` per word, with that block's ``count`` and a ``finer`` block.
+
+    The last word counts as a neighbour of the first, so that swapped names still meet.
+    """
+    word, words = F.col("word"), F.col("words")
+    neighbour = F.get(words, (F.col("place") + 1) % F.size(words))
+    finer = F.xxhash64("block", F.least(word, neighbour), F.greatest(word, neighbour))
+    entries = (
+        members.withColumn("words", F.array_distinct(F.array_remove(F.split("rest", "[ ,]+"), "")))
+        .select("*", F.posexplode(words).alias("place", "word"))
+        .select(F.xxhash64("block", word).alias("block"), finer.alias("finer"), "a", "sharers")
+    )
+    sizes = materialize(entries.groupBy("block").count().where("count > 1"))
+    return lookup(entries, sizes, ["block"], "inner", HotKeys(sizes, ["block"], counted_in="count"))
 
 
 def _a_typo_apart(records: DataFrame) -> DataFrame:

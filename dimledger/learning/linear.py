@@ -28,10 +28,12 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
     return _fit(model, lambda linear: 1 / (1 + F.exp(-linear)), examples, features, label)
 
 
-def fit_rate(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
+def fit_rate(
+    examples: DataFrame, features: Sequence[Column], label: Column, penalty: float = PENALTY
+) -> Column:
     """Poisson regression, as an expression on the columns that the features use."""
     model = GeneralizedLinearRegression(
-        family="poisson", weightCol="count", regParam=PENALTY, tol=TOLERANCE
+        family="poisson", weightCol="count", regParam=penalty, tol=TOLERANCE
     )
     return _fit(model, F.exp, examples, features, label)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,45 +13,48 @@ from dimledger.model import Dimension
 from dimledger.scratch import materialize
 
 DAYS_PER_YEAR = 365.25
-TRAINING_DAYS = 3 * 365
 
-# A day with more than this many times the volume of a busy day was a bulk load, not a daily one.
+# A day with more than this many times the volume of a busy day is marked as a bulk load.
 BULK_LOAD_FACTOR = 5
 
+# The weights are drawn towards zero as if so many further days had shown no pattern.
+PRIOR_DAYS = 0.5
+# A feature this large needs so small a weight that the penalty leaves it alone.
+_UNPENALISED = 1000
+
 
 def forecast_volumes(
     versions: DataFrame, dimension: Dimension, first: date, last: date
 ) -> DataFrame:
     """The ``actual`` and the ``expected`` number of versions for each ``load_date`` in a range.
 
-    The model is a Poisson regression on weekday, season and trend, learned from the days before
-    ``first`` only.
+    The model is a regularised Poisson regression on weekday, season and trend, learned from every
+    day between the table's first start date and ``first``. Bulk loads have a term of their own, so
+    that they don't bend the others; the forecast is that of a day without one.
     """
     day, volume = F.col("load_date"), F.col("actual")
-    volumes = _daily_volumes(versions, dimension, first - timedelta(days=TRAINING_DAYS), last)
+    volumes = _daily_volumes(versions, dimension, first, last)
     past = volumes.where(day < first)
-    began, busy = past.where(volume > 0).agg(F.min(day), F.percentile(volume, 0.9)).first()
-    expected = F.lit(0.0)
-    if began is not None:
-        ordinary = past.where((day >= began) & (volume <= BULK_LOAD_FACTOR * busy))
-        expected = fit_rate(ordinary, _calendar_features(day, began, first), volume)
-    return volumes.where(day >= first).withColumn("expected", expected)
+    n_days, busy = past.agg(F.count("*"), F.percentile(F.nullifzero(volume), 0.9)).first()
+    features = [_UNPENALISED * F.col("is_bulk").cast("int"), *_calendar_features(day, first)]
+    marked = past.withColumn("is_bulk", volume > BULK_LOAD_FACTOR * (busy or 0))
+    expected = fit_rate(marked, features, volume, PRIOR_DAYS / max(n_days, 1))
+    ahead = volumes.where(day >= first).withColumn("is_bulk", F.lit(False))
+    return ahead.select(day, volume, expected.cast("double").alias("expected"))
 
 
 def _daily_volumes(versions: DataFrame, dimension: Dimension, first: date, last: date) -> DataFrame:
+    """A row for each day up to ``last``, from the first load or else from ``first``."""
     start = F.col(dimension.start)
-    loaded = versions.where(start.between(first, last)).select(start, F.lit(1))
+    loaded = materialize(versions.where(start <= last).groupBy(start).count())
+    (first,) = loaded.agg(F.least(F.min(start), F.lit(first))).first()
     days = versions.sparkSession.range(0, (last - first).days + 1, numPartitions=1)
     calendar = days.select(F.date_add(F.lit(first), F.col("id").cast("int")), F.lit(0))
     both = loaded.union(calendar).toDF("load_date", "versions")
     return materialize(both.groupBy("load_date").agg(F.sum("versions").alias("actual")))
 
 
-def _calendar_features(day: Column, began: date, first: date) -> list[Column]:
-    """Weekdays always; season and trend once there is enough history to tell them apart."""
-    features = [F.weekday(day) == weekday for weekday in range(1, 7)]
-    if (first - began).days >= 1.5 * DAYS_PER_YEAR:
-        years = F.datediff(day, F.lit(first)) / DAYS_PER_YEAR
-        waves = (wave(2 * math.pi * k * years) for k in (1, 2) for wave in (F.sin, F.cos))
-        features += [years, *waves]
-    return features
+def _calendar_features(day: Column, first: date) -> list[Column]:
+    years = F.datediff(day, F.lit(first)) / DAYS_PER_YEAR
+    waves = (wave(2 * math.pi * k * years) for k in (1, 2) for wave in (F.sin, F.cos))
+    return [*(F.weekday(day) == weekday for weekday in range(7)), years, *waves]

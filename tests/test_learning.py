@@ -1,5 +1,7 @@
 """The models on data that they were not trained on."""
 
+import random
+import string
 from datetime import date, timedelta
 from statistics import fmean
 
@@ -8,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimledger.learning.change_risk import change_risk
-from dimledger.learning.duplicate_matcher import propose_merges
+from dimledger.learning.duplicate_matcher import propose_merges, score_pairs
 from dimledger.learning.load_forecast import forecast_volumes
 from dimledger.plans import estimates, identities
 from dimledger.plans.warehouse import CUSTOMER, TYPE2, Warehouse
 from tests.support import VERSIONS, bag, sql_rows, table
 
+PEOPLE = "id bigint, name string, address string"
+SURVIVORS = "id bigint, survivor_id bigint"
+
 
 @pytest.fixture
 def warehouse(spark, data_dir):
@@ -60,6 +65,24 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_future(spark, war
     assert bag(blind) == bag((row.load_date, 0, row.expected) for row in rows)
 
 
+def test_the_forecast_learns_from_the_oldest_days_too(warehouse):
+    versions = warehouse.read(TYPE2)
+    without_a_day = versions.where(F.col("start_date") != date(2020, 2, 3))
+    forecasts = (
+        bag(forecast_volumes(rows, CUSTOMER, *estimates.FORECAST_DAYS))
+        for rows in (versions, without_a_day)
+    )
+    assert not next(forecasts) & next(forecasts)
+
+
+def test_a_bulk_load_does_not_bend_the_forecast_from_a_short_history(spark):
+    first = date(2024, 3, 1)
+    days = [first - timedelta(n) for n in range(1, 60)] * 20 + [first - timedelta(30)] * 5000
+    versions = table(spark, "start_date date", [(day,) for day in days])
+    forecast = forecast_volumes(versions, CUSTOMER, first, first + timedelta(14)).collect()
+    assert [row.expected for row in forecast] == pytest.approx([20] * 15, rel=0.2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "n", "a", date(2021, 1, 1), None, True)]])
 def test_models_cope_with_hardly_any_history(spark, rows):
     versions, day = table(spark, VERSIONS, rows), date(2023, 6, 1)
@@ -77,11 +100,11 @@ def test_the_matcher_proposes_merges_that_it_was_not_shown(spark, warehouse):
         GROUP BY customer_id ORDER BY 1"""
     requested = sql_rows(warehouse.folder, merges)
     held_out = requested[::3]
-    shown = table(spark, "id bigint, survivor_id bigint", set(requested) - set(held_out))
+    shown = table(spark, SURVIVORS, set(requested) - set(held_out))
     people = warehouse.read(TYPE2).withColumnRenamed("customer_id", "id")
     proposed = {frozenset(row[:2]) for row in propose_merges(people, shown).collect()}
     recovered = proposed & set(map(frozenset, held_out))
-    assert len(recovered) > 0.6 * len(held_out)
+    assert len(recovered) > 0.78 * len(held_out)
     assert len(proposed) < 0.15 * people.select("id").distinct().count()
 
 
@@ -89,3 +112,31 @@ def test_proposed_merges_are_distinct_pairs_with_a_score(spark, messy_dir):
     rows = identities.learn_duplicate_matcher(spark, messy_dir).collect()
     assert len({row[:2] for row in rows}) == len(rows)
     assert all(row.target_id < row.customer_id and 0.5 <= row.score <= 1 for row in rows)
+
+
+def test_duplicates_are_scored_although_other_residents_sort_between_them(spark):
+    others = [(n, f"m{n}m{n} n{n}m", "1 Tower Road, Oslo") for n in range(10, 60)]
+    twins = [(1, "anna zimmer", "1 Tower Road, Oslo"), (2, "zimmer anna", "1 Tower Road, Oslo")]
+    scored = score_pairs(table(spark, PEOPLE, others + twins), table(spark, SURVIVORS, []))
+    assert (2, 1) in bag(scored.select("id", "target_id"))
+
+
+def test_the_matcher_is_precise_where_the_truth_is_known(spark):
+    """The people are made up: households share surname and address, and namesakes are common."""
+    rng = random.Random(5)
+
+    def words(count):
+        return ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(count)]
+
+    given, family, streets, cities = words(40), words(60), words(200), words(8)
+    people = []
+    for number in range(700):
+        surname = rng.choice(family)
+        address = f"{number} {rng.choice(streets)}, {rng.choice(cities)}"
+        people += [(f"{name} {surname}", address) for name in rng.sample(given, rng.randint(1, 3))]
+    twins = {len(people) + nth: own for nth, own in enumerate(rng.sample(range(len(people)), 200))}
+    people += [(people[own][0][: rng.choice([-1, None])], people[own][1]) for own in twins.values()]
+    shown, hidden = (set(list(twins.items())[half::2]) for half in (0, 1))
+    rows = table(spark, PEOPLE, [(number, *person) for number, person in enumerate(people)])
+    proposed = {row[:2] for row in propose_merges(rows, table(spark, SURVIVORS, shown)).collect()}
+    assert len(proposed & hidden) > 0.95 * max(len(proposed), len(hidden))
