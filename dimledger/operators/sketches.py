@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimledger.functions.compare import all_set
+from dimledger.functions.compare import all_of, all_set
 from dimledger.model import Dimension
 from dimledger.operators.joins import lookup
 
@@ -23,8 +22,11 @@ QUANTILE_ACCURACY = 10_000
 SKETCH_MERGE_GROUPS = 256
 
 # These give the key filter about 0.5% false positives.
-FILTER_BITS_PER_KEY = 16
-FILTER_BITS_SET = 6
+FILTER_BITS_PER_KEY = 11
+FILTER_BITS_SET = 7
+
+# The size of Spark's bitmaps.
+_BLOCK_BITS = 32_768
 
 
 def distinct_keys_over_time(
@@ -94,34 +96,48 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
 
 
 def key_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A Bloom filter of the rows' keys, at two bytes per key.
+    """A Bloom filter of the rows' keys, at less than a byte and a half per key.
 
-    All bits of a key lie in one 64-bit ``word``, so the filter is an ordinary table that can grow
+    All bits of a key lie in one ``block`` of 4 KB, so the filter is an ordinary table that can grow
     beyond the memory of any one machine.
     """
     keyed = rows.where(all_set(keys))
-    n_words = max(1, math.ceil(keyed.count() * FILTER_BITS_PER_KEY / 64))
-    word, bits = _filter_position(keys, n_words)
-    words = keyed.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    return words.withColumn("n_words", F.lit(n_words).cast("bigint"))
+    n_blocks = max(1, math.ceil(keyed.count() * FILTER_BITS_PER_KEY / _BLOCK_BITS))
+    block, places = _filter_position(F.col("_hash"), n_blocks)
+    # Partial bitmaps would be nearly empty, so it is the hashes that are shuffled.
+    return (
+        keyed.select(_key_hash(keys).alias("_hash"))
+        .distinct()
+        .withColumn("block", block)
+        .repartition("block")
+        .select("block", F.explode(F.array(*places)).alias("place"))
+        .groupBy("block")
+        .agg(F.bitmap_construct_agg("place").alias("bits"))
+        .withColumn("n_blocks", F.lit(n_blocks).cast("bigint"))
+    )
 
 
 def screen(rows: DataFrame, keys: Sequence[str], known: DataFrame) -> DataFrame:
     """Add ``maybe_known``, which is false only where the key is not in the :func:`key_filter`."""
-    sizing = known.select("n_words").first()
-    word, bits = _filter_position(keys, sizing.n_words if sizing else 1)
-    words = known.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
-    has_bits = F.zeroifnull("_bits").bitwiseAND(bits) == bits
-    return lookup(rows.withColumn("_word", word), words, ["_word"]).select(
+    sizing = known.select("n_blocks").first()
+    block, places = _filter_position(_key_hash(keys), sizing.n_blocks if sizing else 1)
+    blocks = known.select(F.col("block").alias("_block"), F.col("bits").alias("_bits"))
+
+    def is_set(place: Column) -> Column:
+        byte = F.substr("_bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))
+        return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
+
+    has_bits = all_of(map(is_set, places)).eqNullSafe(True)
+    return lookup(rows.withColumn("_block", block), blocks, ["_block"]).select(
         *rows.columns, (all_set(keys) & has_bits).alias("maybe_known")
     )
 
 
-def _filter_position(keys: Sequence[str], n_words: int) -> tuple[Column, Column]:
+def _key_hash(keys: Sequence[str]) -> Column:
     """Keys are hashed as text, so that a batch may use another integer width than the table."""
-    first = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    second = F.xxhash64(first)
-    places = (F.shiftright(second, 6 * nth).bitwiseAND(63) for nth in range(FILTER_BITS_SET))
-    one = F.lit(1).cast("bigint")
-    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-    return F.pmod(first, F.lit(n_words)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
+def _filter_position(key_hash: Column, n_blocks: int) -> tuple[Column, list[Column]]:
+    hashes = (F.xxhash64(key_hash, F.lit(nth)) for nth in range(FILTER_BITS_SET))
+    return F.pmod(key_hash, F.lit(n_blocks)), [F.pmod(own, F.lit(_BLOCK_BITS)) for own in hashes]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimledger.operators import sketches
 from dimledger.plans import estimates
+from dimledger.sizes import input_bytes
 from tests.support import sql_rows
 
 
@@ -81,3 +82,8 @@ def test_the_screen_lets_few_unknown_keys_through(spark):
     passed = sketches.screen(narrower, ["id"], known).where("maybe_known")
     assert passed.where("id < 50000").count() == 50_000
     assert passed.count() < 50_500
+
+
+def test_the_stored_filter_takes_under_two_bytes_per_key(spark, store):
+    store.save("known", sketches.key_filter(spark.range(15_000), ["id"]))
+    assert input_bytes(store.read("known")) < 2 * 15_000
