@@ -128,7 +128,8 @@ class ClassModel:
         log_counts[RARE] = 0
         has_words = self.class_masses > 0
         log_steps = np.zeros_like(self.transitions)
-        log_steps[:, has_words] = np.log10(self.transitions[:, has_words] / self.class_masses[has_words])
+        per_count = self.transitions[:, has_words] / self.class_masses[has_words]
+        log_steps[:, has_words] = np.log10(per_count)
         return _numbering(self.frequent), log_counts, self.classes, log_steps
 
 
@@ -190,7 +191,8 @@ def _partial_scores(texts: pa.Array, numbers, log_counts, classes, log_steps) ->
         firsts, of_class = offsets(words.lengths + 1)[:-1], classes[sequence]
         is_rare = sequence[sequence != EDGE] == RARE
         rare_words = pa.ListArray.from_arrays(
-            offsets(is_rare)[words.bounds].astype(np.int32), words.vocabulary.take(words.codes[is_rare])
+            offsets(is_rare)[words.bounds].astype(np.int32),
+            words.vocabulary.take(words.codes[is_rare]),
         )
         fields = {
             "n_tokens": words.lengths + 1,

@@ -12,7 +12,7 @@ clustered; each keeps the class of its number to itself.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -32,7 +32,9 @@ _SIDES = ("followers", "leaders")
 # The pairs that a task holds before it sums them, and that a block of words has on average.
 _PAIRS_AT_A_TIME = 1_000_000
 # A block's counts come from every task, and are merged in a tree with so many branches.
-_FAN_IN = 256
+_FAN_IN = 4096
+# Even if each of them met every other word, so many words would fit into a task.
+_FEWEST_WORDS_PER_BLOCK = 32
 _WORDS_AT_A_TIME = 64
 
 
@@ -48,14 +50,18 @@ class WordPairs:
     n_blocks: int
 
     @classmethod
-    def count(cls, texts: DataFrame, sequences, n_words: int, n_tokens: int) -> WordPairs:
-        """:param sequences: turns batches of texts into arrays of words, with edges around texts."""
-        n_blocks = max(1, min(n_words, math.ceil(n_tokens / _PAIRS_AT_A_TIME)))
+    def count(cls, texts: DataFrame, sequences: Callable, n_words: int, n_tokens: int) -> WordPairs:
+        """Count the pairs of all texts.
+
+        :param sequences: turns batches of texts into arrays of words, with edges around each text.
+        """
+        n_origins = max(1, math.ceil(n_tokens / _PAIRS_AT_A_TIME))
+        n_blocks = min(n_origins, math.ceil(n_words / _FEWEST_WORDS_PER_BLOCK))
         partial = texts.mapInArrow(
             lambda batches: _partial_blocks(sequences(batches), n_words, n_blocks), _BLOCKS
         )
-        blocks = partial.withColumn("origin", F.spark_partition_id() % n_blocks)
-        for _ in range(max(1, math.ceil(math.log(n_blocks, _FAN_IN)))):
+        blocks = partial.withColumn("origin", F.spark_partition_id() % n_origins)
+        for _ in range(max(1, math.ceil(math.log(n_origins, _FAN_IN)))):
             blocks = (
                 blocks.withColumn("origin", (F.col("origin") / _FAN_IN).cast("int"))
                 .repartition("origin", "block")
@@ -117,7 +123,8 @@ def cluster(pairs: WordPairs, n_classes: int, steps: int) -> tuple[np.ndarray, n
     bigrams, n_turns = pairs.class_bigrams(classes, n_classes), 2
     turns = np.random.default_rng(0).permutation(pairs.n_words)
     for step in range(steps if pairs.n_words > n_classes else 0):
-        moved = pairs.exchanged(classes, bigrams, ((turns + step) % n_turns == 0) & (words >= N_FIXED))
+        may_move = ((turns + step) % n_turns == 0) & (words >= N_FIXED)
+        moved = pairs.exchanged(classes, bigrams, may_move)
         recounted = pairs.class_bigrams(moved, n_classes)
         if log_likelihood(recounted) >= log_likelihood(bigrams):
             classes, bigrams = moved, recounted
@@ -188,7 +195,7 @@ def _counts_of(encoded: bytes, wanted: np.ndarray) -> np.ndarray:
 def _partial_blocks(
     sequences: Iterable[np.ndarray], n_words: int, n_blocks: int
 ) -> Iterator[pa.RecordBatch]:
-    """Within a block, a pair's key is the place of its own word times ``n_words``, plus the other."""
+    """In a block, a pair's key is the place of its own word times ``n_words``, plus the other."""
     keys_per_block = math.ceil(n_words / n_blocks) * n_words
     place, block = np.divmod(np.arange(n_words), n_blocks)
     first_key = block * keys_per_block + place * n_words

@@ -33,6 +33,7 @@ def model(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(exchange, "_PAIRS_AT_A_TIME", 400)
         patch.setattr(exchange, "_FAN_IN", 3)
+        patch.setattr(exchange, "_FEWEST_WORDS_PER_BLOCK", 1)
         return fit_class_model(documents(spark, TRAINING), ClassSettings(n_classes=6, steps=6))
 
 
@@ -92,7 +93,8 @@ def test_a_word_moves_to_the_class_that_recounting_finds_best():
         return exchange.log_likelihood(bigrams(np.where(np.arange(12) == word, target, classes)))
 
     contexts = ((side @ np.eye(6)[classes])[movers] for side in (pairs, pairs.T))
-    best = exchange._best_classes(bigrams(classes), classes[movers], *contexts, pairs[movers, movers])
+    loops = pairs[movers, movers]
+    best = exchange._best_classes(bigrams(classes), classes[movers], *contexts, loops)
     assert [likelihood(word, target) for word, target in zip(movers, best)] == pytest.approx(
         [max(likelihood(word, target) for target in range(2, 6)) for word in movers]
     )
