@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimledger.llm import decontamination, mixing
 from dimledger.llm.plans import new_digest_index, read_table, toxicity_model
 from dimledger.llm.simhash import SimHash
-from dimledger.scratch import materialize
+from dimledger.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,7 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ in white space at most, keep the one with the smallest id."""
-    return new_digest_index(spark).deduplicate(docs)
+    with new_digest_index(spark) as index:
+        return index.deduplicate(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,6 +52,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = f"{scratch_folder(spark, name)}/documents"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
     return docs

@@ -37,6 +37,9 @@ class DigestIndex:
     is no other. Adding a delivery again changes nothing, so a failed job can simply be repeated.
     The index expects one writer at a time, and that a new delivery brings new ids.
 
+    Spark knows a table's buckets only from its catalog, so an open index has an entry there. Use
+    the index in a ``with`` block to have that entry removed; its files stay.
+
     :param buckets: for a new index, the number of tasks that will search it. An existing one
         keeps the number that it was made with.
     """
@@ -46,7 +49,7 @@ class DigestIndex:
         folder = files.qualified(spark, folder)
         if _LAYOUT_FILE not in files.list_names(spark, folder):
             files.publish_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps({"buckets": buckets}))
-        self.buckets = int(json.loads(files.read_text(spark, f"{folder}/{_LAYOUT_FILE}"))["buckets"])
+        self.buckets = json.loads(files.read_text(spark, f"{folder}/{_LAYOUT_FILE}"))["buckets"]
         self.table = f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}_{self.buckets}"
         filesystem, path = files.locate(spark, f"{folder}/digests")
         filesystem.mkdirs(path)
@@ -57,6 +60,12 @@ class DigestIndex:
             f" LOCATION '{location}'"
         )
 
+    def __enter__(self) -> DigestIndex:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
@@ -74,6 +83,10 @@ class DigestIndex:
         unseen = materialize(self.unseen(digests))
         unseen.repartition(self.buckets, "digest").write.insertInto(self.table)
 
+    def absorb(self, other: DigestIndex) -> None:
+        """Add another index, to merge its many files or to give it more buckets."""
+        self.add(other.entries().withColumnRenamed("keep_id", "doc_id"))
+
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """Rows of digests that have been added, with ``keep_id``, ``group_size`` and ``kept``.
 

@@ -119,11 +119,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     digests = text_digests(read_table(spark, folder, "documents"))
     (middle,) = digests.agg(F.percentile_approx("doc_id", 0.5)).first()
     is_early = (F.col("doc_id") <= F.lit(middle)).eqNullSafe(True)
-    index = new_digest_index(spark)
-    index.add(digests.where(is_early))
-    index.add(digests.where(~is_early))
+    with new_digest_index(spark) as index:
+        index.add(digests.where(is_early))
+        index.add(digests.where(~is_early))
+        verdicts = index.verdicts(digests)
     text_sha256 = F.lower(F.hex("digest")).alias("text_sha256")
-    return index.verdicts(digests).select("doc_id", "keep_id", "group_size", "kept", text_sha256)
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", text_sha256)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,14 +10,18 @@ SECOND = [(1, "a\rb"), (11, "new"), (10, "new"), (12, "a b"), (13, "long\n" * 4
 
 def test_a_reopened_index_knows_earlier_deliveries_and_a_repeat_changes_nothing(spark, tmp_path):
     folder = tmp_path / "it's an index"
-    index = DigestIndex(spark, str(folder), buckets=4)
-    assert bag(index.deduplicate(documents(spark, FIRST))) == bag(FIRST) - bag([FIRST[1]])
+    with DigestIndex(spark, str(folder), buckets=4) as index:
+        assert bag(index.deduplicate(documents(spark, FIRST))) == bag(FIRST) - bag([FIRST[1]])
+    assert not spark.catalog.tableExists(index.table)
     index = DigestIndex(spark.newSession(), str(folder), buckets=99)
     for _ in range(2):
         assert bag(index.deduplicate(documents(index.spark, SECOND))) == bag(SECOND[2:4])
         assert (index.buckets, index.entries().count()) == (4, 6)
     stored = [pq.read_table(file)["digest"].to_pylist() for file in folder.rglob("*.parquet")]
     assert sum(map(len, stored)) == 6 and all(digests == sorted(digests) for digests in stored)
+    merged = DigestIndex(index.spark, str(tmp_path / "merged"), buckets=1)
+    merged.absorb(index)
+    assert bag(merged.entries()) == bag(index.entries()) and len(merged.entries().inputFiles()) == 1
 
 
 def test_only_the_delivery_is_shuffled_for_the_merge(spark, tmp_path):
