@@ -87,7 +87,8 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFr
     windows = materialize(_windows(benchmark, rule.window_words))
     strings = F.concat("window", "item_ids")
     size = F.octet_length(F.concat_ws("", strings)) + _BYTES_PER_STRING * F.size(strings)
-    n_bytes, shortest = windows.agg(F.sum(size + _BYTES_PER_WINDOW), F.min(F.size("window"))).first()
+    totals = F.sum(size + _BYTES_PER_WINDOW), F.min(F.size("window"))
+    n_bytes, shortest = windows.agg(*totals).first()
     n_parts = math.ceil((n_bytes or 1) / rule.broadcast_bytes)
     lead_words = min(shortest or 1, _LEAD_WORDS)
 

@@ -76,7 +76,7 @@ class FmIndex:
         found = intervals[0] < intervals[1]
         low, high = intervals.compress(found, axis=1)
         level = np.frexp(high - low)[1] - 1
-        least = np.minimum(self._least_rank[level, low], self._least_rank[level, high - (1 << level)])
+        least = self._least_rank[level, np.stack((low, high - (1 << level)))].min(axis=0)
         found[found] = least < limits[found]
         return found
 

@@ -24,7 +24,8 @@ _NUMBERS = {
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+\d(?:[ .-]?\d){7,14}",
 }
 _CAPITALISED = r"\p{Lu}\p{L}*+(?:['’-]\p{L}++){0,3}"
 # The ITU's country calling codes have one, two or three digits, as their first ones tell.
@@ -93,7 +94,7 @@ class Entities:
                 .when(kind == "ip", _ip(value, seed, room))
                 .when(kind == "card", _card(value, seed))
                 .when(kind == "phone", _phone(value, seed))
-                .when(kind == "ssn", F.concat(_one_of("1234578", seed, -1), _digits(seed, F.lit(8))))
+                .when(kind == "ssn", _social_security_number(seed))
                 .when(kind == "given", self._given_name(value, seed, room))
                 .otherwise(self._family_name(value, seed, room))
             )
@@ -128,7 +129,8 @@ class Entities:
             for gender, listed in script.given_names.items():
                 names = listed.lower().split()
                 pool = F.split(F.lit(" ".join(names)), " ")
-                coined = F.concat(_syllables(script, seed, 1 + room), F.lit(script.given_endings[gender]))
+                ending = F.lit(script.given_endings[gender])
+                coined = F.concat(_syllables(script, seed, 1 + room), ending)
                 name = F.when(room == 0, F.get(pool, _draw(seed, 0, len(names)))).otherwise(coined)
                 choices.append(F.when(F.array_contains(pool, value), name))
         return F.coalesce(*choices)
@@ -156,12 +158,14 @@ class Entities:
         """Each digit, vowel and consonant replaced by one of its sort and script."""
         sorts = {r"\d": string.digits}
         for script in self.scripts:
-            sorts |= {f"[{script.vowels}]": script.vowels, rf"\p{{Is{script.name}}}": script.consonants}
+            sorts[f"[{script.vowels}]"] = script.vowels
+            sorts[rf"\p{{Is{script.name}}}"] = script.consonants
         sorts |= {rf"\p{{Is{name}}}": letters for name, letters in _UNCASED.items()}
         sorts[r"\p{L}"] = string.ascii_lowercase
 
         def replaced(sign: Column, place: Column) -> Column:
-            peers = F.coalesce(*(F.when(sign.rlike(sort), own) for sort, own in sorts.items()), sign)
+            of_sort = (F.when(sign.rlike(sort), own) for sort, own in sorts.items())
+            peers = F.coalesce(*of_sort, sign)
             return given(peers, lambda signs: _one_of(signs, seed, -1 - place))
 
         return F.array_join(F.transform(F.split(text, ""), replaced), "")
@@ -200,6 +204,11 @@ def _phone(value: Column, seed: Column) -> Column:
     return F.concat(country, _one_of("23456789", seed, -1), rest)
 
 
+def _social_security_number(seed: Column) -> Column:
+    """The first digit avoids the areas that are never issued."""
+    return F.concat(_one_of("1234578", seed, -1), _digits(seed, F.lit(8)))
+
+
 def _card(value: Column, seed: Column) -> Column:
     """The same first digit, which tells the network, and a valid Luhn check digit."""
 
@@ -218,7 +227,8 @@ def _card(value: Column, seed: Column) -> Column:
 def _ip(value: Column, seed: Column, room: Column) -> Column:
     def octet(own: Column, place: Column) -> Column:
         width = F.when(room == 0, F.length(own)).otherwise(0)
-        lowest, n_choices = F.get(F.lit([0, 0, 10, 100]), width), F.get(F.lit([256, 10, 90, 156]), width)
+        lowest = F.get(F.lit([0, 0, 10, 100]), width)
+        n_choices = F.get(F.lit([256, 10, 90, 156]), width)
         return (lowest + _draw(seed, place, n_choices)).cast("string")
 
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")

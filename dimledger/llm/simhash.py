@@ -133,7 +133,9 @@ class SimHash:
         )
         has_bit = value.bitwiseAND(wildcard) != 0
         entry = F.struct("n_blocks", "only")
-        unset = variants.where(~has_bit).select("wildcard", signature, entry.alias("a"), "segment.mask")
+        unset = variants.where(~has_bit).select(
+            "wildcard", signature, entry.alias("a"), "segment.mask"
+        )
         set_ = variants.where(has_bit).select("wildcard", signature, entry.alias("b"))
         # Two values with one fingerprint each are screened at once, which spares most tiles.
         is_far = F.bit_count(F.col("a.only").bitwiseXOR(F.col("b.only"))) > self.max_distance

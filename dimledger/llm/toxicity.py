@@ -75,8 +75,11 @@ class ToxicityModel:
     def _scored(self, docs: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast((self.slots, self.weights))
         training = self.training
-        score = per_text(lambda texts: _scores(texts, *shared.value, training), "double", whole_text())
-        return packed(docs, score=score)
+
+        def scores(texts: pa.Array) -> np.ndarray:
+            return _scores(texts, *shared.value, training)
+
+        return packed(docs, score=per_text(scores, "double", whole_text()))
 
 
 def fit_toxicity(

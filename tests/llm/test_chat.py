@@ -21,9 +21,12 @@ def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
     rows = [(1, turn, *one) for turn, one in enumerate([*said, ("user", "Bye")])]
     examples = chat.expand_replies(table(spark, TURNS, [*rows[::-1], (2, 0, "user", "alone")]))
     first, second = sorted(examples.collect())
-    assert first.text == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHé \U0001f33f<|im_end|>\n"
+    assert first.text == (
+        "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHé \U0001f33f<|im_end|>\n"
+    )
     assert second.text.startswith(first.text) and second.n_turns == 4
-    assert [one.text[one.loss_start : one.loss_end] for one in (first, second)] == [said[1][1], "No"]
+    trained = [one.text[one.loss_start : one.loss_end] for one in (first, second)]
+    assert trained == [said[1][1], "No"]
     plan = final_plan(chat.read_back(examples))
     assert plan.count("Exchange") == 1 and "Python" not in plan
 

@@ -10,8 +10,9 @@ from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, with_clashes
 from tests.support import bag
 
 ACCESS, OPAQUE = "AKIA" + "MADEUP00" * 2, "madeUp0/" * 5
+SECRET_NAMES = "password|passwd|secret|token|api_?key"
 BASE = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", rf"""(?ai)(?:{SECRET_NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]
@@ -54,7 +55,8 @@ def test_a_text_full_of_parts_has_few_links_for_each(findings):
 
 def test_strong_findings_equal_plain_searches(spark):
     rng = random.Random(6)
-    bits = ["TOKEN", "api_key", "passwd", "=", " = ", '":"', "abc", "0a1b2c3d4e5f", "AKIA", "QWERTY12"]
+    bits = ["TOKEN", "api_key", "passwd", "=", " = ", '":"', "abc", "0a1b2c3d4e5f"]
+    bits += ["AKIA", "QWERTY12"]
     bits += ["\U0001f33f", "\n\n", "toKen=", "user=", "token:"]
     rows = [(n, "".join(rng.choices(bits, k=80))) for n in range(150)] * 2 + ODD_ROWS
 

@@ -42,7 +42,8 @@ def test_overlap_equals_brute_force_however_the_benchmark_is_broadcast(spark, br
     items = [(n, text(n)) for n in range(2, 12)] + [(None, text(3)), (0, "?"), (1, None), (4, "no")]
     rows = [(n % 50, text(rng.randrange(150))) for n in range(60)] + ODD_ROWS
     rule = OverlapRule(window_words=4, broadcast_bytes=broadcast_bytes)
-    found = benchmark_overlap(documents(spark, rows), table(spark, ITEMS, items * 2), rule).collect()
+    benchmark = table(spark, ITEMS, items * 2)
+    found = benchmark_overlap(documents(spark, rows), benchmark, rule).collect()
     assert bag((*r[:3], tuple(r.item_ids), r.contaminated) for r in found) == bag(
         (doc_id, *brute_force(own, items, 4)) for doc_id, own in rows
     )

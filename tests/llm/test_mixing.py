@@ -25,7 +25,8 @@ def test_the_quantile_inverts_the_distribution(spark):
         terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
         return next(k for k, total in enumerate(accumulate(terms)) if total >= probability)
 
-    cases = [(p, mean) for p in (1e-12, 0.3, 0.5, 1 - 1e-9) for mean in (0.0, 0.01, 1.0, 7.5, 2000.0)]
+    means = 0.0, 0.01, 1.0, 7.5, 2000.0
+    cases = [(p, mean) for p in (1e-12, 0.3, 0.5, 1 - 1e-9) for mean in means]
     rows = table(spark, "p double, mean double", cases)
     counts = rows.select("*", poisson_quantile(F.col("p"), F.col("mean")))
     assert bag(counts) == bag((p, mean, expected(p, mean) if mean else 0) for p, mean in cases)
@@ -48,7 +49,8 @@ def test_the_mix_has_the_target_weights_and_poisson_counts(docs):
 def test_the_seed_decides_and_the_partitioning_does_not(docs):
     rates = source_rates(docs)
     assert bag(replicate(docs, rates)) == bag(replicate(docs.repartition(3), rates))
-    assert bag(replicate(docs, rates).select("doc_id")) != bag(replicate(docs, rates, 1).select("doc_id"))
+    first, second = (bag(replicate(docs, rates, seed).select("doc_id")) for seed in (0, 1))
+    assert first != second
 
 
 def test_odd_rows_are_mixed_like_any_others(spark):

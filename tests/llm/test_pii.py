@@ -48,7 +48,8 @@ def test_only_mentions_change(replaced, made):
     texts = {row.doc_id: row.text for row in replaced}
     assert texts[1] == "{} {} ({}) called {} from {}.".format(*made[1])
     assert texts[6] == "nothing " * 200_000 + made[2][-1]
-    assert bag(row[:2] for row in replaced if not row.replacements) == bag([(5, TEXTS[5]), *ODD_ROWS])
+    untouched = (row[:2] for row in replaced if not row.replacements)
+    assert bag(untouched) == bag([(5, TEXTS[5]), *ODD_ROWS])
     assert len(replaced) == len(ROWS) and keeps_clashes(replaced)
 
 
@@ -59,7 +60,8 @@ def test_surrogates_keep_their_format(made):
         assert shape(surrogate) == shape(original) and surrogate != original
     assert made[3][3].startswith("+49") and max(map(int, made[1][4].split("."))) < 256
     card = [int(digit) for digit in made[3][1]]
-    assert card[0] == 4 and (sum(card[1::2]) + sum(sum(divmod(2 * d, 10)) for d in card[::2])) % 10 == 0
+    luhn_sum = sum(card[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[::2])
+    assert card[0] == 4 and luhn_sum % 10 == 0
 
 
 def test_names_keep_their_gender_and_script(made):

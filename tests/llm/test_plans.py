@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from dimledger.llm import plans, plans_sql
+from dimledger.llm import plans, plans_sql, rows
+from dimledger.operators.hot_keys import HOT_ROWS_SETTING
 from dimledger.scratch import materialize
 from tests.llm.texts import CLASHING, ODD_ROWS, prose
-from tests.support import bag, run_sql
+from tests.support import SPLIT_EVERYTHING, bag, run_sql, settings
 
 STATED = [
     (plans.benchmark_contamination, plans_sql.BENCHMARK_CONTAMINATION),
@@ -27,7 +28,7 @@ OTHER_REPORTS = [
 
 # A corpus made up for the test, with something for each stage of the pipeline to remove.
 ITEM = prose("item", 30)
-CLEAN = [(n, prose(n, 80)) for n in range(60)] + [(60, prose(60, 30_000))]
+CLEAN = [(n, f"{prose(n, 80)} ida@example.com") for n in range(60)] + [(60, prose(60, 30_000))]
 TOXIC = [(n, f"{prose(n, 40)} you nitwit") for n in range(100, 130)]
 COPIES = [(200, CLEAN[0][1]), (201, CLEAN[1][1].replace(" ", "\n "))]
 NEAR_COPIES = [(300, f"{CLEAN[60][1]} and more"), (301, CLEAN[2][1].upper())]
@@ -38,10 +39,11 @@ CORPUS = CLEAN + TOXIC + COPIES + NEAR_COPIES + CONTAMINATED + ODD_ROWS
 def write_tables(folder, n_rows):
     ids, texts = zip(*CORPUS)
     sources = [None if n % 9 == 0 else f"s{n % 2}" for n in range(len(ids))]
+    toxic = [int(row in TOXIC) for row in CORPUS]
     clashing = {name: [name] * len(ids) for name in (*CLASHING, "score", "toxic")}
     tables = {
         "documents": {"doc_id": ids, "text": texts, "source": sources, **clashing},
-        "labels": {"doc_id": [*ids, 0, 999], "toxic": [*(int(r in TOXIC) for r in CORPUS), None, 1]},
+        "labels": {"doc_id": [*ids, 0, 999], "toxic": [*toxic, None, 1]},
         "benchmark": {"item_id": [1, 1, 2, None], "text": [ITEM, ITEM, None, ITEM]},
     }
     for name, columns in tables.items():
@@ -73,12 +75,21 @@ def test_a_plan_returns_the_rows_of_its_statement(spark, folders, plan, statemen
     side_by_side(compare, folders.values())
 
 
-@pytest.mark.parametrize(("tables", "rows"), [("odd", CORPUS), ("empty", [])])
-def test_the_other_reports_have_a_row_for_each_document(spark, folders, tables, rows):
-    def ids_of(plan):
-        return bag(row[:1] for row in plan(spark, folders[tables]).collect())
+def test_reports_cover_every_row_and_are_the_same_with_hot_keys_split(spark, folders, monkeypatch):
+    def results():
+        every_plan = [*OTHER_REPORTS, *dict(STATED), plans.mixed_documents]
+        return side_by_side(lambda plan: bag(plan(spark, folders["odd"])), every_plan)
 
-    assert side_by_side(ids_of, OTHER_REPORTS) == [bag(r[:1] for r in rows)] * len(OTHER_REPORTS)
+    plain = results()
+    for report in plain[:-1]:
+        assert bag(row[:1] for row in report.elements()) == bag(row[:1] for row in CORPUS)
+    monkeypatch.setattr(rows, "BROADCAST_FILE_BYTES", -1)
+    with settings(spark, {**SPLIT_EVERYTHING, HOT_ROWS_SETTING: "1"}):
+        assert results() == plain
+
+
+def test_the_other_reports_are_empty_for_empty_tables(spark, folders):
+    assert all(side_by_side(lambda plan: plan(spark, folders["empty"]).isEmpty(), OTHER_REPORTS))
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, folders):

@@ -23,9 +23,11 @@ def signed(bits):
 
 def fingerprint(text):
     words = spaced_words(lowered(text))
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, 1))] if words else []
+    starts = range(max(len(words) - 3, 1)) if words else []
+    shingles = [" ".join(words[at : at + 4]) for at in starts]
     hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    majority = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    return signed(sum(1 << bit for bit in majority))
 
 
 def components(nodes, edges):
@@ -61,7 +63,8 @@ def test_links_connect_what_comparing_all_pairs_does(spark, distance):
 def test_groups_equal_brute_force(spark):
     long = prose(0, 40_000)
     rows = [(n, f"{prose(n % 3, 400)} {prose(n, n % 7)}") for n in range(30)] + ODD_ROWS
-    rows += [(40, "Émile  ZOLA"), (41, "Émile\nzola"), (42, "émile zola"), (50, long), (-1, long[9:])]
+    rows += [(40, "Émile  ZOLA"), (41, "Émile\nzola"), (42, "émile zola")]
+    rows += [(50, long), (-1, long[9:])]
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     nodes = {bits for _, bits in prints}
     groups = components(nodes, all_links(nodes, 4))
@@ -77,4 +80,5 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(2, prose(0, 3000)), (1, prose(0, 3001)), (None, prose(0, 3000)), *ODD_ROWS]
     kept = SimHash().deduplicate(with_clashes(documents(spark, rows), "fingerprint")).collect()
     assert keeps_clashes(kept)
-    assert bag(row[:2] for row in kept) == bag([rows[1], (900, None), (None, "no id"), (903, "twice")])
+    expected = [rows[1], (900, None), (None, "no id"), (903, "twice")]
+    assert bag(row[:2] for row in kept) == bag(expected)

@@ -38,7 +38,8 @@ def test_matching_statistics_equal_brute_force(seed):
     rng = random.Random(seed)
 
     def texts(alphabet):
-        own = ["".join(rng.choices(alphabet, k=rng.randrange(25))) for _ in range(rng.randint(1, 9))]
+        lengths = [rng.randrange(25) for _ in range(rng.randint(1, 9))]
+        own = ["".join(rng.choices(alphabet, k=length)) for length in lengths]
         codes = np.array([int(sign) for text in own for sign in text], np.int32)
         return own, codes, offsets([len(t) for t in own]), np.array([rng.randrange(5) for _ in own])
 
@@ -49,7 +50,9 @@ def test_matching_statistics_equal_brute_force(seed):
         return max(n for n in range(len(rest) + 1) if rest[:n] in earlier)
 
     assert FmIndex(*index, 4).matching_statistics(*stream).tolist() == [
-        longest(text[at:], reader) for text, reader in zip(streamed, stream[2]) for at in range(len(text))
+        longest(text[at:], reader)
+        for text, reader in zip(streamed, stream[2])
+        for at in range(len(text))
     ]
 
 
