@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -192,7 +192,11 @@ class Version(Snapshot):
                 undone = {load.batch for load in self.loads} - {load.batch for load in left}
                 batches = {name: n for name, n in self.batches.items() if name not in undone}
                 return replace(self, loads=left, batches=batches)
-        loads = [one._replace(base=None) if one.table in changes else one for one in self.loads]
+        return self.changed_otherwise(changes)
+
+    def changed_otherwise(self, tables: Container[str]) -> Version:
+        """Going back to an earlier version of these tables would now undo more than loads."""
+        loads = [one._replace(base=None) if one.table in tables else one for one in self.loads]
         return replace(self, loads=loads)
 
     def _single_rows(
@@ -252,7 +256,7 @@ class FolderStore(Store):
             )
             for name, location in locations.items()
         }
-        return self._publish(self.snapshot(), tables, None)
+        return self._publish(self.snapshot().changed_otherwise(tables), tables, None)
 
     def inherit_batches(self, source: Version) -> Version:
         """Count the batches of another store as applied, when its tables move into this one."""

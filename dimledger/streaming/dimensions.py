@@ -53,7 +53,8 @@ def maintain_type2(
         part = stored.excerpt(table, earliest, keys, is_rebuilt)
         versions = lookup(part.rows, earliest, keys)
         running = versions.where(is_rebuilt & (F.col("valid_from") < since))
-        later = lookup(prefiltered(stored.read(log), earliest, keys), earliest, keys, "inner")
+        recent = on_days_of(stored.read(log), feed.changed_at, fresh, feed.changed_at, after=None)
+        later = lookup(prefiltered(recent, earliest, keys), earliest, keys, "inner")
         replayed = (
             running.withColumnRenamed("valid_from", feed.changed_at)
             .select(*columns)
