@@ -84,9 +84,10 @@ class SubstringDedup:
     def _repeats(self, texts: DataFrame) -> DataFrame:
         """Intervals ``start``, ``end`` of repeated words, by ``doc_id`` and ``origin``."""
         origin_type = texts.schema["origin"].dataType.simpleString()
+        cut = partial(cut_passages, window_words=self.window_words, anchor_words=self.anchor_words)
         places = materialize(
             texts.mapInArrow(
-                partial(cut_passages, window_words=self.window_words, anchor_words=self.anchor_words),
+                cut,
                 f"doc_id long, origin {origin_type}, start int, end int, anchor long, digest long",
             )
         )
@@ -102,7 +103,7 @@ class SubstringDedup:
             .groupBy(TEXT)
             .agg(F.collect_list(F.struct("start", "end", *PASSAGE, "is_shared")).alias("wanted"))
         )
-        passages = texts.join(beside_texts(materialize(wanted)), TEXT).mapInArrow(
+        passages = texts.join(wanted, TEXT).mapInArrow(
             excerpts, "owner long, anchor long, digest long, is_shared boolean, text string"
         )
         matches = materialize(self._matches(materialize(passages)))
@@ -110,7 +111,8 @@ class SubstringDedup:
         return (
             lookup(places, matches, PASSAGE, "inner")
             .where("doc_id >= reader")
-            .select(*TEXT, (start + F.col("from")).alias("start"), (start + F.col("to")).alias("end"))
+            .select(*TEXT, start + F.col("from"), start + F.col("to"))
+            .toDF(*TEXT, "start", "end")
         )
 
     def _matches(self, passages: DataFrame) -> DataFrame:
