@@ -23,7 +23,7 @@ from dimledger.llm.words import per_text, pieces, ranges, split_words, words_of_
 # The words that make a feature, as distances from its first one, and the value that it has where
 # it occurs: words, pairs, triples, and pairs that skip one or two words. A text has many more of
 # the longer ones and most of them occur once, so they start with less say.
-TEMPLATES = (((), 1.0), ((1,), 0.3), ((1, 2), 0.2), ((2,), 0.2), ((3,), 0.2))
+TEMPLATES = (((), 1.0), ((1,), 0.2), ((1, 2), 0.125), ((2,), 0.125), ((3,), 0.125))
 
 _NOT_A_WORD = r"[^\pL\pM\pN]+"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -40,7 +40,7 @@ class Training:
     """
 
     hash_bits: int = 21
-    alpha: float = 2.0
+    alpha: float = 3.0
     beta: float = 1.0
     l1: float = 0.5
     l2: float = 0.0
