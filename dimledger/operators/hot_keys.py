@@ -129,9 +129,8 @@ class KeyPairs:
 
     @cached_property
     def _both(self) -> DataFrame:
-        left, right = self.left.select(*self.keys), self.right.select(*self.keys)
-        if not fits_broadcast(right) and fits_broadcast(left):
-            right = right.join(left, list(self.keys), "left_semi")
+        left = self.left.select(*self.keys)
+        right = narrowed(self.right.select(*self.keys), left, self.keys)
         return left.withColumn("_is_left", F.lit(True)).union(right.select("*", F.lit(False)))
 
     @cached_property
@@ -142,6 +141,16 @@ class KeyPairs:
         return _heaviest_of(counts)
 
 
+def narrowed(large: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The right side of a join, shrunk before its shuffle if only the left can be broadcast.
+
+    Outer and anti joins can't broadcast their left side themselves.
+    """
+    if fits_broadcast(large) or not fits_broadcast(small.select(*keys)):
+        return large
+    return large.join(small.select(*keys), list(keys), "left_semi")
+
+
 def _literal(value, kind: DataType) -> Column:
     if value is None or not isinstance(kind, StructType):
         return F.lit(value).cast(kind)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_set
-from dimledger.operators.hot_keys import HotKeys, KeyPairs
+from dimledger.operators.hot_keys import HotKeys, KeyPairs, narrowed
 from dimledger.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # So many keys at most are written into a plan, and larger tables of keys aren't even looked at.
@@ -56,10 +56,7 @@ def unmatched(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
     """The rows whose key doesn't occur in ``other``."""
-    present = other.select(*keys)
-    if not fits_broadcast(present) and fits_broadcast(rows.select(*keys)):
-        # An anti join can't broadcast its left side, so shrink the large side before its shuffle.
-        present = present.join(rows.select(*keys), list(keys), "left_semi")
+    present = narrowed(other.select(*keys), rows, keys)
     return lookup(rows, present.distinct(), keys, "left_anti", hot).select(*rows.columns)
 
 
@@ -90,7 +87,7 @@ def pair_join(
     :param how: ``inner`` or ``left``.
     :param crowded: from :meth:`KeyPairs.to_slice`.
     """
-    right = right.where(all_set(keys))
+    right = narrowed(right.where(all_set(keys)), left, keys)
     on_left, on_right = crowded or KeyPairs(left, right, keys).to_slice()
     tasks = shuffle_partitions(left.sparkSession), *keys, "_slice"
     spread = []

@@ -301,15 +301,13 @@ class FolderStore(Store):
         schema = StructType.fromJson(table.schema)
         if not table.parts:
             return no_rows(self.spark, schema)
-        if with_places or table.struck:
-            places = _file_name(), F.col("_metadata.row_index")
-            extra = [*extra, *(place.alias(name) for place, name in zip(places, _PLACE))]
 
         def read(parts: list[str], only_settled: bool) -> DataFrame:
             rows = self.spark.read.schema(schema).parquet(*map(self._location, parts))
             rows = rows.where(~_file_name().isin(*table.retired)) if table.retired else rows
             rows = rows if only is None else rows.where(_file_name().isin(*only))
-            rows = rows.select(*schema.names, *extra)
+            place = _place(parts[0]) if with_places or table.struck else []
+            rows = rows.select(*schema.names, *extra, *place)
             return _settled(rows, table.flag) if only_settled else rows
 
         # An adopted table may have partition folders, which Spark finds under a single root only.
@@ -409,6 +407,12 @@ def _file_name() -> Column:
     return F.substring_index("_metadata.file_path", "/", -2)
 
 
+def _place(part: str) -> list[Column]:
+    """Adopted files go by their whole path, since nested partition folders repeat their names."""
+    file = _file_name() if _is_own(part) else F.col("_metadata.file_path")
+    return [value.alias(name) for value, name in zip((file, F.col("_metadata.row_index")), _PLACE)]
+
+
 def _settled(rows: DataFrame, flag: str) -> DataFrame:
     """The rows that are not current.
 

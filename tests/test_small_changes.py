@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimledger import LoadRules, load_type2
-from dimledger.jobs.loads import type2_changes
+from dimledger.jobs.loads import type1_changes, type2_changes
 from dimledger.operators import type2
 from dimledger.plans import streams_sql
 from dimledger.plans.warehouse import (
@@ -27,7 +27,7 @@ from dimledger.sources import folder_store
 from dimledger.streaming import dimensions, facts, feed
 from dimledger.streaming.change_log import of_keys
 from dimledger.streaming.runner import StreamSettings
-from tests.support import BATCH, VERSIONS, bag, final_plan, sql_rows, table
+from tests.support import BATCH, RECORDS, VERSIONS, bag, final_plan, sql_rows, table
 
 DAY = date(2024, 6, 1)
 
@@ -117,3 +117,14 @@ def test_struck_rows_stay_out_through_other_loads_until_the_table_is_rewritten(
             store.update(partial(type2_changes, table="t", batch=batch, **load), base=small)
         assert bag(store.read("t")) == bag(expected)
         assert len(store.snapshot().tables["t"].struck) == (lists_afterwards or 0)
+
+
+def test_only_the_right_row_is_struck_from_files_of_one_name(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_store, "MIN_STRIKING_RATIO", 0)
+    exported = table(spark, RECORDS, [(1, "n", "a"), (2, "m", "a")]).coalesce(1)
+    exported.write.partitionBy("name", "address").parquet(str(tmp_path / "exported"))
+    small = store.adopt({"t": str(tmp_path / "exported")}).for_small_changes()
+    load = table(spark, BATCH, [(1, 1, "n", "b")]), CUSTOMER, LoadRules("last")
+    stored = store.update(lambda state: type1_changes(state, "t", *load), base=small)
+    assert stored.tables["t"].struck
+    assert bag(stored.read("t")) == bag([(1, "n", "b"), (2, "m", "a")])
