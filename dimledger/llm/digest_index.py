@@ -71,9 +71,13 @@ class DigestIndex:
         return self.spark.table(self.table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
-        """The entries that a delivery would add."""
+        """The entries that a delivery would add.
+
+        Its distinct digests are written down first. Spark would otherwise move the join ahead of
+        the grouping while the index is small, and send all copies of a text to one task.
+        """
         distinct = digests.groupBy("digest").agg(F.min("doc_id").cast("bigint").alias("keep_id"))
-        return distinct.join(self.entries().hint("merge"), "digest", "left_anti")
+        return materialize(distinct).join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append the unseen digests, as one sorted file per bucket.
