@@ -104,8 +104,8 @@ def fit_toxicity(
 
     weights = (
         distinct.withColumn("order", F.xxhash64("text"))
-        .withColumn("shard", F.pmod("order", F.lit(n_shards)))
-        .repartition(4 * n_shards, "shard")
+        .withColumn("shard", F.pmod("order", F.lit(n_shards)).cast("int"))
+        .repartitionById(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(learn, "slot int, weight double, n_examples long")
         .groupBy("slot")
