@@ -141,9 +141,12 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     partial_counts = texts.mapInArrow(_word_counts, "word string, count long")
     vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     n_texts = texts.count()
-    n_words, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    lowest, n_distinct, n_words = _frequency_bands(vocabulary)
+    # Only the bands that the frequent words reach into need to be ranked.
+    reached = lowest[np.cumsum(n_distinct) >= settings.max_words].max(initial=settings.min_count)
+    n_distinct, n_words = int(n_distinct.sum()), int(n_words.sum())
     head = (
-        vocabulary.where(F.col("count") >= settings.min_count)
+        vocabulary.where(F.col("count") >= int(reached))
         .orderBy(F.desc("count"), "word")
         .limit(settings.max_words)
         .toArrow()
@@ -162,6 +165,15 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
     return ClassModel(settings, vocabulary, n_distinct, frequent, counts, classes, bigrams)
 
 
+def _frequency_bands(vocabulary: DataFrame) -> list[np.ndarray]:
+    """From the top, each narrow band of counts with its lowest count, its words and their sum."""
+    bands = vocabulary.groupBy(F.floor(8 * F.log2("count")).alias("band")).agg(
+        F.min("count"), F.count("*"), F.sum("count")
+    )
+    in_order = bands.toArrow().sort_by([("band", "descending")])
+    return [column.to_numpy() for column in in_order.columns[1:]]
+
+
 def _tokens(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 

@@ -100,6 +100,15 @@ def test_a_word_moves_to_the_class_that_recounting_finds_best():
     )
 
 
+def test_words_beyond_the_clustered_ones_keep_their_exact_counts(spark):
+    docs = documents(spark, [(n, f"w{n} " * (n // 2)) for n in range(60)])
+    narrow = fit_class_model(docs, ClassSettings(max_words=5))
+    assert narrow.frequent.to_pylist() == ["w58", "w59", "w56", "w57", "w54"]
+    (row,) = narrow.score(documents(spark, [(1, "w55")])).collect()
+    total = narrow.n_tokens + 0.1 * (58 + 2)
+    assert row.base_score == pytest.approx(math.log10(27.1 / total) + math.log10(60.1 / total))
+
+
 def test_without_training_texts_every_token_is_unknown(spark):
     (row,) = fit_class_model(documents(spark, [])).score(documents(spark, [(1, "a b")])).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0, abs=1e-9))

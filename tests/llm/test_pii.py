@@ -7,10 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from dimledger.llm import pii
+from dimledger.llm import pii, plans
 from dimledger.llm.person_names import FEMALE, MALE, SCRIPTS
 from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, with_clashes
-from tests.support import bag
+from tests.support import bag, sql_rows
 
 KEY = b"made-up key"
 LATIN, CYRILLIC, _ = SCRIPTS
@@ -94,6 +94,19 @@ def test_the_key_decides_and_the_partitioning_does_not(spark, replaced):
     assert other.text not in {row.text for row in replaced}
 
 
+def test_nothing_personal_is_left_of_the_sample_documents(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    personal = re.compile(r"\d\d@[\w.]+|\d{16}|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
+
+    def mentions(rows):
+        return [found for (text,) in rows for found in personal.findall(text)]
+
+    before = mentions(sql_rows(folder, "SELECT text FROM documents"))
+    after = mentions(plans.surrogate_texts(spark, folder).select("text").collect())
+    assert len(after) == len(before) > 500
+    assert not set(before) & set(after)
+
+
 @pytest.mark.parametrize("key", [KEY, KEY * 9])
 def test_seeds_are_standard_hmacs(spark, key):
     (seed,) = spark.range(1).select(pii._hmac(key, F.lit("é"))).first()
