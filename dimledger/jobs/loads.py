@@ -25,6 +25,7 @@ from dimledger.operators.batch import (
     named_keys,
     resolve_day,
 )
+from dimledger.operators.hot_keys import narrowed
 from dimledger.operators.joins import lookup
 from dimledger.operators.schema import conform, has_column
 from dimledger.sources import csv
@@ -75,10 +76,11 @@ def load_type1_with_actions(
         return rows.withColumn("action", F.lit(action))
 
     new = store.update(plan, base=before).read(table)
-    seen = marked(named_keys(delivered, old, dimension), "inserted")
-    seen = seen.union(marked(old.select(*keys), "updated")).groupBy(*keys)
-    actions = seen.agg(F.max("action").alias("action"), F.min("action").alias("_least"))
-    keyed = lookup(new.where(has_key), actions.where("_least = 'inserted'"), keys).select(
+    named = marked(named_keys(delivered, old, dimension), "inserted")
+    known = marked(narrowed(old.select(*keys), named, keys), "updated")
+    action = F.when(F.min("action") == "inserted", F.max("action")).alias("action")
+    actions = named.union(known).groupBy(*keys).agg(action).dropna()
+    keyed = lookup(new.where(has_key), actions, keys).select(
         *new.columns, F.coalesce("action", F.lit("kept")).alias("action")
     )
     # Rows without a key can't be told apart once they are stored.

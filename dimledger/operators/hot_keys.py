@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from dimledger.functions.compare import as_tuple
-from dimledger.sizes import fits_broadcast, input_bytes, shuffle_partitions
+from dimledger.sizes import fits_broadcast, input_bytes, reads_little, shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.dimledger.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
@@ -137,7 +137,9 @@ class KeyPairs:
     def _crowded(self) -> list:
         n_left, n_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
         n_pairs = F.greatest(n_left, F.lit(1)) * F.greatest(n_right, F.lit(1)) ** self.right_power
-        counts = self._both.groupBy(*self.keys).agg(n_left, n_right, n_pairs.alias("_rows"))
+        # Counting little input in one task spares it a shuffle.
+        both = self._both.coalesce(1) if reads_little(self._both) else self._both
+        counts = both.groupBy(*self.keys).agg(n_left, n_right, n_pairs.alias("_rows"))
         return _heaviest_of(counts)
 
 

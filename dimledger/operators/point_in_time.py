@@ -27,6 +27,8 @@ from dimledger.operators.hot_keys import HotKeys
 from dimledger.operators.sequence import first_per_key, last_per_day, last_per_key
 from dimledger.operators.temporal_joins import as_of_lookup, overlap_join
 
+_MORE_THAN_ALL_DAYS = 2**30
+
 
 def type2_as_of(versions: DataFrame, dimension: Dimension, day: date) -> DataFrame:
     """Each key's version on a day, with its validity dates."""
@@ -105,11 +107,11 @@ def effective_periods(
     timeline = Window.partitionBy(*keys).orderBy("since")
     next_start = F.col("_next_start")
     outlasts = F.when(F.col("until") > F.col("_next_until"), F.struct("until", "version"))
-    furthest = F.max(F.struct("until", "since"))
+    furthest = F.max(F.col("until") * _MORE_THAN_ALL_DAYS + F.col("since"))
     neighbours = {
         "_next_start": F.lead("since", default=FOR_EVER).over(timeline),
         "_next_until": F.lead("until").over(timeline),
-        "_era": furthest.over(timeline.rowsBetween(Window.unboundedPreceding, 0))["since"],
+        "_era": furthest.over(timeline.rowsBetween(Window.unboundedPreceding, 0)),
     }
     era = Window.partitionBy(*keys, "_era").orderBy("since")
     earlier = era.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -29,20 +29,19 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with exactly the columns of ``schema``; those that they lack are null."""
-    present = column_types(rows)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name.lower() in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        )
-    )
+    present, spelled = column_types(rows), set(rows.columns)
+
+    def column(name: str, kind: DataType) -> Column | str:
+        if name in spelled and present[name.lower()] == kind:
+            return name
+        return (F.col(name) if name.lower() in present else F.lit(None)).cast(kind).alias(name)
+
+    return rows.select(*(column(field.name, field.dataType) for field in schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return conform(spark.range(0).select(), schema).limit(0)
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
 def widen(stored: DataFrame, delivered: DataFrame, dimension: Dimension) -> DataFrame:

@@ -249,13 +249,14 @@ class FolderStore(Store):
 
     def adopt(self, locations: Mapping[str, str]) -> Version:
         """Take existing Parquet tables into the store without copying or touching them."""
-        tables = {
-            name: TableFiles(
-                self.spark.read.parquet(location).schema.jsonValue(),
-                {files.qualified(self.spark, location): ANY_ROWS},
-            )
-            for name, location in locations.items()
-        }
+
+        @inheritable_thread_target(self.spark)
+        def described(location: str) -> TableFiles:
+            schema = self.spark.read.parquet(location).schema.jsonValue()
+            return TableFiles(schema, {files.qualified(self.spark, location): ANY_ROWS})
+
+        with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+            tables = dict(zip(locations, pool.map(described, locations.values())))
         return self._publish(self.snapshot().changed_otherwise(tables), tables, None)
 
     def inherit_batches(self, source: Version) -> Version:
