@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 # Arrays per word take some tens of times the bytes of their text. A longer text is a piece alone.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 
 
 class Words(NamedTuple):
@@ -76,6 +76,8 @@ def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = np.flatnonzero(np.diff(before // PIECE_BYTES, prepend=-1))
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
+    # A worker outlives its task, and would sit on this memory through stages that need no Python.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], np.ndarray], result_type: str, text: Column) -> Column:
