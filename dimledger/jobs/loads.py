@@ -107,7 +107,7 @@ def load_type2(
     def plan(stored: Snapshot) -> Changes:
         return type2_changes(stored, table, batch, dimension, rules, day)
 
-    return store.update(plan, batch_id, dating=_loaded_on(day)).read(table)
+    return store.update(plan, batch_id, dating=_loaded_on(day, batch)).read(table)
 
 
 def load_type2_from_csv(
@@ -177,7 +177,7 @@ def load_type4(
     def plan(stored: Snapshot) -> Changes:
         return type4_changes(stored, current, history, batch, dimension, rules, day)
 
-    return store.update(plan, batch_id, dating=_loaded_on(day))
+    return store.update(plan, batch_id, dating=_loaded_on(day, batch))
 
 
 def type1_changes(
@@ -254,6 +254,11 @@ def _within_reach(
     return stored.excerpt(table, named, dimension.keys, condition)
 
 
-def _loaded_on(day: date | Column) -> LoadedOn | None:
-    """A load whose records are dated one by one has no day of its own."""
-    return None if isinstance(day, Column) else LoadedOn(day)
+def _loaded_on(day: date | Column, batch: Delivery | None = None) -> LoadedOn | None:
+    """A table of records that are dated one by one goes by its first day.
+
+    Only a roll-back from that day or before undoes all of it, so that it may be loaded again.
+    """
+    if isinstance(day, Column) and isinstance(batch, DataFrame):
+        (day,) = batch.agg(F.min(day).cast("date")).first()
+    return LoadedOn(day) if isinstance(day, date) else None

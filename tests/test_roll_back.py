@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimledger import DailyTables, LoadRules, daily_load, load_type2, load_type4
 from dimledger.jobs import upkeep
@@ -68,3 +69,27 @@ def test_a_batch_is_forgotten_once_it_is_undone_in_all_of_its_tables(spark, any_
     assert load_type2(any_store, "t", batch, CUSTOMER, **when).isEmpty()
     roll_back(any_store)
     assert load_type2(any_store, "t", batch, CUSTOMER, **when).count() == 1
+
+
+def backlog(spark):
+    """The arguments of a load whose first record is of June, and all others of July."""
+    day = F.when(F.col("row_no") == 0, F.lit(JUNE)).otherwise(F.lit(JULY))
+    batch = table(spark, BATCH, RECORDS_SENT[:4]).withColumn("day", day)
+    when = {"load_date": F.col("day"), "batch_id": "backlog"}
+    return {"batch": batch, "dimension": CUSTOMER, "rules": LoadRules("chain", ("day",)), **when}
+
+
+def test_a_type4_backlog_is_undone_exactly_and_can_be_repeated(spark, store):
+    loaded = both(load_type4(with_pair(spark, store), "now", "past", **backlog(spark)))
+    assert roll_back(store) == (bag(CURRENT), bag(HISTORY))
+    assert both(load_type4(store, "now", "past", **backlog(spark))) == loaded
+
+
+def test_a_backlog_stays_applied_until_its_first_day_is_undone(spark, any_store):
+    any_store.save("t", table(spark, VERSIONS, []))
+    loaded = bag(load_type2(any_store, "t", **backlog(spark)))
+    of_june = bag(upkeep.roll_back(any_store, "t", CUSTOMER, JULY))
+    assert of_june == bag([(1, "a", "0", JUNE, None, True)])
+    assert bag(load_type2(any_store, "t", **backlog(spark))) == of_june
+    assert upkeep.roll_back(any_store, "t", CUSTOMER, JUNE).isEmpty()
+    assert bag(load_type2(any_store, "t", **backlog(spark))) == loaded
