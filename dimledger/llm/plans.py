@@ -15,11 +15,10 @@ from dimledger.llm.class_lm import fit_class_model
 from dimledger.llm.credentials import find_credentials
 from dimledger.llm.digest_index import DigestIndex, text_digests
 from dimledger.llm.pii import replace_personal_data
-from dimledger.llm.rows import beside_texts
 from dimledger.llm.simhash import SimHash
 from dimledger.llm.spans import covered
 from dimledger.llm.substring_dedup import SubstringDedup
-from dimledger.llm.toxicity import ToxicityModel, fit_toxicity
+from dimledger.llm.toxicity import ToxicityModel, fit_toxicity, labelled_texts
 from dimledger.scratch import materialize, scratch_folder, scratch_scope
 from dimledger.sizes import shuffle_partitions
 
@@ -39,10 +38,8 @@ def is_held_out(folds: int) -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labels of four documents in five. Of conflicting labels, toxic counts."""
-    usable = labels.where(~is_held_out(5)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with scratch_scope(docs.sparkSession):
-        known = beside_texts(materialize(usable))
-        return fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+        return fit_toxicity(labelled_texts(docs, labels.where(~is_held_out(5))))
 
 
 def new_digest_index(spark: SparkSession) -> DigestIndex:

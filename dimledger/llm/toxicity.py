@@ -14,11 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.llm.rows import packed, unpacked, whole_text
+from dimledger.llm.rows import beside_texts, packed, unpacked, whole_text
 from dimledger.llm.words import per_text, pieces, ranges, split_words, words_of_lists
+from dimledger.operators.hot_keys import NO_HOT_KEYS
+from dimledger.operators.joins import matched
+from dimledger.scratch import materialize
 
 # The words that make a feature, as distances from its first one, and the value that it has where
 # it occurs: words, pairs, triples, and pairs that skip one or two words. A text has many more of
@@ -35,7 +38,7 @@ class Training:
 
     :param hash_bits: each template has ``2 ** hash_bits`` weights, which bounds the model's size.
     :param l1: the penalty for each pass over a shard; it adds up as the loss does.
-    :param max_examples: beyond about so many labelled texts, a sample by their hash is used.
+    :param max_examples: beyond about so many labelled ids or texts, a sample by hash is used.
     :param shard_bytes: the text that one task learns from.
     """
 
@@ -52,6 +55,10 @@ class Training:
     def bias_slot(self) -> int:
         return len(TEMPLATES) << self.hash_bits
 
+    def share_of(self, n_examples: int) -> float:
+        """The share of so many examples that is learnt from."""
+        return self.max_examples / max(n_examples, self.max_examples)
+
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
@@ -82,6 +89,21 @@ class ToxicityModel:
         return packed(docs, score=per_text(scores, "double", whole_text()))
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", training: Training = Training()
+) -> DataFrame:
+    """The ``doc_id``, ``text`` and label of the documents to learn from.
+
+    The sample is drawn among the ids, so its labels can be broadcast however many there are, and
+    no text is shuffled to meet them. Null labels and those without a document take no place in it.
+    Of conflicting labels, the highest counts.
+    """
+    by_id = labels.select("doc_id", label).dropna().groupBy("doc_id").agg(F.max(label).alias(label))
+    usable = materialize(matched(by_id, docs, ["doc_id"], NO_HOT_KEYS))
+    chosen = materialize(usable.where(_draw("doc_id") < training.share_of(usable.count())))
+    return docs.select("doc_id", "text").join(beside_texts(chosen), "doc_id")
+
+
 def fit_toxicity(
     examples: DataFrame, label: str = "toxic", training: Training = Training()
 ) -> ToxicityModel:
@@ -94,10 +116,10 @@ def fit_toxicity(
     labelled = examples.select(whole_text().alias("text"), is_toxic.alias("label")).dropna()
     sizes = F.approx_count_distinct("text"), F.zeroifnull(F.sum(F.octet_length("text")))
     n_texts, n_bytes = labelled.agg(*sizes).first()
-    share = training.max_examples / max(n_texts, training.max_examples)
+    share = training.share_of(n_texts)
     n_shards = max(1, math.ceil(share * n_bytes / training.shard_bytes))
-    draw = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(2**32)) / 2**32
-    distinct = labelled.where(draw < share).groupBy("text").agg(F.avg("label").alias("label"))
+    sample = labelled.where(_draw("text") < share)
+    distinct = sample.groupBy("text").agg(F.avg("label").alias("label"))
 
     def learn(shard):
         return _learn(shard.sort_by("order"), training)
@@ -119,6 +141,11 @@ def fit_toxicity(
     return ToxicityModel(slots, sums / n_examples[-1], training)
 
 
+def _draw(column: str) -> Column:
+    """A number from 0 up to 1 that depends on the value alone."""
+    return F.pmod(F.xxhash64(F.lit("sample"), column), F.lit(2**32)) / 2**32
+
+
 def _features(texts: pa.Array, hash_bits: int):
     """For each template, the text and the slot of every occurrence."""
     tokens = split_words(texts)

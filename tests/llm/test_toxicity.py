@@ -6,9 +6,9 @@ import pyarrow as pa
 import pytest
 
 from dimledger.llm import plans, toxicity
-from dimledger.llm.toxicity import Training, fit_toxicity
+from dimledger.llm.toxicity import Training, fit_toxicity, labelled_texts
 from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, prose, with_clashes
-from tests.support import final_plan, sql_rows, table
+from tests.support import bag, final_plan, settings, sql_rows, table
 
 EXAMPLES = "text string, toxic int"
 # The insults are made up for the test.
@@ -86,3 +86,20 @@ def test_skip_grams_tell_what_single_words_cannot(spark):
 def test_without_toxic_examples_nothing_is_rejected(spark, rows):
     untrained = fit_toxicity(table(spark, EXAMPLES, rows), training=Training(max_examples=2))
     assert untrained.drop_toxic(documents(spark, ODD_ROWS)).count() == len(ODD_ROWS)
+
+
+def test_many_labels_are_sampled_before_they_meet_the_texts(spark, monkeypatch):
+    monkeypatch.setattr("dimledger.llm.rows.BROADCAST_FILE_BYTES", 20_000)
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = spark.range(200_000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        examples = labelled_texts(docs, labels, training=Training(max_examples=500))
+        assert 400 < examples.count() < 600
+        assert "hashpartitioning" not in final_plan(examples)
+
+
+def test_of_conflicting_labels_the_highest_counts_and_null_ones_do_not(spark):
+    rows = [(900, 0), (900, 1), (900, None), (901, None), (903, 0), (None, 1), (7, 1)]
+    labels = with_clashes(table(spark, "doc_id bigint, toxic int", rows), "text")
+    examples = labelled_texts(with_clashes(documents(spark, ODD_ROWS), "toxic"), labels)
+    assert bag(examples) == bag([(900, None, 1), (903, "twice", 0), (903, "twice", 0)])
