@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dimledger.llm.rows import beside_texts, document_key, packed, unpacked, whole_text
 from dimledger.llm.spans import covered, given, merged, span
 from dimledger.scratch import materialize
+from dimledger.sizes import shuffle_partitions
 
 # All of ASCII but its letters and digits stands between words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -25,6 +26,8 @@ _WORD = f"[^{_SEPARATORS}]+"
 _BEFORE_WORD = f"(?<=[{_SEPARATORS}])(?=[^{_SEPARATORS}])"
 
 _LEAD_WORDS = 3
+# A row that is repeated very often gets its results back in slices, spread over all tasks.
+_COPIES_PER_SLICE = 1000
 # What a window and each of its words or item ids take in the hash tables, besides their text.
 _BYTES_PER_WINDOW, _BYTES_PER_STRING = 160, 16
 
@@ -52,10 +55,14 @@ def benchmark_overlap(
     sorted strings, and ``contaminated``. A-Z is compared without case. Null and empty texts have
     no words and are clean. Repeated items count once; one without an id hits but isn't listed.
     """
-    overlap = _overlap(docs, benchmark, rule)
-    each_row = overlap.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return each_row.select(
-        "key.doc_id", "n_words", "n_hit", "hit_spans", "item_ids", "contaminated"
+    firsts = F.sequence(F.lit(1), "n_rows", F.lit(_COPIES_PER_SLICE))
+    copies = F.sequence("first", F.least(F.col("first") + _COPIES_PER_SLICE - 1, "n_rows"))
+    return (
+        _overlap(docs, benchmark, rule)
+        .withColumn("first", F.explode(firsts))
+        .repartition(shuffle_partitions(docs.sparkSession), "key", "first")
+        .withColumn("copy", F.explode(copies))
+        .select("key.doc_id", "n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
     )
 
 

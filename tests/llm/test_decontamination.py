@@ -9,7 +9,16 @@ from dimledger.llm.decontamination import (
     cut_benchmark_passages,
     drop_contaminated,
 )
-from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, lowered, prose, with_clashes
+from tests.llm.texts import (
+    ODD_ROWS,
+    documents,
+    keeps_clashes,
+    lowered,
+    one_row_repeated,
+    prose,
+    rows_per_task,
+    with_clashes,
+)
 from tests.support import bag, final_plan, table
 
 ITEMS = "item_id bigint, text string"
@@ -70,3 +79,10 @@ def test_a_long_text_is_scanned_against_broadcasts_without_python(spark):
     plan = final_plan(overlap)
     assert overlap.collect()[0].hit_spans == [(200_000, 200_020)]
     assert plan.count("BroadcastHashJoin") == 2 and "Python" not in plan
+
+
+def test_the_results_of_a_much_repeated_row_are_spread_over_the_tasks(spark):
+    docs = one_row_repeated(spark, "a known answer", 50_001)
+    overlap = benchmark_overlap(docs, table(spark, ITEMS, [(1, "known answer")]))
+    assert bag(overlap.select("n_hit", "contaminated")) == {(2, True): 50_001}
+    assert max(rows_per_task(overlap)) < 50_001 / 3

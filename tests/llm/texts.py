@@ -6,6 +6,7 @@ import string
 
 from pyspark.sql import functions as F
 
+from dimledger.scratch import materialize
 from tests.support import table
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -21,6 +22,15 @@ def documents(spark, rows):
     return table(spark, DOCUMENTS, rows)
 
 
+def one_row_repeated(spark, text, n_rows):
+    same = {"doc_id": F.lit(None).cast("long"), "text": F.lit(text), "source": F.lit("web")}
+    return materialize(spark.range(n_rows, numPartitions=32).withColumns(same).drop("id"))
+
+
+def rows_per_task(rows):
+    return [n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def with_clashes(docs, *more):
     return docs.withColumns({name: F.lit(name) for name in (*CLASHING, *more)})
 
