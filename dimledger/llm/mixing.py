@@ -58,7 +58,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     Copies are dealt to partitions by that key and sorted by it there, in one shuffle; sorting all
     rows by it gives an order that no number of partitions changes. Rows with the same id, source
-    and text draw the same count. A source that ``rates`` lacks gets no copies.
+    and text draw the same count and keys, so each task deals in its own way to keep them from
+    meeting in one partition. A source that ``rates`` lacks gets no copies.
     """
     identity = F.xxhash64(F.lit(seed), "doc_id", "source", whole_text())
     origin = F.struct(F.col("source").alias("source"))
@@ -68,7 +69,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     each_copy = F.array_repeat(F.lit(True), poisson_quantile(uniform, F.col("rate")))
     copies = rated.select("row", "identity", F.posexplode(each_copy).alias("copy_no", "is_copy"))
     keyed = copies.select("row", "copy_no", F.xxhash64("identity", "copy_no").alias("shuffle_key"))
-    shuffled = keyed.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
+    dealt = keyed.withColumn("dealer", F.spark_partition_id()).repartition("shuffle_key", "dealer")
+    shuffled = dealt.sortWithinPartitions("shuffle_key")
     return unpacked(shuffled, copy_no=F.col("copy_no"), shuffle_key=F.col("shuffle_key"))
 
 

@@ -7,11 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimledger.llm.mixing import poisson_quantile, replicate, source_rates
-from tests.llm.texts import ODD_ROWS, keeps_clashes, with_clashes
-from tests.support import bag, final_plan, table
+from tests.llm.texts import ODD_ROWS, keeps_clashes, one_row_repeated, rows_per_task, with_clashes
+from tests.support import bag, final_plan, settings, table
 
 SOURCED = "doc_id bigint, text string, source string"
 WEIGHTS = {"web": 2, "books": 1, None: 1, "absent": 5}
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "1m",
+}
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +66,13 @@ def test_odd_rows_are_mixed_like_any_others(spark):
     assert {row[:3] for row in mixed} == set(rows) - {rows[-2]} and keeps_clashes(mixed)
 
 
+def test_the_copies_of_a_much_repeated_row_are_spread_over_the_tasks(spark):
+    docs = one_row_repeated(spark, "the same again", 32_000)
+    with settings(spark, MANY_TASKS):
+        per_task = rows_per_task(replicate(docs, source_rates(docs, epochs=2)))
+    assert len(per_task) == 8 and max(per_task) < sum(per_task) / 3
+
+
 def test_negative_weights_are_refused(docs):
     with pytest.raises(ValueError):
         source_rates(docs, {"web": -1})
