@@ -5,6 +5,9 @@ segment that differs in at most one bit. Each segment value is indexed under its
 bit as a wildcard, and an equality join on those pairs the values that are one bit apart. The
 fingerprints behind equal or paired values are then verified.
 
+For an even ``d`` the last segment needs no variants: if all others differ in two bits or more, it
+is equal. It gives some of its bits to the others, which makes chance matches rarer still.
+
 Copies share one fingerprint, and the join is on distinct values, so it has no hot key. The
 fingerprints of a popular value are verified in blocks, spread over all tasks. A task emits only a
 spanning forest of the links that it has verified, never all pairs of a group.
@@ -111,10 +114,24 @@ class SimHash:
         )
         return lookup(rows, materialize(by_fingerprint), ["fingerprint"])
 
+    def _varied_cuts(self) -> list[int]:
+        """The bounds of the segments with variants. Any bits above them are the last segment."""
+        n_varied = (self.max_distance + 1) // 2
+
+        def cuts(n_bits: int) -> list[int]:
+            return [0, *(n_bits * number // n_varied for number in range(1, n_varied + 1))]
+
+        def chance_of_match(bounds: list[int]) -> float:
+            widths = [end - start for start, end in pairwise(bounds)]
+            return sum((1 + width) / 2**width for width in widths) + 2.0 ** (bounds[-1] - 64)
+
+        if self.max_distance % 2:
+            return cuts(64)
+        return min(map(cuts, range(n_varied, 64)), key=chance_of_match)
+
     def _segments(self) -> Column:
         """Each segment's ``mask``, and its ``value``: the fingerprint's bits under that mask."""
-        n_segments = self.max_distance // 2 + 1
-        cuts = [64 * number // n_segments for number in range(n_segments + 1)]
+        cuts = sorted({*self._varied_cuts(), 64})
         masks = np.array([2**end - 2**start for start, end in pairwise(cuts)], np.uint64)
         return F.transform(
             F.array(*(F.lit(mask).cast("long") for mask in masks.view(np.int64).tolist())),
@@ -126,7 +143,8 @@ class SimHash:
     def _block_pairs(self, values: DataFrame) -> DataFrame:
         """The ``left`` and ``right`` blocks whose segments are equal or one bit apart."""
         value, wildcard = F.col("segment.value"), F.col("wildcard")
-        single_bits = F.array(*(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(64)))
+        one, varied_bits = F.lit(1).cast("long"), range(self._varied_cuts()[-1])
+        single_bits = F.array(*(F.shiftleft(one, bit) for bit in varied_bits)).cast("array<long>")
         signature = value.bitwiseOR(wildcard).alias("signature")
         variants = values.withColumn("wildcard", F.explode(single_bits)).where(
             F.col("segment.mask").bitwiseAND(wildcard) != 0

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -43,7 +43,7 @@ def all_links(fingerprints, distance):
     return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
-@pytest.mark.parametrize("distance", [1, 4, 7])
+@pytest.mark.parametrize("distance", [0, 1, 2, 4, 7])
 def test_links_connect_what_comparing_all_pairs_does(spark, distance):
     rng = random.Random(distance)
 
@@ -82,3 +82,15 @@ def test_one_row_of_each_group_stays(spark):
     assert keeps_clashes(kept)
     expected = [rows[1], (900, None), (None, "no id"), (903, "twice")]
     assert bag(row[:2] for row in kept) == bag(expected)
+
+
+def test_four_differing_bits_link_however_they_fall_into_the_segments(spark):
+    rng, segments = random.Random(4), [range(0, 23), range(23, 46), range(46, 64)]
+    assert SimHash()._varied_cuts() == [segment.start for segment in segments]
+    nodes = set()
+    for counts in [*product(range(6), repeat=3)] * 3:
+        places = [bit for own, count in zip(segments, counts) for bit in rng.sample(own, count)]
+        bits = rng.getrandbits(64)
+        nodes |= {signed(bits), signed(bits ^ sum(1 << bit for bit in places))}
+    edges = SimHash().links(table(spark, "fingerprint bigint", [(node,) for node in nodes]))
+    assert set(map(frozenset, edges.collect())) == set(map(frozenset, all_links(nodes, 4)))
