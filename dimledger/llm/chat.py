@@ -12,9 +12,15 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimledger.operators.hot_keys import SLICES_PER_PARTITION
+from dimledger.sizes import shuffle_partitions
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+# Examples grow with the square of their conversation, so a longer one is expanded in slices.
+_TURNS_PER_SLICE = 64
+
 
 def escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
@@ -35,7 +41,8 @@ def expand_replies(
 
     A null role or text is empty. Null turns come last, ties go by role and text, repeated rows
     are repeated turns, and rows without ``conv_id`` form one conversation. The last example holds
-    its whole conversation, so that must fit into a row. Turns are shuffled once, unexpanded.
+    its whole conversation, so that must fit into a row. Turns are shuffled unexpanded, and the
+    examples of a long conversation are made by many tasks.
 
     :param keep_unanswered: also return each conversation that doesn't end in a reply, whole and
         with an empty mask, so that no turn is missing from the output.
@@ -48,15 +55,21 @@ def expand_replies(
     )
     in_order = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     conversations = in_order.select(
-        "conv_id", F.col("turns.role").alias("roles"), F.transform("turns", _written).alias("parts")
+        "conv_id",
+        F.size("turns").alias("n_all"),
+        F.lit(0).alias("n_before"),
+        F.transform("turns", _written).alias("parts"),
+        F.col("turns.role").alias("roles"),
     )
+    if not turns.groupBy("conv_id").count().where(F.col("count") > _TURNS_PER_SLICE).isEmpty():
+        conversations = _in_slices(conversations)
 
-    n_turns = F.col("place") + 1
+    n_turns = F.col("n_before") + F.col("place") + 1
     is_reply = F.col("role") == trained_role
-    is_whole = n_turns == F.size("parts")
-    reply_length = F.length(F.get("parts", "place")) - F.length(_header(F.col("role")))
+    is_whole = n_turns == F.col("n_all")
+    reply_length = F.length(F.get("parts", n_turns - 1)) - F.length(_header(F.col("role")))
     examples = (
-        conversations.select("conv_id", "parts", F.posexplode("roles").alias("place", "role"))
+        conversations.select("*", F.posexplode("roles").alias("place", "role"))
         .where(is_reply | (is_whole & F.lit(keep_unanswered)))
         .withColumn("text", F.concat_ws("", F.slice("parts", 1, n_turns)))
         .withColumn("loss_end", F.length("text") - len(TURN_END))
@@ -123,6 +136,26 @@ def read_back(examples: DataFrame) -> DataFrame:
     )
 
 
+def _in_slices(conversations: DataFrame) -> DataFrame:
+    """Cut the long conversations into runs of ``roles``, each with the ``parts`` up to its end.
+
+    The number of runs is bounded, so the task that cuts a conversation does only linear work.
+    """
+    n_tasks = shuffle_partitions(conversations.sparkSession)
+    n_all, n_before = F.col("n_all"), F.col("n_before")
+    is_long = n_all > _TURNS_PER_SLICE
+    even_share = F.ceil(n_all / (SLICES_PER_PARTITION * n_tasks)).cast("int")
+    length = F.greatest(even_share, F.lit(_TURNS_PER_SLICE))
+    slices = (
+        conversations.where(is_long)
+        .withColumn("n_before", F.explode(F.sequence(F.lit(0), n_all - 1, length)))
+        .withColumn("parts", F.slice("parts", 1, n_before + length))
+        .withColumn("roles", F.slice("roles", n_before + 1, length))
+        .repartition(n_tasks, "conv_id", "n_before")
+    )
+    return conversations.where(~is_long).unionByName(slices)
+
+
 def _header(role: Column) -> Column:
     return F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n"))
 

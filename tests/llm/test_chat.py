@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from dimledger.llm import chat
-from tests.llm.texts import with_clashes
+from tests.llm.texts import rows_per_task, with_clashes
 from tests.support import bag, final_plan, table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -57,5 +57,27 @@ def test_any_turns_are_read_back_exactly_and_none_forges_a_marker(spark):
     assert examples.where(F.regexp_count("text", F.lit(r"<\|")) != 2 * F.col("n_turns")).isEmpty()
 
 
+def test_the_examples_of_a_long_conversation_are_made_by_many_tasks(spark):
+    lengths = {None: 2001, 1: 129, 2: 128, 3: 65, 4: 64, 5: 2}
+    rows = [
+        (conv_id, turn, ("user", "assistant")[turn % 2], str(turn))
+        for conv_id, length in lengths.items()
+        for turn in range(length)
+    ]
+    examples = chat.expand_replies(table(spark, TURNS, rows), keep_unanswered=True)
+
+    expected, so_far = [], dict.fromkeys(lengths, "")
+    for conv_id, turn, role, said in rows:
+        so_far[conv_id] += f"{chat.TURN_START}{role}\n{said}{chat.TURN_END}"
+        text, is_whole = so_far[conv_id], turn + 1 == lengths[conv_id]
+        end = len(text) - len(chat.TURN_END)
+        if role == "assistant" or is_whole:
+            start = end - len(said) * (role == "assistant")
+            expected.append((conv_id, turn + 1, is_whole, digest(text), start, end))
+    assert bag(examples.withColumn("text", F.sha2("text", 256))) == bag(expected)
+    per_task = rows_per_task(examples.where(F.isnull("conv_id")))
+    assert max(per_task) <= sum(per_task) / 3
+
+
 def test_no_turns_give_no_examples(spark):
     assert chat.read_back(chat.expand_replies(table(spark, TURNS, []))).isEmpty()
