@@ -28,9 +28,11 @@ from dimledger.operators.batch import (
 from dimledger.operators.hot_keys import narrowed
 from dimledger.operators.joins import lookup
 from dimledger.operators.schema import conform, has_column
+from dimledger.scratch import scratch_scope
 from dimledger.sources import csv
 from dimledger.sources.store import (
     Append,
+    BatchId,
     Changes,
     Excerpt,
     LoadedOn,
@@ -102,12 +104,13 @@ def load_type2(
     batch_id: str | None = None,
 ) -> DataFrame:
     """Close the current versions of the batch's keys and open new ones, by default as of today."""
-    day = resolve_day(store.spark, load_date)
+    day, before = resolve_day(store.spark, load_date), store.snapshot()
+    delivered = as_delivery(batch, before.shape(table), dimension, rules.sequence)
 
     def plan(stored: Snapshot) -> Changes:
-        return type2_changes(stored, table, batch, dimension, rules, day)
+        return type2_changes(stored, table, delivered, dimension, rules, day)
 
-    return store.update(plan, batch_id, dating=_loaded_on(day, batch)).read(table)
+    return store.update(plan, batch_id, dating=_loaded_on(day, delivered), base=before).read(table)
 
 
 def load_type2_from_csv(
@@ -127,17 +130,22 @@ def load_type2_from_csv(
     Lines that can't be used are added to the ``quarantine`` table in the same commit.
 
     :param layout: None to read the dimension's columns with the types that they are stored with.
+    :param load_date: as a column, it may use the layout's columns and each record's ``file_name``.
     """
-    day = resolve_day(store.spark, load_date)
+    day, before = resolve_day(store.spark, load_date), store.snapshot()
+    if batch_id is not None and before.has_applied(BatchId(batch_id)):
+        return before.read(table)
     in_file_order = replace(rules, sequence=csv.LINE_ORDER)
-
-    def plan(stored: Snapshot) -> Changes:
-        columns = layout or csv.CsvLayout.of_table(stored.shape(table), dimension)
+    columns = layout or csv.CsvLayout.of_table(before.shape(table), dimension)
+    with scratch_scope(store.spark):
         lines = csv.read_delivery(csv.scan_folder(store.spark.read, folder), columns)
-        changes = type2_changes(stored, table, lines.records, dimension, in_file_order, day)
-        return {**changes, quarantine: Append(lines.rejects)}
 
-    return store.update(plan, batch_id, dating=_loaded_on(day)).read(table)
+        def plan(stored: Snapshot) -> Changes:
+            changes = type2_changes(stored, table, lines.records, dimension, in_file_order, day)
+            return {**changes, quarantine: Append(lines.rejects)}
+
+        after = store.update(plan, batch_id, dating=_loaded_on(day, lines.records), base=before)
+    return after.read(table)
 
 
 def load_type3(
@@ -172,12 +180,13 @@ def load_type4(
 
     Returns the new state, from which both tables can be read as of this batch.
     """
-    day = resolve_day(store.spark, load_date)
+    day, before = resolve_day(store.spark, load_date), store.snapshot()
+    delivered = as_delivery(batch, before.shape(current), dimension, rules.sequence)
 
     def plan(stored: Snapshot) -> Changes:
-        return type4_changes(stored, current, history, batch, dimension, rules, day)
+        return type4_changes(stored, current, history, delivered, dimension, rules, day)
 
-    return store.update(plan, batch_id, dating=_loaded_on(day, batch))
+    return store.update(plan, batch_id, dating=_loaded_on(day, delivered), base=before)
 
 
 def type1_changes(
@@ -254,11 +263,11 @@ def _within_reach(
     return stored.excerpt(table, named, dimension.keys, condition)
 
 
-def _loaded_on(day: date | Column, batch: Delivery | None = None) -> LoadedOn | None:
-    """A table of records that are dated one by one goes by its first day.
+def _loaded_on(day: date | Column, delivered: DataFrame) -> LoadedOn | None:
+    """A batch of records that are dated one by one goes by its first day.
 
     Only a roll-back from that day or before undoes all of it, so that it may be loaded again.
     """
-    if isinstance(day, Column) and isinstance(batch, DataFrame):
-        (day,) = batch.agg(F.min(day).cast("date")).first()
+    if isinstance(day, Column):
+        (day,) = delivered.agg(F.min(day).cast("date")).first()
     return LoadedOn(day) if isinstance(day, date) else None

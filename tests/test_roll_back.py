@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimledger import DailyTables, LoadRules, daily_load, load_type2, load_type4
 from dimledger.jobs import upkeep
+from dimledger.jobs.loads import load_type2_from_csv
 from dimledger.plans.warehouse import CUSTOMER
 from dimledger.sources.store import Append
 from tests.support import ARCHIVE, BATCH, RECORDS, VERSIONS, bag, table
@@ -93,3 +94,41 @@ def test_a_backlog_stays_applied_until_its_first_day_is_undone(spark, any_store)
     assert bag(load_type2(any_store, "t", **backlog(spark))) == of_june
     assert upkeep.roll_back(any_store, "t", CUSTOMER, JUNE).isEmpty()
     assert bag(load_type2(any_store, "t", **backlog(spark))) == loaded
+
+
+def listed_backlog(spark):
+    """The same load, with its records as dicts that can be gone through only once."""
+    arguments = backlog(spark)
+    return {**arguments, "batch": (row.asDict() for row in arguments["batch"].collect())}
+
+
+def test_a_listed_type4_backlog_is_undone_exactly_and_can_be_repeated(spark, store):
+    loaded = both(load_type4(with_pair(spark, store), "now", "past", **listed_backlog(spark)))
+    assert roll_back(store) == (bag(CURRENT), bag(HISTORY))
+    assert both(load_type4(store, "now", "past", **listed_backlog(spark))) == loaded
+
+
+def test_a_listed_type2_backlog_can_be_repeated(spark, any_store):
+    any_store.save("t", table(spark, VERSIONS, []))
+    loaded = bag(load_type2(any_store, "t", **listed_backlog(spark)))
+    assert loaded and upkeep.roll_back(any_store, "t", CUSTOMER, JUNE).isEmpty()
+    assert bag(load_type2(any_store, "t", **listed_backlog(spark))) == loaded
+
+
+def test_csv_files_dated_by_their_folders_can_be_loaded_again(spark, store, tmp_path):
+    landing = tmp_path / "landing"
+    for day, address in (JUNE, "Rome"), (JULY, "Oslo"):
+        (landing / str(day)).mkdir(parents=True)
+        (landing / str(day) / "data.csv").write_text(f"CustomerID,Name,Address\n1,a,{address}\n")
+    day = F.to_date(F.substring_index("file_name", "/", 1))
+
+    def load_files():
+        how = {"quarantine": "aside", "load_date": day, "batch_id": "files"}
+        rules = LoadRules("chain")
+        return bag(load_type2_from_csv(store, "t", str(landing), None, CUSTOMER, rules, **how))
+
+    store.save("t", table(spark, VERSIONS, []))
+    versions = bag([(1, "a", "Rome", JUNE, JULY, False), (1, "a", "Oslo", JULY, None, True)])
+    assert load_files() == versions == load_files()
+    assert upkeep.roll_back(store, "t", CUSTOMER, JUNE).isEmpty()
+    assert load_files() == versions
