@@ -8,6 +8,7 @@ already stand between them, so that removing one restores the text. Roles are UR
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,42 +48,17 @@ def expand_replies(
     :param keep_unanswered: also return each conversation that doesn't end in a reply, whole and
         with an empty mask, so that no turn is missing from the output.
     """
-    turn = F.struct(
-        F.isnull("turn").alias("is_unplaced"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    in_order = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    conversations = in_order.select(
-        "conv_id",
-        F.size("turns").alias("n_all"),
-        F.lit(0).alias("n_before"),
-        F.transform("turns", _written).alias("parts"),
-        F.col("turns.role").alias("roles"),
-    )
-    if not turns.groupBy("conv_id").count().where(F.col("count") > _TURNS_PER_SLICE).isEmpty():
-        conversations = _in_slices(conversations)
+    conversations = reduce(DataFrame.unionByName, _short_and_long(turns))
+    return _examples(conversations, trained_role, keep_unanswered)
 
-    n_turns = F.col("n_before") + F.col("place") + 1
-    is_reply = F.col("role") == trained_role
-    is_whole = n_turns == F.col("n_all")
-    reply_length = F.length(F.get("parts", n_turns - 1)) - F.length(_header(F.col("role")))
-    examples = (
-        conversations.select("*", F.posexplode("roles").alias("place", "role"))
-        .where(is_reply | (is_whole & F.lit(keep_unanswered)))
-        .withColumn("text", F.concat_ws("", F.slice("parts", 1, n_turns)))
-        .withColumn("loss_end", F.length("text") - len(TURN_END))
-    )
-    n_trained = F.when(is_reply, reply_length - len(TURN_END)).otherwise(0)
-    return examples.select(
-        "conv_id",
-        n_turns.alias("n_turns"),
-        is_whole.alias("is_whole"),
-        "text",
-        (F.col("loss_end") - n_trained).alias("loss_start"),
-        "loss_end",
-    )
+
+def audit_expansion(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """Expand all conversations, unanswered ones too, and :func:`read_back` their examples.
+
+    Short conversations are read back in the task that expands them, without another shuffle.
+    """
+    sets = (_examples(rows, trained_role, keep_unanswered=True) for rows in _short_and_long(turns))
+    return reduce(DataFrame.unionByName, map(read_back, sets))
 
 
 def trained_text() -> Column:
@@ -136,24 +112,65 @@ def read_back(examples: DataFrame) -> DataFrame:
     )
 
 
+def _short_and_long(turns: DataFrame) -> list[DataFrame]:
+    """The short conversations with their written turns, and slices of any long ones."""
+    turn = F.struct(
+        F.isnull("turn").alias("is_unplaced"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    in_order = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    conversations = in_order.select(
+        "conv_id",
+        F.size("turns").alias("n_all"),
+        F.lit(0).alias("n_before"),
+        F.transform("turns", _written).alias("parts"),
+        F.col("turns.role").alias("roles"),
+    )
+    if turns.groupBy("conv_id").count().where(F.col("count") > _TURNS_PER_SLICE).isEmpty():
+        return [conversations]
+    is_long = F.col("n_all") > _TURNS_PER_SLICE
+    return [conversations.where(~is_long), _in_slices(conversations.where(is_long))]
+
+
 def _in_slices(conversations: DataFrame) -> DataFrame:
-    """Cut the long conversations into runs of ``roles``, each with the ``parts`` up to its end.
+    """Cut conversations into runs of ``roles``, each with the ``parts`` up to its end.
 
     The number of runs is bounded, so the task that cuts a conversation does only linear work.
     """
     n_tasks = shuffle_partitions(conversations.sparkSession)
     n_all, n_before = F.col("n_all"), F.col("n_before")
-    is_long = n_all > _TURNS_PER_SLICE
     even_share = F.ceil(n_all / (SLICES_PER_PARTITION * n_tasks)).cast("int")
     length = F.greatest(even_share, F.lit(_TURNS_PER_SLICE))
-    slices = (
-        conversations.where(is_long)
-        .withColumn("n_before", F.explode(F.sequence(F.lit(0), n_all - 1, length)))
+    return (
+        conversations.withColumn("n_before", F.explode(F.sequence(F.lit(0), n_all - 1, length)))
         .withColumn("parts", F.slice("parts", 1, n_before + length))
         .withColumn("roles", F.slice("roles", n_before + 1, length))
         .repartition(n_tasks, "conv_id", "n_before")
     )
-    return conversations.where(~is_long).unionByName(slices)
+
+
+def _examples(conversations: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
+    n_turns = F.col("n_before") + F.col("place") + 1
+    is_reply = F.col("role") == trained_role
+    is_whole = n_turns == F.col("n_all")
+    reply_length = F.length(F.get("parts", n_turns - 1)) - F.length(_header(F.col("role")))
+    examples = (
+        conversations.select("*", F.posexplode("roles").alias("place", "role"))
+        .where(is_reply | (is_whole & F.lit(keep_unanswered)))
+        .withColumn("text", F.concat_ws("", F.slice("parts", 1, n_turns)))
+        .withColumn("loss_end", F.length("text") - len(TURN_END))
+    )
+    n_trained = F.when(is_reply, reply_length - len(TURN_END)).otherwise(0)
+    return examples.select(
+        "conv_id",
+        n_turns.alias("n_turns"),
+        is_whole.alias("is_whole"),
+        "text",
+        (F.col("loss_end") - n_trained).alias("loss_start"),
+        "loss_end",
+    )
 
 
 def _header(role: Column) -> Column:

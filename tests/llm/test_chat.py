@@ -54,6 +54,7 @@ def test_any_turns_are_read_back_exactly_and_none_forges_a_marker(spark):
 
     read = chat.read_back(examples).drop("formatted_chars")
     assert bag(read) == bag(map(summary, {row[0] for row in rows}))
+    assert bag(chat.audit_expansion(turns).drop("formatted_chars")) == bag(read)
     assert examples.where(F.regexp_count("text", F.lit(r"<\|")) != 2 * F.col("n_turns")).isEmpty()
 
 
@@ -64,7 +65,8 @@ def test_the_examples_of_a_long_conversation_are_made_by_many_tasks(spark):
         for conv_id, length in lengths.items()
         for turn in range(length)
     ]
-    examples = chat.expand_replies(table(spark, TURNS, rows), keep_unanswered=True)
+    turns = table(spark, TURNS, rows)
+    examples = chat.expand_replies(turns, keep_unanswered=True)
 
     expected, so_far = [], dict.fromkeys(lengths, "")
     for conv_id, turn, role, said in rows:
@@ -77,7 +79,9 @@ def test_the_examples_of_a_long_conversation_are_made_by_many_tasks(spark):
     assert bag(examples.withColumn("text", F.sha2("text", 256))) == bag(expected)
     per_task = rows_per_task(examples.where(F.isnull("conv_id")))
     assert max(per_task) <= sum(per_task) / 3
+    assert bag(chat.audit_expansion(turns)) == bag(chat.read_back(examples))
 
 
 def test_no_turns_give_no_examples(spark):
     assert chat.read_back(chat.expand_replies(table(spark, TURNS, []))).isEmpty()
+    assert chat.audit_expansion(table(spark, TURNS, [])).isEmpty()
