@@ -4,9 +4,9 @@ A word's probability is that of its class after the previous word's class, times
 within its class. Exchange clustering finds the classes. Tokens are the runs without ASCII white
 space, with A-Z in lower case, and then one end; a null or empty text is just its end.
 
-Every word and every pair of the training texts is counted. The frequent words, up to a fixed
-number, are broadcast with their classes. The others share one class, and their exact counts stay
-in a table that only they are joined with, so no hot word is ever a join key.
+Every word and every pair of the training texts is counted, and every word that occurs often enough
+is clustered. Only the spellings of the most frequent words are broadcast. The others get their
+counts and numbers from a table that only they are joined with, so no frequent word is a join key.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.llm.exchange import EDGE, N_FIXED, RARE, WordPairs, cluster
@@ -37,7 +38,7 @@ class ClassSettings:
     """The shape of the model.
 
     :param n_classes: including one for the end of a text and one for rare words.
-    :param max_words: the most words that are clustered, which bounds what is broadcast.
+    :param max_words: the most words that are broadcast, not joined. The model is the same for any.
     :param min_count: a rarer word has too few neighbours to be placed by them.
     :param steps: of the clustering; about half of the words may move in each.
     :param added_count: added to the count of every word, and of one unknown word.
@@ -54,9 +55,12 @@ class ClassSettings:
 
 @dataclass(frozen=True, eq=False)
 class ClassModel:
-    """A trained model. Its arrays are by word number: the end, the rare words, then ``frequent``.
+    """A trained model. Word numbers go to the end, the rare words, then the others by count.
 
-    :param vocabulary: every ``word`` of the training texts with its ``count``.
+    :param vocabulary: every ``word`` of the training texts with its ``count`` and ``number``.
+    :param frequent: the words that are broadcast, in the order of their numbers.
+    :param counts: of the end, of all words beyond ``frequent`` together, then of each in it.
+    :param classes: by word number.
     """
 
     settings: ClassSettings
@@ -74,10 +78,9 @@ class ClassModel:
     @cached_property
     def class_masses(self) -> np.ndarray:
         """The smoothed counts of each class's words. The unknown word is among the rare ones."""
-        n_words = np.ones(len(self.counts))
-        n_words[RARE] = max(self.n_distinct - len(self.frequent), 1)
-        smoothed = self.counts + self.settings.added_count * n_words
-        return np.bincount(self.classes, smoothed, self.settings.n_classes)
+        n_words = np.bincount(self.classes, minlength=self.settings.n_classes)
+        n_words[RARE] = max(self.n_distinct - n_words[N_FIXED:].sum(), 1)
+        return self.bigrams.sum(axis=0) + self.settings.added_count * n_words
 
     @cached_property
     def transitions(self) -> np.ndarray:
@@ -92,29 +95,28 @@ class ClassModel:
         It also gets ``n_tokens``, ``n_known`` of them seen in training, its ``perplexity``, and as
         a yardstick the ``base_score`` of a model that knows only the smoothed word counts.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self._scoring_tables())
-        in_task = F.arrow_udf(
-            lambda texts: _partial_scores(texts, *shared.value),
-            "n_tokens long, log_counts double, log_steps double, rare_words array<string>",
-        )
-        partial = numbered(packed(docs, with_text=False, own=in_task(whole_text())))
-        rare = partial.select("row_id", F.explode("own.rare_words").alias("word"))
+        partial = numbered(packed(docs, with_text=False, own=self._frequent_part(whole_text())))
+        others = partial.select("row_id", F.posexplode("own.others").alias("place", "word"))
         count = F.zeroifnull("count")
         log_count = F.log10(count + self.settings.added_count)
-        rare_sums = (
-            lookup(rare, self.vocabulary, ["word"])
+        joined = (
+            lookup(others, self.vocabulary, ["word"])
+            # A task has too few words of any one text to gain by gathering them before the shuffle.
+            .repartition("row_id")
             .groupBy("row_id")
             .agg(
-                (F.sum(F.rint(log_count / _LOG_UNIT).cast("long")) * _LOG_UNIT).alias("rare"),
+                (F.sum(F.rint(log_count / _LOG_UNIT).cast("long")) * _LOG_UNIT).alias("log_counts"),
                 F.count_if(count == 0).alias("n_unknown"),
+                _found_numbers(),
             )
         )
         n_tokens = F.col("own.n_tokens")
-        log_counts = F.col("own.log_counts") + F.zeroifnull("rare")
+        log_counts = F.col("own.log_counts") + F.zeroifnull("log_counts")
         all_words = self.n_tokens + self.settings.added_count * (self.n_distinct + 1)
-        score = log_counts + F.col("own.log_steps")
+        other_steps = self._other_steps("own.before", "own.after", "found")
+        score = log_counts + F.col("own.log_steps") + other_steps
         return unpacked(
-            partial.join(rare_sums, "row_id", "left"),
+            partial.join(joined, "row_id", "left"),
             n_tokens=n_tokens,
             n_known=n_tokens - F.zeroifnull("n_unknown") - int(self.counts[EDGE] == 0),
             base_score=log_counts - n_tokens * float(np.log10(all_words)),
@@ -122,15 +124,32 @@ class ClassModel:
             perplexity=F.pow(10.0, -score / n_tokens),
         )
 
-    def _scoring_tables(self) -> tuple[dict, np.ndarray, np.ndarray, np.ndarray]:
+    @cached_property
+    def _log_steps(self) -> np.ndarray:
         """A token's log probability is that of its smoothed count plus that of its class step."""
-        log_counts = np.log10(self.counts + self.settings.added_count)
-        log_counts[RARE] = 0
         has_words = self.class_masses > 0
         log_steps = np.zeros_like(self.transitions)
         per_count = self.transitions[:, has_words] / self.class_masses[has_words]
         log_steps[:, has_words] = np.log10(per_count)
-        return _numbering(self.frequent), log_counts, self.classes, log_steps
+        return log_steps
+
+    def _frequent_part(self, text: Column) -> Column:
+        log_counts = np.log10(self.counts + self.settings.added_count)
+        log_counts[RARE] = 0
+        classes = self.classes[: len(self.counts)]
+        shared = self._broadcast(_numbering(self.frequent), log_counts, classes, self._log_steps)
+        return F.arrow_udf(
+            lambda texts: _partial_scores(texts, *shared.value),
+            "n_tokens long, log_counts double, log_steps double,"
+            " others array<string>, before array<smallint>, after array<smallint>",
+        )(text)
+
+    def _other_steps(self, *columns: str) -> Column:
+        shared = self._broadcast(self.classes, self._log_steps)
+        return F.arrow_udf(lambda *own: _joined_steps(*own, *shared.value), "double")(*columns)
+
+    def _broadcast(self, *tables):
+        return self.vocabulary.sparkSession.sparkContext.broadcast(tables)
 
 
 def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassModel:
@@ -139,39 +158,68 @@ def fit_class_model(docs: DataFrame, settings: ClassSettings = ClassSettings())
         raise ValueError(f"more than {N_FIXED} classes are needed")
     texts = docs.select(whole_text().alias("text"))
     partial_counts = texts.mapInArrow(_word_counts, "word string, count long")
-    vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+    counted = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     n_texts = texts.count()
-    lowest, n_distinct, n_words = _frequency_bands(vocabulary)
-    # Only the bands that the frequent words reach into need to be ranked.
-    reached = lowest[np.cumsum(n_distinct) >= settings.max_words].max(initial=settings.min_count)
-    n_distinct, n_words = int(n_distinct.sum()), int(n_words.sum())
-    head = (
-        vocabulary.where(F.col("count") >= int(reached))
-        .orderBy(F.desc("count"), "word")
-        .limit(settings.max_words)
-        .toArrow()
-    )
+    n_distinct, n_words = counted.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    is_rare = F.col("count") < settings.min_count
+    clustered, n_numbers = _ranked(counted.where(~is_rare))
+    vocabulary = clustered.unionByName(counted.where(is_rare).withColumn("number", F.lit(RARE)))
+
+    is_frequent = F.col("number") < N_FIXED + settings.max_words
+    head = clustered.where(is_frequent).toArrow().sort_by("number")
     frequent, head_counts = head["word"].combine_chunks(), head["count"].to_numpy()
     counts = np.concatenate(([n_texts, n_words - head_counts.sum()], head_counts))
 
-    numbers = docs.sparkSession.sparkContext.broadcast(_numbering(frequent))
-
-    def sequences(batches):
-        return (_sequence(_tokens(piece["text"]), numbers.value) for piece in pieces(batches))
-
-    pairs = WordPairs.count(texts, sequences, len(counts), n_texts + n_words)
+    tail = clustered.where(~is_frequent) if n_numbers > len(counts) else None
+    pairs = WordPairs.count(_pair_sources(texts, frequent, tail), n_numbers, n_texts + n_words)
     classes, bigrams = cluster(pairs, settings.n_classes, settings.steps)
     n_distinct += n_texts > 0
     return ClassModel(settings, vocabulary, n_distinct, frequent, counts, classes, bigrams)
 
 
-def _frequency_bands(vocabulary: DataFrame) -> list[np.ndarray]:
-    """From the top, each narrow band of counts with its lowest count, its words and their sum."""
-    bands = vocabulary.groupBy(F.floor(8 * F.log2("count")).alias("band")).agg(
-        F.min("count"), F.count("*"), F.sum("count")
+def _ranked(words: DataFrame) -> tuple[DataFrame, int]:
+    """The words, each with a ``number`` by falling count, and the first number that is unused."""
+    order = F.desc("count"), "word"
+    in_order = words.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = numbered(in_order.withColumn("part", F.spark_partition_id()))
+    parts = in_order.groupBy("part").agg(F.min("row_id"), F.count("*")).toArrow().sort_by("part")
+    part, first_ids, sizes = (column.to_numpy() for column in parts.columns)
+    firsts, shifts = N_FIXED + offsets(sizes), np.zeros(part.max(initial=0) + 1, np.int64)
+    shifts[part] = firsts[:-1] - first_ids
+    number = F.col("row_id") + F.get(F.lit(shifts.tolist()), "part")
+    return in_order.select("word", "count", number.cast("int").alias("number")), int(firsts[-1])
+
+
+def _pair_sources(texts: DataFrame, frequent: pa.Array, tail: DataFrame | None) -> list[tuple]:
+    """Pairs of frequent words are counted where they are read, and all others after a join.
+
+    :param tail: the clustered words beyond ``frequent``. Without any, all other words are rare.
+    """
+    numbers = texts.sparkSession.sparkContext.broadcast(_numbering(frequent))
+    has_tail = tail is not None
+
+    def pairs_at_hand(batches):
+        for piece in pieces(batches):
+            pairs = _pairs(_sequence(_tokens(piece["text"]), numbers.value))
+            yield pairs.compress((pairs != RARE).all(axis=0), axis=1) if has_tail else pairs
+
+    if not has_tail:
+        return [(texts, pairs_at_hand)]
+    drafts = numbered(
+        texts.mapInArrow(
+            lambda batches: _drafts(batches, numbers.value), "draft binary, others array<string>"
+        )
     )
-    in_order = bands.toArrow().sort_by([("band", "descending")])
-    return [column.to_numpy() for column in in_order.columns[1:]]
+    others = drafts.select("row_id", F.posexplode("others").alias("place", "word"))
+    found = others.join(tail, "word").groupBy("row_id").agg(_found_numbers())
+    completed = drafts.join(found, "row_id", "left").select("draft", "found")
+    return [(texts, pairs_at_hand), (completed, _joined_pairs)]
+
+
+def _found_numbers() -> Column:
+    """Gathers the ``place`` and ``number`` of each joined word that is clustered."""
+    entry = F.when(F.col("number") != RARE, F.struct("place", "number"))
+    return F.collect_list(entry).alias("found")
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -183,34 +231,93 @@ def _numbering(frequent: pa.Array) -> dict[bytes, int]:
 
 
 def _sequence(words: Words, numbers: dict[bytes, int]) -> np.ndarray:
-    """The numbers of all words, with an edge before, between and after the texts."""
+    """The numbers of all words, ``RARE`` for those not listed, with edges around each text."""
     by_code = np.fromiter(map(numbers.get, words.spellings(), repeat(RARE)), np.int32)
     return np.insert(by_code[words.codes], words.bounds, EDGE)
 
 
+def _pairs(sequence: np.ndarray) -> np.ndarray:
+    return np.stack((sequence[:-1], sequence[1:]))
+
+
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         words = _tokens(piece["text"])
         yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
 
+def _drafts(batches: Iterable[pa.RecordBatch], numbers: dict) -> Iterator[pa.RecordBatch]:
+    """For each piece, its distinct words that aren't frequent, and their sequence with neighbours.
+
+    In that draft, such a word stands as the complement of its place among the ``others``.
+    """
+    for piece in pieces(batches):
+        words = _tokens(piece["text"])
+        sequence = _sequence(words, numbers)
+        is_other = sequence == RARE
+        codes, places = np.unique_inverse(words.codes[is_other[sequence != EDGE]])
+        sequence[is_other] = ~places
+        draft = sequence[is_other | np.roll(is_other, 1) | np.roll(is_other, -1)]
+        others = pa.ListArray.from_arrays([0, len(codes)], words.vocabulary.take(codes))
+        yield pa.record_batch({"draft": [zstandard.compress(draft.tobytes(), 1)], "others": others})
+
+
+def _joined_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The pairs of each draft that have a word other than the frequent ones."""
+    for batch in batches:
+        for row, draft in enumerate(batch["draft"]):
+            pairs = _pairs(np.frombuffer(zstandard.decompress(draft.as_py()), np.int32))
+            pairs = pairs.compress((pairs < 0).any(axis=0), axis=1)
+            numbers = _joined_numbers(batch["found"].slice(row, 1), [-pairs.min(initial=0)])
+            pairs[pairs < 0] = numbers[~pairs[pairs < 0]]
+            yield pairs
+
+
+def _joined_numbers(found: pa.ListArray, lengths) -> np.ndarray:
+    """The numbers of lists of words, end to end. A word that the join has not found is rare."""
+    bounds = offsets(lengths)
+    firsts = bounds[:-1].repeat(found.value_lengths().fill_null(0).to_numpy())
+    places, own = (field.to_numpy() for field in found.flatten().flatten())
+    numbers = np.full(bounds[-1], RARE, np.int32)
+    numbers[firsts + places] = own
+    return numbers
+
+
 def _partial_scores(texts: pa.Array, numbers, log_counts, classes, log_steps) -> pa.StructArray:
-    """All of each text's score but the counts of its rare words, and those words."""
+    """What the frequent words tell of each text's score, and its other words.
+
+    Each of those has the classes before and after it; ``RARE`` where that is another of them.
+    """
     scores = []
     for piece in pieces([pa.record_batch({"text": texts})]):
         words = _tokens(piece["text"])
         sequence = _sequence(words, numbers)
         firsts, of_class = offsets(words.lengths + 1)[:-1], classes[sequence]
-        is_rare = sequence[sequence != EDGE] == RARE
-        rare_words = pa.ListArray.from_arrays(
-            offsets(is_rare)[words.bounds].astype(np.int32),
-            words.vocabulary.take(words.codes[is_rare]),
-        )
+        is_other, at = sequence[sequence != EDGE] == RARE, np.flatnonzero(sequence == RARE)
+        steps = log_steps[of_class[:-1], of_class[1:]]
+        steps[at - 1] = steps[at] = 0
         fields = {
             "n_tokens": words.lengths + 1,
             "log_counts": np.add.reduceat(log_counts[sequence[1:]], firsts),
-            "log_steps": np.add.reduceat(log_steps[of_class[:-1], of_class[1:]], firsts),
-            "rare_words": rare_words,
+            "log_steps": np.add.reduceat(steps, firsts),
+        }
+        lists = {
+            "others": words.vocabulary.take(words.codes[is_other]),
+            "before": of_class[at - 1].astype(np.int16),
+            "after": of_class[at + 1].astype(np.int16),
         }
+        bounds = offsets(is_other)[words.bounds].astype(np.int32)
+        fields |= {name: pa.ListArray.from_arrays(bounds, own) for name, own in lists.items()}
         scores.append(pa.record_batch(fields).to_struct_array())
     return pa.concat_arrays(scores)
+
+
+def _joined_steps(before, after, found, classes, log_steps) -> pa.Array:
+    """For each text, the sum of the class steps to and from the words that aren't frequent."""
+    lengths = before.value_lengths().to_numpy()
+    own = classes[_joined_numbers(found, lengths)]
+    before, after = before.flatten().to_numpy(), after.flatten().to_numpy()
+    steps = log_steps[np.where(before == RARE, np.roll(own, 1), before), own]
+    steps += np.where(after == RARE, 0, log_steps[own, after])
+    sums = np.bincount(np.arange(len(lengths)).repeat(lengths), steps, len(lengths))
+    return pa.array(sums, pa.float64())

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -50,16 +51,23 @@ class WordPairs:
     n_blocks: int
 
     @classmethod
-    def count(cls, texts: DataFrame, sequences: Callable, n_words: int, n_tokens: int) -> WordPairs:
-        """Count the pairs of all texts.
+    def count(
+        cls, sources: Iterable[tuple[DataFrame, Callable]], n_words: int, n_tokens: int
+    ) -> WordPairs:
+        """Count the pairs of all sources.
 
-        :param sequences: turns batches of texts into arrays of words, with edges around each text.
+        :param sources: tables, each with a function that turns its batches into arrays of two
+            rows: words, and the words that follow them.
         """
         n_origins = max(1, math.ceil(n_tokens / _PAIRS_AT_A_TIME))
         n_blocks = min(n_origins, math.ceil(n_words / _FEWEST_WORDS_PER_BLOCK))
-        partial = texts.mapInArrow(
-            lambda batches: _partial_blocks(sequences(batches), n_words, n_blocks), _BLOCKS
-        )
+
+        def counted(rows: DataFrame, pairs: Callable) -> DataFrame:
+            return rows.mapInArrow(
+                lambda batches: _partial_blocks(pairs(batches), n_words, n_blocks), _BLOCKS
+            )
+
+        partial = reduce(DataFrame.union, (counted(*source) for source in sources))
         blocks = partial.withColumn("origin", F.spark_partition_id() % n_origins)
         for _ in range(max(1, math.ceil(math.log(n_origins, _FAN_IN)))):
             blocks = (
@@ -79,8 +87,8 @@ class WordPairs:
             for row in _rows(batches):
                 keys, n = _decoded(row["followers"])
                 own, other = np.divmod(keys, len(classes))
-                cells = classes[row["block"] :: n_blocks][own] * n_classes + classes[other]
-                counts += np.bincount(cells, n, len(counts))
+                first_cells = classes[row["block"] :: n_blocks].astype(np.int64) * n_classes
+                counts += np.bincount(first_cells[own] + classes[other], n, len(counts))
             yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
         partial = self.blocks.select("block", "followers").mapInArrow(count, "cell long, n double")
@@ -100,7 +108,8 @@ class WordPairs:
                 contexts = [_contexts(row[side], movers, classes, len(bigrams)) for side in _SIDES]
                 loops = _counts_of(row["followers"], movers * len(classes) + words[movers])
                 best = _best_classes(bigrams, classes[words[movers]], *contexts, loops)
-                yield pa.record_batch({"word": words[movers], "best": best})
+                moves = pa.record_batch({"word": words[movers], "best": best})
+                yield moves.filter(best != classes[words[movers]])
 
         words, best = self.blocks.mapInArrow(move, "word long, best long").toArrow().columns
         shared.destroy()
@@ -120,8 +129,9 @@ def cluster(pairs: WordPairs, n_classes: int, steps: int) -> tuple[np.ndarray, n
     """
     words = np.arange(pairs.n_words, dtype=np.int32)
     classes = np.where(words < N_FIXED, words, N_FIXED + words % (n_classes - N_FIXED))
+    classes = classes.astype(np.min_scalar_type(n_classes))
     bigrams, n_turns = pairs.class_bigrams(classes, n_classes), 2
-    turns = np.random.default_rng(0).permutation(pairs.n_words)
+    turns = np.random.default_rng(0).permutation(words)
     for step in range(steps if pairs.n_words > n_classes else 0):
         may_move = ((turns + step) % n_turns == 0) & (words >= N_FIXED)
         moved = pairs.exchanged(classes, bigrams, may_move)
@@ -193,33 +203,35 @@ def _counts_of(encoded: bytes, wanted: np.ndarray) -> np.ndarray:
 
 
 def _partial_blocks(
-    sequences: Iterable[np.ndarray], n_words: int, n_blocks: int
+    pairs: Iterable[np.ndarray], n_words: int, n_blocks: int
 ) -> Iterator[pa.RecordBatch]:
     """In a block, a pair's key is the place of its own word times ``n_words``, plus the other."""
-    keys_per_block = math.ceil(n_words / n_blocks) * n_words
-    place, block = np.divmod(np.arange(n_words), n_blocks)
-    first_key = block * keys_per_block + place * n_words
-    for words in _gathered(sequences):
+    words_per_block = math.ceil(n_words / n_blocks)
+    keys_per_block = words_per_block * n_words
+    for words in _gathered(pairs):
         columns = {"origin": np.zeros(n_blocks, np.int32), "block": np.arange(n_blocks, dtype="i4")}
-        for side, (own, other) in zip(_SIDES, ((words[:-1], words[1:]), (words[1:], words[:-1]))):
-            keys, counts = np.unique_counts(first_key[own] + other)
+        has_pairs = np.zeros(n_blocks, bool)
+        for side, (own, other) in zip(_SIDES, (words, words[::-1])):
+            by_block = own % n_blocks * words_per_block + own // n_blocks
+            keys, counts = np.unique_counts(by_block.astype(np.int64) * n_words + other)
             cuts = np.searchsorted(keys, np.arange(n_blocks + 1) * keys_per_block)
             keys %= keys_per_block
             columns[side] = [_encoded(keys[a:b], counts[a:b]) for a, b in pairwise(cuts)]
-        yield pa.record_batch(columns).filter(np.diff(cuts) > 0)
+            has_pairs |= np.diff(cuts) > 0
+        yield pa.record_batch(columns).filter(has_pairs)
 
 
-def _gathered(sequences: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Longer sequences with the same pairs: the edge that ends one also begins the next."""
+def _gathered(pairs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same pairs in longer arrays."""
     held, n_held = [], 0
-    for words in sequences:
-        held.append(words[1:])
-        n_held += len(words)
+    for words in pairs:
+        held.append(words)
+        n_held += words.shape[1]
         if n_held >= 2 * _PAIRS_AT_A_TIME:
-            yield np.concatenate(([EDGE], *held), dtype=np.int32)
-            held, n_held = [], 0
-    if held:
-        yield np.concatenate(([EDGE], *held), dtype=np.int32)
+            together, held, n_held = np.hstack(held), [], 0
+            yield together
+    if n_held:
+        yield np.hstack(held)
 
 
 def _merged_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from dimledger.llm import exchange, plans
 from dimledger.llm.class_lm import ClassSettings, fit_class_model
 from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, lowered, spaced_words, with_clashes
+from tests.support import settings
 
 END = " "
 # A language made up for the test: a subject, a verb and an object, again and again.
@@ -109,6 +111,24 @@ def test_words_beyond_the_clustered_ones_keep_their_exact_counts(spark):
     assert row.base_score == pytest.approx(math.log10(27.1 / total) + math.log10(60.1 / total))
 
 
+@pytest.mark.parametrize("max_words", [0, 7])
+def test_words_beyond_the_broadcast_ones_are_clustered_alike(spark, model, monkeypatch, max_words):
+    monkeypatch.setattr(exchange, "_PAIRS_AT_A_TIME", 100)
+    monkeypatch.setattr(exchange, "_FAN_IN", 5)
+    monkeypatch.setattr(exchange, "_FEWEST_WORDS_PER_BLOCK", 1)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        training = documents(spark, TRAINING).repartition(3)
+        narrow = fit_class_model(training, replace(model.settings, max_words=max_words))
+    assert len(narrow.frequent) == max_words
+    assert narrow.classes.tolist() == model.classes.tolist()
+    assert (narrow.bigrams == model.bigrams).all()
+    docs = documents(spark, [*TRAINING, (-1, "WHO1 new does2 rare3 new WHÄT2 whät2")])
+    joined, broadcast = (
+        dict(one.score(docs).select("doc_id", "score").collect()) for one in (narrow, model)
+    )
+    assert joined == pytest.approx(broadcast)
+
+
 def test_without_training_texts_every_token_is_unknown(spark):
     (row,) = fit_class_model(documents(spark, [])).score(documents(spark, [(1, "a b")])).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0, abs=1e-9))
