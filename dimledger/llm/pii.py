@@ -37,10 +37,16 @@ def replace_personal_data(
     text = F.col("text")
     rows = packed(docs, text=whole_text())
     has_mentions = text.rlike(entities.pattern)
+    found = F.regexp_extract_all(text, F.lit(entities.pattern), 0).alias("mentions")
+    own_pattern = entities.pattern_with(F.col("family_names"))
+    with_repeats = F.when(
+        F.size("family_names") > 0, F.regexp_extract_all("row.text", own_pattern, 0)
+    )
     affected = numbered(
-        rows.where(has_mentions).select(
-            "row", F.regexp_extract_all(text, F.lit(entities.pattern), 0).alias("mentions")
-        )
+        rows.where(has_mentions)
+        .select("row", computed_once(found))
+        .withColumn("family_names", entities.family_names(F.col("mentions")))
+        .withColumn("mentions", with_repeats.otherwise(F.col("mentions")))
     )
     mention, kind = F.col("mention"), F.col("entity.kind")
     each_mention = affected.select("row_id", F.posexplode("mentions").alias("place", "mention"))
@@ -54,7 +60,7 @@ def replace_personal_data(
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list(replacement)).alias("made"))
     )
-    gaps = F.split("row.text", entities.pattern)
+    gaps = F.split("row.text", own_pattern)
     parts = F.zip_with(gaps, "made.surrogate", lambda gap, new: F.concat_ws("", gap, new))
     rewritten = unpacked(
         affected.join(by_row, "row_id"),

@@ -19,7 +19,8 @@ from dimledger.llm.spans import given
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MAILBOX = r"[\p{L}\d._%+-]"
-_EMAIL = rf"{_MAILBOX}++@(?:[\p{{L}}\d-]++\.){{1,20}}\p{{L}}{{2,}}+"
+_AT_DOMAIN = r"@(?:[\p{L}\d-]++\.){1,20}\p{L}{2,}+"
+_EMAIL = rf"{_MAILBOX}++{_AT_DOMAIN}"
 _NUMBERS = {
     "ip": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
     "ssn": r"\d{3}-\d\d-\d{4}",
@@ -27,7 +28,8 @@ _NUMBERS = {
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:[ .-]?\d){7,14}",
 }
-_CAPITALISED = r"\p{Lu}\p{L}*+(?:['’-]\p{L}++){0,3}"
+# A possessive ending is no part of a name.
+_CAPITALISED = r"\p{Lu}\p{L}*+(?:(?!['’][sS](?!\p{L}))['’-]\p{L}++){0,3}"
 # The ITU's country calling codes have one, two or three digits, as their first ones tell.
 _COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _TWICE_IN_LUHN = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
@@ -53,6 +55,7 @@ class Entities:
 
     A name is a known given name, or a capitalised word after one or after a title. Given and
     family names are entities of their own, so that a full name and its parts stay one person.
+    Once found, a family name counts wherever its text has it as a capitalised word.
     """
 
     scripts: Sequence[Script] = SCRIPTS
@@ -67,6 +70,22 @@ class Entities:
         name = rf"(?=\p{{Lu}})(?:(?:{names})(?![\p{{L}}\d])|{after_name}(?!{title}){_CAPITALISED})"
         return rf"(?<![\p{{L}}\d])(?:(?<!{_MAILBOX}){_EMAIL}|{number}|{name})"
 
+    def family_names(self, mentions: Column) -> Column:
+        """The distinct ones, longest first, so that a double name is tried before its parts."""
+
+        def is_family(mention: Column) -> Column:
+            return mention.rlike(r"^\p{Lu}[^@]*+$") & ~mention.isin(self._given_names)
+
+        names = F.array_distinct(F.filter(mentions, is_family))
+        return F.array_sort(names, lambda one, other: F.length(other) - F.length(one))
+
+    def pattern_with(self, family_names: Column) -> Column:
+        """Also matches these names on their own, unless they run into an e-mail address."""
+        before = rf"{self.pattern}|(?=\p{{Lu}})(?<![\p{{L}}\d])(?iu:"
+        after = rf")(?![\p{{L}}\d]|{_MAILBOX}{{0,64}}+{_AT_DOMAIN})"
+        widened = F.concat(F.lit(before), F.array_join(family_names, "|"), F.lit(after))
+        return F.when(F.size(family_names) > 0, widened).otherwise(self.pattern)
+
     def entity(self, mention: Column) -> Column:
         kind = F.when(mention.contains("@"), "email")
         for name, pattern in _NUMBERS.items():

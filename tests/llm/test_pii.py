@@ -80,6 +80,28 @@ def test_mentions_of_one_entity_still_refer_to_one(made):
     assert made[2][-1].split("@")[1] == email.split("@")[1]
 
 
+def test_a_family_name_is_replaced_wherever_its_document_repeats_it(spark):
+    texts = [
+        "Garcia came. Maria Garcia called. GARCIA left Garcia's keys to the Garcias.",
+        "Dr. Brown's dog is brown, says Brown.",
+        "Ms. Lee met Mr. Lee-Park. Lee-Park left, and so did Lee.",
+        "Ольга Петрова пишет. ПЕТРОВА ушла.",
+        "Brown is a colour.",
+    ]
+    rows = pii.replace_personal_data(documents(spark, list(enumerate(texts))), KEY).collect()
+    rows.sort(key=lambda row: row.doc_id)
+    made = [[one.surrogate for one in row.replacements] for row in rows]
+    garcia, maria = made[0][:2]
+    assert [row.text for row in rows] == [
+        f"{garcia} came. {maria} {garcia} called. {garcia.upper()} left {garcia}'s keys"
+        " to the Garcias.",
+        "Dr. {0}'s dog is brown, says {0}.".format(*made[1]),
+        "Ms. {0} met Mr. {1}. {1} left, and so did {0}.".format(*made[2]),
+        f"{made[3][0]} {made[3][1]} пишет. {made[3][1].upper()} ушла.",
+        texts[4],
+    ]
+
+
 @pytest.mark.parametrize("crowded", [7, 8, 9])
 def test_different_entities_stay_different_and_no_real_one_comes_back(made, crowded):
     originals = TEXTS[crowded].replace(",", "").split()
