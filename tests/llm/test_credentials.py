@@ -22,7 +22,7 @@ CASES = {
     f"only {OPAQUE} and pin = 1234": [],
     "user=ida host=db.example.com https://example.com/docs": [],
     f"{ACCESS}{' ' * 256}{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
-    f"{OPAQUE}{' ' * 257}{ACCESS}": [("access", ACCESS)],
+    f"{OPAQUE}{' ' * 257}{ACCESS}": [("opaque", OPAQUE), ("access", ACCESS)],
     f"{ACCESS}\r\n \r\n{OPAQUE}": [("access", ACCESS)],
     "[a]\nuser=ida\n[b]\nhost=db:5432\npwd=x!y?": [("host", "db:5432"), ("passcode", "x!y?")],
     "see pg://ida:pw@db.example.com/x.": [
@@ -53,6 +53,20 @@ def test_a_text_full_of_parts_has_few_links_for_each(findings):
     assert max(len(one.linked_to) for one in findings[-1]) <= 30
 
 
+def test_a_weak_part_is_linked_to_the_nearest_complements_however_far(spark):
+    profile = (
+        f"[profile]\naws_access_key_id = {ACCESS}\naws_session_token = {'madeUp1+' * 90}\n"
+        f"aws_secret_access_key = {OPAQUE}\n[other]\npwd=alone"
+    )
+    spread = (" " * 1000).join(["user=a", "user=b", "pwd=1234", "host=c", "host=f"])
+    found = dict(find_credentials(documents(spark, [(1, profile), (2, spread)])).collect())
+    secret = found[1][-1]
+    assert profile[secret.start : secret.end] == OPAQUE
+    assert secret.linked_to == [profile.index(ACCESS)]
+    others, passcode = [spread.index(name) for name in "abcf"], [spread.index("1234")]
+    assert [one.linked_to for one in found[2]] == [passcode, passcode, others, passcode, passcode]
+
+
 def test_strong_findings_equal_plain_searches(spark):
     rng = random.Random(6)
     bits = ["TOKEN", "api_key", "passwd", "=", " = ", '":"', "abc", "0a1b2c3d4e5f"]
