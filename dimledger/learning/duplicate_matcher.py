@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from dimledger.functions.compare import differs
 from dimledger.functions.costly import computed_once
 from dimledger.functions.text import city_of, cleaned, is_informative
 from dimledger.learning.linear import fit_probability, log_steps
-from dimledger.operators.hot_keys import HotKeys
 from dimledger.operators.joins import lookup, pair_join
 from dimledger.operators.sequence import first_per_key, group_size, previous, scan
 from dimledger.operators.similarity import MAX_EDITS, close_pairs
@@ -71,9 +68,8 @@ def _sharing_a_part(records: DataFrame) -> DataFrame:
     """Pair the records that share a name or an address, and say how many ``sharers`` there are.
 
     All pairs of a block are compared. A large block is first refined by each word of the other
-    part, and one that is still large by each two neighbouring words; those blocks are compared
-    whatever their size. Records that are equal in both parts enter refined blocks only once, and
-    are chained to each other instead.
+    part; those blocks are compared whatever their size. Records that are equal in both parts enter
+    refined blocks only once, and are chained to each other instead.
     """
     sides = [
         F.struct(
@@ -90,29 +86,17 @@ def _sharing_a_part(records: DataFrame) -> DataFrame:
     small, large = (members.where(f"sharers {test} {SMALL_BLOCK}") for test in ("<=", ">"))
 
     by_word = _by_word(large.where(differs("rest", "rest_before")))
-    by_two_words = by_word.where(F.col("count") > SMALL_BLOCK).withColumn("block", F.col("finer"))
-    blocks = small, by_word.where(F.col("count") <= SMALL_BLOCK), by_two_words
-    entries = reduce(DataFrame.union, (rows.select("block", "a", "sharers") for rows in blocks))
+    entries = small.select(*by_word.columns).union(by_word)
     pairs = pair_join(entries, entries.select("block", F.col("a").alias("b")), ["block"])
     chained = large.select("a", "b", "sharers")
     return pairs.where("a.id > b.id").select(*chained.columns).union(chained).distinct()
 
 
 def _by_word(members: DataFrame) -> DataFrame:
-    """Each member in a ``block`` per word, with that block's ``count`` and a ``finer`` block.
-
-    The last word counts as a neighbour of the first, so that swapped names still meet.
-    """
-    word, words = F.col("word"), F.col("words")
-    neighbour = F.get(words, (F.col("place") + 1) % F.size(words))
-    finer = F.xxhash64("block", F.least(word, neighbour), F.greatest(word, neighbour))
-    entries = (
-        members.withColumn("words", F.array_distinct(F.array_remove(F.split("rest", "[ ,]+"), "")))
-        .select("*", F.posexplode(words).alias("place", "word"))
-        .select(F.xxhash64("block", word).alias("block"), finer.alias("finer"), "a", "sharers")
-    )
-    sizes = materialize(entries.groupBy("block").count().where("count > 1"))
-    return lookup(entries, sizes, ["block"], "inner", HotKeys(sizes, ["block"], counted_in="count"))
+    """Each member in a ``block`` per word of its other part."""
+    words = F.array_distinct(F.array_remove(F.split("rest", "[ ,]+"), ""))
+    entries = members.withColumn("word", F.explode(words))
+    return entries.select(F.xxhash64("block", "word").alias("block"), "a", "sharers")
 
 
 def _a_typo_apart(records: DataFrame) -> DataFrame:

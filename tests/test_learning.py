@@ -121,6 +121,15 @@ def test_duplicates_are_scored_although_other_residents_sort_between_them(spark)
     assert (2, 1) in bag(scored.select("id", "target_id"))
 
 
+def test_records_that_share_a_part_and_a_word_are_scored_however_many_they_are(spark):
+    """The people are made up for the test."""
+    given = ["bob", *(letter * 5 for letter in "cdefghijklmnopq"), "robert"]
+    people = [(n, f"{name} zimmer", "1 Tower Road, Oslo") for n, name in enumerate(given)]
+    scored = score_pairs(table(spark, PEOPLE, people), table(spark, SURVIVORS, []))
+    every_pair = [(one, other) for one in range(len(given)) for other in range(one)]
+    assert bag(scored.select("id", "target_id")) == bag(every_pair)
+
+
 def test_the_matcher_is_precise_where_the_truth_is_known(spark):
     """The people are made up: households share surname and address, and namesakes are common."""
     rng = random.Random(5)
