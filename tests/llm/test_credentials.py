@@ -2,10 +2,12 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
 from dimledger.llm.credentials import find_credentials
+from dimledger.llm.plans import credential_spans
 from tests.llm.texts import ODD_ROWS, documents, keeps_clashes, with_clashes
 from tests.support import bag
 
@@ -31,7 +33,7 @@ CASES = {
         ("url", "db.example.com/x"),
     ],
     f"https://example.com/{OPAQUE}": [],
-    "client_id: app7, secret: 'made-up'": [("account", "app7"), ("assign", "made-up")],
+    "client_id: app7, secret: 'made-up'": [("account", "app7"), ("assign", "secret: 'made-up")],
     "x " * 500_000 + ACCESS: [("access", ACCESS)],
 }
 
@@ -67,6 +69,24 @@ def test_a_weak_part_is_linked_to_the_nearest_complements_however_far(spark):
     assert [one.linked_to for one in found[2]] == [passcode, passcode, others, passcode, passcode]
 
 
+def test_an_assignment_spans_its_name_but_is_measured_by_its_value(spark, tmp_path):
+    text = f"\U0001f33f Token = '{'0a' * 12}' password=short"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35"
+    expected = 1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans
+    assert bag(credential_spans(spark, str(tmp_path))) == bag([expected])
+
+
+def test_a_part_that_overlaps_the_name_of_an_assignment_is_still_linked(spark):
+    text = "https://x-access-token:made-up@example.com"
+    found = find_credentials(documents(spark, [(1, text)])).first().findings
+    assert [(text[one.start : one.end], one.linked_to) for one in found] == [
+        ("x-access-token", [17]),
+        ("token:made-up", [8, 31]),
+        ("example.com", [17]),
+    ]
+
+
 def test_strong_findings_equal_plain_searches(spark):
     rng = random.Random(6)
     bits = ["TOKEN", "api_key", "passwd", "=", " = ", '":"', "abc", "0a1b2c3d4e5f"]
@@ -76,7 +96,7 @@ def test_strong_findings_equal_plain_searches(spark):
 
     def expected(text):
         found = (
-            (match.start(1), rank, match.end(1), kind)
+            (match.start(), rank, match.end(), kind)
             for rank, (kind, pattern, least) in enumerate(BASE)
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= least
