@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -51,6 +52,34 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def bytes_written(spark, log_folder, action):
+    """How much an action shuffles, spills and writes where tables are too large to broadcast."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    conf = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        conf.set(f"spark.eventLog.{feature}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), conf
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            action()
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (log_folder / "events").read_bytes().splitlines())
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for event in events
+        if (task := event.get("Task Metrics"))
+    )
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -83,6 +83,16 @@ def test_close_pairs_are_exact_however_far_buckets_are_divided(
     assert bag(found_pairs(spark, texts)) == bag(true_pairs(texts))
 
 
+def test_close_pairs_are_exact_when_crowds_are_sampled_and_too_many_to_broadcast(
+    spark, monkeypatch, split_everything
+):
+    monkeypatch.setattr(similarity, "ANCHORS_PER_BUCKET", 64)
+    monkeypatch.setattr(similarity, "_BROADCAST_CROWD_BYTES", 0)
+    rng = random.Random(5)
+    texts = {with_typos(rng, f"no {number} quay", "0a") for number in range(400)}
+    assert bag(found_pairs(spark, texts)) == bag(true_pairs(texts))
+
+
 def test_a_crowd_at_one_address_is_not_compared_pair_by_pair(spark):
     rng = random.Random(4)
     names = {"".join(rng.choices("abcdefghijklmnop", k=10)) for _ in range(3000)}

@@ -14,7 +14,7 @@ from dimledger.learning.duplicate_matcher import propose_merges, score_pairs
 from dimledger.learning.load_forecast import forecast_volumes
 from dimledger.plans import estimates, identities
 from dimledger.plans.warehouse import CUSTOMER, TYPE2, Warehouse
-from tests.support import VERSIONS, bag, sql_rows, table
+from tests.support import VERSIONS, bag, bytes_written, sql_rows, table
 
 PEOPLE = "id bigint, name string, address string"
 SURVIVORS = "id bigint, survivor_id bigint"
@@ -130,6 +130,15 @@ def test_records_that_share_a_part_and_a_word_are_scored_however_many_they_are(s
     assert bag(scored.select("id", "target_id")) == bag(every_pair)
 
 
+def test_the_matcher_writes_few_bytes_per_record(spark, tmp_path):
+    """The people are made up for the test."""
+    rng = random.Random(6)
+    names = ["".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(2000)]
+    people = [(n // 2, names[n // 2], f"{n} harbour road, town {n % 20}") for n in range(4000)]
+    tables = table(spark, PEOPLE, people), table(spark, SURVIVORS, [])
+    assert bytes_written(spark, tmp_path, lambda: score_pairs(*tables)) < 1500 * len(people)
+
+
 def test_the_matcher_is_precise_where_the_truth_is_known(spark):
     """The people are made up: households share surname and address, and namesakes are common."""
     rng = random.Random(5)
