@@ -5,10 +5,10 @@ import random
 
 import pytest
 
-from dimledger.operators import graph, similarity
+from dimledger.operators import graph, identity, similarity
 from dimledger.plans.identities import approx_similar_customers
 from dimledger.plans.warehouse_sql import cleaned
-from tests.support import bag, sql_rows, table
+from tests.support import RECORDS, bag, bytes_written, sql_rows, table
 
 
 def edit_distance(a, b, limit=2):
@@ -100,6 +100,20 @@ def test_a_crowd_at_one_address_is_not_compared_pair_by_pair(spark):
     assert similarity._candidates(table(spark, "_id bigint, text string", rows)).count() < 10 * 3000
 
 
+def test_similar_records_in_a_crowd_are_found_with_few_bytes_per_record(spark, tmp_path):
+    """The people are made up for the test."""
+    rng = random.Random(6)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=14)) for _ in range(5000)]
+    names += [name[1:] for name in names[:50]]
+    rows = table(spark, RECORDS, [(n, name, "1 long quay, oslo") for n, name in enumerate(names)])
+
+    def search():
+        pairs = identity.similar_records(rows, "customer_id", ["name", "address"]).collect()
+        assert bag(sorted(pair[2:4]) for pair in pairs) == bag((n, n + 5000) for n in range(50))
+
+    assert bytes_written(spark, tmp_path, search) < 1500 * len(names)
+
+
 def test_similar_customers_are_all_true_pairs(spark, data_dir):
     folder = data_dir / "sf0.01"
     statement = f"""
