@@ -8,7 +8,7 @@ import pytest
 from dimledger.operators import graph, identity, similarity
 from dimledger.plans.identities import approx_similar_customers
 from dimledger.plans.warehouse_sql import cleaned
-from tests.support import RECORDS, bag, bytes_written, sql_rows, table
+from tests.support import RECORDS, bag, bytes_written, settings, sql_rows, table
 
 
 def edit_distance(a, b, limit=2):
@@ -93,6 +93,49 @@ def test_close_pairs_are_exact_when_crowds_are_sampled_and_too_many_to_broadcast
     assert bag(found_pairs(spark, texts)) == bag(true_pairs(texts))
 
 
+def test_divided_buckets_keep_pairs_with_edits_of_any_kind_at_any_two_places(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ANCHORS_PER_BUCKET", 16)
+    rng = random.Random(7)
+    stems = ["".join(rng.choices("abcé\U0001f33f", k=length)) for length in range(28, 32)]
+    texts = {
+        stem[:place] + inserted + stem[place + deleted :]
+        for stem in stems
+        for place in range(len(stem) + 1)
+        for inserted, deleted in itertools.product(("", "x"), (0, 1))
+    }
+    assert bag(found_pairs(spark, texts)) == bag(true_pairs(texts))
+
+
+def test_dividing_a_crowd_adds_few_bytes(spark, tmp_path_factory):
+    """The people are made up for the test."""
+    rng = random.Random(8)
+
+    def word():
+        return "".join(rng.choices("abcdefghijklmnop", k=16))
+
+    def cost(texts):
+        log = tmp_path_factory.mktemp("log")
+        return bytes_written(spark, log, lambda: found_pairs(spark, texts).collect())
+
+    scattered = cost({f"{word()}, {word()}" for _ in range(5000)})
+    crowded = cost({f"{word()}, upper long falls" for _ in range(5000)})
+    assert crowded < 1.6 * scattered
+
+
+def test_rows_without_a_candidate_partner_are_not_shuffled(spark, tmp_path):
+    rng, note_length = random.Random(9), 4000
+    texts = [rng.randbytes(7).hex() for _ in range(1000)]
+    texts.append(texts[0] + "x")
+    notes = [(text, rng.randbytes(note_length // 2).hex()) for text in texts]
+    rows = table(spark, "t string, note string", notes)
+
+    def search():
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100000"}):
+            assert bag(similarity.close_pairs(rows, "t")) == bag([(notes[0], notes[-1], 1)])
+
+    assert bytes_written(spark, tmp_path, search) < 1.5 * note_length * len(texts)
+
+
 def test_a_crowd_at_one_address_is_not_compared_pair_by_pair(spark):
     rng = random.Random(4)
     names = {"".join(rng.choices("abcdefghijklmnop", k=10)) for _ in range(3000)}
