stream_shipments_latest_change: stop rereading each micro-batch

Symptom: Matching 1.6 million shipments and changes read 25.5 million rows.
Evidence: Spark can't prune a micro-batch, so each of its 9 to 10 uses read both streams whole, and the as-of join read every row twice more just to pick out its hot keys.
Fix: Write each stream's log part first and work from those key-sorted files, which the commit then only names; the hot-key filter now reaches their scan and skips other keys' pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 657 -> 668 s, shuffle 1.38 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 3.59 GB, longest task 4 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1664 -> 1380 s, shuffle 8.34 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 42.77 -> 21.03 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 468 -> 725 s, shuffle 1.41 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 3.70 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -99,6 +99,18 @@ class HotKeys:
         return key.isin(*(_literal(value, kind) for value in keys))
 
 
+class SortedHotKeys(HotKeys):
+    """The heavy keys of rows whose files may be sorted by key, as those of a stream's logs are."""
+
+    @cached_property
+    def is_hot(self) -> Column:
+        """Also lists the first key column by itself, so a scan skips the pages of other keys."""
+        first, kind = F.col(self.keys[0]), self.rows.select(self.keys[0]).schema[0].dataType
+        values = [_literal(key[0], kind) for key, _ in self._heaviest if key[0] is not None]
+        listed = first.isNull() | first.isin(*values)
+        return listed & self._is_among([key for key, _ in self._heaviest])
+
+
 @dataclass(frozen=True, eq=False)
 class KeyPairs:
     """The keys for which a join makes too many pairs for one task, however few rows they have.

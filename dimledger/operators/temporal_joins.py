@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.compare import all_set
-from dimledger.operators.hot_keys import NO_HOT_KEYS, HotKeys
+from dimledger.operators.hot_keys import NO_HOT_KEYS, HotKeys, SortedHotKeys
 from dimledger.operators.joins import lookup, pair_join, salted
 from dimledger.operators.sequence import latest_before, scan
 from dimledger.scratch import reusable
@@ -37,7 +37,8 @@ def as_of_join(
     """
     timeline = _timeline(facts, events, keys, fact_time, event_time)
     order = [F.col("_event")[column] for column in tie_break]
-    return _sweep(timeline, keys, name, order).select(*facts.columns, name)
+    hot = SortedHotKeys(timeline, keys)
+    return _sweep(timeline, keys, name, order, hot).select(*facts.columns, name)
 
 
 def as_of_lookup(

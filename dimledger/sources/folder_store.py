@@ -168,6 +168,14 @@ class Version(Snapshot):
             return whole
         return Excerpt(self.store.scan(stored, found), found)
 
+    def write_ahead(self, table: str, change: Append | Replace) -> Append | Replace:
+        """The rows go straight to their place in the store, so the commit only has to name it."""
+        rows, folder = change.rows, _new_folder(table)
+        location = self.store._location(folder)
+        rows.write.parquet(location)
+        written = rows.sparkSession.read.schema(rows.schema).parquet(location)
+        return replace(change, rows=written, parts={folder: ANY_ROWS})
+
     def for_small_changes(self) -> Version:
         return replace(self, strikes_rows=True)
 
@@ -341,7 +349,7 @@ class FolderStore(Store):
         return {name: write.result() for name, write in writes.items()}
 
     def _write(self, name: str, change: Change, stored: TableFiles | None) -> TableFiles:
-        schema, folder = change.rows.schema, f"data/{name}-{uuid.uuid4().hex}"
+        schema, folder = change.rows.schema, _new_folder(name)
         if stored is None or (isinstance(change, Replace) and change.extent is None):
             stored = TableFiles(schema.jsonValue(), {})
         _require_stored_types(name, StructType.fromJson(stored.schema), schema)
@@ -363,7 +371,8 @@ class FolderStore(Store):
             rows = rows.union(_settled(self.scan(moving, extent), flag))
         else:
             kept = stored.without(extent or {})
-        return kept.with_parts(self._write_parts(rows, folder, flag))
+        written = None if isinstance(change, ReplaceCurrent) else change.parts
+        return kept.with_parts(written or self._write_parts(rows, folder, flag))
 
     def _write_parts(self, rows: DataFrame, folder: str, flag: str | None) -> dict[str, str]:
         """Flagged rows are written apart from the others, which later loads then leave alone."""
@@ -398,6 +407,10 @@ class FolderStore(Store):
         return f"{self.root}/{part}" if _is_own(part) else part
 
 
+def _new_folder(table: str) -> str:
+    return f"data/{table}-{uuid.uuid4().hex}"
+
+
 def _is_own(part: str) -> bool:
     """The store's own parts are relative to its root; adopted ones are absolute."""
     return part.startswith("data/")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dimledger.scratch import scratch_scope
+from dimledger.scratch import materialize, scratch_scope
 
 # How a store finds a share of a table again: as files with their sizes, or as a table of keys
 # or of places in files. None stands for the whole table.
@@ -29,18 +29,24 @@ class Replace:
     """``rows`` take the place of the whole table, or of the excerpt with this ``extent``.
 
     :param flag: marks the current rows of a type 2 table, so that they can be stored apart.
+    :param parts: where :meth:`Snapshot.write_ahead` has put the rows.
     """
 
     rows: DataFrame
     extent: Extent = None
     flag: str | None = None
+    parts: Mapping[str, str] | None = None
 
 
 @dataclass(frozen=True)
 class Append:
-    """``rows`` are added; earlier rows stay where they are."""
+    """``rows`` are added; earlier rows stay where they are.
+
+    :param parts: where :meth:`Snapshot.write_ahead` has put the rows.
+    """
 
     rows: DataFrame
+    parts: Mapping[str, str] | None = None
 
 
 @dataclass(frozen=True)
@@ -120,6 +126,13 @@ class Snapshot(ABC):
         :param condition: narrows the rows that are needed. It may use the columns of both sides.
         """
 
+    def write_ahead(self, table: str, change: Append | Replace) -> Append | Replace:
+        """The same change with its rows computed once, for a plan that goes on to read them.
+
+        The table stays as it is until the returned change is committed.
+        """
+        return replace(change, rows=materialize(change.rows))
+
     def for_small_changes(self) -> Snapshot:
         """The same state, for a writer that commits often and would rather make reads dearer."""
         return self

@@ -87,12 +87,12 @@ def match_recent_changes(
         return joined.where(is_recent).select(fact_id, *keys, "change.*")
 
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
-        new_facts = batch.where(F.isnotnull("fact")).select("fact.*")
-        new_changes = batch.where(F.isnotnull("change")).select("change.*")
-        logs = {
-            fact_log: logged_by_key(new_facts, keys),
-            change_log: logged_by_key(new_changes, keys),
-        }
+        # Any use of the batch reads all of both streams, so later steps read its logged rows.
+        logs = {}
+        for log, side in ((fact_log, "fact"), (change_log, "change")):
+            rows = batch.where(F.isnotnull(side)).select(f"{side}.*")
+            logs[log] = stored.write_ahead(log, logged_by_key(rows, keys))
+        new_facts, new_changes = logs[fact_log].rows, logs[change_log].rows
         if not stored.has(table):
             return {table: Append(match(new_facts, new_changes)), **logs}
         due = materialize(new_facts.unionByName(near(stored.read(fact_log), new_changes)))

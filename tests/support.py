@@ -54,6 +54,21 @@ def final_plan(rows):
 
 def bytes_written(spark, log_folder, action):
     """How much an action shuffles, spills and writes where tables are too large to broadcast."""
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for task in _task_metrics(spark, log_folder, action)
+    )
+
+
+def rows_read(spark, log_folder, action):
+    """How many rows an action reads from files where tables are too large to broadcast."""
+    tasks = _task_metrics(spark, log_folder, action)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def _task_metrics(spark, log_folder, action):
     jvm, context = spark._jvm, spark._jsc.sc()
     conf = context.getConf()
     for feature in ("compress", "rolling.enabled"):
@@ -71,13 +86,7 @@ def bytes_written(spark, log_folder, action):
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (log_folder / "events").read_bytes().splitlines())
-    return sum(
-        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
-        + task["Disk Bytes Spilled"]
-        + task["Output Metrics"]["Bytes Written"]
-        for event in events
-        if (task := event.get("Task Metrics"))
-    )
+    return [task for event in events if (task := event.get("Task Metrics"))]
 
 
 @contextmanager
