@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dimledger.functions.compare import all_set, as_tuple
 from dimledger.model import Dimension, LoadRules
 from dimledger.operators.batch import Batch, LoadDate, as_stored
+from dimledger.operators.hot_keys import NO_HOT_KEYS, HotKeys
 from dimledger.operators.joins import lookup, matched, unmatched
 from dimledger.operators.schema import conform, widen
 
@@ -91,17 +92,20 @@ def merge(
     latest = batch.ends.select(*keys, F.col("_last").alias("_new"))
     revised = lookup(stored, latest, keys, "left" if keeps else "inner", batch.hot_stored)
     changes = F.when(~batch.repeats("_new", dimension.attributes), F.col("_new"))
-    added = unmatched(_insertable(batch), stored, keys, batch.hot)
+    insertable, hot = _insertable(batch)
+    added = unmatched(insertable, stored, keys, hot)
     return Type1Load(stored, batch, revised.withColumn("_new", changes), added)
 
 
-def _insertable(batch: Batch) -> DataFrame:
-    """The records as they would be inserted if their keys were new."""
+def _insertable(batch: Batch) -> tuple[DataFrame, HotKeys]:
+    """The records as they would be inserted if their keys were new, and their hot keys."""
     if batch.rules.on_duplicate != "chain":
-        return batch.rows
+        return batch.rows, batch.hot
     keys = batch.dimension.keys
     last = batch.ends.select(*keys, "_last.*")
-    return last.union(batch.rows.where(~all_set(keys)).select(*last.columns))
+    if batch.rules.null_keys == "skip":
+        return last, NO_HOT_KEYS
+    return last.union(batch.rows.where(~all_set(keys)).select(*last.columns)), batch.hot
 
 
 def merge_partial(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dimledger.model import Dimension, LoadRules
 from dimledger.operators import type1
 from dimledger.operators.batch import LoadDate, resolve_day
+from dimledger.operators.hot_keys import SortedHotKeys
 from dimledger.operators.joins import lookup, pair_join
 from dimledger.operators.schema import conform, require_columns, widen
 
@@ -112,9 +113,11 @@ def _replaced_in_chain(upsert: type1.Type1Load) -> DataFrame:
     """
     batch, keys = upsert.batch, upsert.batch.dimension.keys
     replaces = F.isnotnull("_previous") & ~batch.repeats("_previous", batch.dimension.attributes)
-    replaced = batch.steps.rows.where(replaces).select(*keys, "_previous.*", "_day")
+    steps = replace(batch, hot=SortedHotKeys.of(batch.pairs.hot_on_left())).steps
+    replaced = steps.rows.where(replaces).select(*keys, "_previous.*", "_day")
     holders = upsert.stored.select(*keys)
-    return pair_join(replaced, holders, keys, "left", batch.pairs.to_slice())
+    crowded = tuple(map(SortedHotKeys.of, batch.pairs.to_slice()))
+    return pair_join(replaced, holders, keys, "left", crowded)
 
 
 def _replaced_row_by_row(upsert: type1.Type1Load) -> DataFrame:

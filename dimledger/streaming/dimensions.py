@@ -17,7 +17,7 @@ from dimledger.jobs.loads import type2_changes
 from dimledger.model import Dimension, Feed, LoadRules
 from dimledger.operators import type3, type4
 from dimledger.operators.feed import timed_versions
-from dimledger.operators.hot_keys import NO_HOT_KEYS
+from dimledger.operators.hot_keys import NO_HOT_KEYS, narrowed
 from dimledger.operators.joins import lookup, matched, prefiltered, unmatched
 from dimledger.operators.sequence import first_per_key, last_per_key
 from dimledger.scratch import materialize, reusable
@@ -158,23 +158,23 @@ def maintain_type4(
         }
 
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
-        fresh = unseen(batch, stored, log, feed)
+        logged = stored.write_ahead(log, logged_by_key(unseen(batch, stored, log, feed), keys))
+        fresh = logged.rows
         part = stored.excerpt(current, fresh.select(*keys), keys)
         new_keys, overtaken = fresh.select(*keys).distinct(), None
         if stored.has(log):
             known = prefiltered(stored.read(met), new_keys, keys)
             new_keys = unmatched(new_keys, known, keys, NO_HOT_KEYS)
             overtaken = _overtaken_keys(fresh, stored.read(log), keys, feed)
-        remembered = {
-            log: logged_by_key(fresh, keys),
-            met: logged_by_key(new_keys, keys),
-            originals: logged_by_key(matched(part.rows, new_keys, keys), keys),
-        }
+        newly_met = stored.write_ahead(met, logged_by_key(new_keys, keys))
         if overtaken is not None and not overtaken.isEmpty():
-            return {**redo(stored, part, fresh, overtaken), **remembered}
-        load = apply(stored, part.rows, fresh)
-        applied = {current: Replace(load.current, part.extent), history: Append(load.archived)}
-        return {**applied, **remembered}
+            applied, hot = redo(stored, part, fresh, overtaken), None
+        else:
+            load = apply(stored, part.rows, fresh)
+            applied = {current: Replace(load.current, part.extent), history: Append(load.archived)}
+            hot = load.upsert.batch.hot_stored
+        first_met = matched(part.rows, newly_met.rows, keys, hot)
+        return {**applied, log: logged, met: newly_met, originals: logged_by_key(first_met, keys)}
 
     stream = usable(changes, dimension, feed, feed.arrival_order)
     return commit_each_batch(stream, store, settings, plan)
@@ -183,12 +183,15 @@ def maintain_type4(
 def _overtaken_keys(
     fresh: DataFrame, logged: DataFrame, keys: tuple[str, ...], feed: Feed
 ) -> DataFrame:
-    """The keys with a logged change that arrived after one of their fresh ones."""
+    """The keys with a logged change that arrived after one of their fresh ones.
+
+    Usually few keys were logged that recently, and the batch then meets them without a shuffle.
+    """
     arrival = F.struct(*feed.arrival_order)
-    earliest = fresh.groupBy(*keys).agg(F.min(arrival).alias("_earliest"))
     recent = on_days_of(logged, feed.received_at, fresh, feed.received_at, after=None)
-    overtaking = lookup(recent, earliest, keys, "inner").where(arrival > F.col("_earliest"))
-    return materialize(overtaking.select(*keys).distinct())
+    latest = narrowed(recent, fresh, keys).groupBy(*keys).agg(F.max(arrival).alias("_latest"))
+    overtaken = lookup(fresh, reusable(latest), keys, "inner").where(arrival < F.col("_latest"))
+    return materialize(overtaken.select(*keys).distinct())
 
 
 def load_csv_folder(

@@ -13,9 +13,9 @@ from dimledger.operators.temporal_joins import as_of_join
 from dimledger.plans.warehouse import CUSTOMER
 from dimledger.sources import folder_store
 from dimledger.sources.store import Append, Snapshot
-from dimledger.streaming import facts
+from dimledger.streaming import dimensions, facts
 from dimledger.streaming.runner import StreamSettings
-from tests.support import RECORDS, bag, rows_read, settings, table
+from tests.support import ARCHIVE, RECORDS, bag, rows_read, settings, table
 
 CHANGES = (
     "change_id bigint, customerid bigint, name string, address string, "
@@ -66,6 +66,19 @@ def matching(shipments, changes, store):
     return partial(job, fact_id="shipment_id", at="shipped_at")
 
 
+@pytest.fixture
+def passes(spark, changes, resume, tmp_path):
+    """How often a job reads a micro-batch of 100 keys, large enough to be searched for hot ones."""
+
+    def count(job):
+        n_changes = 4000
+        changes.deliver([(n, n % 100, "n", str(n), june(1), june(1)) for n in range(n_changes)])
+        with settings(spark, {HOT_ROWS_SETTING: "50"}):
+            return rows_read(spark, tmp_path, lambda: resume(job)) / n_changes
+
+    return count
+
+
 @pytest.mark.parametrize("kind", [folder_store.Version, Snapshot])
 def test_rows_written_ahead_join_their_table_only_with_the_commit(spark, store, kind):
     old, new = (1, "n", "a"), (None, None, "b")
@@ -128,3 +141,32 @@ def test_matching_with_nulls_repeats_and_idle_streams(shipments, changes, store,
     assert matches() == bag([(1, 14, None)] * 2)
     changes.deliver([])
     assert matches() == bag([(1, 14, None)] * 2)
+
+
+def type4_job(changes, store, current):
+    store.save("now", table(store.spark, RECORDS, current))
+    store.save("past", table(store.spark, ARCHIVE, []))
+    return partial(dimensions.maintain_type4, changes.stream, store, "now", "past")
+
+
+def test_type4_finds_the_new_and_the_hot_keys_of_a_batch_once(changes, store, passes):
+    assert passes(type4_job(changes, store, [(key, "n", "a") for key in range(100)])) < 7
+
+
+def test_type4_with_nulls_repeats_and_overtaken_changes(changes, store, resume, either_path):
+    keyless = None, "n", "keyless"
+    job = type4_job(changes, store, [(1, "n", "a"), (1, "n", "a"), keyless])
+    copied = 12, 1, None, None, None, june(2)
+    deliveries = (
+        [copied, copied, (13, None, "n", "x", june(2), june(2)), (14, 2, "m", "b", None, june(2))],
+        [],
+        [copied, (15, 2, "m", "c", june(1), june(2))],
+        [(11, 1, "n", "overtaken", june(2), june(2)), (16, 3, None, "d", june(3), june(3))],
+    )
+    for rows in deliveries:
+        changes.deliver(rows)
+        resume(job)
+    current = [*[(1, None, None)] * 2, (2, "m", "c"), (3, None, "d"), keyless]
+    replaced = [*[(1, "n", "a"), (1, "n", "overtaken")] * 2, (2, "m", "b")]
+    assert bag(store.read("now")) == bag(current)
+    assert bag(store.read("past")) == bag((*row, june(2).date()) for row in replaced)
