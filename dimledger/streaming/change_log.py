@@ -17,7 +17,7 @@ from dimledger.functions.compare import all_set
 from dimledger.functions.periods import between_days
 from dimledger.model import Dimension, Feed
 from dimledger.operators.batch import as_stored
-from dimledger.operators.hot_keys import NO_HOT_KEYS
+from dimledger.operators.hot_keys import NO_HOT_KEYS, HotKeys
 from dimledger.operators.joins import matched, prefiltered, unmatched
 from dimledger.scratch import materialize
 from dimledger.sources.store import Append, Snapshot
@@ -64,9 +64,11 @@ def logged_by_key(rows: DataFrame, keys: Sequence[str]) -> Append:
     return Append(rows.sortWithinPartitions(*keys))
 
 
-def of_keys(log: DataFrame, named: DataFrame, keys: Sequence[str]) -> DataFrame:
+def of_keys(
+    log: DataFrame, named: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """The rows of a log whose key is in ``named``."""
-    return matched(prefiltered(log, named.select(*keys), keys), named, keys)
+    return matched(prefiltered(log, named.select(*keys), keys), named, keys, hot)
 
 
 def on_days_of(

@@ -17,7 +17,7 @@ from dimledger.jobs.loads import type2_changes
 from dimledger.model import Dimension, Feed, LoadRules
 from dimledger.operators import type3, type4
 from dimledger.operators.feed import timed_versions
-from dimledger.operators.hot_keys import NO_HOT_KEYS, narrowed
+from dimledger.operators.hot_keys import NO_HOT_KEYS, HotKeys, narrowed
 from dimledger.operators.joins import lookup, matched, prefiltered, unmatched
 from dimledger.operators.sequence import first_per_key, last_per_key
 from dimledger.scratch import materialize, reusable
@@ -86,30 +86,53 @@ def maintain_type3(
     renamed = replace(dimension, batch_names={})
     rules = LoadRules("chain", feed.effect_order, null_keys="skip")
 
+    def remember(
+        stored: Snapshot, batch: DataFrame, known: Excerpt, named: DataFrame
+    ) -> tuple[DataFrame, Replace]:
+        """The changes that decide the rows of the named keys, and the landmarks with them."""
+        earlier, others = _named_and_others(known, named, keys, NO_HOT_KEYS)
+        decisive = _first_and_last_two(batch.unionByName(earlier), keys, feed.effect_order)
+        if known.exact:
+            written = stored.write_ahead(landmarks, Replace(decisive, known.extent))
+            return written.rows, written
+        decisive = materialize(decisive)
+        return decisive, Replace(decisive.unionByName(others), known.extent)
+
     def plan(stored: Snapshot, batch: DataFrame) -> Changes:
         named = reusable(batch.select(*keys).distinct())
         part = stored.excerpt(table, named, keys)
-        known = Excerpt(batch.limit(0))
-        start = first_met = matched(part.rows, named, keys)
+        # A shift keeps a key's number of rows, so its originals are hot only if these rows are.
+        hot = HotKeys(part.rows, keys)
+        first_met, other_rows = _named_and_others(part, named, keys, hot)
+        known = Excerpt(batch.limit(0), exact=True)
         if stored.has(landmarks):
             known = stored.excerpt(landmarks, named, keys)
-            first_met = unmatched(first_met, known.rows, keys)
-            start = first_met.unionByName(of_keys(stored.read(originals), named, keys))
-        seen = batch.unionByName(matched(known.rows, named, keys, NO_HOT_KEYS))
-        decisive = materialize(_first_and_last_two(seen, keys, feed.effect_order))
-        rebuilt = type3.merge(reusable(start), decisive, renamed, rules).table
-        other_rows = unmatched(part.rows, named, keys)
-        other_landmarks = unmatched(known.rows, named, keys, NO_HOT_KEYS)
+            first_met = unmatched(first_met, known.rows, keys, hot)
+        new_originals = stored.write_ahead(originals, logged_by_key(first_met, keys))
+        start = new_originals.rows
+        if stored.has(landmarks):
+            start = reusable(start.unionByName(of_keys(stored.read(originals), named, keys, hot)))
+        decisive, new_landmarks = remember(stored, batch, known, named)
+        rebuilt = type3.merge(start, decisive, renamed, rules, (hot, NO_HOT_KEYS)).table
         return {
             table: Replace(rebuilt.unionByName(other_rows), part.extent),
-            landmarks: Replace(decisive.unionByName(other_landmarks), known.extent),
-            originals: logged_by_key(first_met, keys),
+            landmarks: new_landmarks,
+            originals: new_originals,
         }
 
     stream = usable(changes, dimension, feed, feed.effect_order)
     return commit_each_batch(stream, store, settings, plan)
 
 
+def _named_and_others(
+    part: Excerpt, named: DataFrame, keys: tuple[str, ...], hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """An excerpt's rows with the keys that it was asked for, and those that merely came along."""
+    if part.exact:
+        return part.rows, part.rows.limit(0)
+    return matched(part.rows, named, keys, hot), unmatched(part.rows, named, keys, hot)
+
+
 def _first_and_last_two(
     changes: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]
 ) -> DataFrame:

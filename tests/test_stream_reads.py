@@ -15,7 +15,7 @@ from dimledger.sources import folder_store
 from dimledger.sources.store import Append, Snapshot
 from dimledger.streaming import dimensions, facts
 from dimledger.streaming.runner import StreamSettings
-from tests.support import ARCHIVE, RECORDS, bag, rows_read, settings, table
+from tests.support import ARCHIVE, RECORDS, SHIFTED, bag, rows_read, settings, table
 
 CHANGES = (
     "change_id bigint, customerid bigint, name string, address string, "
@@ -170,3 +170,39 @@ def test_type4_with_nulls_repeats_and_overtaken_changes(changes, store, resume,
     replaced = [*[(1, "n", "a"), (1, "n", "overtaken")] * 2, (2, "m", "b")]
     assert bag(store.read("now")) == bag(current)
     assert bag(store.read("past")) == bag((*row, june(2).date()) for row in replaced)
+
+
+def type3_job(changes, store, rows):
+    store.save("t", table(store.spark, SHIFTED, rows))
+    return partial(dimensions.maintain_type3, changes.stream, store, "t")
+
+
+def test_type3_reads_its_table_and_landmarks_few_times(spark, changes, store, resume, tmp_path):
+    n_keys = 2000
+    job = type3_job(changes, store, [(key, "n", "a", None) for key in range(n_keys)])
+    changes.deliver([(key, key, "n", "b", june(1), june(1)) for key in range(n_keys)])
+    with settings(spark, {HOT_ROWS_SETTING: "50"}):
+        assert rows_read(spark, tmp_path, lambda: resume(job)) <= 11 * n_keys
+
+
+@pytest.mark.parametrize("striking_ratio", [0, 10**9], ids=["single rows", "whole tables"])
+def test_type3_with_nulls_repeats_and_backdated_changes(
+    changes, store, resume, split_everything, monkeypatch, striking_ratio
+):
+    monkeypatch.setattr(folder_store, "MIN_STRIKING_RATIO", striking_ratio)
+    monkeypatch.setattr(folder_store, "MAX_STRUCK_SHARE", 9)
+    untouched = [(None, "n", "keyless", None), (3, "n", "c", "b")]
+    job = type3_job(changes, store, [*[(1, "n", "a", None)] * 20, *untouched])
+    copied = 12, 1, None, None, june(2), june(2)
+    ignored = [(13, None, "n", "x", june(2), june(2)), (14, 3, "n", "x", None, june(2))]
+    deliveries = (
+        [copied, copied, *ignored, (15, 2, "second", "b", june(2), june(2))],
+        [],
+        [copied, (16, 2, "first", "backdated", june(1), june(3))],
+    )
+    for rows in deliveries:
+        changes.deliver(rows)
+        resume(job)
+    shifted = [*[(1, "n", None, "a")] * 20, (2, "first", "b", "backdated")]
+    assert bag(store.read("t")) == bag([*shifted, *untouched])
+    assert bag(store.read("t_landmarks").select("change_id")) == bag([(12,), (15,), (16,)])
